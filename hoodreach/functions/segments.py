@@ -4,6 +4,8 @@ An edge is named by the prefix of its ``x1, y1, x2, y2``: ``"e."`` for a struct,
 """
 
 EDGE = ["x1", "y1", "x2", "y2"]
+EDGE_LENGTH = "sqrt((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1))"
+HAS_LENGTH = "x1 != x2 OR y1 != y2"
 
 # Mistyped degrees can project to infinity; no real position is a million kilometres out.
 ON_PLANE = "abs(x) < 1e9D AND abs(y) < 1e9D"

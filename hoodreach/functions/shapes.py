@@ -17,10 +17,6 @@ def _following(ring: str, index: str) -> str:
     return f"{ring}[({index} + 1) % size({ring})]"
 
 
-def _sum(values: str) -> str:
-    return f"aggregate({values}, 0D, (_sum, _value) -> _sum + _value)"
-
-
 def ring_edges(ring: str) -> str:
     """The ring's edges of positive length as ``struct<x1, y1, x2, y2>``, the closing one included."""
     to = _following(ring, "_i")
@@ -38,46 +34,18 @@ def signed_area(ring: str) -> str:
 
     Measured from the first vertex, since products of whole coordinates would drown a small ring.
     """
-    to, first = _following(ring, "_i"), f"{ring}[0]"
-    cross = f"(_v.x - {first}.x) * ({to}.y - {first}.y) - ({to}.x - {first}.x) * (_v.y - {first}.y)"
-    return f"({_sum(f'transform({ring}, (_v, _i) -> {cross})')} / 2)"
-
-
-def area(shape: str) -> str:
-    """Area of the shells less that of the holes."""
-    rings = f"transform(_polygon, (_ring, _r) -> IF(_r = 0, 1, -1) * abs({signed_area('_ring')}))"
-    return _sum(f"flatten(transform({shape}, _polygon -> {rings}))")
-
-
-def perimeter(shape: str) -> str:
-    """Length of the whole boundary, the rims of holes included."""
-    return _sum(f"transform({shape_edges(shape)}, _e -> hypot(_e.x2 - _e.x1, _e.y2 - _e.y1))")
-
-
-def centroid(shape: str) -> str:
-    """Area centroid as a point; null unless the shells outweigh the holes."""
-    cross = "(_s.x * _v.y - _v.x * _s.y)"
-    sign = "IF(_r = 0, 1D, -1D)"
-    ring_moments = f"""
-        aggregate(
-            transform(_ring, _v -> named_struct('x', _v.x - _ring[0].x, 'y', _v.y - _ring[0].y)),
-            named_struct('x', 0D, 'y', 0D, 'a', 0D, 'mx', 0D, 'my', 0D),
-            (_s, _v) -> named_struct(
-                'x', _v.x, 'y', _v.y, 'a', _s.a + {cross},
-                'mx', _s.mx + (_s.x + _v.x) * {cross},
-                'my', _s.my + (_s.y + _v.y) * {cross}),
-            _s -> IF(_s.a = 0D, named_struct('a', 0D, 'mx', 0D, 'my', 0D), named_struct(
-                'a', {sign} * abs(_s.a),
-                'mx', {sign} * signum(_s.a) * (_s.mx / 3D + _s.a * _ring[0].x),
-                'my', {sign} * signum(_s.a) * (_s.my / 3D + _s.a * _ring[0].y))))"""
-    # A hole as large as its shell leaves only rounding noise, hence the relative threshold.
+    x, y = f"(_v.x - {ring}[0].x)", f"(_v.y - {ring}[0].y)"
     return f"""
         aggregate(
-            flatten(transform({shape}, _polygon -> transform(_polygon, (_ring, _r) -> {ring_moments}))),
-            named_struct('gross', 0D, 'a', 0D, 'mx', 0D, 'my', 0D),
-            (_t, _m) -> named_struct(
-                'gross', _t.gross + abs(_m.a), 'a', _t.a + _m.a, 'mx', _t.mx + _m.mx, 'my', _t.my + _m.my),
-            _t -> IF(_t.a > 1e-12D * _t.gross, named_struct('x', _t.mx / _t.a, 'y', _t.my / _t.a), NULL))"""
+            {ring},
+            named_struct('x', 0D, 'y', 0D, 'twice', 0D),
+            (_s, _v) -> named_struct('x', {x}, 'y', {y}, 'twice', _s.twice + (_s.x * {y} - {x} * _s.y)),
+            _s -> _s.twice / 2)"""
+
+
+def _has_third_vertex(ring: str) -> str:
+    """For a ring without consecutive repeats. ``array_distinct`` would take quadratic time on points."""
+    return f"exists({ring}, _v -> _v != {ring}[0] AND _v != {ring}[1])"
 
 
 def clean(shape: str) -> str:
@@ -90,10 +58,10 @@ def clean(shape: str) -> str:
     polygons = f"""
         filter(
             transform({shape}, _polygon -> transform(_polygon, _ring -> {opened})),
-            _polygon -> size(array_distinct(get(_polygon, 0))) >= 3)"""
-    closed = """
+            _polygon -> {_has_third_vertex("get(_polygon, 0)")})"""
+    closed = f"""
         transform(
-            filter(_polygon, (_ring, _r) -> _r = 0 OR size(array_distinct(_ring)) >= 3),
+            filter(_polygon, (_ring, _r) -> _r = 0 OR {_has_third_vertex("_ring")}),
             _ring -> concat(_ring, slice(_ring, 1, 1)))"""
     oriented = f"IF(IF(_r = 0, 1, -1) * {signed_area('_ring')} < 0, reverse(_ring), _ring)"
     return f"transform({polygons}, _polygon -> transform({closed}, (_ring, _r) -> {oriented}))"

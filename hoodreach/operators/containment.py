@@ -1,22 +1,23 @@
 """Joining points to the shapes that they lie in or near.
 
-Shapes are cut into grid tiles, and a tile holds all that is needed to judge a point in its cell:
-the edges nearby, and one number that stands for the rest of the boundary. The join is then an
-equi-join on the cell. Its cost per point depends on how intricate the boundary is right there,
-not on the size of the shape, and a crowded cell is split like any other hot key.
+Shapes are cut into grid tiles, and a tile has all that is needed to judge a point in its cell: the
+edges nearby, and one number that stands for the rest of the boundary. The join is then an equi-join
+on the cell. Its cost per point depends on how intricate the boundary is right there, not on the
+size of the shape, and a crowded cell is split like any other hot key.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoodreach.functions import grid, segments
 from hoodreach.functions.grid import CELL
 from hoodreach.functions.literals import double
 from hoodreach.functions.segments import EDGE, ON_PLANE
-from hoodreach.operators.edges import boundary_edges, edge_cells
+from hoodreach.operators.edges import edge_cells, edge_rows
+from hoodreach.sources.stores import store
 
 # About a third of the width of a neighbourhood, which leaves a handful of edges in a tile.
 TILE_M = 512.0
@@ -27,83 +28,82 @@ _TOUCHING_M = 1e-8
 
 @dataclass(frozen=True)
 class Cover:
-    """The tiles of some shapes, each shape grown by ``radius_m``."""
+    """The tiles of some regions, each region grown by ``radius_m``."""
 
     tiles: DataFrame
     radius_m: float
     cell_m: float
 
     def write(self, path: str, srid: int) -> None:
-        """Store the tiles, with the grid and the plane recorded on the edge column."""
+        """Store the tiles, with the grid and the plane recorded on their ``_col``."""
         metadata = {"radius_m": float(self.radius_m), "cell_m": self.cell_m, "srid": srid}
-        self.tiles.withMetadata("_edges", metadata).write.mode("overwrite").parquet(path)
+        store(self.tiles.withMetadata("_col", metadata), path)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, srid: int) -> "Cover":
         """Load stored tiles for points in the plane ``srid``."""
         tiles = spark.read.parquet(path)
-        metadata = tiles.schema["_edges"].metadata
+        metadata = tiles.schema["_col"].metadata
         if metadata["srid"] != srid:
             raise ValueError(f"{path} is in EPSG:{metadata['srid']}, not EPSG:{srid}")
         return cls(tiles, metadata["radius_m"], metadata["cell_m"])
 
 
 def cover_edges(edges: DataFrame, keys: Sequence[str], radius_m: float = 0.0, tile_m: float = TILE_M) -> Cover:
-    """Tile the regions that closed, directed, weighted edges enclose, one region per value of ``keys``.
+    """Tile the regions that ``boundary_edges`` enclose, one region per value of ``keys``.
 
-    ``_winding`` is the signed number of edges that cross the top of the tile's row wholly east of
-    it. It comes from a running sum along the row, which also tells which edgeless cells are inside.
+    A tile has a row for each edge near its cell. A further row without coordinates has, as its
+    ``weight``, the signed number of edges that cross the top of the grid row wholly east of the
+    cell. That comes from a running sum along the row, and covers the edgeless cells inside too.
     """
     cell_m = grid.cell_size(max(tile_m, radius_m))
+    rows = edge_rows(edges, double(cell_m), radius_m)
     top = f"(_row + 1) * {double(cell_m)}"
-    descending = f"IF(_col = _first_col, weight * (int(y1 >= {top}) - int(y2 >= {top})), 0)"
-    eastwards = Window.partitionBy(*keys, "_row").orderBy("_col")
-    tiles = (
-        edge_cells(edges, double(cell_m), radius_m)
-        .repartition(*keys, "_row")
-        .groupBy(*keys, "_row", "_col")
-        .agg(F.collect_list(F.struct(*EDGE, "weight")).alias("_edges"), F.expr(f"sum({descending})").alias("_step"))
-        .withColumns({"_winding": F.sum("_step").over(eastwards), "_next": F.lead("_col").over(eastwards)})
-        .selectExpr("*", "explode(sequence(_col, IF(_winding = 0, _col, _next - 1))) AS _filled")
-        .selectExpr(*keys, "_filled AS _col", "_row", "_winding", "IF(_filled = _col, _edges, array()) AS _edges")
+    eastwards = f"OVER (PARTITION BY {', '.join([*keys, '_row'])} ORDER BY _first_col)"
+    far_edges = (
+        rows.where(f"(y1 >= {top}) != (y2 >= {top})")
+        .selectExpr(
+            *keys,
+            "_row",
+            "_first_col",
+            f"lead(_first_col) {eastwards} - 1 AS _last_col",
+            f"sum(IF(y1 > y2, weight, -weight)) {eastwards} AS weight",
+        )
+        .where("weight != 0 AND _first_col <= _last_col")
     )
-    return Cover(tiles, radius_m, cell_m)
+    near, far = edge_cells(rows, *keys, *EDGE, "weight"), edge_cells(far_edges, *keys, "weight")
+    return Cover(near.unionByName(far, allowMissingColumns=True), radius_m, cell_m)
 
 
-def cover_shapes(rows: DataFrame, keys: Sequence[str], radius_m: float = 0.0, tile_m: float = TILE_M) -> Cover:
-    """Tile each row's ``shape``. Rows with equal ``keys`` form one region."""
-    return cover_edges(boundary_edges(rows, keys), keys, radius_m, tile_m)
+def _winding(cell_m: float) -> str:
+    """Formula for what a tile row adds to the winding number of the point ``x``, ``y``.
 
-
-def _distance_to_tile(cell_m: float) -> str:
-    """Formula for the distance from ``x``, ``y`` to the region of the tile beside it; 0 inside.
-
-    The winding number of a point counts the edges that cross its eastward ray. ``_winding`` counts
-    the tile's absent edges along the top of the row instead. The two counts differ only where an
-    absent edge ends between the ray and the top, and there it meets one of the tile's own edges.
+    That number counts the edges that cross the point's eastward ray. The tile's far edges were
+    counted along the top of the grid row instead. The two counts differ only where a far edge ends
+    between the ray and the top, and there it meets one of the near edges, which makes up for it.
     """
 
     def hands_over(end: int) -> str:
         right, top = f"(_col + 1) * {double(cell_m)}", f"(_row + 1) * {double(cell_m)}"
-        return f"int(e.x{end} >= {right} AND e.y{end} > y AND e.y{end} < {top})"
+        return f"int(x{end} >= {right} AND y{end} > y AND y{end} < {top})"
 
-    crossing = f"e.weight * ({segments.ray_crossing('e.', 'x', 'y')} + {hands_over(1)} - {hands_over(2)})"
-    to_boundary = f"array_min(transform(_edges, e -> {segments.distance_to_edge('e.', 'x', 'y')}))"
-    return f"IF(aggregate(_edges, _winding, (n, e) -> n + {crossing}) != 0, 0D, {to_boundary})"
+    return f"weight * IF(x1 IS NULL, 1, {segments.ray_crossing('', 'x', 'y')} + {hands_over(1)} - {hands_over(2)})"
 
 
 def join_points(points: DataFrame, cover: Cover, on: Sequence[str] = ()) -> DataFrame:
-    """Pair each point with every region that it is in or within the cover's radius of.
+    """Pair each distinct point row with every region that it is in or within the cover's radius of.
 
     The result has the points' columns, the regions' keys and ``distance_m``, which is 0 inside and
     on the boundary. A point in a hole is outside. ``on`` names further columns that must agree.
     """
-    reach = double(cover.radius_m + _TOUCHING_M)
+    keys = [column for column in cover.tiles.columns if column not in (*on, *CELL, *EDGE, "weight")]
+    gap = f"min({segments.distance_to_edge('', 'x', 'y')})"
+    is_inside = f"sum({_winding(cover.cell_m)}) != 0 OR {gap} <= {double(_TOUCHING_M)}"
     return (
         points.where(ON_PLANE)
         .selectExpr("*", *grid.cell_of("x", "y", double(cover.cell_m)))
         .join(cover.tiles, [*on, *CELL])
-        .selectExpr("*", f"explode(filter(array({_distance_to_tile(cover.cell_m)}), d -> d <= {reach})) AS _distance")
-        .withColumn("distance_m", F.expr(f"IF(_distance <= {double(_TOUCHING_M)}, 0D, _distance)"))
-        .drop(*CELL, "_winding", "_edges", "_distance")
+        .groupBy(*points.columns, *keys)
+        .agg(F.expr(f"IF({is_inside}, 0D, {gap}) AS distance_m"))
+        .where(f"distance_m <= {double(cover.radius_m + _TOUCHING_M)}")
     )

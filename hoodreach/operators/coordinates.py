@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoodreach.functions import shapes
 from hoodreach.functions.literals import point
 from hoodreach.functions.projection import WGS84_SRID, Conversion, Plane, convert_shape
 
@@ -26,14 +25,15 @@ def srid_of(rows: DataFrame, column: str) -> int:
     return rows.schema[column].metadata.get("srid", WGS84_SRID)
 
 
-def _convert_points(rows: DataFrame, conversion: Conversion, source: tuple[str, str], target: str) -> DataFrame:
-    kept = [f"`{column}`" for column in rows.columns]
-    x, y = source
+def convert_columns(rows: DataFrame, conversion: Conversion, *points: tuple[str, str]) -> DataFrame:
+    """Convert pairs of coordinate columns, which keep their names and move to the end."""
+    names = [name for pair in points for name in pair]
+    kept = [f"`{column}`" for column in rows.columns if column not in names]
     for step in conversion:
-        new_x, new_y = (formula.format(x=x, y=y) for formula in step)
-        rows = rows.selectExpr(*kept, f"{new_x} AS _x", f"{new_y} AS _y")
-        x, y = "_x", "_y"
-    return rows.selectExpr(*kept, f"inline_outer(array(struct(_x, _y))) AS ({target})")
+        formulas = (formula.format(x=x, y=y) for x, y in points for formula in step)
+        rows = rows.selectExpr(*kept, *(f"{formula} AS {name}" for formula, name in zip(formulas, names)))
+    # Through a generator, for the reason given at ``computed_once``.
+    return rows.selectExpr(*kept, f"inline_outer(array(struct({', '.join(names)})))")
 
 
 def _convert_shapes(rows: DataFrame, conversion: Conversion, srid: int) -> DataFrame:
@@ -45,12 +45,12 @@ def _convert_shapes(rows: DataFrame, conversion: Conversion, srid: int) -> DataF
 def project_points(rows: DataFrame, plane: Plane) -> DataFrame:
     """Add ``x`` and ``y`` in metres to the rows that have both ``lat`` and ``lon``; drop the others."""
     located = rows.where("lat IS NOT NULL AND lon IS NOT NULL")
-    return _convert_points(located, plane.from_degrees, ("lon", "lat"), "x, y")
+    return convert_columns(located.selectExpr("*", "lon AS x", "lat AS y"), plane.from_degrees, ("x", "y"))
 
 
 def unproject_points(rows: DataFrame, plane: Plane) -> DataFrame:
     """Add ``lon`` and ``lat`` for ``x`` and ``y``; they are null where those are."""
-    return _convert_points(rows, plane.to_degrees, ("x", "y"), "lon, lat")
+    return convert_columns(rows.selectExpr("*", "x AS lon", "y AS lat"), plane.to_degrees, ("lon", "lat"))
 
 
 def project_shapes(rows: DataFrame, plane: Plane) -> DataFrame:
@@ -63,11 +63,6 @@ def unproject_shapes(rows: DataFrame, plane: Plane) -> DataFrame:
     return _convert_shapes(rows, [*plane.to_degrees, _TIDY_DEGREES], WGS84_SRID)
 
 
-def centroids(rows: DataFrame) -> DataFrame:
-    """Replace ``shape`` by the ``x`` and ``y`` of its area centroid, null if it has no area."""
-    return rows.selectExpr("*", f"inline_outer(array({shapes.centroid('shape')}))").drop("shape")
-
-
 def with_point(rows: DataFrame, name: str = "point") -> DataFrame:
     """Add a WGS84 point beside ``lat`` and ``lon``; it is null unless both are there."""
     located = F.expr(f"IF(lat IS NOT NULL AND lon IS NOT NULL, {point('lon', 'lat')}, NULL)")

@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoodreach.functions.projection import Plane
 from hoodreach.functions.shapes import signed_area
 from hoodreach.operators.components import connected_components
-from hoodreach.operators.containment import cover_shapes, join_points
+from hoodreach.operators.containment import cover_edges, join_points
 from hoodreach.operators.edges import boundary_edges, cancel_shared
 from hoodreach.sources.scratch import checkpoint
 
@@ -87,8 +88,9 @@ def assemble_rings(vertices: DataFrame, key: str, east_is_inside: str) -> DataFr
 
     marks = rings.selectExpr(key, "_ring_id", "_area", *(f"(ring[0].{a} + ring[1].{a}) / 2 AS {a}" for a in "xy"))
     filled = rings.selectExpr(key, "_ring_id AS _outer_id", "_area AS _outer_area", "array(array(ring)) AS shape")
+    outer = [key, "_outer_id", "_outer_area"]
     holes = (
-        join_points(marks, cover_shapes(filled, [key, "_outer_id", "_outer_area"]), on=[key])
+        join_points(marks, cover_edges(boundary_edges(filled, outer, None), outer), on=[key])
         .where("_outer_area > _area")
         .groupBy(key, "_ring_id")
         .agg(F.count("*").alias("_depth"), F.min_by("_outer_id", "_outer_area").alias("_shell_id"))
@@ -102,12 +104,12 @@ def assemble_rings(vertices: DataFrame, key: str, east_is_inside: str) -> DataFr
     )
 
 
-def dissolve(rows: DataFrame, key: str) -> DataFrame:
-    """The rings, as from ``assemble_rings``, of the union of all shapes with the same ``key``.
+def dissolve(rows: DataFrame, key: str, plane: Plane | None) -> DataFrame:
+    """The rings in metres, as from ``assemble_rings``, of the union of all shapes with the same ``key``.
 
     The shapes must not overlap, and must share the vertices of their common borders.
     """
-    outline = cancel_shared(boundary_edges(rows, [key]), [key]).where("weight % 2 != 0")
+    outline = cancel_shared(boundary_edges(rows, [key], plane), [key]).where("weight % 2 != 0")
     # An edge has the interior on its left, so the wedge before an arriving edge is inside.
     return assemble_rings(junctions(outline, [key]), key, east_is_inside="_spokes[0].arrives")
 

@@ -62,14 +62,12 @@ def _in_pieces(rows: DataFrame, members: DataFrame) -> DataFrame:
     return placed.withColumns({"_component": F.coalesce("_component", "node_id"), "_chunk": F.zeroifnull("_chunk")})
 
 
-def _batched(rows: DataFrame, group: list[str], item: list[str], fields: list[str], size: int, name: str) -> DataFrame:
-    """Pack each group's rows into arrays that hold about ``size`` distinct items."""
-    hashed = rows.withColumn("_hash", F.xxhash64(*item))
+def _batched(rows: DataFrame, name: str, group: list[str], item: list[str], fields: list[str], n_batches: str) -> DataFrame:
+    """Pack each group's rows into arrays, as many as the aggregate ``n_batches`` says, keeping each item together."""
     return (
-        with_group_totals(hashed, group, F.count_distinct("_hash").alias("_items"))
-        .groupBy(*group, F.expr(f"pmod(_hash, ceil(_items / {size}))"))
+        with_group_totals(rows, group, F.expr(f"ceil({n_batches}) AS _batches"))
+        .groupBy(*group, F.pmod(F.xxhash64(*item), "_batches").alias(f"_{name}_batch"))
         .agg(F.collect_list(F.struct(*fields)).alias(name))
-        .select(*group, name)
     )
 
 
@@ -78,15 +76,24 @@ def _search_locally(network: Network, origins: DataFrame, seeds: DataFrame, sear
     carried = [column for column in origins.columns if column not in (*PIECE, "node_id")]
     edge = F.struct("src", "dst", F.col(search.cost).cast("bigint"), F.col(search.tiebreak).cast("bigint"))
     graphs = network.edges.groupBy(*PIECE).agg(F.collect_list(edge).alias("edges"))
+    # Without gates a destination has just one seed, which spares counting distinct ones.
+    n_destinations = "count(DISTINCT _destination)" if network.has_gates else "count(*)"
     seed_batches = _batched(
         _in_pieces(seeds, network.members),
+        name="seeds",
         group=[*PIECE, "_layer"],
         item=["_destination"],
         fields=["_destination", "node_id", *_COSTS],
-        size=search.destinations_per_task,
-        name="seeds",
+        n_batches=f"{n_destinations} / {search.destinations_per_task}",
+    )
+    origin_batches = _batched(
+        origins,
+        name="origins",
+        group=PIECE,
+        item=carried,
+        fields=["node_id", *carried],
+        n_batches=f"count(*) / {search.origins_per_task}",
     )
-    origin_batches = _batched(origins, PIECE, carried, ["node_id", *carried], search.origins_per_task, "origins")
     tasks = skew_join(skew_join(seed_batches, origin_batches, PIECE), graphs, PIECE, "left")
 
     cores = origins.sparkSession.sparkContext.defaultParallelism
@@ -94,7 +101,7 @@ def _search_locally(network: Network, origins: DataFrame, seeds: DataFrame, sear
     schema = StructType([seeds.schema["_layer"], *origins.select(*carried).schema, seeds.schema["_destination"]])
     schema.add("_cost", "long").add("_tiebreak", "long")
     return (
-        tasks.repartition(n_partitions, *PIECE, "_layer", F.expr("seeds[0]"), F.expr("origins[0]"))
+        tasks.repartition(n_partitions, *PIECE, "_layer", "_seeds_batch", "_origins_batch")
         .selectExpr("_layer", "coalesce(edges, array()) AS edges", "seeds", "origins")
         .mapInArrow(partial(search_pieces, names=schema.names, k=search.k, limit=search.limit), schema.toNullable())
     )

@@ -56,9 +56,10 @@ def similar_texts(
         raise ValueError(f"max_edits must be from 0 to {_SEGMENTS - 1}, got {max_edits}")
     changes = product(range(-max_edits, max_edits + 1), repeat=max_edits)
     stretches = [change for change in changes if sum(map(abs, change)) <= max_edits]
+    # Spark sizes both sides as if signatures added no rows, so it must not be left to broadcast one.
     return (
         _signatures(few, few_text, max_edits, stretches)
-        .hint("shuffle_hash")
+        .hint("merge")
         .join(_signatures(many, many_text, max_edits, [(0,) * max_edits]), [*on, "_signature"])
         .drop("_signature")
         .withColumn("edits", F.expr(edits_between(few_text, many_text, max_edits)))

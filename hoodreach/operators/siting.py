@@ -1,49 +1,110 @@
 """Where to put new services: greedy choice of sites, and population-weighted zones."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hoodreach.functions.literals import double
 from hoodreach.functions.segments import length
 from hoodreach.operators.proximity import sum_within
-from hoodreach.operators.skew import with_group_totals
 from hoodreach.sources.scratch import checkpoint
 
+# How many leading candidates a pass looks at, and how many blocks the first zone centres come from.
+# Neither limits a result: they only decide how many passes over all the blocks it takes.
+_LEADERS = 2048
+_SEED_BLOCKS = 2048
+
+_SEED_PASSES = 50
+
+
+def _distances_to(places) -> str:
+    """Formula for the array of distances from ``x``, ``y`` to a few given places."""
+    return f"array({', '.join(length(f'x - {double(x)}', f'y - {double(y)}') for x, y in places)})"
+
+
+def _rank(site: Row) -> tuple[int, str]:
+    return -site["pop"], site.dbuid
+
+
+def _unrivalled(leaders: list[Row], apart_m: float) -> list[Row]:
+    """Those of the ranked leaders that have no better one within ``apart_m``."""
+    places = np.array([complex(site.x, site.y) for site in leaders])
+    return [site for i, site in enumerate(leaders) if (abs(places[:i] - places[i]) > apart_m).all()]
+
 
 def greedy_sites(blocks: DataFrame, n_sites: int, radius_m: float) -> DataFrame:
     """Choose, one after another, the blocks that bring the most uncovered ``pop`` within ``radius_m``.
 
     Returns ``site_no``, ``dbuid``, ``gained_pop`` and ``cumulative_pop``; ties go to the lowest id.
-    All candidates are scored once. Afterwards only those near a chosen site can have lost anything,
-    so only they are scored again, and each step fetches a single row.
+    Gains only fall, and only within two radii of a chosen site. A candidate with no better one that
+    close is therefore sure to be chosen with the gain that it has now, so one pass settles many
+    sites, and the next need score again only the candidates around them.
     """
     spots = checkpoint(blocks.groupBy("x", "y").agg(F.min("dbuid").alias("dbuid"), F.sum("pop").alias("pop")))
     gains = first_gains = checkpoint(sum_within(spots.drop("pop"), spots, "pop", radius_m))
-    chosen, rows, cumulative = [], [], 0
-    while len(chosen) < n_sites:
-        if chosen:
-            distances = (length(f"x - {double(site.x)}", f"y - {double(site.y)}") for site in chosen)
-            to_chosen = f"array_min(array({', '.join(distances)}))"
-            affected = f"{to_chosen} <= {double(2.001 * radius_m)}"
-            still_open = f"{to_chosen} > {double(radius_m)} AND {to_chosen} <= {double(3.002 * radius_m)}"
-            rescored = sum_within(spots.drop("pop").where(affected), spots.where(still_open), "pop", radius_m)
-            gains = first_gains.where(f"NOT {affected}").unionByName(rescored)
-        best = gains.where("pop > 0").orderBy(F.desc("pop"), "dbuid").first()
-        if best is None:
+    rivalry_m, chosen = 2.001 * radius_m, []
+    while True:
+        leaders = gains.where("pop > 0").orderBy(F.desc("pop"), "dbuid").take(_LEADERS)
+        best = sorted(chosen + _unrivalled(leaders, rivalry_m), key=_rank)[:n_sites]
+        if best == chosen:
             break
-        chosen.append(best)
-        cumulative += best["pop"]
-        rows.append((len(chosen), best.dbuid, best["pop"], cumulative))
-    return blocks.sparkSession.createDataFrame(rows, "site_no int, dbuid string, gained_pop bigint, cumulative_pop bigint")
-
-
-def weighted_zones(blocks: DataFrame, n_zones: int, seed: int = 0) -> DataFrame:
-    """Add a ``zone`` from 1 and its ``centre_x`` and ``centre_y``, by k-means weighted with ``pop``."""
-    blocks = checkpoint(blocks.repartition(8, "dbuid").sortWithinPartitions("dbuid"))
-    features = blocks.withColumn("features", array_to_vector(F.array("x", "y")))
-    model = KMeans(k=n_zones, weightCol="pop", seed=seed, maxIter=100, tol=1.0).fit(features)
-    zoned = model.transform(features).selectExpr(*blocks.columns, "prediction + 1 AS zone")
-    centres = (F.expr(f"sum(pop * {axis}) / sum(pop) AS centre_{axis}") for axis in "xy")
-    return with_group_totals(zoned, ["zone"], *centres).select(*zoned.columns, "centre_x", "centre_y")
+        chosen = best
+        to_chosen = f"array_min({_distances_to((site.x, site.y) for site in chosen)})"
+        affected = f"{to_chosen} <= {double(rivalry_m)}"
+        uncovered = spots.where(f"{to_chosen} > {double(radius_m)} AND {to_chosen} <= {double(1.6 * rivalry_m)}")
+        rescored = sum_within(spots.drop("pop").where(affected), uncovered, "pop", radius_m)
+        gains = first_gains.where(f"NOT {affected}").unionByName(rescored)
+
+    gain_of = F.create_map(*(F.lit(value) for site in chosen for value in (site.dbuid, site["pop"])))
+    sites = spots.select("dbuid", gain_of.cast("map<string,bigint>")[F.col("dbuid")].alias("gained_pop")).dropna()
+    in_turn = Window.orderBy(F.desc("gained_pop"), "dbuid")
+    cumulative = F.sum("gained_pop").over(in_turn).alias("cumulative_pop")
+    return sites.select(F.row_number().over(in_turn).alias("site_no"), "*", cumulative)
+
+
+def _first_centres(blocks: DataFrame, n_zones: int, seed: int) -> list[tuple[float, float]]:
+    """Starting centres by k-means++ and Lloyd's method on a fixed number of blocks, drawn by hash."""
+    drawn = blocks.orderBy(F.xxhash64(F.lit(seed), "dbuid"), "dbuid").take(_SEED_BLOCKS)
+    places, pop = np.array([complex(b.x, b.y) for b in drawn]), np.array([b["pop"] for b in drawn], float)
+    rng, centres, chances = np.random.default_rng(seed), [], pop
+    while len(centres) < n_zones and chances.any():
+        centres.append(rng.choice(places, p=chances / chances.sum()))
+        chances = pop * abs(places[:, None] - centres).min(axis=1) ** 2
+    for _ in range(_SEED_PASSES if centres else 0):
+        zone = abs(places[:, None] - centres).argmin(axis=1)
+        centres = [np.average(places[zone == no], weights=pop[zone == no]) for no in np.unique(zone)]
+    return [(centre.real, centre.imag) for centre in centres] or [(0.0, 0.0)]
+
+
+def weighted_zones(blocks: DataFrame, n_zones: int, seed: int = 0, unsettled: float = 0.01) -> DataFrame:
+    """Add a ``zone`` from 1 and its ``centre_x`` and ``centre_y``, by k-means weighted with ``pop``.
+
+    Each pass is one aggregation over all blocks. They stop once at most the share ``unsettled`` of
+    the population is nearer to another zone's centre than to its own. Centres are kept to the
+    millimetre, so that the order in which tasks add up does not change the zones.
+    """
+
+    def zone_by(centres) -> str:
+        return f"int(array_position({_distances_to(centres)}, array_min({_distances_to(centres)})))"
+
+    blocks = checkpoint(blocks)
+    previous, centres = None, _first_centres(blocks, n_zones, seed)
+    while True:
+        zones = (
+            blocks.selectExpr("*", f"{zone_by(centres)} AS zone", f"{zone_by(previous) if previous else 0} AS before")
+            .groupBy("zone")
+            .agg(
+                F.expr("sum(pop) AS people"),
+                F.expr("sum(IF(zone = before, 0, pop)) AS moved"),
+                *(F.expr(f"round(sum(pop * {axis}) / sum(pop), 3) AS {axis}") for axis in "xy"),
+            )
+            .collect()
+        )
+        if previous and sum(zone.moved for zone in zones) <= unsettled * sum(zone.people for zone in zones):
+            break
+        means = {zone.zone: (zone.x, zone.y) for zone in zones}
+        previous, centres = centres, [means.get(no, centre) for no, centre in enumerate(centres, 1)]
+
+    xs, ys = (", ".join(map(double, values)) for values in zip(*centres))
+    zoned = blocks.selectExpr("*", f"{zone_by(previous)} AS zone")
+    return zoned.selectExpr("*", f"array({xs})[zone - 1] AS centre_x", f"array({ys})[zone - 1] AS centre_y")

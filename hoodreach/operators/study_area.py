@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from hoodreach.functions import grid
 from hoodreach.functions.literals import double
 from hoodreach.functions.projection import Plane
-from hoodreach.functions.segments import length
+from hoodreach.functions.segments import EDGE_LENGTH
 from hoodreach.operators.containment import Cover, join_points
-from hoodreach.operators.coordinates import project_points, project_shapes, unproject_points
+from hoodreach.operators.coordinates import project_points, unproject_points
 from hoodreach.operators.edges import boundary_edges, cancel_shared
 
 _LINES_PER_RADIUS = 100
-_EDGE_LENGTH = length("x2 - x1", "y2 - y1")
 
 
 def merged_outline(rows: DataFrame, plane: Plane) -> DataFrame:
@@ -24,11 +23,11 @@ def merged_outline(rows: DataFrame, plane: Plane) -> DataFrame:
 
     Shapes may overlap. Borders that they do not share exactly stay in, which costs only time.
     """
-    return cancel_shared(boundary_edges(project_shapes(rows.select("shape"), plane), []), [])
+    return cancel_shared(boundary_edges(rows, [], plane), [])
 
 
 def within(places: DataFrame, area: Cover, plane: Plane) -> DataFrame:
-    """The rows whose ``lat`` and ``lon`` lie in an area of a single region, each once and unchanged."""
+    """The distinct rows whose ``lat`` and ``lon`` lie in an area of a single region, unchanged."""
     return join_points(project_points(places, plane), area).select(*places.columns)
 
 
@@ -55,7 +54,7 @@ def grown_area(outline: DataFrame, radius_m: float) -> DataFrame:
     on_edge = "IF((y1 > y) != (y2 > y), x1 + (x2 - x1) * (y - y1) / (y2 - y1), NULL)"
     lines = grid.cells_between(f"least(y1, y2) - {radius}", f"greatest(y1, y2) + {radius}", spacing)
     changes = (
-        outline.selectExpr("*", f"{radius} / {_EDGE_LENGTH} AS _reach")
+        outline.selectExpr("*", f"{radius} / {EDGE_LENGTH} AS _reach")
         .repartition(outline.sparkSession.sparkContext.defaultParallelism, "x1", "y1")
         .selectExpr("*", f"explode({lines}) AS _line")
         .selectExpr("*", f"(_line + 0.5D) * {spacing} AS y")
@@ -77,7 +76,7 @@ def grown_bounds(outline: DataFrame, radius_m: float, plane: Plane) -> DataFrame
     The extremes lie one radius due north, east, south or west of the outline. A straight edge bows
     against the parallels, so long edges are probed every kilometre, not only at their ends.
     """
-    steps = f"ceil({_EDGE_LENGTH} / 1000D)"
+    steps = f"ceil({EDGE_LENGTH} / 1000D)"
     marks = outline.selectExpr("*", f"explode(sequence(0L, {steps})) AS _step").selectExpr(
         *(f"{axis}1 + ({axis}2 - {axis}1) * _step / {steps} AS {axis}" for axis in "xy")
     )

@@ -8,13 +8,13 @@ shoreline of many vertices costs in proportion to their number and not to its sq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoodreach.functions import grid, shapes
+from hoodreach.functions import shapes
 from hoodreach.functions.grid import CELL
 from hoodreach.functions.literals import point
 from hoodreach.functions.projection import WGS84_SRID, Plane
-from hoodreach.functions.segments import EDGE, along, edges_cross, ray_crossing, side
+from hoodreach.functions.segments import HAS_LENGTH, along, edges_cross, ray_crossing, side
 from hoodreach.operators.coordinates import computed_once, project_shapes, unproject_shapes
-from hoodreach.operators.edges import cancel_shared, edge_cells
+from hoodreach.operators.edges import cancel_shared, edge_cells, edge_rows
 from hoodreach.operators.rings import as_shapes, assemble_rings, junctions
 from hoodreach.sources.scratch import checkpoint
 
@@ -23,8 +23,8 @@ _STEPS_PER_METRE = "1048576D"
 
 
 def _plain_and_doubtful(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    rows, is_plain = rows.select(key, "shape"), shapes.is_plainly_valid("shape")
-    return rows.where(is_plain), checkpoint(rows.where(f"NOT {is_plain}"))
+    judged = checkpoint(rows.selectExpr(key, "shape", f"{shapes.is_plainly_valid('shape')} AS _plain"))
+    return judged.where("_plain").drop("_plain"), judged.where("NOT _plain").drop("_plain")
 
 
 def _cleaned(rows: DataFrame, key: str) -> DataFrame:
@@ -44,7 +44,7 @@ def _edges_with_grid(rows: DataFrame, key: str) -> DataFrame:
 
 def _nearby_edges(edges: DataFrame, key: str) -> DataFrame:
     """Pairs ``a`` < ``b`` of one shape's edges that share a cell, once for each such cell."""
-    cells = edge_cells(edges, "_grid").select(key, "_grid", *CELL, F.struct(*EDGE).alias("a"))
+    cells = edge_cells(edge_rows(edges, "_grid"), key, "_grid", "struct(x1, y1, x2, y2) AS a")
     return cells.join(cells.withColumnRenamed("a", "b"), [key, "_grid", *CELL]).where("a < b")
 
 
@@ -86,7 +86,7 @@ def _split_where_they_meet(edges: DataFrame, key: str) -> DataFrame:
         .groupBy(key, "_grid", "edge")
         .agg(F.sort_array(F.collect_set(F.struct("at", "x", "y"))).alias("stops"))
         .selectExpr(key, "_grid", f"inline(transform(slice(stops, 2, size(stops)), (to, i) -> {piece}))", "1L AS weight")
-        .where("x1 != x2 OR y1 != y2")
+        .where(HAS_LENGTH)
     )
 
 
@@ -98,9 +98,8 @@ def untangle(rows: DataFrame, key: str) -> DataFrame:
 
     # Only where more than two edges meet does it matter which wedges are inside. A ray settles it.
     forks = vertices.where("size(_spokes) > 2").selectExpr(key, "x", "y", "floor(y / _grid) AS _row")
-    strips = edges.selectExpr("*", f"explode({grid.cells_between('least(y1, y2)', 'greatest(y1, y2)', '_grid')}) AS _row")
     rays = (
-        forks.join(strips, [key, "_row"])
+        forks.join(edge_rows(edges, "_grid"), [key, "_row"])
         .groupBy(key, "x", "y")
         .agg(F.expr(f"sum({ray_crossing('', 'x', 'y')})").alias("_crossed"))
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hoodreach.functions import shapes
-from hoodreach.operators.coordinates import centroids, project_shapes, unproject_points
+from hoodreach.operators.coordinates import project_shapes, unproject_points
+from hoodreach.operators.edges import measure_shapes
 from hoodreach.operators.ordering import number_rows, slice_rows
 from hoodreach.operators.validity import clean_shapes, repair_shapes
 from hoodreach.plans.inputs import Inputs
@@ -14,8 +15,8 @@ from hoodreach.sources.stores import store
 
 def block_centroids(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each block's area centroid, where its residents' walks start; null if it has no area."""
-    blocks = project_shapes(Inputs(spark, data_dir).spread("census_blocks"), settings.plane)
-    return unproject_points(centroids(blocks), settings.plane).select("dbuid", "lat", "lon")
+    blocks = measure_shapes(Inputs(spark, data_dir).spread("census_blocks"), settings.plane)
+    return unproject_points(blocks, settings.plane).select("dbuid", "lat", "lon")
 
 
 def project_block_shapes(
@@ -40,9 +41,8 @@ def repair_block_shapes(
     """Store a valid shape for every block, and return the number of pieces and the area of each."""
     repaired = repair_shapes(Inputs(spark, data_dir).spread("census_blocks"), "dbuid", settings.plane)
     stored = store(repaired, f"{output_folder(spark, out_dir)}/repaired_blocks")
-    return project_shapes(stored, settings.plane).selectExpr(
-        "dbuid", "zeroifnull(array_size(shape)) AS n_polygons", f"coalesce({shapes.area('shape')}, 0D) AS area_m2"
-    )
+    counted = stored.selectExpr("*", "zeroifnull(array_size(shape)) AS n_polygons")
+    return measure_shapes(counted, settings.plane).select("dbuid", "n_polygons", "area_m2")
 
 
 def numbered_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

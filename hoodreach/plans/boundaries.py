@@ -7,6 +7,7 @@ from hoodreach.functions import shapes
 from hoodreach.functions.projection import WGS84_SRID
 from hoodreach.operators.containment import cover_edges, join_points
 from hoodreach.operators.coordinates import project_shapes, unproject_shapes
+from hoodreach.operators.edges import measure_shapes
 from hoodreach.operators.rings import as_shapes, dissolve
 from hoodreach.operators.study_area import grown_area, grown_bounds, merged_outline, within
 from hoodreach.plans.inputs import Inputs
@@ -29,15 +30,13 @@ def prepare_hoods(
     hoods = Inputs(spark, data_dir, settings).city_hoods
     prepared = hoods.selectExpr("hood_id", "hood_name", f"{shapes.clean('shape')} AS shape")
     if with_city:
-        parts = project_shapes(hoods.selectExpr(f"'{CITY_ID}' AS hood_id", "shape"), settings.plane)
-        merged = unproject_shapes(as_shapes(dissolve(parts, "hood_id"), "hood_id"), settings.plane)
+        rings = dissolve(hoods.selectExpr(f"'{CITY_ID}' AS hood_id", "shape"), "hood_id", settings.plane)
+        merged = unproject_shapes(as_shapes(rings, "hood_id"), settings.plane)
         city = spark.sql("SELECT :id AS hood_id, :name AS hood_name", {"id": CITY_ID, "name": settings.city})
         city = city.join(merged, "hood_id", "left").withColumn("shape", F.expr("coalesce(shape, array())"))
         prepared = city.unionByName(prepared)
     stored = store(prepared.withMetadata("shape", {"srid": WGS84_SRID}), f"{output_folder(spark, out_dir)}/city_hoods")
-    return project_shapes(stored, settings.plane).selectExpr(
-        "hood_id", "hood_name", f"{shapes.area('shape')} AS area_m2", f"{shapes.perimeter('shape')} AS perimeter_m"
-    )
+    return measure_shapes(stored, settings.plane).select("hood_id", "hood_name", "area_m2", "perimeter_m")
 
 
 def dissolve_cities(
@@ -49,15 +48,19 @@ def dissolve_cities(
     number of a city's islands and holes. ``operators.rings.as_shapes`` nests them into shapes.
     """
     hoods = Inputs(spark, data_dir)["hoods"].where("city IS NOT NULL").select("city", "shape")
-    rings = dissolve(project_shapes(hoods, settings.plane), "city")
+    rings = dissolve(hoods, "city", settings.plane)
     rings = checkpoint(rings.selectExpr("city", "polygon_id", "is_hole", "array(array(ring)) AS shape"))
     ring = F.expr("shape[0][0]").alias("ring", metadata={"srid": WGS84_SRID})
     outlines = unproject_shapes(rings, settings.plane).select("city", "polygon_id", "is_hole", ring)
     store(outlines, f"{output_folder(spark, out_dir)}/city_outlines")
-    measures = rings.groupBy("city").agg(
-        F.expr("sum(size(shape[0][0]) - 1) AS n_edges"),
-        F.expr(f"sum({shapes.perimeter('shape')}) AS perimeter_m"),
-        F.expr(f"sum(IF(is_hole, -1, 1) * {shapes.area('shape')}) AS area_m2"),
+    measures = (
+        measure_shapes(rings, None)
+        .groupBy("city")
+        .agg(
+            F.expr("sum(n_edges) AS n_edges"),
+            F.expr("sum(perimeter_m) AS perimeter_m"),
+            F.expr("sum(IF(is_hole, -area_m2, area_m2)) AS area_m2"),
+        )
     )
     return hoods.groupBy("city").agg(F.count("*").alias("n_hoods")).join(measures, "city", "left").fillna(0)
 

@@ -1,18 +1,19 @@
 """The input tables of one folder, and the views of them that many jobs share."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoodreach.operators import coordinates
-from hoodreach.operators.containment import Cover, cover_edges, cover_shapes
+from hoodreach.operators.containment import Cover, cover_edges
+from hoodreach.operators.edges import boundary_edges, measure_shapes
 from hoodreach.operators.geocoding import address_index
 from hoodreach.operators.indicators import area_populations
-from hoodreach.operators.network import Network, build_network
 from hoodreach.operators.reshape import for_each
 from hoodreach.operators.skew import skew_join
 from hoodreach.operators.study_area import merged_outline
+from hoodreach.session import side_by_side
 from hoodreach.settings import CITY_ID, DEFAULTS, Settings
 from hoodreach.sources import tables
 from hoodreach.sources.workbooks import open_deliveries
@@ -37,15 +38,16 @@ class Inputs:
 
     def check(self, *names: str) -> None:
         """Check tables before any work starts, and report the faults of all of them together."""
-        faults = []
-        for name in names:
-            if name not in self._tables:
-                try:
-                    self._tables[name] = tables.read_table(self.spark, self.data_dir, name)
-                except tables.SchemaError as fault:
-                    faults.append(str(fault))
-        if faults:
-            raise tables.SchemaError("\n".join(faults))
+
+        def read(name: str) -> str | None:
+            try:
+                self._tables[name] = tables.read_table(self.spark, self.data_dir, name)
+            except tables.SchemaError as fault:
+                return str(fault)
+
+        faults = side_by_side(self.spark, *(partial(read, name) for name in names if name not in self._tables))
+        if any(faults):
+            raise tables.SchemaError("\n".join(filter(None, faults)))
 
     def with_extras(self, name: str) -> DataFrame:
         """A table with its undeclared columns too."""
@@ -79,8 +81,8 @@ class Inputs:
 
     def cover(self, hoods: DataFrame, key: str, radius_m: float = 0.0) -> Cover:
         """Neighbourhoods made ready for ``join_points``."""
-        projected = coordinates.project_shapes(hoods.select(key, "shape"), self.settings.plane)
-        return cover_shapes(projected, [key], radius_m)
+        hoods = tables.spread(hoods, self.path("hoods"))
+        return cover_edges(boundary_edges(hoods, [key], self.settings.plane), [key], radius_m)
 
     @cached_property
     def study_area(self) -> Cover:
@@ -90,6 +92,7 @@ class Inputs:
     @cached_property
     def linked_blocks(self) -> DataFrame:
         """``dbuid``, ``pop``, ``dauid`` and ``hood_id`` of the blocks whose census area has a neighbourhood."""
+        self.check("block_pop", "area_links")
         links = self["area_links"].where("hood_id IS NOT NULL")
         return self["block_pop"].selectExpr("*", AREA_OF_BLOCK).join(links, "dauid")
 
@@ -104,8 +107,8 @@ class Inputs:
         return self.residents_of(self.city_hoods)
 
     def centroids_of(self, blocks: DataFrame) -> DataFrame:
-        """The blocks that have an area, with ``x`` and ``y`` in place of their shape."""
-        return coordinates.centroids(coordinates.project_shapes(blocks, self.settings.plane)).where("x IS NOT NULL")
+        """``dbuid``, ``x`` and ``y`` of those of the blocks that have an area."""
+        return measure_shapes(blocks, self.settings.plane).where("x IS NOT NULL").select("dbuid", "x", "y")
 
     @cached_property
     def centroids(self) -> DataFrame:
@@ -130,6 +133,7 @@ class Inputs:
     @cached_property
     def categorised(self) -> DataFrame:
         """Each facility once in every ``category`` that its type has."""
+        self.check("facilities", "facility_types")
         return skew_join(self["facilities"], self.lookup.distinct(), ["facility_type"])
 
     @cached_property
@@ -151,11 +155,6 @@ class Inputs:
         """All workbooks, checked and unpacked. First use runs that work."""
         return open_deliveries(self.spread("workbooks"))
 
-    @cached_property
-    def network(self) -> Network:
-        """The walking network, ready for routing. First use runs that work."""
-        return build_network(self["walk_edges"], self["walk_nodes"])
-
 
 # The same views in DuckDB's SQL, under the default settings. Each ``*_SQL`` constant beside a job
 # starts from them and states that job's result, and the tests compare the two.

@@ -51,7 +51,7 @@ def facility_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_count_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per category, the facilities listed, located and inside the study area, to see where a refresh loses them."""
     inputs = Inputs(spark, data_dir, settings)
-    facilities = inputs["facilities"].select("facility_type", "lat", "lon")
+    facilities = inputs["facilities"].select("mh_id", "facility_type", "lat", "lon")
     stages = facilities.selectExpr(
         "facility_type", "1 AS n_listed", "int(lat IS NOT NULL AND lon IS NOT NULL) AS n_located", "0 AS n_in_study_area"
     ).union(within(facilities, inputs.study_area, settings.plane).selectExpr("facility_type", "0", "0", "1"))

@@ -11,7 +11,7 @@ from hoodreach.operators.network import Network
 from hoodreach.operators.ordering import number_rows
 from hoodreach.operators.routing import shortest_walks
 from hoodreach.plans.inputs import Inputs
-from hoodreach.plans.walking import snap_both
+from hoodreach.plans.walking import on_network
 from hoodreach.settings import DEFAULTS, Settings
 from hoodreach.sources.scratch import checkpoint, output_folder
 from hoodreach.sources.stores import fingerprint, read_stored, store_partitions
@@ -82,11 +82,11 @@ def resumable_walk_distances(
     pending = checkpoint(blocks.join(tranches.finished(), "tranche", "anti"))
     first, last = pending.selectExpr("min(tranche)", "max(tranche)").first()
     if first is not None:
-        origins, facilities = snap_both(inputs, inputs.centroids.join(pending, "dbuid"), inputs.pins)
+        network, origins, facilities = on_network(inputs, inputs.centroids.join(pending, "dbuid"), inputs.pins)
         for wave in range(math.ceil((last - first + 1) / tranches_at_once)):
             start = first + wave * tranches_at_once
             span = f"tranche >= {start} AND tranche < {start + tranches_at_once}"
-            walks = shortest_walks(inputs.network, origins.where(span), facilities, "mh_id")
+            walks = shortest_walks(network, origins.where(span), facilities, "mh_id")
             tranches.add(pending.where(span), walks.withColumnRenamed("length_m", "distance_m"), span)
     return tranches.finished()
 
@@ -132,13 +132,13 @@ def update_walk_distances(
         .groupBy("address_id", "lat", "lon")
         .agg(F.max("is_first").alias("is_first"), F.max("is_latest").alias("is_latest"))
     )
-    blocks, doors = snap_both(inputs, inputs.centroids, inputs.points(addresses, "address_id"))
+    network, blocks, doors = on_network(inputs, inputs.centroids, inputs.points(addresses, "address_id"))
     snapped = addresses.join(doors, "address_id", "left")
 
     log = address_walk_log(spark, f"{output_folder(spark, out_dir)}/address_walks")
     if log.next_version() == 0:
-        sync_destinations(log, inputs.network, blocks, snapped.where("is_first"))
-    sync_destinations(log, inputs.network, blocks, snapped.where("is_latest"))
+        sync_destinations(log, network, blocks, snapped.where("is_first"))
+    sync_destinations(log, network, blocks, snapped.where("is_latest"))
 
     totals = log.read(ADDRESS_WALKS).groupBy("address_id").agg(F.count("*").alias("n"), F.sum("distance_m").alias("m"))
     return addresses.join(totals, "address_id", "left").selectExpr(

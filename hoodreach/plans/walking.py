@@ -7,27 +7,34 @@ from pyspark.sql import functions as F
 
 from hoodreach.operators.components import with_components
 from hoodreach.operators.coordinates import lat_lon, unproject_points
-from hoodreach.operators.network import snap, usable_edges
+from hoodreach.operators.network import Network, build_network, snap, usable_edges
 from hoodreach.operators.proximity import nearest
 from hoodreach.operators.routing import Search, nearest_routes, shortest_walks
 from hoodreach.operators.skew import skew_join
 from hoodreach.plans.inputs import Inputs
+from hoodreach.session import side_by_side
 from hoodreach.settings import DEFAULTS, Settings
 from hoodreach.sources.scratch import checkpoint, output_folder
 from hoodreach.sources.stores import store
 
 
-def snap_both(inputs: Inputs, blocks: DataFrame, destinations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both sets of points with a ``node_id`` in place of ``x`` and ``y``, from one search of the nodes.
+def on_network(inputs: Inputs, blocks: DataFrame, destinations: DataFrame) -> tuple[Network, DataFrame, DataFrame]:
+    """The network, and both sets of points with a ``node_id`` in place of ``x`` and ``y``.
 
-    The other columns of each set identify its points.
+    The other columns of each set identify its points. One search of the nodes serves both sets.
     """
+    inputs.check("walk_nodes", "walk_edges")
     block, destination = ([c for c in rows.columns if c not in ("x", "y")] for rows in (blocks, destinations))
     points = blocks.select(F.struct(*block).alias("block"), "x", "y").unionByName(
         destinations.select(F.struct(*destination).alias("destination"), "x", "y"), allowMissingColumns=True
     )
-    snapped = checkpoint(snap(points, ["block", "destination"], inputs["walk_nodes"], inputs.settings.snap_m))
+    network, snapped = side_by_side(
+        inputs.spark,
+        lambda: build_network(inputs["walk_edges"], inputs["walk_nodes"]),
+        lambda: checkpoint(snap(points, ["block", "destination"], inputs["walk_nodes"], inputs.settings.snap_m)),
+    )
     return (
+        network,
         snapped.where("block IS NOT NULL").select("block.*", "node_id"),
         snapped.where("destination IS NOT NULL").select("destination.*", "node_id"),
     )
@@ -43,7 +50,7 @@ def walks_to(inputs: Inputs, places: DataFrame, key: str, search: Search = Searc
         points = inputs.points(places.where(F.col(search.per).isNotNull()), key, search.per)
     else:
         points = inputs.points(lat_lon(places, key, inputs.settings.plane), key)
-    walks = shortest_walks(inputs.network, *snap_both(inputs, inputs.centroids, points), key, search)
+    walks = shortest_walks(*on_network(inputs, inputs.centroids, points), key, search)
     return walks.withColumnRenamed("length_m", "distance_m")
 
 
@@ -80,8 +87,8 @@ def trial_walk_distances(
     The search runs outwards from those blocks, so its cost does not grow with the facilities.
     """
     inputs = Inputs(spark, data_dir, settings)
-    blocks, facilities = snap_both(inputs, trial_origins(spark, data_dir, trial_size, settings), inputs.pins)
-    walks = shortest_walks(inputs.network.reversed(), facilities, blocks, "dbuid")
+    network, blocks, facilities = on_network(inputs, trial_origins(spark, data_dir, trial_size, settings), inputs.pins)
+    walks = shortest_walks(network.reversed(), facilities, blocks, "dbuid")
     return walks.selectExpr("dbuid", "mh_id", "length_m AS distance_m", "time_s")
 
 
@@ -100,14 +107,14 @@ def network_nearest_by_category(spark: SparkSession, data_dir: str, settings: Se
 def nearest_facility_routes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The walk from each block to its nearest facility, junction by junction."""
     inputs = Inputs(spark, data_dir, settings)
-    routes = nearest_routes(inputs.network, *snap_both(inputs, inputs.centroids, inputs.pins), "mh_id")
+    routes = nearest_routes(*on_network(inputs, inputs.centroids, inputs.pins), "mh_id")
     return routes.selectExpr("dbuid", "mh_id", "length_m AS distance_m", "route")
 
 
 def walk_sheds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The junctions, blocks and residents from which each facility is at most ``walk_minutes`` away."""
     inputs = Inputs(spark, data_dir, settings)
-    blocks, facilities = snap_both(inputs, inputs.centroids, inputs.pins)
+    network, blocks, facilities = on_network(inputs, inputs.centroids, inputs.pins)
     junctions = checkpoint(
         blocks.join(inputs["block_pop"], "dbuid", "left")
         .unionByName(inputs["walk_nodes"].select("node_id"), allowMissingColumns=True)
@@ -118,7 +125,7 @@ def walk_sheds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     doors = facilities.selectExpr("node_id", "node_id AS door").distinct()
     quickest = Search(cost="time_s", tiebreak="length_m", limit=settings.walk_seconds)
     sheds = (
-        shortest_walks(inputs.network, junctions, doors, "door", quickest)
+        shortest_walks(network, junctions, doors, "door", quickest)
         .groupBy(F.col("door").alias("node_id"))
         .agg(F.count("*").alias("n_nodes"), F.sum("blocks").alias("n_blocks"), F.sum("pop").alias("shed_pop"))
     )

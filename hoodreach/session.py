@@ -1,5 +1,9 @@
 """A Spark session set up for these jobs."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _TUNING = {
@@ -21,3 +25,12 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     """Start or reuse a session. The jobs give the same results on any other session."""
     builder = SparkSession.builder.appName("hoodreach").config(map={**_TUNING, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """The results of independent steps, submitted together so that one's short stages fill another's gaps."""
+    if len(steps) < 2:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

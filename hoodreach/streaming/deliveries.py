@@ -72,8 +72,14 @@ def stream_workbook_refresh(
         gained = log.write(LISTS, version, listed.unionByName(headings, allowMissingColumns=True))
 
         lost = held.join(newer, "agency", "semi")
-        changes = gained.selectExpr("*", "1L AS n_facilities").unionByName(lost.selectExpr("*", "-1L AS n_facilities"))
-        placed = join_points(inputs.points(changes.where("category IS NOT NULL"), "category", "n_facilities"), hoods)
+        changes = (
+            gained.selectExpr("*", "1 AS change")
+            .unionByName(lost.selectExpr("*", "-1 AS change"))
+            .groupBy("category", "lat", "lon")
+            .agg(F.sum("change").alias("n_facilities"))
+            .where("category IS NOT NULL AND n_facilities != 0")
+        )
+        placed = join_points(inputs.points(changes, "category", "n_facilities"), hoods)
         log.write(COUNTS, version, log.added_to(COUNTS, placed.select(*COUNTS.key, "n_facilities")))
 
     drain_into(stream_table(spark, data_dir, "workbooks", files_per_batch), log, update)

@@ -6,8 +6,8 @@ import pytest
 from hoodreach.functions.projection import MTM_ZONE_9, Plane
 from hoodreach.functions.shapes import SHAPE_TYPE, is_plainly_valid
 from hoodreach.operators import coordinates
-from hoodreach.operators.containment import cover_shapes, join_points
-from hoodreach.operators.edges import boundary_edges, cancel_shared
+from hoodreach.operators.containment import cover_edges, join_points
+from hoodreach.operators.edges import boundary_edges, cancel_shared, measure_shapes
 from hoodreach.operators.rings import as_shapes, dissolve
 from hoodreach.operators.study_area import grown_area
 from hoodreach.operators.validity import clean_shapes, untangle
@@ -41,7 +41,8 @@ def scribbles(n):
 @pytest.mark.parametrize("radius_m", [0, 4, 11])
 def test_points_join_the_regions_they_are_in_or_near(spark, radius_m):
     lattice = [(float(x), float(y)) for x in range(-44, 45, 2) for y in range(-44, 45, 2)]
-    cover = cover_shapes(frame(spark, REGIONS | {"none": None, "empty": []}), ["id"], radius_m, tile_m=8)
+    edges = boundary_edges(frame(spark, REGIONS | {"none": None, "empty": []}), ["id"], None)
+    cover = cover_edges(edges, ["id"], radius_m, tile_m=8)
     found = join_points(spark.createDataFrame(lattice, "x double, y double"), cover)
     gaps = {name: geometry.distances(lattice, shape).tolist() for name, shape in REGIONS.items()}
     expected = [(*p, name, gap) for name in gaps for p, gap in zip(lattice, gaps[name]) if gap <= radius_m + 1e-9]
@@ -57,7 +58,7 @@ def test_centroid_ignores_direction_start_and_repeats(spark):
         "all hole": [[shell, shell[::-1]]],
     }
     expected = [(name, 30.5 / 15, 30.5 / 15) for name in list(shapes)[:3]] + [("all hole", None, None)]
-    assert_same_rows(coordinates.centroids(frame(spark, shapes)), expected)
+    assert_same_rows(measure_shapes(frame(spark, shapes), None).select("id", "x", "y"), expected)
 
 
 def test_cleaning_flags_crossings_and_is_idempotent(spark):
@@ -92,7 +93,7 @@ def test_untangled_shapes_are_valid_and_cover_the_same_points(spark):
 def test_dissolving_a_patchwork_with_holes_islands_and_pinches(spark):
     rng = random.Random(2)
     tiles = [(rng.choice("aab"), [[square(100 * x, 100 * y, 100)]]) for x in range(14) for y in range(14)]
-    merged = rows_of(as_shapes(dissolve(spark.createDataFrame(tiles, f"id string, shape {SHAPE_TYPE}"), "id"), "id"))
+    merged = rows_of(as_shapes(dissolve(spark.createDataFrame(tiles, f"id string, shape {SHAPE_TYPE}"), "id", None), "id"))
     assert len(merged) == 2
     for name, shape in merged:
         geometry.assert_valid(shape)
@@ -102,7 +103,7 @@ def test_dissolving_a_patchwork_with_holes_islands_and_pinches(spark):
 def test_grown_area_of_convex_shapes_has_a_closed_form(spark):
     shapes = {"left": [[square(0, 3, 700)]], "right": [[square(700, 3, 700)]], "copy": [[square(0, 3, 700)]]}
     shapes["far"] = [[ring(9000, 0, 9400, 300, 9100, 700)]]
-    outline = cancel_shared(boundary_edges(frame(spark, shapes), []), [])
+    outline = cancel_shared(boundary_edges(frame(spark, shapes), [], None), [])
     expected = 980_000 + 125_000 + 250 * (4200 + 1000 + 500 * 2**0.5) + 2 * math.pi * 250**2
     assert grown_area(outline, 250).first().area_m2 == pytest.approx(expected, rel=5e-4)
 
