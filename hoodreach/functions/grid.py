@@ -22,5 +22,9 @@ def cells_between(low: str, high: str, size: str) -> str:
 
 def z_order(col: str, row: str) -> str:
     """A cell's place on the Morton curve, along which neighbours mostly stay together."""
-    bits = f"shiftleft(shiftright({col}, _b) & 1, 2 * _b) | shiftleft(shiftright({row}, _b) & 1, 2 * _b + 1)"
-    return f"aggregate(sequence(0, 23), 0L, (_z, _b) -> _z | {bits})"
+
+    def spaced(number: str) -> str:
+        # Binary digits read in base four land on every second bit.
+        return f"bigint(conv(bin({number} & 16777215), 4, 10))"
+
+    return f"{spaced(col)} + 2 * {spaced(row)}"

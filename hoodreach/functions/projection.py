@@ -102,13 +102,17 @@ class Plane:
 MTM_ZONE_9 = Plane(srid=32189, central_meridian=-76.5, scale=0.9999, false_easting=304800.0)
 
 
-def convert_shape(shape: str, conversion: Conversion) -> str:
-    """The shape with every vertex converted and nothing else changed."""
-    ring = "_ring"
+def convert_ring(ring: str, conversion: Conversion) -> str:
+    """The ring with every vertex converted."""
     for step in conversion:
         x, y = (formula.format(x="_v.x", y="_v.y") for formula in step)
         ring = f"transform({ring}, _v -> {point(x, y)})"
-    return f"transform({shape}, _polygon -> transform(_polygon, _ring -> {ring}))"
+    return ring
+
+
+def convert_shape(shape: str, conversion: Conversion) -> str:
+    """The shape with every vertex converted and nothing else changed."""
+    return f"transform({shape}, _polygon -> transform(_polygon, _ring -> {convert_ring('_ring', conversion)}))"
 
 
 def great_circle_m(lat1: str, lon1: str, lat2: str, lon2: str, radius_m: float = 6371008.8) -> str:

@@ -20,7 +20,7 @@ from hoodreach.operators.skew import skew_join, with_group_totals
 from hoodreach.sources.scratch import checkpoint, scratch_table
 
 # The most links that a task holds in memory at once.
-LINKS_PER_TASK = 250_000
+LINKS_PER_TASK = 1_000_000
 
 
 def _lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Joining points to the shapes that they lie in or near.
 
-Shapes are cut into grid tiles, and a tile has all that is needed to judge a point in its cell: the
+Shapes are cut into grid tiles, and a tile has all that is needed to place a point in its cell: the
 edges nearby, and one number that stands for the rest of the boundary. The join is then an equi-join
 on the cell. Its cost per point depends on how intricate the boundary is right there, not on the
 size of the shape, and a crowded cell is split like any other hot key.

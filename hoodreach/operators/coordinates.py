@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoodreach.functions.literals import point
-from hoodreach.functions.projection import WGS84_SRID, Conversion, Plane, convert_shape
+from hoodreach.functions.projection import WGS84_SRID, Conversion, Plane, convert_ring, convert_shape
 
 # Ten decimals of a degree are a hundredth of a millimetre. Rounding there returns a vertex that
 # has been to the plane and back to its stored value, so that neighbours still share it exactly.
@@ -36,12 +36,6 @@ def convert_columns(rows: DataFrame, conversion: Conversion, *points: tuple[str,
     return rows.selectExpr(*kept, f"inline_outer(array(struct({', '.join(names)})))")
 
 
-def _convert_shapes(rows: DataFrame, conversion: Conversion, srid: int) -> DataFrame:
-    converted = computed_once(convert_shape("shape", conversion), "shape")
-    columns = [converted if column == "shape" else f"`{column}`" for column in rows.columns]
-    return rows.selectExpr(*columns).withMetadata("shape", {"srid": srid})
-
-
 def project_points(rows: DataFrame, plane: Plane) -> DataFrame:
     """Add ``x`` and ``y`` in metres to the rows that have both ``lat`` and ``lon``; drop the others."""
     located = rows.where("lat IS NOT NULL AND lon IS NOT NULL")
@@ -55,12 +49,15 @@ def unproject_points(rows: DataFrame, plane: Plane) -> DataFrame:
 
 def project_shapes(rows: DataFrame, plane: Plane) -> DataFrame:
     """Convert ``shape`` to metres and record the plane on the column."""
-    return _convert_shapes(rows, plane.from_degrees, plane.srid)
+    converted = computed_once(convert_shape("shape", plane.from_degrees), "shape")
+    columns = [converted if column == "shape" else f"`{column}`" for column in rows.columns]
+    return rows.selectExpr(*columns).withMetadata("shape", {"srid": plane.srid})
 
 
-def unproject_shapes(rows: DataFrame, plane: Plane) -> DataFrame:
-    """Convert ``shape`` to WGS84 degrees and record that on the column."""
-    return _convert_shapes(rows, [*plane.to_degrees, _TIDY_DEGREES], WGS84_SRID)
+def unproject_rings(rows: DataFrame, plane: Plane) -> DataFrame:
+    """Convert ``ring`` to WGS84 degrees and record that on the column."""
+    converted = F.expr(convert_ring("ring", [*plane.to_degrees, _TIDY_DEGREES]))
+    return rows.withColumn("ring", converted).withMetadata("ring", {"srid": WGS84_SRID})
 
 
 def with_point(rows: DataFrame, name: str = "point") -> DataFrame:

@@ -51,7 +51,8 @@ def categorised(deliveries: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
 def numbered_facilities(located: DataFrame) -> DataFrame:
     """The facility table: geocoded rows with an ``mh_id`` that the same workbooks always reproduce."""
     numbered = number_rows(located, ["workbook_id", "source_row", "lookup_row"], "mh_id")
-    return with_point(numbered.select("mh_id", "workbook_id", "source_row", *LISTING, "category", "lat", "lon", "matched"))
+    columns = ["mh_id", "workbook_id", "source_row", *LISTING, "category", "lat", "lon", "matched"]
+    return with_point(numbered.select(*columns))
 
 
 def current_facilities(deliveries: DataFrame, addresses: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def _similar_clusters(clusters: DataFrame, max_edits: int, names_per_district: i
     pairs = pairs.where(f"{edits_between('_name', '_other_name', max_edits)} IS NOT NULL")
     if not crowded.isEmpty():
         probes, others = (skew_join(side, crowded, _DISTRICT, "semi") for side in (probes, others))
-        pairs = pairs.unionByName(similar_texts(probes, "_name", others, "_other_name", max_edits, _DISTRICT).drop("edits"))
+        by_signature = similar_texts(probes, "_name", others, "_other_name", max_edits, on=_DISTRICT)
+        pairs = pairs.unionByName(by_signature.drop("edits"))
     return (
         pairs.where("abs(_col - _other._col) <= 2 AND abs(_row - _other._row) <= 2")
         .where("(_size, _cluster) < (_other._size, _other._cluster)")
@@ -67,7 +68,8 @@ def duplicate_groups(
         with_group_totals(named, ["_name", *CELL], F.min(key).alias("_cluster"), F.count("*").alias("_size"))
     )
     clusters = members.where(f"{key} = _cluster").select("_cluster", "_size", "_name", *CELL)
-    seekers = members.select("_cluster", "x", "y").join(_similar_clusters(clusters, max_edits, names_per_district), "_cluster")
+    similar = _similar_clusters(clusters, max_edits, names_per_district)
+    seekers = members.select("_cluster", "x", "y").join(similar, "_cluster")
     touching = nearest_within(
         seekers,
         members.selectExpr("_cluster AS _other", key, "x", "y"),

@@ -43,7 +43,7 @@ def geocode(rows: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def rescue_typos(rows: DataFrame, index: DataFrame, max_edits: int = 2) -> DataFrame:
-    """For the rows whose address is not in the index, add the closest that is: ``address_id``, ``edits``, ``lat``, ``lon``.
+    """The rows whose address is unknown, with the ``address_id``, ``edits``, ``lat`` and ``lon`` of the closest.
 
     The first word, normally the house number, must be right. A common start does not change an edit
     distance, so only the distinct streets are compared and the numbers are joined back afterwards.
@@ -60,27 +60,41 @@ def rescue_typos(rows: DataFrame, index: DataFrame, max_edits: int = 2) -> DataF
         unknown.select("_typed").distinct(), "_typed", houses.select("_street").distinct(), "_street", max_edits
     )
     candidates = skew_join(unknown.select("_key", "_number", "_typed").distinct(), streets, ["_typed"])
-    best = top_per_group(candidates.join(houses.drop("_key"), ["_number", "_street"]), ["_key"], ["edits", "address_id"])
+    candidates = candidates.join(houses.drop("_key"), ["_number", "_street"])
+    best = top_per_group(candidates, ["_key"], ["edits", "address_id"])
     found = ["address_id", "edits", "lat", "lon"]
     return skew_join(unknown, best.select("_key", *found), ["_key"], "left").select(*rows.columns, *found)
 
 
-def _parsed(rows: DataFrame, street: str) -> DataFrame:
-    """Add an address's house ``_number``, if any, and the rest of it in standard form."""
+def _parsed(rows: DataFrame, key: Column, street: str) -> DataFrame:
+    """Split an address key into its house ``_number``, if any, and the rest."""
     number = r"^(\\d{1,9})\\p{L}?(?: |$)"
-    return _with_key(rows, abbreviated(text_key(without_unit("address")))).selectExpr(
+    return _with_key(rows, key).selectExpr(
         *rows.columns,
         f"try_cast(regexp_extract(_key, '{number}') AS bigint) AS _number",
         f"regexp_replace(_key, '{number}', '') AS {street}",
     )
 
 
+def _streets_meant(typed: DataFrame, houses: DataFrame, max_edits: int) -> DataFrame:
+    """For each ``_typed`` street, every listed ``_street`` that it equals in postal form, or else nearly equals."""
+    typed = typed.select("_typed").distinct()
+    listed = checkpoint(houses.select("_street").distinct().withColumn("_postal", abbreviated("_street")))
+    is_equal = F.col("_typed") == F.col("_postal")
+    equal = typed.join(listed, is_equal).withColumn("edits", F.lit(0))
+    similar = similar_texts(typed.join(listed, is_equal, "anti"), "_typed", listed, "_postal", max_edits)
+    return equal.unionByName(similar).drop("_postal")
+
+
 def _along_streets(wanted: DataFrame, houses: DataFrame) -> DataFrame:
-    """Place each wanted ``_street`` and ``_number`` between the listed houses on either side of it."""
+    """Place each wanted ``_street`` and ``_number`` between the listed houses on either side of it.
+
+    Both sides have a row per distinct house number, so no window is longer than a street.
+    """
     listed = houses.join(wanted, "_street", "semi")
     in_order = listed.select("_street", "_number", F.struct("_number", "lat", "lon").alias("_house"))
     street = Window.partitionBy("_street").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    share = "(_number - _below._number) / (_above._number - _below._number)"
+    between = "_below.{0} + (_above.{0} - _below.{0}) * (_number - _below._number) / (_above._number - _below._number)"
     return (
         in_order.unionByName(wanted, allowMissingColumns=True)
         .withColumn("_below", F.last("_house", ignorenulls=True).over(street.orderBy(F.asc("_number"))))
@@ -89,7 +103,7 @@ def _along_streets(wanted: DataFrame, houses: DataFrame) -> DataFrame:
         .selectExpr(
             *wanted.columns,
             "IF(_below IS NULL OR _above IS NULL, 'street_end', 'interpolated') AS precision",
-            *(f"coalesce(_below.{c} + (_above.{c} - _below.{c}) * {share}, _below.{c}, _above.{c}) AS {c}" for c in ("lat", "lon")),
+            *(f"coalesce({between.format(c)}, _below.{c}, _above.{c}) AS {c}" for c in ("lat", "lon")),
         )
     )
 
@@ -106,13 +120,12 @@ def geocode_freeform(rows: DataFrame, gazetteer: DataFrame, max_edits: int = 2)
     - ``street``: no number was given, so placed in the middle of the street's houses;
     - ``unmatched``, or ``placeholder`` if the text is no address at all: no position.
     """
-    points = _parsed(located_addresses(gazetteer), "_street").where("_street != ''")
+    points = _parsed(located_addresses(gazetteer), text_key("address"), "_street").where("_street != ''")
     houses = checkpoint(points.groupBy("_street", "_number").agg(*_lowest_address()))
-    typed = checkpoint(_parsed(rows, "_typed").withColumn("_placeholder", is_placeholder("address")))
+    typed = _parsed(rows, abbreviated(text_key(without_unit("address"))), "_typed")
+    typed = checkpoint(typed.withColumn("_placeholder", is_placeholder("address")))
     asked = typed.where("NOT _placeholder AND _typed != ''").select("_typed", "_number").distinct()
-    streets = similar_texts(
-        asked.select("_typed").distinct(), "_typed", houses.select("_street").distinct(), "_street", max_edits
-    )
+    streets = _streets_meant(asked, houses, max_edits)
     candidates = checkpoint(skew_join(asked, streets, ["_typed"]).join(houses, ["_street", "_number"], "left"))
 
     listed = candidates.where("address_id IS NOT NULL").withColumn("precision", F.lit("house"))

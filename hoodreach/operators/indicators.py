@@ -106,9 +106,9 @@ def distance_spread(blocks: DataFrame, percentiles: Sequence[int]) -> DataFrame:
         "sum(pop) OVER (PARTITION BY area ORDER BY distance_m) AS _up_to",
         "sum(pop) OVER (PARTITION BY area) AS _all",
     )
-    nearer_less_further = "double((_up_to - pop) - (_all - _up_to))"
+    nearer_less_further, walked = "((_up_to - pop) - (_all - _up_to))", "(double(pop) * distance_m)"
     return ranked.groupBy("area").agg(
         F.sum("pop").alias("routed_pop"),
         *(F.expr(f"min(IF(100 * _up_to >= {p} * _all, distance_m, NULL)) AS p{p}_m") for p in percentiles),
-        F.expr(f"try_divide(sum({nearer_less_further} * pop * distance_m), sum(double(_all) * pop * distance_m)) AS gini"),
+        F.expr(f"try_divide(sum({nearer_less_further} * {walked}), sum(_all * {walked})) AS gini"),
     )

@@ -125,7 +125,7 @@ def nearest(
 ) -> DataFrame:
     """Like ``nearest_within``, but however far the sites are.
 
-    Most points find theirs within ``first_radius_m``. Only the others search again, further out.
+    Most points find theirs within ``first_radius_m``. Only the others search again, in ever bolder steps.
     """
     sites, waiting = checkpoint(sites.where(ON_PLANE)), checkpoint(points.where(ON_PLANE))
     wanted = sites.limit(k).count()
@@ -137,7 +137,7 @@ def nearest(
         waiting = checkpoint(waiting.join(settled[-1].where("nearness = 1"), list(point_key), "anti"))
         if not wanted or waiting.isEmpty():
             return reduce(DataFrame.unionByName, settled)
-        radius_m *= 8
+        radius_m *= 2 ** len(settled)
 
 
 def sum_within(

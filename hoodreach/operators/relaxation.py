@@ -1,7 +1,7 @@
 """The in-task step of routing: least costs over one bounded piece of the network.
 
 ``routing`` decides what each task gets. Here the edges of the piece are relaxed (Bellman, 1958) for
-a batch of destinations at once, as array operations.
+many destinations at once, as array operations on a matrix of nodes by destinations.
 """
 
 from collections.abc import Iterator
@@ -9,7 +9,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-_ORIGINS_PER_OUTPUT_BATCH = 2048
+# These two bound a task's memory: the width of its matrix, and the rows of it that are output at once.
+_COLUMNS = 512
+_ORIGINS = 2048
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -17,85 +19,101 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.diff(values, prepend=-1) != 0]
 
 
-def _relax(
-    best: np.ndarray,
-    frontier: np.ndarray,
-    edges: tuple[np.ndarray, np.ndarray, np.ndarray],
-    ceiling: np.ndarray,
-    unit: int,
-    k: int | None,
-) -> None:
-    """Carry the costs in ``best[node, destination]`` backwards along the edges until none falls.
+class _Sweep:
+    """Spreads costs backwards over edges between nodes numbered from 0.
 
-    A cost above its node's ceiling goes no further. With ``k``, the ceiling sinks to the node's
-    k-th least cost: a destination outranked there is outranked on every walk through that node.
+    Cost and tie-break are packed as ``cost * unit + tiebreak``, so that one comparison orders by
+    both. A cost above its node's ``ceiling`` goes no further. With ``k``, the ceiling sinks to the
+    node's k-th least cost: a destination outranked there is outranked on every walk through it.
     """
-    n_nodes, width = best.shape
-    costs = best.reshape(-1)
-    src, dst, weight = (column[np.argsort(edges[1], kind="stable")] for column in edges)
-    first_edge = np.searchsorted(dst, np.arange(n_nodes + 1))
-    degree, jump = np.diff(first_edge), (src - dst) * width
-    while frontier.size:
-        node = frontier // width
-        if k and k < width:
-            changed = _distinct(node)
-            kth = np.partition(best[changed], k - 1, axis=1)[:, k - 1]
-            ceiling[changed] = np.minimum(ceiling[changed], (kth // unit + 1) * unit - 1)
-        fan = np.where(costs[frontier] <= ceiling[node], degree[node], 0)
-        edge = np.arange(fan.sum()) + np.repeat(first_edge[node] - np.cumsum(fan) + fan, fan)
-        slot = np.repeat(frontier, fan) + jump[edge]
-        offer = np.repeat(costs[frontier], fan) + weight[edge]
-        better = np.flatnonzero(offer < costs[slot])
-        slot = slot[better]
-        np.minimum.at(costs, slot, offer[better])
-        frontier = _distinct(slot)
+
+    def __init__(self, n_nodes: int, edges: list, seed_costs: list, k: int | None, limit: int | None) -> None:
+        src, dst, cost, tiebreak = np.stack(edges)[:, np.argsort(edges[1])]
+        self.k = k or 0
+        self.unit = int(seed_costs[1].max()) + sum(tiebreak.tolist()) + 1
+        self.unreached = (int(seed_costs[0].max()) + sum(cost.tolist()) + 1) * self.unit
+        self.integer = np.int64 if self.unreached < 2**62 else object
+        too_dear = self.unreached if limit is None else min(self.unreached, (limit + 1) * self.unit)
+        self.ceiling = np.full(n_nodes, too_dear - 1, self.integer)
+        self.least_so_far = np.full((n_nodes, self.k), self.unreached, self.integer)
+        self.first_edge = np.searchsorted(dst, np.arange(n_nodes + 1))
+        self.step, self.weight = src - dst, self.packed(cost, tiebreak)
+
+    def packed(self, cost: np.ndarray, tiebreak: np.ndarray) -> np.ndarray:
+        return cost.astype(self.integer) * self.unit + tiebreak
+
+    def _lower_ceilings(self, best: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        least = np.partition(np.hstack([self.least_so_far[nodes], best[nodes]]), self.k - 1)[:, : self.k]
+        self.ceiling[nodes] = np.minimum(self.ceiling[nodes], (least[:, -1] // self.unit + 1) * self.unit - 1)
+        return least
+
+    def settle(self, node: np.ndarray, column: np.ndarray, cost: np.ndarray) -> np.ndarray:
+        """The matrix of least costs through the given seeds; exact wherever it is within the ceiling."""
+        n_nodes, width = len(self.ceiling), int(column.max()) + 1
+        best = np.full((n_nodes, width), self.unreached, self.integer)
+        costs, degree, jump = best.reshape(-1), np.diff(self.first_edge), self.step * width
+        slot, offer, news = node * width + column, cost, np.zeros(n_nodes, int)
+        while slot.size:
+            np.minimum.at(costs, slot, offer)
+            frontier = _distinct(slot)
+            node, cost = frontier // width, costs[frontier]
+            if self.k:
+                # Ranking a node's row is dear, so it waits until k costs there have changed.
+                news += np.bincount(node, minlength=n_nodes)
+                due = np.flatnonzero(news >= self.k)
+                self._lower_ceilings(best, due)
+                news[due] = 0
+            fan = np.where(cost <= self.ceiling[node], degree[node], 0)
+            edge = np.arange(fan.sum()) + np.repeat(self.first_edge[node] - np.cumsum(fan) + fan, fan)
+            slot, offer = np.repeat(frontier, fan) + jump[edge], np.repeat(cost, fan) + self.weight[edge]
+            better = np.flatnonzero(offer < costs[slot])
+            slot, offer = slot[better], offer[better]
+        if self.k:
+            self.least_so_far = self._lower_ceilings(best, np.arange(n_nodes))
+        return best
 
 
 def _search_piece(
     edges: pa.StructArray, seeds: pa.StructArray, origins: pa.StructArray, k: int | None, limit: int | None
 ) -> Iterator[list[pa.Array]]:
-    src, dst, edge_cost, edge_tiebreak = (column.to_numpy() for column in edges.flatten())
-    seed_node, seed_cost, seed_tiebreak = (column.to_numpy() for column in seeds.flatten()[1:])
+    src, dst, *edge_costs = (column.to_numpy() for column in edges.flatten())
+    seed_node, *seed_costs = (column.to_numpy() for column in seeds.flatten()[1:])
     origin_node, *origin_columns = origins.flatten()
     destinations = seeds.flatten()[0].dictionary_encode()
 
     mentions = [src, dst, seed_node, origin_node.to_numpy()]
     nodes, numbers = np.unique(np.concatenate(mentions), return_inverse=True)
     src, dst, seed_node, origin_node = np.split(numbers, np.cumsum([len(ids) for ids in mentions[:-1]]))
+    sweep = _Sweep(len(nodes), [src, dst, *edge_costs], seed_costs, k, limit)
+    seed_cost = sweep.packed(*seed_costs)
 
-    if len(destinations.dictionary) == len(seeds) and not (seed_cost.any() or seed_tiebreak.any()):
+    if len(destinations.dictionary) == len(seeds) and not seed_cost.any():
         # Destinations at one node have the same costs, so they share a column.
-        seed_column = column_of_destination = np.unique(seed_node, return_inverse=True)[1]
+        seed_column = destination_column = np.unique(seed_node, return_inverse=True)[1]
     else:
-        seed_column, column_of_destination = destinations.indices.to_numpy(), np.arange(len(destinations.dictionary))
-
-    # Cost and tie-break are packed in one integer, so that one comparison orders by both.
-    unit = int(seed_tiebreak.max()) + sum(edge_tiebreak.tolist()) + 1
-    unreached = (int(seed_cost.max()) + sum(edge_cost.tolist()) + 1) * unit
-    integer = np.int64 if unreached < 2**62 else object
-    best = np.full((len(nodes), seed_column.max() + 1), unreached, dtype=integer)
-    ceiling = np.full(len(nodes), (unreached if limit is None else min(unreached, (limit + 1) * unit)) - 1, integer)
-    slots = seed_node * best.shape[1] + seed_column
-    np.minimum.at(best.reshape(-1), slots, seed_cost.astype(integer) * unit + seed_tiebreak)
-    _relax(best, _distinct(slots), (src, dst, edge_cost.astype(integer) * unit + edge_tiebreak), ceiling, unit, k)
-
-    for start in range(0, len(origin_node), _ORIGINS_PER_OUTPUT_BATCH):
-        at = origin_node[start : start + _ORIGINS_PER_OUTPUT_BATCH]
-        costs = best[at][:, column_of_destination]
-        origin, destination = np.nonzero(costs <= ceiling[at, None])
-        packed = costs[origin, destination]
-        yield [
-            *(column.take(origin + start) for column in origin_columns),
-            destinations.dictionary.take(destination),
-            pa.array(packed // unit, pa.int64()),
-            pa.array(packed % unit, pa.int64()),
-        ]
+        seed_column, destination_column = destinations.indices.to_numpy(), np.arange(len(destinations.dictionary))
+
+    for turn in range(seed_column.max() // _COLUMNS + 1):
+        sown = seed_column // _COLUMNS == turn
+        best = sweep.settle(seed_node[sown], seed_column[sown] % _COLUMNS, seed_cost[sown])
+        served = np.flatnonzero(destination_column // _COLUMNS == turn)
+        for start in range(0, len(origin_node), _ORIGINS):
+            at = origin_node[start : start + _ORIGINS]
+            costs = best[at][:, destination_column[served] % _COLUMNS]
+            origin, destination = np.nonzero(costs <= sweep.ceiling[at, None])
+            packed = costs[origin, destination]
+            yield [
+                *(column.take(origin + start) for column in origin_columns),
+                destinations.dictionary.take(served[destination]),
+                pa.array(packed // sweep.unit, pa.int64()),
+                pa.array(packed % sweep.unit, pa.int64()),
+            ]
 
 
 def search_pieces(
     batches: Iterator[pa.RecordBatch], names: list[str], k: int | None, limit: int | None
 ) -> Iterator[pa.RecordBatch]:
-    """Turn rows of ``layer``, ``edges``, ``seeds`` and ``origins`` into one row per origin and destination reached."""
+    """Turn rows of ``layer``, ``edges``, ``seeds`` and ``origins`` into a row per origin and destination reached."""
     for batch in batches:
         for layer, *lists in zip(*batch.columns):
             for columns in _search_piece(*(items.values for items in lists), k, limit):

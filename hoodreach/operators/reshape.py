@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType
+from pyspark.sql.types import DoubleType, FractionalType, StructField, StructType
 
 from hoodreach.functions.numbers import DECIMALS, round_half_even
 
@@ -57,10 +57,12 @@ def to_wide(report: DataFrame, first_hood: str, max_columns: int = MAX_WIDE_COLU
     if len(hood_ids) > max_columns:
         raise ValueError(f"more than {max_columns} neighbourhoods: keep the long form or publish the CSV file")
     hood_ids.sort(key=lambda hood_id: (hood_id != first_hood, hood_id))
-    cells = report.groupBy("variable", "hood_id").agg(
-        F.expr("IF(count(*) = 1, first(value), raise_error(variable || ' is repeated for ' || hood_id)) AS value")
-    )
-    return cells.groupBy("variable").pivot("hood_id", hood_ids).agg(F.first("value"))
+    # ``pivot`` compiles an aggregate per column, which takes seconds at a few hundred. One map per
+    # row, read back as a struct, does not; it also fails on a repeated cell instead of picking one.
+    cells = F.to_json(F.map_from_entries(F.collect_list(F.struct("hood_id", "value"))))
+    columns = StructType([StructField(hood_id, DoubleType()) for hood_id in hood_ids])
+    rows = report.groupBy("variable").agg(cells.alias("cells"))
+    return rows.select("variable", F.inline(F.array(F.from_json("cells", columns))))
 
 
 def mask_values(report: DataFrame, pattern: str, hood_ids: Sequence[str | int]) -> DataFrame:

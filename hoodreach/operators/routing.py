@@ -22,7 +22,7 @@ from hoodreach.operators.relaxation import search_pieces
 from hoodreach.operators.skew import skew_join, with_group_totals
 from hoodreach.sources.scratch import checkpoint, scratch_table
 
-_EDGES_PER_PARTITION = 100_000
+_EDGES_PER_PARTITION = 50_000
 _LABEL = ["_layer", "_destination", "node_id"]
 _COSTS = ["_cost", "_tiebreak"]
 
@@ -62,46 +62,49 @@ def _in_pieces(rows: DataFrame, members: DataFrame) -> DataFrame:
     return placed.withColumns({"_component": F.coalesce("_component", "node_id"), "_chunk": F.zeroifnull("_chunk")})
 
 
-def _batched(rows: DataFrame, name: str, group: list[str], item: list[str], fields: list[str], n_batches: str) -> DataFrame:
-    """Pack each group's rows into arrays, as many as the aggregate ``n_batches`` says, keeping each item together."""
+def _batched(rows: DataFrame, group: list[str], items: list[str], n_batches: str, name: str) -> DataFrame:
+    """Pack each group's other columns into as many arrays as the aggregate ``n_batches`` says.
+
+    Rows that agree in ``items`` go to the same array.
+    """
+    fields = [column for column in rows.columns if column not in group]
     return (
         with_group_totals(rows, group, F.expr(f"ceil({n_batches}) AS _batches"))
-        .groupBy(*group, F.pmod(F.xxhash64(*item), "_batches").alias(f"_{name}_batch"))
+        .groupBy(*group, F.pmod(F.xxhash64(*items), "_batches").alias(f"{name}_batch"))
         .agg(F.collect_list(F.struct(*fields)).alias(name))
     )
 
 
-def _search_locally(network: Network, origins: DataFrame, seeds: DataFrame, search: Search) -> DataFrame:
-    """Least costs from origins, already placed in pieces, through the seeds of their own piece."""
+def _workplaces(network: Network, origins: DataFrame, search: Search) -> DataFrame:
+    """One row per piece and batch of the origins placed in it, with the piece's ``edges``."""
     carried = [column for column in origins.columns if column not in (*PIECE, "node_id")]
-    edge = F.struct("src", "dst", F.col(search.cost).cast("bigint"), F.col(search.tiebreak).cast("bigint"))
-    graphs = network.edges.groupBy(*PIECE).agg(F.collect_list(edge).alias("edges"))
+    origins = origins.select(*PIECE, "node_id", *carried)
+    batches = _batched(origins, PIECE, carried, f"count(*) / {search.origins_per_task}", "origins")
+    edge = F.expr(f"struct(src, dst, bigint({search.cost}), bigint({search.tiebreak}))")
+    return skew_join(batches, network.edges.groupBy(*PIECE).agg(F.collect_list(edge).alias("edges")), PIECE, "left")
+
+
+def _seed_batches(network: Network, seeds: DataFrame, search: Search) -> DataFrame:
+    group, fields = [*PIECE, "_layer"], ["_destination", "node_id", *_COSTS]
+    placed = _in_pieces(seeds, network.members).select(*group, *fields)
+    if search.k:
+        # No node has more than 2k seeds, so a piece's all fit in one task, where they prune one another.
+        return placed.groupBy(*group).agg(F.collect_list(F.struct(*fields)).alias("seeds"), F.expr("0 AS seeds_batch"))
     # Without gates a destination has just one seed, which spares counting distinct ones.
     n_destinations = "count(DISTINCT _destination)" if network.has_gates else "count(*)"
-    seed_batches = _batched(
-        _in_pieces(seeds, network.members),
-        name="seeds",
-        group=[*PIECE, "_layer"],
-        item=["_destination"],
-        fields=["_destination", "node_id", *_COSTS],
-        n_batches=f"{n_destinations} / {search.destinations_per_task}",
-    )
-    origin_batches = _batched(
-        origins,
-        name="origins",
-        group=PIECE,
-        item=carried,
-        fields=["node_id", *carried],
-        n_batches=f"count(*) / {search.origins_per_task}",
-    )
-    tasks = skew_join(skew_join(seed_batches, origin_batches, PIECE), graphs, PIECE, "left")
+    return _batched(placed, group, ["_destination"], f"{n_destinations} / {search.destinations_per_task}", "seeds")
+
 
-    cores = origins.sparkSession.sparkContext.defaultParallelism
-    n_partitions = max(cores, math.ceil(network.n_edges / _EDGES_PER_PARTITION))
-    schema = StructType([seeds.schema["_layer"], *origins.select(*carried).schema, seeds.schema["_destination"]])
+def _search_locally(network: Network, workplaces: DataFrame, seeds: DataFrame, search: Search) -> DataFrame:
+    """Least costs from the origins of each piece through the seeds of that piece."""
+    tasks = skew_join(_seed_batches(network, seeds, search), workplaces, PIECE)
+    cores = seeds.sparkSession.sparkContext.defaultParallelism
+    n_partitions = cores * math.ceil((network.n_edges + 1) / (cores * _EDGES_PER_PARTITION))
+    carried = workplaces.schema["origins"].dataType.elementType.fields[1:]
+    schema = StructType([seeds.schema["_layer"], *carried, seeds.schema["_destination"]])
     schema.add("_cost", "long").add("_tiebreak", "long")
     return (
-        tasks.repartition(n_partitions, *PIECE, "_layer", "_seeds_batch", "_origins_batch")
+        tasks.repartition(n_partitions, *PIECE, "_layer", "seeds_batch", "origins_batch")
         .selectExpr("_layer", "coalesce(edges, array()) AS edges", "seeds", "origins")
         .mapInArrow(partial(search_pieces, names=schema.names, k=search.k, limit=search.limit), schema.toNullable())
     )
@@ -110,9 +113,10 @@ def _search_locally(network: Network, origins: DataFrame, seeds: DataFrame, sear
 def _settle_gates(network: Network, seeds: DataFrame, search: Search) -> DataFrame:
     """The final cost from every gate to every destination that matters there."""
     gates = network.members.where("_gate").selectExpr(*PIECE, "node_id", "node_id AS _at")
+    workplaces = checkpoint(_workplaces(network, gates, search))
     known, improved = seeds.limit(0), seeds
     for _ in range(search.max_exchanges):
-        offers = _search_locally(network, gates, improved, search).withColumnRenamed("_at", "node_id")
+        offers = _search_locally(network, workplaces, improved, search).withColumnRenamed("_at", "node_id")
         merged = (
             known.withColumn("_is_new", F.lit(False))
             .unionByName(offers.withColumn("_is_new", F.lit(True)))
@@ -150,7 +154,8 @@ def shortest_walks(
         seeds = top_per_group(seeds, ["_layer", "node_id"], ["_destination"], search.k)
     if network.has_gates:
         seeds = seeds.unionByName(_settle_gates(network, seeds, search))
-    walks = _search_locally(network, _in_pieces(origins, network.members.where("_home")), seeds, search)
+    workplaces = _workplaces(network, _in_pieces(origins, network.members.where("_home")), search)
+    walks = _search_locally(network, workplaces, seeds, search)
     if search.k:
         walks = top_per_group(walks, [*carried, "_layer"], ["_cost", "_destination"], search.k, place="nearness")
     walks = walks.withColumnRenamed("_layer", search.per) if search.per else walks.drop("_layer")

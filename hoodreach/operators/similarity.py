@@ -11,6 +11,8 @@ from itertools import accumulate, combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoodreach.operators.skew import before_fan_out
+
 # Leaving two of eight segments out keeps three quarters of a text, so a shared ending or street
 # type alone does not bring two texts together.
 _SEGMENTS = 8
@@ -32,7 +34,8 @@ def _signatures(rows: DataFrame, text: str, edits: int, stretches: Iterable[Sequ
         end = f"(_gaps[{run + 1}] * {unedited_length} div {_SEGMENTS})"
         kept.append(f"substring({text}, {start} + _shifts[{run}] + 1, {end} - {start})")
     return (
-        rows.withColumn("_length", F.length(text))
+        before_fan_out(rows, *rows.columns)
+        .withColumn("_length", F.length(text))
         .selectExpr("*", _each(gaps, "_gaps"))
         .selectExpr("*", _each(shifts, "_shifts"))
         .selectExpr(*rows.columns, f"xxhash64({unedited_length}, _gaps, {', '.join(kept)}) AS _signature")

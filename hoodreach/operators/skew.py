@@ -1,4 +1,4 @@
-"""Joins that survive a hot key."""
+"""Keeping work evenly spread over tasks, even when one key holds much of the data."""
 
 from collections.abc import Sequence
 
@@ -26,3 +26,11 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     The keys must not be null. ``rows`` is read twice.
     """
     return skew_join(rows, rows.groupBy(*keys).agg(*totals), keys)
+
+
+def before_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores before a step that turns each into hundreds.
+
+    Adaptive execution sizes a stage by its input, and would give that work to very few tasks.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*keys))

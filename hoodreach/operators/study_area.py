@@ -14,6 +14,8 @@ from hoodreach.functions.segments import EDGE_LENGTH
 from hoodreach.operators.containment import Cover, join_points
 from hoodreach.operators.coordinates import project_points, unproject_points
 from hoodreach.operators.edges import boundary_edges, cancel_shared
+from hoodreach.operators.skew import before_fan_out
+from hoodreach.sources.scratch import checkpoint
 
 _LINES_PER_RADIUS = 100
 
@@ -23,7 +25,7 @@ def merged_outline(rows: DataFrame, plane: Plane) -> DataFrame:
 
     Shapes may overlap. Borders that they do not share exactly stay in, which costs only time.
     """
-    return cancel_shared(boundary_edges(rows, [], plane), [])
+    return checkpoint(cancel_shared(boundary_edges(rows, [], plane), []))
 
 
 def within(places: DataFrame, area: Cover, plane: Plane) -> DataFrame:
@@ -54,8 +56,8 @@ def grown_area(outline: DataFrame, radius_m: float) -> DataFrame:
     on_edge = "IF((y1 > y) != (y2 > y), x1 + (x2 - x1) * (y - y1) / (y2 - y1), NULL)"
     lines = grid.cells_between(f"least(y1, y2) - {radius}", f"greatest(y1, y2) + {radius}", spacing)
     changes = (
-        outline.selectExpr("*", f"{radius} / {EDGE_LENGTH} AS _reach")
-        .repartition(outline.sparkSession.sparkContext.defaultParallelism, "x1", "y1")
+        before_fan_out(outline, "x1", "y1")
+        .selectExpr("*", f"{radius} / {EDGE_LENGTH} AS _reach")
         .selectExpr("*", f"explode({lines}) AS _line")
         .selectExpr("*", f"(_line + 0.5D) * {spacing} AS y")
         .selectExpr(

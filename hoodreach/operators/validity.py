@@ -13,7 +13,7 @@ from hoodreach.functions.grid import CELL
 from hoodreach.functions.literals import point
 from hoodreach.functions.projection import WGS84_SRID, Plane
 from hoodreach.functions.segments import HAS_LENGTH, along, edges_cross, ray_crossing, side
-from hoodreach.operators.coordinates import computed_once, project_shapes, unproject_shapes
+from hoodreach.operators.coordinates import computed_once, project_shapes, unproject_rings
 from hoodreach.operators.edges import cancel_shared, edge_cells, edge_rows
 from hoodreach.operators.rings import as_shapes, assemble_rings, junctions
 from hoodreach.sources.scratch import checkpoint
@@ -23,8 +23,8 @@ _STEPS_PER_METRE = "1048576D"
 
 
 def _plain_and_doubtful(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    judged = checkpoint(rows.selectExpr(key, "shape", f"{shapes.is_plainly_valid('shape')} AS _plain"))
-    return judged.where("_plain").drop("_plain"), judged.where("NOT _plain").drop("_plain")
+    tested = checkpoint(rows.selectExpr(key, "shape", f"{shapes.is_plainly_valid('shape')} AS _plain"))
+    return tested.where("_plain").drop("_plain"), tested.where("NOT _plain").drop("_plain")
 
 
 def _cleaned(rows: DataFrame, key: str) -> DataFrame:
@@ -85,16 +85,17 @@ def _split_where_they_meet(edges: DataFrame, key: str) -> DataFrame:
         ends.unionByName(cuts)
         .groupBy(key, "_grid", "edge")
         .agg(F.sort_array(F.collect_set(F.struct("at", "x", "y"))).alias("stops"))
-        .selectExpr(key, "_grid", f"inline(transform(slice(stops, 2, size(stops)), (to, i) -> {piece}))", "1L AS weight")
+        .selectExpr(key, "_grid", f"inline(transform(slice(stops, 2, size(stops)), (to, i) -> {piece}))")
+        .withColumn("weight", F.expr("1L"))
         .where(HAS_LENGTH)
     )
 
 
 def untangle(rows: DataFrame, key: str) -> DataFrame:
-    """Rebuild shapes in metres as valid ones under the even-odd rule; those without area give no row."""
+    """The rings, as from ``assemble_rings``, that bound each shape in metres under the even-odd rule."""
     edges = _odd_edges(_edges_with_grid(rows, key), key)
     edges = checkpoint(_odd_edges(_split_where_they_meet(checkpoint(edges), key), key))
-    vertices = junctions(edges, [key, "_grid"])
+    vertices = checkpoint(junctions(edges, [key, "_grid"]))
 
     # Only where more than two edges meet does it matter which wedges are inside. A ray settles it.
     forks = vertices.where("size(_spokes) > 2").selectExpr(key, "x", "y", "floor(y / _grid) AS _row")
@@ -103,8 +104,7 @@ def untangle(rows: DataFrame, key: str) -> DataFrame:
         .groupBy(key, "x", "y")
         .agg(F.expr(f"sum({ray_crossing('', 'x', 'y')})").alias("_crossed"))
     )
-    rings = assemble_rings(vertices.join(rays, [key, "x", "y"], "left"), key, east_is_inside="_crossed % 2 != 0")
-    return as_shapes(rings, key)
+    return assemble_rings(vertices.join(rays, [key, "x", "y"], "left"), key, east_is_inside="_crossed % 2 != 0")
 
 
 def repair_shapes(rows: DataFrame, key: str, plane: Plane) -> DataFrame:
@@ -114,6 +114,6 @@ def repair_shapes(rows: DataFrame, key: str, plane: Plane) -> DataFrame:
     both lobes of a bow-tie, no pond, but the island in the pond.
     """
     plain, doubtful = _plain_and_doubtful(rows, key)
-    rebuilt = unproject_shapes(untangle(project_shapes(doubtful, plane), key), plane)
+    rebuilt = as_shapes(unproject_rings(untangle(project_shapes(doubtful, plane), key), plane), key)
     repaired = _cleaned(plain, key).unionByName(doubtful.select(key).join(rebuilt, key, "left"))
     return repaired.withMetadata("shape", {"srid": WGS84_SRID})

@@ -94,7 +94,8 @@ def underserved_hoods(spark: SparkSession, data_dir: str, top: int = 10, setting
     gaps = _category_coverage(inputs, areas, {"covered_pop": settings.walk_seconds}).selectExpr(
         "category", "area AS hood_id", "hood_name", "linked_pop - covered_pop AS unserved_pop"
     )
-    ranked = top_per_group(gaps.where("unserved_pop > 0"), ["category"], [F.desc("unserved_pop"), "hood_id"], top, "place")
+    worst_first = [F.desc("unserved_pop"), "hood_id"]
+    ranked = top_per_group(gaps.where("unserved_pop > 0"), ["category"], worst_first, top, place="place")
     return ranked.select("category", "place", "hood_id", "hood_name", "unserved_pop")
 
 
@@ -103,7 +104,8 @@ def access_inequality(spark: SparkSession, data_dir: str, settings: Settings = D
     inputs = Inputs(spark, data_dir, settings)
     routed = inputs["router_results"].where("mh_id IS NOT NULL AND distance_m IS NOT NULL")
     nearest = routed.groupBy("dbuid").agg(F.min("distance_m").alias("distance_m"))
-    return indicators.distance_spread(nearest.join(inputs.residents, "dbuid"), (50, 90)).withColumnRenamed("area", "hood_id")
+    spread = indicators.distance_spread(nearest.join(inputs.residents, "dbuid"), percentiles=(50, 90))
+    return spread.withColumnRenamed("area", "hood_id")
 
 
 NEAREST_FACILITIES_SQL = f"""{SHARED_VIEWS_SQL}

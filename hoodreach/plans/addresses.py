@@ -11,6 +11,11 @@ from hoodreach.settings import DEFAULTS, Settings
 from hoodreach.sources.scratch import checkpoint
 
 
+def usable_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gazetteer rows that geocoding can use: those that lack nothing."""
+    return located_addresses(Inputs(spark, data_dir)["gazetteer"])
+
+
 def geocode_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate each facility by its typed address, ignoring case, punctuation and its stored pin."""
     inputs = Inputs(spark, data_dir)
@@ -26,10 +31,13 @@ def fuzzy_geocode(spark: SparkSession, data_dir: str, max_edits: int = 2) -> Dat
 def freeform_geocode(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
     """Locate every facility as well as its address allows, and say how well; see ``geocode_freeform``."""
     inputs = Inputs(spark, data_dir)
-    return geocode_freeform(inputs["facilities"].select("mh_id", "address"), inputs.spread("gazetteer"), max_edits)
+    typed = inputs.spread("facilities").select("mh_id", "address")
+    return geocode_freeform(typed, inputs.spread("gazetteer"), max_edits)
 
 
-def reverse_geocode(spark: SparkSession, data_dir: str, radius_m: float = 250.0, settings: Settings = DEFAULTS) -> DataFrame:
+def reverse_geocode(
+    spark: SparkSession, data_dir: str, radius_m: float = 250.0, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The official address nearest to each pin; null if there is none within ``radius_m``."""
     inputs = Inputs(spark, data_dir, settings)
     addresses = checkpoint(inputs.points(located_addresses(inputs["gazetteer"]), "address_id", "address"))
@@ -51,10 +59,13 @@ def geocode_pin_audit(spark: SparkSession, data_dir: str, tolerance_m: float = 2
              WHEN gap_m <= {double(tolerance_m)} THEN 'ok'
              WHEN {great_circle_m("pin_lon", "pin_lat", "lat", "lon")} <= {double(tolerance_m)} THEN 'swapped'
              ELSE 'far' END"""
-    gaps = geocode(pins, inputs.addresses).selectExpr("*", f"{great_circle_m('pin_lat', 'pin_lon', 'lat', 'lon')} AS gap_m")
+    gap = great_circle_m("pin_lat", "pin_lon", "lat", "lon")
+    gaps = geocode(pins, inputs.addresses).selectExpr("*", f"{gap} AS gap_m")
     return gaps.selectExpr("mh_id", f"{status} AS status", "gap_m")
 
 
+USABLE_ADDRESSES_SQL = "SELECT address_id, address, lat, lon FROM gazetteer WHERE COLUMNS(*) IS NOT NULL"
+
 _ADDRESS_KEYS_SQL = r"""
 WITH typed AS (SELECT *, trim(regexp_replace(upper(address), '[^\pL\pN]+', ' ', 'g')) AS key FROM facilities),
 official AS (

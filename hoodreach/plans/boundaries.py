@@ -6,16 +6,21 @@ from pyspark.sql import functions as F
 from hoodreach.functions import shapes
 from hoodreach.functions.projection import WGS84_SRID
 from hoodreach.operators.containment import cover_edges, join_points
-from hoodreach.operators.coordinates import project_shapes, unproject_shapes
+from hoodreach.operators.coordinates import unproject_rings
 from hoodreach.operators.edges import measure_shapes
 from hoodreach.operators.rings import as_shapes, dissolve
-from hoodreach.operators.study_area import grown_area, grown_bounds, merged_outline, within
+from hoodreach.operators.study_area import grown_area, grown_bounds, within
 from hoodreach.plans.inputs import Inputs
 from hoodreach.settings import CITY_ID, DEFAULTS, Settings
 from hoodreach.sources.scratch import checkpoint, output_folder
 from hoodreach.sources.stores import store
 
 
+def city_hood_names(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The names behind the neighbourhood ids that head the report's columns. No shape is read."""
+    return Inputs(spark, data_dir, settings).city_hoods.select("hood_id", "hood_name")
+
+
 def prepare_hoods(
     spark: SparkSession,
     data_dir: str,
@@ -27,14 +32,14 @@ def prepare_hoods(
 
     Returns the area and perimeter of each stored shape.
     """
-    hoods = Inputs(spark, data_dir, settings).city_hoods
+    inputs = Inputs(spark, data_dir, settings)
+    hoods = inputs.spread("hoods", inputs.city_hoods)
     prepared = hoods.selectExpr("hood_id", "hood_name", f"{shapes.clean('shape')} AS shape")
     if with_city:
         rings = dissolve(hoods.selectExpr(f"'{CITY_ID}' AS hood_id", "shape"), "hood_id", settings.plane)
-        merged = unproject_shapes(as_shapes(rings, "hood_id"), settings.plane)
-        city = spark.sql("SELECT :id AS hood_id, :name AS hood_name", {"id": CITY_ID, "name": settings.city})
-        city = city.join(merged, "hood_id", "left").withColumn("shape", F.expr("coalesce(shape, array())"))
-        prepared = city.unionByName(prepared)
+        merged = as_shapes(unproject_rings(rings, settings.plane), "hood_id")
+        city = merged.select(F.lit(CITY_ID), F.lit(settings.city), F.expr("coalesce(first(shape), array())"))
+        prepared = prepared.union(city)
     stored = store(prepared.withMetadata("shape", {"srid": WGS84_SRID}), f"{output_folder(spark, out_dir)}/city_hoods")
     return measure_shapes(stored, settings.plane).select("hood_id", "hood_name", "area_m2", "perimeter_m")
 
@@ -47,14 +52,11 @@ def dissolve_cities(
     The outlines are stored as ``city_outlines`` in WGS84, a row per ring, so no row grows with the
     number of a city's islands and holes. ``operators.rings.as_shapes`` nests them into shapes.
     """
-    hoods = Inputs(spark, data_dir)["hoods"].where("city IS NOT NULL").select("city", "shape")
-    rings = dissolve(hoods, "city", settings.plane)
-    rings = checkpoint(rings.selectExpr("city", "polygon_id", "is_hole", "array(array(ring)) AS shape"))
-    ring = F.expr("shape[0][0]").alias("ring", metadata={"srid": WGS84_SRID})
-    outlines = unproject_shapes(rings, settings.plane).select("city", "polygon_id", "is_hole", ring)
-    store(outlines, f"{output_folder(spark, out_dir)}/city_outlines")
+    hoods = Inputs(spark, data_dir).spread("hoods").where("city IS NOT NULL")
+    rings = checkpoint(dissolve(hoods, "city", settings.plane))
+    store(unproject_rings(rings, settings.plane), f"{output_folder(spark, out_dir)}/city_outlines")
     measures = (
-        measure_shapes(rings, None)
+        measure_shapes(rings.withColumn("shape", F.expr("array(array(ring))")).drop("ring"), None)
         .groupBy("city")
         .agg(
             F.expr("sum(n_edges) AS n_edges"),
@@ -65,22 +67,26 @@ def dissolve_cities(
     return hoods.groupBy("city").agg(F.count("*").alias("n_hoods")).join(measures, "city", "left").fillna(0)
 
 
-def study_area(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def study_area(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store the city grown by ``study_buffer_m``, and return its size and its bounds in degrees.
 
     To test places against it, load ``study_area`` with ``Cover.read`` and pass it to ``within``.
     """
     radius_m, plane = settings.study_buffer_m, settings.plane
-    outline = checkpoint(merged_outline(Inputs(spark, data_dir, settings).city_hoods, plane))
+    outline = Inputs(spark, data_dir, settings).city_outline
     cover_edges(outline, [], radius_m).write(f"{output_folder(spark, out_dir)}/study_area", plane.srid)
-    measures = grown_area(outline, radius_m).unionByName(grown_bounds(outline, radius_m, plane), allowMissingColumns=True)
+    area, bounds = grown_area(outline, radius_m), grown_bounds(outline, radius_m, plane)
+    measures = area.unionByName(bounds, allowMissingColumns=True)
     return measures.select(F.lit(settings.city).alias("city"), *(F.max(name).alias(name) for name in measures.columns))
 
 
 def facilities_in_study_area(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The facilities pinned in the city or within ``study_buffer_m`` of it."""
     inputs = Inputs(spark, data_dir, settings)
-    return within(inputs["facilities"].select("mh_id", "facility_name", "lat", "lon"), inputs.study_area, settings.plane)
+    facilities = inputs["facilities"].select("mh_id", "facility_name", "lat", "lon")
+    return within(facilities, inputs.study_area, settings.plane)
 
 
 def point_in_hood_join(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -95,3 +101,6 @@ def point_near_hood_join(spark: SparkSession, data_dir: str, settings: Settings
     inputs = Inputs(spark, data_dir, settings)
     hoods = inputs.cover(inputs["hoods"], "hood_id", settings.buffer_m)
     return join_points(inputs.pins, hoods).select("mh_id", "hood_id", "distance_m")
+
+
+CITY_HOOD_NAMES_SQL = f"SELECT hood_id, hood_name FROM hoods WHERE city = '{DEFAULTS.city}'"

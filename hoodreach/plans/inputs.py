@@ -1,5 +1,6 @@
 """The input tables of one folder, and the views of them that many jobs share."""
 
+from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from hoodreach.operators.skew import skew_join
 from hoodreach.operators.study_area import merged_outline
 from hoodreach.session import side_by_side
 from hoodreach.settings import CITY_ID, DEFAULTS, Settings
-from hoodreach.sources import tables
+from hoodreach.sources import stores, tables
 from hoodreach.sources.workbooks import open_deliveries
 
 # A block's id starts with that of its census area.
@@ -49,14 +50,18 @@ class Inputs:
         if any(faults):
             raise tables.SchemaError("\n".join(filter(None, faults)))
 
+    def fingerprint(self, names: Sequence[str], *parameters: object) -> str:
+        """A token that changes when a file of these tables or a parameter does."""
+        return stores.fingerprint(self.spark, [self.path(name) for name in names], *parameters)
+
     def with_extras(self, name: str) -> DataFrame:
         """A table with its undeclared columns too."""
         self.check(name)
         return self._tables[name]
 
-    def spread(self, name: str) -> DataFrame:
-        """A table whose rows are about to be worked on at length; see ``tables.spread``."""
-        return tables.spread(self[name], self.path(name))
+    def spread(self, name: str, rows: DataFrame | None = None) -> DataFrame:
+        """A table, or some ``rows`` of it, about to be worked on at length; see ``tables.spread``."""
+        return tables.spread(self[name] if rows is None else rows, self.path(name))
 
     @cached_property
     def city_hoods(self) -> DataFrame:
@@ -81,13 +86,17 @@ class Inputs:
 
     def cover(self, hoods: DataFrame, key: str, radius_m: float = 0.0) -> Cover:
         """Neighbourhoods made ready for ``join_points``."""
-        hoods = tables.spread(hoods, self.path("hoods"))
-        return cover_edges(boundary_edges(hoods, [key], self.settings.plane), [key], radius_m)
+        return cover_edges(boundary_edges(self.spread("hoods", hoods), [key], self.settings.plane), [key], radius_m)
+
+    @cached_property
+    def city_outline(self) -> DataFrame:
+        """The edges that bound the city. First use runs that work."""
+        return merged_outline(self.spread("hoods", self.city_hoods), self.settings.plane)
 
     @cached_property
     def study_area(self) -> Cover:
         """The city grown by the study buffer, as one region."""
-        return cover_edges(merged_outline(self.city_hoods, self.settings.plane), [], self.settings.study_buffer_m)
+        return cover_edges(self.city_outline, [], self.settings.study_buffer_m)
 
     @cached_property
     def linked_blocks(self) -> DataFrame:
@@ -134,7 +143,10 @@ class Inputs:
     def categorised(self) -> DataFrame:
         """Each facility once in every ``category`` that its type has."""
         self.check("facilities", "facility_types")
-        return skew_join(self["facilities"], self.lookup.distinct(), ["facility_type"])
+        # With one lookup row per type, Spark knows that the join is no larger than the register.
+        categories = self.lookup.groupBy("facility_type").agg(F.collect_set("category").alias("category"))
+        joined = skew_join(self["facilities"], categories, ["facility_type"])
+        return joined.withColumn("category", F.explode("category"))
 
     @cached_property
     def reported(self) -> DataFrame:
@@ -148,7 +160,7 @@ class Inputs:
     @cached_property
     def addresses(self) -> DataFrame:
         """The gazetteer, indexed for ``geocode``."""
-        return address_index(self["gazetteer"])
+        return address_index(self.spread("gazetteer"))
 
     @cached_property
     def deliveries(self) -> DataFrame:

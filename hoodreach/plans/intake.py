@@ -63,6 +63,33 @@ def prepare_facilities(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store(take_in_facilities(Inputs(spark, data_dir), out_dir), f"{out_dir}/facilities").drop("point")
 
 
+def all_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register and the agencies' current lists in one table, marked by ``source``, to review before merging."""
+    inputs = Inputs(spark, data_dir)
+    stored = inputs["facilities"].selectExpr("'register' AS source", *deliveries.LISTING, "mh_id")
+    sent = deliveries.latest(inputs.deliveries).selectExpr("'workbook' AS source", "workbook_id", "inline(listed)")
+    return stored.unionByName(sent, allowMissingColumns=True)
+
+
+def unsettled_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The types in current lists that their own workbook's lookup leaves out or has more than once.
+
+    The first kind drop out of every count and the second are counted repeatedly, both silently.
+    """
+    listed = deliveries.categorised(deliveries.latest(Inputs(spark, data_dir).deliveries))
+    return (
+        listed.groupBy("facility_type", "workbook_id", "source_row")
+        .agg(F.count("category").alias("entries"))
+        .where("entries != 1")
+        .groupBy("facility_type")
+        .agg(
+            F.count_distinct("workbook_id").alias("n_agencies"),
+            F.expr("count_if(entries = 0) AS n_uncategorised"),
+            F.expr("count_if(entries > 1) AS n_repeated"),
+        )
+    )
+
+
 def merge_facility_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the register with the agencies' current lists merged in, keeping every existing id.
 

@@ -53,7 +53,8 @@ def population_with_total(spark: SparkSession, data_dir: str, out_dir: str | Non
 def block_hood_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each linked block with its census area, neighbourhood, city and population."""
     inputs = Inputs(spark, data_dir)
-    return inputs.linked_blocks.join(inputs["hoods"], "hood_id", "left").select("dbuid", "dauid", "hood_id", "city", "pop")
+    with_city = inputs.linked_blocks.join(inputs["hoods"], "hood_id", "left")
+    return with_city.select("dbuid", "dauid", "hood_id", "city", "pop")
 
 
 def reconcile_populations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hoodreach.functions.numbers import round_half_even
 from hoodreach.operators.routing import Search
 from hoodreach.plans.inputs import Inputs
 from hoodreach.plans.intake import take_in_facilities
@@ -13,7 +15,7 @@ from hoodreach.plans.walking import walks_to
 from hoodreach.settings import DEFAULTS, Settings
 from hoodreach.sources.report_csv import write_report
 from hoodreach.sources.scratch import output_folder
-from hoodreach.sources.stores import fingerprint, stage
+from hoodreach.sources.stores import stage
 
 _DELIVERY_TABLES = ("workbooks", "gazetteer")
 _ROUTING_TABLES = ("census_blocks", "walk_nodes", "walk_edges")
@@ -30,6 +32,22 @@ def _walks_needed(settings: Settings) -> Search:
     return Search(k=max(settings.nearest, default=1), per="category" if settings.own_category_walks else None)
 
 
+def _staged_report(inputs: Inputs, out_dir: str, all_walks: bool = False) -> DataFrame:
+    """Store the facilities, the walks and the report in turn, each unless it is there from the same inputs."""
+    spark, settings = inputs.spark, inputs.settings
+    inputs.check(*_DELIVERY_TABLES, *_ROUTING_TABLES, *GEOGRAPHY_TABLES)
+
+    delivered = inputs.fingerprint(_DELIVERY_TABLES)
+    facilities = stage(spark, f"{out_dir}/facilities", delivered, lambda: take_in_facilities(inputs, out_dir))
+
+    search = Search() if all_walks else _walks_needed(settings)
+    routed = inputs.fingerprint(_ROUTING_TABLES, delivered, search, settings.snap_m, settings.plane)
+    walks = stage(spark, f"{out_dir}/walk_distances", routed, lambda: walks_to(inputs, facilities, "mh_id", search))
+
+    measured = inputs.fingerprint(GEOGRAPHY_TABLES, routed, settings)
+    return stage(spark, f"{out_dir}/access_report", measured, lambda: build_report(inputs, facilities, walks))
+
+
 def refresh_access_report(
     spark: SparkSession,
     data_dir: str,
@@ -47,20 +65,21 @@ def refresh_access_report(
     is reused, so a stopped run resumes, and a second city or a new census total reroutes nothing.
     """
     settings = replace(settings, city=city or settings.city)
-    inputs, out_dir = Inputs(spark, data_dir, settings), output_folder(spark, out_dir)
-    inputs.check(*_DELIVERY_TABLES, *_ROUTING_TABLES, *GEOGRAPHY_TABLES)
+    out_dir = output_folder(spark, out_dir)
+    report = _staged_report(Inputs(spark, data_dir, settings), out_dir, all_walks)
+    write_report(report, published_variables(settings), out_dir, run_date)
+    return report
 
-    def state_of(names: tuple[str, ...], *parameters: object) -> str:
-        return fingerprint(spark, [inputs.path(name) for name in names], *parameters)
 
-    delivered = state_of(_DELIVERY_TABLES)
-    facilities = stage(spark, f"{out_dir}/facilities", delivered, lambda: take_in_facilities(inputs, out_dir))
-
-    search = Search() if all_walks else _walks_needed(settings)
-    routed = state_of(_ROUTING_TABLES, delivered, search, settings.snap_m, settings.plane)
-    walks = stage(spark, f"{out_dir}/walk_distances", routed, lambda: walks_to(inputs, facilities, "mh_id", search))
+def report_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The values that a refresh would change: the register's report ``before``, the workbooks' ``after``.
 
-    measured = state_of(GEOGRAPHY_TABLES, routed, settings)
-    report = stage(spark, f"{out_dir}/access_report", measured, lambda: build_report(inputs, facilities, walks))
-    write_report(report, published_variables(settings), out_dir, run_date)
-    return report
+    Nothing is published, but the stages are stored, so a refresh into the same ``out_dir`` reuses them.
+    """
+    inputs = Inputs(spark, data_dir, settings)
+    after = _staged_report(inputs, output_folder(spark, out_dir)).withColumnRenamed("value", "after")
+    before = build_report(inputs, inputs.reported, inputs["router_results"]).withColumnRenamed("value", "before")
+    changed = before.join(after, ["variable", "hood_id"]).where("NOT before <=> after")
+    return changed.withColumn("difference", round_half_even(F.expr("after - before")))

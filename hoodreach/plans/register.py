@@ -19,12 +19,8 @@ _HOLD_OUT_EVERY = 5
 
 
 def _listings(inputs: Inputs) -> DataFrame:
-    return inputs["facilities"].join(inputs.lookup, "facility_type", "left").select("mh_id", "facility_type", "category")
-
-
-def usable_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of the hand-kept lookup that take effect: those with both a type and a category."""
-    return Inputs(spark, data_dir).lookup
+    listings = inputs["facilities"].join(inputs.lookup, "facility_type", "left")
+    return listings.select("mh_id", "facility_type", "category")
 
 
 def category_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +49,10 @@ def category_count_checks(spark: SparkSession, data_dir: str, settings: Settings
     inputs = Inputs(spark, data_dir, settings)
     facilities = inputs["facilities"].select("mh_id", "facility_type", "lat", "lon")
     stages = facilities.selectExpr(
-        "facility_type", "1 AS n_listed", "int(lat IS NOT NULL AND lon IS NOT NULL) AS n_located", "0 AS n_in_study_area"
+        "facility_type",
+        "1 AS n_listed",
+        "int(lat IS NOT NULL AND lon IS NOT NULL) AS n_located",
+        "0 AS n_in_study_area",
     ).union(within(facilities, inputs.study_area, settings.plane).selectExpr("facility_type", "0", "0", "1"))
     totals = [F.sum(stage).alias(stage) for stage in stages.columns[1:]]
     by_type = stages.groupBy("facility_type").agg(*totals)
@@ -101,13 +100,9 @@ def predict_facility_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.withColumnRenamed("prediction", "predicted_category")
 
 
-USABLE_LOOKUP_SQL = """
-SELECT facility_type, category FROM facility_types WHERE facility_type IS NOT NULL AND category IS NOT NULL
-"""
-
-CATEGORY_JOIN_SQL = f"""
+CATEGORY_JOIN_SQL = """
 SELECT row_number() OVER (ORDER BY mh_id, category) AS row_id, mh_id, facility_type, category
-FROM facilities LEFT JOIN ({USABLE_LOOKUP_SQL}) USING (facility_type)
+FROM facilities LEFT JOIN (SELECT * FROM facility_types WHERE category IS NOT NULL) USING (facility_type)
 """
 
 COUNT_BY_CATEGORY_SQL = f"SELECT category, count(*) AS n FROM ({CATEGORY_JOIN_SQL}) GROUP BY ALL"

@@ -61,7 +61,8 @@ def _measure(
     table = frame.join(counts, [*by(nearby), "area"], "left")
     columns = [F.zeroifnull(COUNT).alias(COUNT), indicators.per_residents("n_nearby", "total_pop").alias(RATE)]
     if ks:
-        distances = indicators.weighted_distances(indicators.least_distances(walks, by(walks)), residents, ks, by(walks))
+        pairs = indicators.least_distances(walks, by(walks))
+        distances = indicators.weighted_distances(pairs, residents, ks, by(walks))
         table = table.join(distances, [*by(walks), "area"], "left")
         columns += map(indicators.distance_name, ks)
     if with_coverage:
@@ -95,16 +96,20 @@ def _labelled(table: DataFrame, settings: Settings) -> DataFrame:
     return named.where(F.col("variable").isin(variables))
 
 
+def _unmasked_report(inputs: Inputs, facilities: DataFrame, walks: DataFrame) -> DataFrame:
+    settings = inputs.settings
+    report = _labelled(_hood_indicators(inputs, facilities, walks, publishes_coverage(settings)), settings)
+    hidden = settings.unpublished_pattern
+    return report if hidden is None else reshape.exclude_variables(report, hidden)
+
+
 def build_report(inputs: Inputs, facilities: DataFrame, walks: DataFrame) -> DataFrame:
     """``variable``, ``hood_id`` and ``value`` of the report.
 
     ``facilities`` has ``mh_id``, ``category``, ``lat`` and ``lon``; ``walks`` has ``dbuid``,
     ``mh_id``, ``distance_m`` and ``time_s``, from this library's routing or from any other.
     """
-    settings = inputs.settings
-    report = _labelled(_hood_indicators(inputs, facilities, walks, publishes_coverage(settings)), settings)
-    if settings.unpublished_pattern is not None:
-        report = reshape.exclude_variables(report, settings.unpublished_pattern)
+    report, settings = _unmasked_report(inputs, facilities, walks), inputs.settings
     return reshape.mask_values(report, settings.masked_pattern, settings.masked_hoods).select(*report.columns)
 
 
@@ -198,6 +203,11 @@ def indicators_long(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return _labelled(indicators_by_category(spark, data_dir, settings), settings)
 
 
+def unmasked_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The published variables only, but with their values in non-residential neighbourhoods too."""
+    return _unmasked_report(*_register_inputs(spark, data_dir, settings))
+
+
 def all_cities_access(spark: SparkSession, data_dir: str, k: int = 3, settings: Settings = DEFAULTS) -> DataFrame:
     """The four indicators of every municipality as a whole, over facilities of any type, unrounded."""
     inputs = Inputs(spark, data_dir, settings)

@@ -12,7 +12,7 @@ from hoodreach.functions.times import utc_day, utc_midnight
 from hoodreach.operators.indicators import least_distances
 from hoodreach.operators.models import fit_circuity, predict_distance
 from hoodreach.plans.inputs import AREA_OF_BLOCK, SHARED_VIEWS_SQL, Inputs
-from hoodreach.settings import DEFAULTS, Settings
+from hoodreach.settings import CITY_ID, DEFAULTS, Settings
 from hoodreach.sources import files
 from hoodreach.sources.scratch import checkpoint, output_folder
 from hoodreach.sources.stores import read_stored, store, store_partitions
@@ -73,9 +73,9 @@ def load_router_results(
     answers, out_dir = Inputs(spark, data_dir)["router_results"], output_folder(spark, out_dir)
     answers = _between(answers, day, day) if day else answers
     days = routed_days(answers)
-    judged = answers.withColumns({"status": F.expr(_STATUS), "routed_day": utc_day("routed_at")})
-    accepted = _replace_days(judged.where("status = 'accepted'").drop("status"), f"{out_dir}/router_accepted", days)
-    errant = _replace_days(judged.where("status != 'accepted'"), f"{out_dir}/router_quarantine", days)
+    checked = answers.withColumns({"status": F.expr(_STATUS), "routed_day": utc_day("routed_at")})
+    accepted = _replace_days(checked.where("status = 'accepted'").drop("status"), f"{out_dir}/router_accepted", days)
+    errant = _replace_days(checked.where("status != 'accepted'"), f"{out_dir}/router_quarantine", days)
     stored = accepted.withColumn("status", F.lit("accepted")).unionByName(errant)
     return stored.groupBy("routed_day", "status").agg(F.count("*").alias("n_rows"))
 
@@ -104,7 +104,6 @@ def upsert_router_results(
         merge_answers(log, answers.where(is_early))
     for day in routed_days(answers.where(~is_early)):
         merge_answers(log, _between(answers, day, day))
-    log.compact()
     return log.read(CURRENT_ANSWERS)
 
 
@@ -151,17 +150,11 @@ def predict_walk_distance(spark: SparkSession, data_dir: str, settings: Settings
 def approx_distance_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The median, 90th and 99th percentile of all routed distances per area, to 0.1% of rank."""
     inputs = Inputs(spark, data_dir, settings)
-    areas = inputs["area_links"].join(inputs.city_hoods, "hood_id").select("dauid", "areas")
-    return (
-        inputs["router_results"]
-        .where("distance_m IS NOT NULL")
-        .selectExpr(AREA_OF_BLOCK, "distance_m")
-        .join(areas, "dauid")
-        .selectExpr("explode(areas) AS hood_id", "distance_m")
-        .groupBy("hood_id")
-        .agg(F.count("*").alias("n_rows"), F.percentile_approx("distance_m", [0.5, 0.9, 0.99], 1000).alias("q"))
-        .selectExpr("hood_id", "n_rows", "q[0] AS p50_m", "q[1] AS p90_m", "q[2] AS p99_m")
-    )
+    links = inputs["area_links"].join(inputs.city_hoods, "hood_id", "semi")
+    walks = inputs["router_results"].selectExpr(AREA_OF_BLOCK, "distance_m").dropna().join(links, "dauid")
+    profile = F.count("*").alias("n_rows"), F.percentile_approx("distance_m", [0.5, 0.9, 0.99], 1000).alias("q")
+    areas = walks.groupBy("hood_id").agg(*profile).union(walks.select(F.lit(CITY_ID), *profile).where("n_rows > 0"))
+    return areas.selectExpr("hood_id", "n_rows", "q[0] AS p50_m", "q[1] AS p90_m", "q[2] AS p99_m")
 
 
 def approx_routed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

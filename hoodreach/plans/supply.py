@@ -30,7 +30,8 @@ def rate_per_1000(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """Each category's facilities in or within ``buffer_m`` of each area, per 1,000 published residents."""
     inputs = Inputs(spark, data_dir, settings)
     counts = _counts_by_category(inputs, inputs.report_populations, "n_nearby", settings.buffer_m)
-    return counts.select("category", "hood_id", "n_nearby", "total_pop", per_residents("n_nearby", "total_pop").alias("rate"))
+    rate = per_residents("n_nearby", "total_pop").alias("rate")
+    return counts.select("category", "hood_id", "n_nearby", "total_pop", rate)
 
 
 def buffer_sensitivity(

@@ -13,8 +13,8 @@ from hoodreach.operators.routing import shortest_walks
 from hoodreach.plans.inputs import Inputs
 from hoodreach.plans.walking import on_network
 from hoodreach.settings import DEFAULTS, Settings
-from hoodreach.sources.scratch import checkpoint, output_folder
-from hoodreach.sources.stores import fingerprint, read_stored, store_partitions
+from hoodreach.sources.scratch import checkpoint, output_folder, scratch_table
+from hoodreach.sources.stores import read_stored, store_partitions
 from hoodreach.sources.table_log import LoggedTable, TableLog
 
 _TRANCHE_WALKS = "dbuid string, mh_id bigint, distance_m bigint, time_s bigint, tranche int"
@@ -73,8 +73,9 @@ def resumable_walk_distances(
     if min(tranche_size, tranches_at_once) < 1:
         raise ValueError("tranche_size and tranches_at_once must be at least 1")
     inputs = Inputs(spark, data_dir, settings)
-    paths = [inputs.path(name) for name in ("census_blocks", "facilities", "walk_nodes", "walk_edges")]
-    state = fingerprint(spark, paths, tranche_size, settings.snap_m, settings.plane)
+    tables = ("census_blocks", "facilities", "walk_nodes", "walk_edges")
+    inputs.check(*tables)
+    state = inputs.fingerprint(tables, tranche_size, settings.snap_m, settings.plane)
     tranches = TrancheStore(spark, f"{output_folder(spark, out_dir)}/tranches-{state}")
 
     numbered = number_rows(inputs["census_blocks"].select("dbuid"), ["dbuid"], "no")
@@ -105,7 +106,7 @@ def sync_destinations(log: TableLog, network: Network, blocks: DataFrame, wanted
     """
     stored = log.read(ROUTED_ADDRESSES)
     added, removed = wanted.join(stored, "address_id", "anti"), stored.join(wanted, "address_id", "anti")
-    changes = checkpoint(added.withColumn("is_added", F.lit(True)).unionByName(removed, allowMissingColumns=True))
+    changes = scratch_table(added.withColumn("is_added", F.lit(True)).unionByName(removed, allowMissingColumns=True))
     if changes.isEmpty():
         return
     routed = shortest_walks(network, blocks, changes.where("node_id IS NOT NULL"), "address_id")

@@ -72,7 +72,9 @@ def block_walk_distances(
     return store(walks, f"{output_folder(spark, out_dir)}/walk_distances")
 
 
-def trial_origins(spark: SparkSession, data_dir: str, trial_size: int = 100, settings: Settings = DEFAULTS) -> DataFrame:
+def trial_origins(
+    spark: SparkSession, data_dir: str, trial_size: int = 100, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The centroids, in metres, from which a trial run starts: those of the first blocks by id."""
     warnings.warn(f"trial run: only the first {trial_size} blocks are used, not all of the data", stacklevel=2)
     inputs = Inputs(spark, data_dir, settings)
@@ -111,6 +113,21 @@ def nearest_facility_routes(spark: SparkSession, data_dir: str, settings: Settin
     return routes.selectExpr("dbuid", "mh_id", "length_m AS distance_m", "route")
 
 
+def stranded_blocks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The inhabited blocks that reach no facility, and so drop out of the mean distances, with the ``reason``.
+
+    It is ``no_shape`` without a boundary that has an area, ``off_network`` without a junction
+    within ``snap_m``, and otherwise ``no_path``.
+    """
+    inputs = Inputs(spark, data_dir, settings)
+    centroids = checkpoint(inputs.centroids)
+    network, blocks, facilities = on_network(inputs, centroids, inputs.pins)
+    walks = shortest_walks(network, blocks, facilities, "mh_id", Search(k=1))
+    stranded = inputs["block_pop"].where("pop > 0").join(walks, "dbuid", "anti")
+    reason = "CASE WHEN x IS NULL THEN 'no_shape' WHEN node_id IS NULL THEN 'off_network' ELSE 'no_path' END AS reason"
+    return stranded.join(centroids, "dbuid", "left").join(blocks, "dbuid", "left").selectExpr("dbuid", "pop", reason)
+
+
 def walk_sheds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The junctions, blocks and residents from which each facility is at most ``walk_minutes`` away."""
     inputs = Inputs(spark, data_dir, settings)
@@ -146,7 +163,8 @@ def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     nodes, links = inputs["walk_nodes"].select("node_id"), usable_edges(inputs["walk_edges"])
     links = links.join(nodes.toDF("src"), "src", "semi").join(nodes.toDF("dst"), "dst", "semi").select("src", "dst")
-    return with_components(nodes, "node_id", links, F.min("node_id").alias("component_id"), F.count("*").alias("n_nodes"))
+    totals = F.min("node_id").alias("component_id"), F.count("*").alias("n_nodes")
+    return with_components(nodes, "node_id", links, *totals)
 
 
 def unproject_walk_nodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -157,4 +175,5 @@ def unproject_walk_nodes(spark: SparkSession, data_dir: str, settings: Settings
 def straight_line_nearest(spark: SparkSession, data_dir: str, k: int = 3, settings: Settings = DEFAULTS) -> DataFrame:
     """Each block's ``k`` nearest facilities as the crow flies, for when there is no network to walk on."""
     inputs = Inputs(spark, data_dir, settings)
-    return nearest(inputs.centroids, inputs.pins, ["dbuid"], "mh_id", k).select("dbuid", "nearness", "mh_id", "distance_m")
+    found = nearest(inputs.centroids, inputs.pins, ["dbuid"], "mh_id", k)
+    return found.select("dbuid", "nearness", "mh_id", "distance_m")

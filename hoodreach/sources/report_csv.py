@@ -31,7 +31,7 @@ def report_lines(report: DataFrame, variables: Sequence[str]) -> DataFrame:
         F.array_position(names, F.col("variable")).cast("int").alias("line_no"),
         F.coalesce(plain_decimal(F.col("value")), F.lit(MISSING)).alias("text"),
     )
-    header = cells.where("line_no = 2").select("hood_id", F.lit(1).alias("line_no"), _field(F.col("hood_id")).alias("text"))
+    header = cells.where("line_no = 2").withColumns({"line_no": F.lit(1), "text": _field(F.col("hood_id"))})
 
     def joined_by(order: str) -> Column:
         return F.expr(f"array_join(sort_array(collect_list(struct({order}, text))).text, ',') AS text")
@@ -64,7 +64,10 @@ def write_report(report: DataFrame, variables: Sequence[str], folder: str, run_d
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A published file's lines, as ``file_name``, ``line_no`` and ``line``."""
     lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_name", "_metadata.file_block_start AS _split", "monotonically_increasing_id() AS _serial", "value"
+        "value",
+        "_metadata.file_name",
+        "_metadata.file_block_start AS _split",
+        "monotonically_increasing_id() AS _serial",
     )
     line_no = F.row_number().over(Window.partitionBy("file_name").orderBy("_split", "_serial"))
     return lines.select("file_name", line_no.alias("line_no"), F.col("value").alias("line"))

@@ -36,10 +36,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, for the state that a loop carries from pass to pass.
+    """Like ``checkpoint``, but as Parquet, so that later plans start from the table's real size.
 
-    A checkpoint inherits its plan's estimated size, and each join multiplies that estimate until
-    planning itself stalls. A written table starts again from its real size.
+    A checkpoint inherits its plan's estimated size, which every join multiplies. That hides a table
+    small enough to broadcast, and in a loop the number grows until planning itself stalls.
     """
     spark = rows.sparkSession
     if spark.sparkContext not in _scratch_folders:

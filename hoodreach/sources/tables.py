@@ -98,8 +98,13 @@ def spread(table: DataFrame, path: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """Read a table's files, present and future, as a stream with the declared schema."""
+    """Read a table's files, present and future, as a stream with the declared schema.
+
+    The files already there, if any, are checked against it first.
+    """
     path = table_path(data_dir, name)
+    if any(not entry.startswith(("_", ".")) for entry in files.names_in(spark, path)):
+        read_table(spark, data_dir, name)
     if files.is_file(spark, path):
         # A file stream watches a folder or a pattern, so name the lone file by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"

@@ -53,7 +53,8 @@ def stream_router_dedup(
         if files.exists(spark, path):
             stored = read_stored(spark, path, schema).where(F.col("routed_day").isin(routed_days(batch)))
             fresh = fresh.join(stored, [fresh[column].eqNullSafe(stored[column]) for column in batch.columns], "anti")
-        fresh.withColumn("routed_day", utc_day("routed_at")).write.mode("append").partitionBy("routed_day").parquet(path)
+        dated = fresh.withColumn("routed_day", utc_day("routed_at"))
+        dated.write.mode("append").partitionBy("routed_day").parquet(path)
 
     drain(stream_table(spark, data_dir, "router_results", files_per_batch).where("dbuid IS NOT NULL"), folder, land)
     return read_stored(spark, path, schema).drop("routed_day")
@@ -85,7 +86,8 @@ def stream_nearest_facilities(
                 F.avg("distance_m").alias("mean_m"),
                 F.expr("every(distance_m <=> known_m) AS is_unchanged"),
             )
-            .selectExpr("*", "nearest[0].mh_id AS nearest_mh_id", "nearest[0].distance_m AS nearest_m", "size(nearest) AS n_used")
+            .selectExpr("*", "nearest[0].mh_id AS nearest_mh_id", "nearest[0].distance_m AS nearest_m")
+            .withColumn("n_used", F.size("nearest"))
         )
         log.write(NEAREST, version, blocks.where("NOT is_unchanged"))
 
@@ -110,9 +112,11 @@ def stream_hood_coverage(
     linked = residents.groupBy("hood_id").agg(F.sum("pop").alias("linked_pop"))
 
     def update(batch: DataFrame, version: int) -> None:
-        reached = inputs.with_category(walks_within(batch, settings.walk_seconds)).select("category", "dbuid").distinct()
+        in_time = inputs.with_category(walks_within(batch, settings.walk_seconds))
+        reached = in_time.select("category", "dbuid").distinct()
         fresh = reached.join(log.read(COVERED_BLOCKS), ["category", "dbuid"], "anti").join(residents, "dbuid")
-        gains = log.write(COVERED_BLOCKS, version, fresh).selectExpr(*COVERAGE.key, "1L AS covered_blocks", "pop AS covered_pop")
+        fresh = log.write(COVERED_BLOCKS, version, fresh)
+        gains = fresh.selectExpr(*COVERAGE.key, "1L AS covered_blocks", "pop AS covered_pop")
         totals = log.added_to(COVERAGE, gains).join(linked, "hood_id")
         log.write(COVERAGE, version, totals.withColumn("pct", per_residents("covered_pop", "linked_pop", 100)))
 

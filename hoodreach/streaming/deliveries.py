@@ -30,7 +30,10 @@ LISTS = LoggedTable(
 )
 
 COUNTS = LoggedTable(
-    "counts", "hood_id string, category string, n_facilities bigint", key=("hood_id", "category"), keep="n_facilities > 0"
+    "counts",
+    "hood_id string, category string, n_facilities bigint",
+    key=("hood_id", "category"),
+    keep="n_facilities > 0",
 )
 
 

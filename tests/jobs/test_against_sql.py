@@ -2,7 +2,7 @@
 
 import pytest
 
-from hoodreach.plans import access, addresses, blocks, catchments, population, register, router_log
+from hoodreach.plans import access, addresses, blocks, boundaries, catchments, population, register, router_log
 from hoodreach.streaming import answers
 from tests.support.compare import assert_same_rows
 
@@ -14,10 +14,12 @@ STATEMENTS = {
     access.coverage_by_minutes: access.COVERAGE_BY_MINUTES_SQL,
     access.underserved_hoods: access.UNDERSERVED_HOODS_SQL,
     access.access_inequality: access.ACCESS_INEQUALITY_SQL,
+    addresses.usable_addresses: addresses.USABLE_ADDRESSES_SQL,
     addresses.geocode_join: addresses.GEOCODE_JOIN_SQL,
     addresses.geocode_pin_audit: addresses.GEOCODE_PIN_AUDIT_SQL,
     blocks.numbered_blocks: blocks.NUMBERED_BLOCKS_SQL,
     blocks.block_range: blocks.BLOCK_RANGE_SQL,
+    boundaries.city_hood_names: boundaries.CITY_HOOD_NAMES_SQL,
     catchments.facility_catchments: catchments.FACILITY_CATCHMENTS_SQL,
     catchments.facility_closure_impact: catchments.FACILITY_CLOSURE_IMPACT_SQL,
     catchments.shared_supply_access: catchments.SHARED_SUPPLY_ACCESS_SQL,

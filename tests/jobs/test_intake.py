@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 from hoodreach.operators.deliveries import merge_into_register
 from hoodreach.plans import intake
@@ -38,6 +38,27 @@ def test_prepare_facilities(spark, world, tmp_path):
     assert_same_rows(stored.select("mh_id", "point"), points)
 
 
+def test_all_listings(spark, rough):
+    current = [row for sent in rough.valid_by_agency.values() for row in rough.listed(sent[-1].workbook_id)]
+    expected = [("register", *row[1:4], row.mh_id, None, None) for row in rough.facilities]
+    expected += [("workbook", *row[2:5], None, *row[:2]) for row in current]
+    assert_same_rows(intake.all_listings(spark, rough.folder), expected)
+
+
+def test_unsettled_types(spark, world):
+    unsettled = defaultdict(list)
+    for agency, (*_, workbook) in world.valid_by_agency.items():
+        entries = Counter(kind for _, kind, _ in world.lookup(workbook.workbook_id))
+        for row in world.listed(workbook.workbook_id):
+            if entries[row.facility_type] != 1:
+                unsettled[row.facility_type].append((agency, entries[row.facility_type]))
+    expected = [
+        (kind, len(dict(rows)), sum(n == 0 for _, n in rows), sum(n > 1 for _, n in rows))
+        for kind, rows in unsettled.items()
+    ]
+    assert_same_rows(intake.unsettled_types(spark, world.folder), expected)
+
+
 def test_merge_facility_deliveries(spark, world, tmp_path):
     def identity(row):
         return text_key(row.facility_name), text_key(row.address)

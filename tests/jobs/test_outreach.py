@@ -26,7 +26,8 @@ def test_choose_new_sites(spark, world):
 
 def test_cluster_unserved_residents(spark, world):
     zones = outreach.cluster_unserved_residents(spark, world.folder)
-    expected = [(dbuid, pop, *world.centroids[dbuid]) for dbuid, pop in world.unserved.items() if dbuid in world.centroids]
+    placed = world.unserved.keys() & world.centroids.keys()
+    expected = [(dbuid, world.unserved[dbuid], *world.centroids[dbuid]) for dbuid in placed]
     assert_same_rows(zones.select("dbuid", "pop", "x", "y"), expected)
     if not expected:
         return

@@ -30,6 +30,13 @@ def test_facility_points(spark, rough):
     assert_same_rows(register.facility_points(spark, rough.folder), expected)
 
 
+def test_each_category_has_its_own_layer_with_a_coordinate_system(spark, rough, tmp_path):
+    result = register.category_point_layers(spark, rough.folder, tmp_path)
+    layers = [spark.read.parquet(str(folder)) for folder in tmp_path.glob("point_layers/layer=*")]
+    assert sorted(layer.first().category for layer in layers) == sorted({row.category for row in result.collect()})
+    assert all(layer.schema["point"].metadata == {"srid": 4326} for layer in layers)
+
+
 def test_duplicate_facilities(spark, world):
     names = {row.mh_id: text_key(row.facility_name) for row in world.facilities}
     named = {mh_id: pin for mh_id, pin in world.pins.items() if names[mh_id]}
@@ -66,7 +73,8 @@ def test_fuzzy_geocode(spark, world):
         if typed and typed not in world.official:
             scored = [(graphs.edit_distance(typed, key), world.official[key]) for key in by_number[typed.split()[0]]]
             edits, best = min(scored, default=(3, None))
-            expected.append((facility.mh_id, *((best.address_id, edits, best.lat, best.lon) if edits <= 2 else [None] * 4)))
+            found = (best.address_id, edits, best.lat, best.lon) if edits <= 2 else [None] * 4
+            expected.append((facility.mh_id, *found))
     assert_same_rows(addresses.fuzzy_geocode(spark, world.folder), expected)
 
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hoodreach.plans import report, supply
-from hoodreach.plans.refresh import refresh_access_report
+from hoodreach.plans.refresh import refresh_access_report, report_changes
 from hoodreach.settings import DEFAULTS, Category
 from hoodreach.sources.tables import SchemaError
 from tests.support import samples
@@ -83,6 +83,17 @@ def test_refresh_can_count_only_a_categorys_own_facilities(spark, rough):
     assert_same_rows(result, rough.report(refreshed_variables(rough, own_walks=True)))
 
 
+def test_report_changes(spark, rough, tmp_path):
+    cells = zip(rough.report(rough.register_variables), rough.report(refreshed_variables(rough)))
+    expected = [
+        (variable, area, before, after, None if None in (before, after) else after - before)
+        for (variable, area, before), (_, _, after) in cells
+        if before != after
+    ]
+    assert_same_rows(report_changes(spark, rough.folder, tmp_path), expected)
+    assert not list(tmp_path.glob("*.csv"))
+
+
 def test_report_can_publish_everything_for_own_facilities(spark, rough):
     settings = replace(DEFAULTS, own_category_walks=True, unpublished_pattern=None, masked_hoods=())
     values = rough.variables(rough.members, rough.pins, rough.router_results, own_walks=True)
@@ -100,7 +111,9 @@ def test_all_faulty_columns_are_named_before_any_work(spark, tmp_path):
     folder = samples.write_tables(tmp_path / "in", {})
     pq.write_table(pa.table({"dbuid": [1], "note": ["extra"]}), f"{folder}/block_pop.parquet/part-000.parquet")
     pq.write_table(pa.table({"dauid": ["1"]}), f"{folder}/area_links.parquet/part-000.parquet")
-    faults = "block_pop: column dbuid is bigint, not string; column pop is missing\narea_links: column hood_id is missing"
+    faults = (
+        "block_pop: column dbuid is bigint, not string; column pop is missing\narea_links: column hood_id is missing"
+    )
     for job in (report.access_report, refresh_access_report):
         with pytest.raises(SchemaError, match=faults):
             job(spark, folder, tmp_path / "out")
@@ -126,6 +139,8 @@ def test_masked_population_indicators(spark, world):
 def test_other_layouts_hold_the_same_values(spark, rough):
     values = rough.register_variables
     assert_same_rows(report.indicators_long(spark, rough.folder), [(*cell, value) for cell, value in values.items()])
+    published = [(variable, area, value) for (variable, area), value in values.items() if "pct" not in variable]
+    assert_same_rows(report.unmasked_report(spark, rough.folder), published)
 
     side_by_side = report.indicators_side_by_side(spark, rough.folder)
     names = list(dict.fromkeys(name for name, _ in values))

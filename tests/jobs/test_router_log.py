@@ -35,7 +35,8 @@ def test_distances_are_predicted_for_the_held_out_pairs(spark, world):
 
 def test_predicted_distances_beat_the_straight_line(spark, data_root):
     result = router_log.predict_walk_distance(spark, f"{data_root}/sf0.001").collect()
-    model, straight = (median(abs(r[c] - r.distance_m) / r.distance_m for r in result) for c in ("predicted_m", "straight_m"))
+    model = median(abs(row.predicted_m / row.distance_m - 1) for row in result)
+    straight = median(abs(row.straight_m / row.distance_m - 1) for row in result)
     assert model <= 0.08 < straight
 
 
@@ -75,7 +76,8 @@ def test_loading_a_day_again_replaces_that_day_only(spark, tmp_path):
     out = tmp_path / "out"
     router_log.load_router_results(spark, samples.write_tables(tmp_path / "a", {"router_results": answers}), out)
     folder = samples.write_tables(tmp_path / "b", {"router_results": corrected})
-    assert_same_rows(router_log.load_router_results(spark, folder, out, date(2024, 3, 5)), [(tuesday.date(), "accepted", 2)])
+    reloaded = router_log.load_router_results(spark, folder, out, date(2024, 3, 5))
+    assert_same_rows(reloaded, [(tuesday.date(), "accepted", 2)])
     accepted, errant = (spark.read.parquet(str(out / name)) for name in ("router_accepted", "router_quarantine"))
     assert_same_rows(accepted.drop("routed_day"), [answers[0], *corrected[1:]])
     assert_same_rows(errant.drop("routed_day"), [(*answers[1], "no_origin")])

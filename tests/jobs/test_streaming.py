@@ -50,7 +50,8 @@ def test_workbooks_may_arrive_late_and_twice(spark, rough, tmp_path):
     lasts = [sent[-1] for sent in rough.valid_by_agency.values()]
     others = [workbook for workbook in rough.workbooks if workbook not in lasts]
     job = deliveries.stream_workbook_refresh
-    assert_same_rows(run_with_a_stop(spark, job, rough, "workbooks", [firsts, lasts, others], tmp_path), facility_counts(rough))
+    counts = run_with_a_stop(spark, job, rough, "workbooks", [firsts, lasts, others], tmp_path)
+    assert_same_rows(counts, facility_counts(rough))
 
     log = deliveries.refresh_log(spark, str(tmp_path / "out"))
     assert_same_rows(deliveries.streamed_facilities(log).drop("point"), rough.prepared())

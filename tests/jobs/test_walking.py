@@ -6,9 +6,9 @@ import pytest
 from hoodreach.operators.coordinates import with_point
 from hoodreach.plans import walk_store, walking
 from hoodreach.plans.inputs import Inputs
-from tests.support import geometry, graphs
+from tests.support import geometry, graphs, samples
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.world import CATEGORIES, text_key
+from tests.support.world import CATEGORIES, World, text_key
 
 
 def ranked_by_block(walks):
@@ -65,6 +65,19 @@ def test_nearest_facility_routes(spark, world):
         assert sum(shortest[step] for step in pairwise(route)) == metres
 
 
+def test_stranded_blocks(spark, rough, tmp_path):
+    tables = samples.tables_of(rough)
+    east = sorted(node.x for node in rough.walk_nodes)[-90]
+    tables["walk_nodes"] = [node for node in rough.walk_nodes if node.x < east]
+    tables["walk_edges"] = rough.walk_edges[::2]
+    world = World(samples.write_tables(tmp_path, tables))
+    reasons = dict.fromkeys(world.centroids, "off_network") | dict.fromkeys(world.block_nodes, "no_path")
+    stranded = {dbuid for dbuid, pop in world.pop.items() if pop} - {walk[0] for walk in world.walks}
+    expected = [(dbuid, world.pop[dbuid], reasons.get(dbuid, "no_shape")) for dbuid in stranded]
+    assert len({reason for *_, reason in expected}) == 3
+    assert_same_rows(walking.stranded_blocks(spark, world.folder), expected)
+
+
 def test_walk_sheds(spark, world):
     edges_into = graphs.arriving((src, dst, seconds, 0) for src, dst, _, seconds in world.usable_edges)
     nodes, expected = {node.node_id for node in world.walk_nodes}, []

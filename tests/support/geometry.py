@@ -30,7 +30,8 @@ def project(points) -> np.ndarray:
         phi -= (_isometric(phi) - target) * (1 - _E2 * np.sin(phi) ** 2) * np.cos(phi) / (1 - _E2)
     arc = sum(w * (1 - _E2 * np.sin(phi * (t + 1) / 2) ** 2) ** -1.5 for t, w in zip(_NODES, _WEIGHTS))
     plane = _SCALE * _A * (1 - _E2) * arc * phi / 2
-    return np.column_stack([np.where(far, 1e7 + 1e5 * lon, _EASTING + plane.imag), np.where(far, 1e5 * lat, plane.real)])
+    x, y = np.where(far, 1e7 + 1e5 * lon, _EASTING + plane.imag), np.where(far, 1e5 * lat, plane.real)
+    return np.column_stack([x, y])
 
 
 def project_shape(shape):

@@ -24,6 +24,7 @@ _ARROW_TYPES = {
 }
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 HEADER = ["Name", "Type", "Address"]
@@ -79,7 +80,7 @@ def xlsx(*sheets, shared="") -> bytes:
 
     def links(*targets):
         listed = "".join(f'<Relationship Id="{i}" Type="{_LINKS}/{kind}" Target="{to}"/>' for i, kind, to in targets)
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{listed}</Relationships>'
+        return f'<Relationships xmlns="{_PACKAGE}">{listed}</Relationships>'
 
     files = [f"worksheets/sheet{len(sheets) - i}.xml" for i in range(len(sheets))]
     tabs = "".join(f'<sheet name="Tab {i}" sheetId="{9 - i}" r:id="rId{i}"/>' for i in range(len(sheets)))
@@ -199,5 +200,6 @@ def roughened(world) -> dict:
     tables["workbooks"] += _odd_workbooks(world)
     answer = world.router_results[0]
     for offset in (-1, 0):
-        tables["router_results"].append(answer._replace(routed_at=datetime(2024, 3, 14) + timedelta(microseconds=offset)))
+        around_midnight = datetime(2024, 3, 14) + timedelta(microseconds=offset)
+        tables["router_results"].append(answer._replace(routed_at=around_midnight))
     return tables

@@ -59,7 +59,8 @@ def _sheets(data):
         return None
     archive = zipfile.ZipFile(io.BytesIO(data))
     shared = [text_in(item, "t") for item in found("xl/sharedStrings.xml", "si")]
-    targets = {r.getAttribute("Id"): r.getAttribute("Target") for r in found("xl/_rels/workbook.xml.rels", "Relationship")}
+    links = found("xl/_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     parts = [f"xl/{targets[sheet.getAttribute('r:id')]}" for sheet in found("xl/workbook.xml", "sheet")]
     return [[(int(row.getAttribute("r")), filled(row)) for row in found(part, "row") if filled(row)] for part in parts]
 
@@ -100,7 +101,8 @@ class World:
     def positions(rows):
         """The projected position of each located row, by its first column."""
         located = [row for row in rows if row.lat is not None and row.lon is not None]
-        return dict(zip([row[0] for row in located], geometry.project([(row.lon, row.lat) for row in located]).tolist()))
+        projected = geometry.project([(row.lon, row.lat) for row in located]).tolist()
+        return {row[0]: point for row, point in zip(located, projected)}
 
     @cached_property
     def pins(self):
@@ -171,7 +173,8 @@ class World:
     def listed(self, workbook_id):
         header, rows = self._header(workbook_id), []
         for number, cells in (self.sheets[workbook_id] or [[]])[0][1:]:
-            *texts, places = (cells.get(header.get(name)) for name in ("Name", "Type", "Address", "Description", "Places"))
+            texts = [cells.get(header.get(name)) for name in ("Name", "Type", "Address", "Description")]
+            places = cells.get(header.get("Places"))
             texts = [f"{text:g}" if isinstance(text, float) else text for text in texts]
             rows.append(Listed(workbook_id, number, *texts, places if isinstance(places, float) else None))
         return rows

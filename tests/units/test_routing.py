@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import pytest
 
+from hoodreach.operators import relaxation
 from hoodreach.operators.network import build_network
 from hoodreach.operators.routing import NotConverged, Search, nearest_routes, shortest_walks
 from hoodreach.sources.tables import declared_schema
@@ -30,7 +31,7 @@ def town():
 
 NODES, EDGES = town()
 ORIGINS = [(f"block {i}", node) for i, (node, _, _) in enumerate(NODES + NODES[:5])]
-DESTINATIONS = [(i, node, "ab"[i % 2]) for i, node in enumerate([9, 9, 9, 9, 9, 9, 3, 20, 31, 44, 50, 62, 801, ISOLATED])]
+DESTINATIONS = [(i, node, "ab"[i % 2]) for i, node in enumerate([9] * 6 + [3, 20, 31, 44, 50, 62, 801, ISOLATED])]
 
 
 def frames(spark, nodes=NODES, edges=EDGES):
@@ -48,6 +49,12 @@ def network(request, spark):
     return built
 
 
+@pytest.fixture(autouse=True)
+def small_matrices(monkeypatch):
+    monkeypatch.setattr(relaxation, "_COLUMNS", 3)
+    monkeypatch.setattr(relaxation, "_ORIGINS", 7)
+
+
 @pytest.fixture(scope="module")
 def ends(spark):
     return (

@@ -83,7 +83,7 @@ def test_untangled_shapes_are_valid_and_cover_the_same_points(spark):
         "hole touching its shell": [[square(0, 0, 4), ring(0, 2, 2, 1, 2, 3)]],
         "hole splitting its shell": [[square(0, 0, 4), ring(0, 2, 2, 1, 4, 2, 2, 3)]],
     }
-    repaired = dict(rows_of(untangle(frame(spark, shapes), "id")))
+    repaired = dict(rows_of(as_shapes(untangle(frame(spark, shapes), "id"), "id")))
     for shape in repaired.values():
         geometry.assert_valid(shape)
     found = [(name, len(repaired.get(name, [])), geometry.area(repaired.get(name, []))) for name in shapes]
@@ -93,7 +93,8 @@ def test_untangled_shapes_are_valid_and_cover_the_same_points(spark):
 def test_dissolving_a_patchwork_with_holes_islands_and_pinches(spark):
     rng = random.Random(2)
     tiles = [(rng.choice("aab"), [[square(100 * x, 100 * y, 100)]]) for x in range(14) for y in range(14)]
-    merged = rows_of(as_shapes(dissolve(spark.createDataFrame(tiles, f"id string, shape {SHAPE_TYPE}"), "id", None), "id"))
+    rings = dissolve(spark.createDataFrame(tiles, f"id string, shape {SHAPE_TYPE}"), "id", None)
+    merged = rows_of(as_shapes(rings, "id"))
     assert len(merged) == 2
     for name, shape in merged:
         geometry.assert_valid(shape)
@@ -126,7 +127,8 @@ def test_another_zone(spark):
 
 def test_places_given_as_points(spark):
     places = spark.createDataFrame([(1, (304800.0, 0.0), 9.0)], "id int, point struct<x:double,y:double>, lat double")
-    assert_same_rows(coordinates.lat_lon(places.withMetadata("point", {"srid": 32189}), "id", MTM_ZONE_9), [(1, 0.0, -76.5)])
+    in_metres = places.withMetadata("point", {"srid": 32189})
+    assert_same_rows(coordinates.lat_lon(in_metres, "id", MTM_ZONE_9), [(1, 0.0, -76.5)])
     with pytest.raises(ValueError, match="EPSG:3857"):
         coordinates.lat_lon(places.withMetadata("point", {"srid": 3857}), "id", MTM_ZONE_9)
     with pytest.raises(ValueError, match="both lat and lon"):

@@ -74,7 +74,7 @@ def test_reshaping_keeps_missing_values(spark):
     assert reshape.exclude_variables(long, "pct").count() == 2
     with pytest.raises(ValueError, match="more than 1 neighbourhoods"):
         reshape.to_wide(long, first_hood="0", max_columns=1)
-    with pytest.raises(Exception, match="is repeated for"):
+    with pytest.raises(Exception, match="DUPLICATED_MAP_KEY"):
         reshape.to_wide(long.union(long), first_hood="0").collect()
 
 

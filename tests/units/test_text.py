@@ -37,7 +37,7 @@ def test_similar_texts_misses_no_pair(spark, max_edits):
 
     originals = {"".join(rng.choices(letters, k=length)) for length in [*range(20), *range(20), 33, 70]}
     typos = {edited(text) for text in sorted(originals) * 6}
-    few, many = (spark.createDataFrame([(t,) for t in texts], f"{c} string") for texts, c in ((typos, "a"), (originals, "b")))
+    few, many = spark.createDataFrame(zip(typos), "a string"), spark.createDataFrame(zip(originals), "b string")
     expected = [(a, b, edits) for a in typos for b in originals if (edits := graphs.edit_distance(a, b)) <= max_edits]
     assert_same_rows(similar_texts(few, "a", many, "b", max_edits), expected)
 

@@ -48,7 +48,8 @@ def test_a_folder_of_files_and_another_sheet(spark, tmp_path, caplog):
     (agency / "broken.xlsx").write_bytes(b"not a workbook")
     (agency / "notes.txt").write_text("not looked at")
     rows = workbook_scan(spark, str(tmp_path / "in"), tmp_path / "out", sheet=2, loose_files=True)
-    assert_same_rows(rows.drop("workbook_id"), [(2, "Elm", "Clinic", None, None, 3.0), (3, "Oak", None, None, None, None)])
+    expected = [(2, "Elm", "Clinic", None, None, 3.0), (3, "Oak", None, None, None, None)]
+    assert_same_rows(rows.drop("workbook_id"), expected)
     reported = spark.read.parquet(str(tmp_path / "out" / "unreadable_workbooks"))
     assert_same_rows(reported.select("agency", "file_name"), [("Maple Trust", "broken.xlsx")])
     assert "could not be read" in caplog.text
