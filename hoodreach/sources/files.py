@@ -6,6 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark does not read files whose names start so.
+_HIDDEN = ("_", ".")
+
 
 def _hadoop_class(spark: SparkSession, name: str):
     return getattr(spark.sparkContext._jvm, f"org.apache.hadoop.fs.{name}")
@@ -26,18 +29,23 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything under a folder."""
+def data_file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The size of each data file at or under a path. The listing goes only as far as it is read."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    listing = file_system.listFiles(location, True)
+    while listing.hasNext():
+        status = listing.next()
+        if not status.getPath().getName().startswith(_HIDDEN):
+            yield status.getLen()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+    """The sorted names in a small folder, without hidden ones; none if it does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
 def touch(spark: SparkSession, path: str) -> None:

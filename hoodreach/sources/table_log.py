@@ -38,30 +38,31 @@ class LoggedTable:
     keep: str = "true"
 
 
+def _step(version: int, whole: bool) -> str:
+    return f"{version:010d}-{_WHOLE if whole else _CHANGES}"
+
+
 class TableLog:
-    """Tables under one folder that change together. There must be one writer at a time."""
+    """Tables under one folder that change together.
+
+    An instance sees the state at its creation and its own commits. There must be one writer at a time.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, *tables: LoggedTable, compact_every: int = 16) -> None:
         self.folder = folder
         self._spark, self._tables, self._compact_every = spark, tables, compact_every
-
-    def _live_steps(self) -> list[str]:
-        """The last whole state, if any, and the changes since."""
-        steps = [name for name in files.names_in(self._spark, f"{self.folder}/_commits") if name[0].isdigit()]
-        return steps[max((i for i, step in enumerate(steps) if step.endswith(_WHOLE)), default=0) :]
-
-    @staticmethod
-    def _step(version: int, whole: bool) -> str:
-        return f"{version:010d}-{_WHOLE if whole else _CHANGES}"
+        # The last whole state, if any, and the changes since.
+        self._steps: list[str] = []
+        for step in files.names_in(spark, f"{folder}/_commits"):
+            self._steps = [step] if step.endswith(_WHOLE) else [*self._steps, step]
 
     def next_version(self) -> int:
         """One more than the last committed version; 0 for a new log."""
-        steps = self._live_steps()
-        return int(steps[-1].partition("-")[0]) + 1 if steps else 0
+        return int(self._steps[-1].partition("-")[0]) + 1 if self._steps else 0
 
     def read(self, table: LoggedTable, matching: DataFrame | None = None) -> DataFrame:
         """The table's committed rows, or only those whose key occurs in ``matching``."""
-        paths = [f"{self.folder}/{table.name}/{step}" for step in self._live_steps()]
+        paths = [f"{self.folder}/{table.name}/{step}" for step in self._steps]
         if not paths:
             return no_rows(self._spark, table.schema)
         rows = self._spark.read.schema(f"{table.schema}, _version bigint").parquet(*paths)
@@ -75,8 +76,8 @@ class TableLog:
 
     def write(self, table: LoggedTable, version: int, rows: DataFrame, whole: bool = False) -> DataFrame:
         """Write a table's changed rows, or with ``whole`` all of them, for a version not yet committed."""
-        step = self._step(version, whole)
-        if step <= max(self._live_steps(), default=""):
+        step = _step(version, whole)
+        if step <= max(self._steps, default=""):
             raise ValueError(f"version {version} of {self.folder} is already committed")
         rows = rows.select(*StructType.fromDDL(table.schema).names, F.lit(version).cast("bigint").alias("_version"))
         return store(rows, f"{self.folder}/{table.name}/{step}").drop("_version")
@@ -89,13 +90,15 @@ class TableLog:
 
     def commit(self, version: int, whole: bool = False) -> None:
         """Make a version visible, once every table has been written for it."""
-        files.touch(self._spark, f"{self.folder}/_commits/{self._step(version, whole)}")
-        if len(self._live_steps()) > self._compact_every:
+        step = _step(version, whole)
+        files.touch(self._spark, f"{self.folder}/_commits/{step}")
+        self._steps = [step] if whole else [*self._steps, step]
+        if len(self._steps) > self._compact_every:
             self.compact()
 
     def compact(self) -> None:
         """Write out the whole state, after which each table is one plain Parquet folder."""
-        if len(self._live_steps()) > 1:
+        if len(self._steps) > 1:
             version = self.next_version() - 1
             for table in self._tables:
                 self.write(table, version, self.read(table), whole=True)

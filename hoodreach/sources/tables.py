@@ -3,6 +3,8 @@
 Each table is ``<data_dir>/<name>.parquet``, either one file or a folder of files.
 """
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -92,7 +94,8 @@ def spread(table: DataFrame, path: str) -> DataFrame:
     """
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) >= cores or files.size_in_bytes(spark, path) >= cores * _ROW_GROUP_BYTES:
+    sizes = list(islice(files.data_file_sizes(spark, path), cores))
+    if len(sizes) == cores or sum(sizes) >= cores * _ROW_GROUP_BYTES:
         return table
     return table.repartition(cores, table.columns[0])
 
@@ -103,7 +106,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     The files already there, if any, are checked against it first.
     """
     path = table_path(data_dir, name)
-    if any(not entry.startswith(("_", ".")) for entry in files.names_in(spark, path)):
+    if any(files.data_file_sizes(spark, path)):
         read_table(spark, data_dir, name)
     if files.is_file(spark, path):
         # A file stream watches a folder or a pattern, so name the lone file by a pattern.
