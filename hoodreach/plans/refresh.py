@@ -11,14 +11,13 @@ from hoodreach.operators.routing import Search
 from hoodreach.plans.inputs import Inputs
 from hoodreach.plans.intake import take_in_facilities
 from hoodreach.plans.report import GEOGRAPHY_TABLES, build_report, published_variables, publishes_coverage
-from hoodreach.plans.walking import walks_to
+from hoodreach.plans.walking import ROUTING_TABLES, routing_fingerprint, walks_to
 from hoodreach.settings import DEFAULTS, Settings
 from hoodreach.sources.report_csv import write_report
 from hoodreach.sources.scratch import output_folder
 from hoodreach.sources.stores import stage
 
 _DELIVERY_TABLES = ("workbooks", "gazetteer")
-_ROUTING_TABLES = ("census_blocks", "walk_nodes", "walk_edges")
 
 
 def _walks_needed(settings: Settings) -> Search:
@@ -35,13 +34,13 @@ def _walks_needed(settings: Settings) -> Search:
 def _staged_report(inputs: Inputs, out_dir: str, all_walks: bool = False) -> DataFrame:
     """Store the facilities, the walks and the report in turn, each unless it is there from the same inputs."""
     spark, settings = inputs.spark, inputs.settings
-    inputs.check(*_DELIVERY_TABLES, *_ROUTING_TABLES, *GEOGRAPHY_TABLES)
+    inputs.check(*_DELIVERY_TABLES, *ROUTING_TABLES, *GEOGRAPHY_TABLES)
 
     delivered = inputs.fingerprint(_DELIVERY_TABLES)
     facilities = stage(spark, f"{out_dir}/facilities", delivered, lambda: take_in_facilities(inputs, out_dir))
 
     search = Search() if all_walks else _walks_needed(settings)
-    routed = inputs.fingerprint(_ROUTING_TABLES, delivered, search, settings.snap_m, settings.plane)
+    routed = routing_fingerprint(inputs, delivered, search)
     walks = stage(spark, f"{out_dir}/walk_distances", routed, lambda: walks_to(inputs, facilities, "mh_id", search))
 
     measured = inputs.fingerprint(GEOGRAPHY_TABLES, routed, settings)

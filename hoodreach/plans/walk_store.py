@@ -11,12 +11,15 @@ from hoodreach.operators.network import Network
 from hoodreach.operators.ordering import number_rows
 from hoodreach.operators.routing import shortest_walks
 from hoodreach.plans.inputs import Inputs
-from hoodreach.plans.walking import on_network
+from hoodreach.plans.walking import on_network, routing_fingerprint
 from hoodreach.settings import DEFAULTS, Settings
 from hoodreach.sources.scratch import checkpoint, output_folder, scratch_table
 from hoodreach.sources.stores import read_stored, store_partitions
 from hoodreach.sources.table_log import LoggedTable, TableLog
 
+_MOST_JOBS = 20
+_TRANCHES_PER_CORE = 8
+
 _TRANCHE_WALKS = "dbuid string, mh_id bigint, distance_m bigint, time_s bigint, tranche int"
 _TRANCHE_LEDGER = """tranche int, first_dbuid string, last_dbuid string, n_blocks bigint,
     n_pairs bigint, total_distance_m bigint, total_time_s bigint"""
@@ -61,21 +64,21 @@ def resumable_walk_distances(
     data_dir: str,
     out_dir: str | None = None,
     tranche_size: int = 4000,
-    tranches_at_once: int = 1000,
+    tranches_at_once: int | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store the rows of ``block_walk_distances`` by tranches of blocks, and return the tranches' ledger.
 
     A rerun into the same ``out_dir`` routes only the tranches that are not recorded as finished.
-    Many tranches share one Spark job, so the cluster stays busy and a stop loses at most
-    ``tranches_at_once``. Changed inputs get a folder of their own and are never mixed with old ones.
+    Changed inputs get a folder of their own and are never mixed with old ones.
+
+    A stop loses at most the ``tranches_at_once`` that share a Spark job. Each job reads the whole
+    network, so by default there are few jobs, each large enough to keep all cores busy.
     """
-    if min(tranche_size, tranches_at_once) < 1:
+    if tranche_size < 1 or (tranches_at_once is not None and tranches_at_once < 1):
         raise ValueError("tranche_size and tranches_at_once must be at least 1")
     inputs = Inputs(spark, data_dir, settings)
-    tables = ("census_blocks", "facilities", "walk_nodes", "walk_edges")
-    inputs.check(*tables)
-    state = inputs.fingerprint(tables, tranche_size, settings.snap_m, settings.plane)
+    state = routing_fingerprint(inputs, inputs.fingerprint(["facilities"]), tranche_size)
     tranches = TrancheStore(spark, f"{output_folder(spark, out_dir)}/tranches-{state}")
 
     numbered = number_rows(inputs["census_blocks"].select("dbuid"), ["dbuid"], "no")
@@ -84,9 +87,10 @@ def resumable_walk_distances(
     first, last = pending.selectExpr("min(tranche)", "max(tranche)").first()
     if first is not None:
         network, origins, facilities = on_network(inputs, inputs.centroids.join(pending, "dbuid"), inputs.pins)
-        for wave in range(math.ceil((last - first + 1) / tranches_at_once)):
-            start = first + wave * tranches_at_once
-            span = f"tranche >= {start} AND tranche < {start + tranches_at_once}"
+        cores = spark.sparkContext.defaultParallelism
+        at_once = tranches_at_once or max(_TRANCHES_PER_CORE * cores, math.ceil(last / _MOST_JOBS))
+        for start in range(first, last + 1, at_once):
+            span = f"tranche >= {start} AND tranche < {start + at_once}"
             walks = shortest_walks(network, origins.where(span), facilities, "mh_id")
             tranches.add(pending.where(span), walks.withColumnRenamed("length_m", "distance_m"), span)
     return tranches.finished()
@@ -122,8 +126,9 @@ def update_walk_distances(
 ) -> DataFrame:
     """Bring the stored walks from the addresses of the agencies' first lists to those of their current ones.
 
-    An empty store is first filled for the first lists. Returns each address with its ``action``
-    (added, kept or removed) and the number and total length of the walks now stored for it.
+    An empty store is first filled for the first lists; changed blocks or paths start a new one.
+    Returns each address with its ``action`` (added, kept or removed) and the number and total
+    length of the walks now stored for it.
     """
     inputs = Inputs(spark, data_dir, settings)
     listed = deliveries.first_and_latest(inputs.deliveries).selectExpr("is_first", "is_latest", "inline(listed)")
@@ -136,7 +141,7 @@ def update_walk_distances(
     network, blocks, doors = on_network(inputs, inputs.centroids, inputs.points(addresses, "address_id"))
     snapped = addresses.join(doors, "address_id", "left")
 
-    log = address_walk_log(spark, f"{output_folder(spark, out_dir)}/address_walks")
+    log = address_walk_log(spark, f"{output_folder(spark, out_dir)}/address_walks-{routing_fingerprint(inputs)}")
     if log.next_version() == 0:
         sync_destinations(log, network, blocks, snapped.where("is_first"))
     sync_destinations(log, network, blocks, snapped.where("is_latest"))

@@ -17,6 +17,13 @@ from hoodreach.settings import DEFAULTS, Settings
 from hoodreach.sources.scratch import checkpoint, output_folder
 from hoodreach.sources.stores import store
 
+ROUTING_TABLES = ("census_blocks", "walk_nodes", "walk_edges")
+
+
+def routing_fingerprint(inputs: Inputs, *parameters: object) -> str:
+    """A token for all that stored walks depend on, other than their destinations."""
+    return inputs.fingerprint(ROUTING_TABLES, inputs.settings.snap_m, inputs.settings.plane, *parameters)
+
 
 def on_network(inputs: Inputs, blocks: DataFrame, destinations: DataFrame) -> tuple[Network, DataFrame, DataFrame]:
     """The network, and both sets of points with a ``node_id`` in place of ``x`` and ``y``.

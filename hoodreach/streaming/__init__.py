@@ -3,5 +3,6 @@
 Each call works through the files that are new since the last call with the same ``out_dir``, and
 returns the stored result. Answers may be days late and must still count, so no watermark could ever
 let state go. The state is therefore kept in Parquet tables, and each batch is an ordinary Spark
-job that merges into them.
+job that merges into them. The tables that are not streamed must stay the same for the life of an
+``out_dir``.
 """

@@ -148,7 +148,7 @@ def test_update_walk_distances(spark, world, tmp_path):
     actions = {"added": new - old, "kept": new & old, "removed": old - new}
     expected = [(i, action, len(metres[i]), sum(metres[i])) for action, places in actions.items() for i, *_ in places]
     assert_same_rows(walk_store.update_walk_distances(spark, world.folder, tmp_path), expected)
-    log = walk_store.address_walk_log(spark, str(tmp_path / "address_walks"))
+    log = walk_store.address_walk_log(spark, str(next(tmp_path.glob("address_walks-*"))))
     assert_same_rows(log.read(walk_store.ADDRESS_WALKS), afresh)
 
 

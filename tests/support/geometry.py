@@ -34,6 +34,14 @@ def project(points) -> np.ndarray:
     return np.column_stack([x, y])
 
 
+def unproject(x: float, y: float) -> tuple[float, float]:
+    """Longitude and latitude of a point at middle latitudes, by homing in on it."""
+    guess = np.array([_MERIDIAN, 45.0])
+    for _ in range(20):
+        guess += ((x, y) - project(guess)[0]) / (78_000, 111_000)
+    return tuple(guess.tolist())
+
+
 def project_shape(shape):
     return [[[tuple(point) for point in project(ring).tolist()] for ring in polygon] for polygon in shape or []]
 
