@@ -5,6 +5,8 @@ shape is an array of polygons. Coordinates are taken as planar. Arguments may be
 once, so pass column or lambda variable names.
 """
 
+from hoodreach.functions.literals import point
+
 SHAPE_TYPE = "array<array<array<struct<x:double,y:double>>>>"
 
 
@@ -67,25 +69,31 @@ def clean(shape: str) -> str:
     return f"transform({polygons}, _polygon -> transform({closed}, (_ring, _r) -> {oriented}))"
 
 
-def is_plainly_valid(shape: str) -> str:
-    """A linear-time test that most shapes pass and that only valid ones can.
+def plain_circuit(shape: str) -> str:
+    """A linear-time validity test that most shapes pass and that only valid ones can.
 
-    True for a single ring that circles the middle of its bounding box once and never turns back.
+    It is passed by a single ring that circles the middle of its bounding box once and never turns
+    back. The result is then the ring's number of edges, negated if it runs clockwise, and else 0.
     """
-
-    def middle(axis: str) -> str:
-        return f"(array_min(_ring.{axis}) + array_max(_ring.{axis})) / 2"
-
-    turn = "signum((_e.x1 - _c.x) * (_e.y2 - _c.y) - (_e.x2 - _c.x) * (_e.y1 - _c.y))"
-    circles_once = f"""
+    ring = f"{shape}[0][0]"
+    x, y = (f"(array_min({ring}.{axis}) + array_max({ring}.{axis})) / 2" for axis in "xy")
+    turn = "signum((_s.at.x - _c.x) * (_v.y - _c.y) - (_v.x - _c.x) * (_s.at.y - _c.y))"
+    circuit = f"""
         aggregate(
-            {ring_edges("_ring")},
-            named_struct('edges', 0D, 'turns', 0D, 'laps', 0),
-            (_s, _e) -> named_struct(
+            {ring},
+            named_struct('at', try_element_at({ring}, -1), 'edges', 0D, 'turns', 0D, 'laps', 0),
+            (_s, _v) -> IF(_v = _s.at, _s, named_struct(
+                'at', _v,
                 'edges', _s.edges + 1D,
                 'turns', _s.turns + {turn},
-                'laps', _s.laps + int(_e.y1 <= _c.y AND _e.y2 > _c.y)),
-            _s -> _s.laps = 1 AND abs(_s.turns) = _s.edges)"""
-    centre = f"array(named_struct('x', {middle('x')}, 'y', {middle('y')}))"
-    rings = f"flatten({shape})"
-    return f"IF(size({rings}) = 1, forall({rings}, _ring -> forall({centre}, _c -> {circles_once})), false)"
+                'laps', _s.laps + int(_s.at.y <= _c.y AND _v.y > _c.y))),
+            _s -> IF(_s.laps = 1 AND abs(_s.turns) = _s.edges, int(_s.turns), 0))"""
+    is_one_ring = f"size({shape}) = 1 AND size(get({shape}, 0)) = 1"
+    return f"IF({is_one_ring}, transform(array({point(x, y)}), _c -> {circuit})[0], 0)"
+
+
+def clean_plain(shape: str, circuit: str) -> str:
+    """``clean`` for a shape with a ``plain_circuit``, which in most cases only has to be turned around."""
+    ring = f"{shape}[0][0]"
+    is_tidy = f"abs({circuit}) = size({ring}) - 1 AND {ring}[0] = element_at({ring}, -1)"
+    return f"IF({is_tidy}, IF({circuit} > 0, {shape}, array(array(reverse({ring})))), {clean(shape)})"

@@ -33,16 +33,14 @@ def within(places: DataFrame, area: Cover, plane: Plane) -> DataFrame:
     return join_points(project_points(places, plane), area).select(*places.columns)
 
 
-def grown_area(outline: DataFrame, radius_m: float) -> DataFrame:
-    """One row with the ``area_m2`` inside or within ``radius_m`` of the outline; null without edges.
+def _on_lines(outline: DataFrame, reach: str, spacing: str) -> DataFrame:
+    """Each edge with the ``y`` of every sweep line that passes within ``reach`` of it."""
+    lines = grid.cells_between(f"least(y1, y2) - {reach}", f"greatest(y1, y2) + {reach}", spacing)
+    return outline.selectExpr("*", f"explode({lines}) AS _line").selectExpr("*", f"(_line + 0.5D) * {spacing} AS y")
 
-    The covered length is measured exactly on east-west lines a hundredth of the radius apart. No
-    north-south chord of a grown shape is shorter than two radii, so the error is below 0.5% for
-    any shape, and far below for a real one. The sweep along a line sees only the edges near it.
-    """
-    if radius_m <= 0:
-        raise ValueError(f"the radius must be positive, got {radius_m}")
-    radius, spacing = double(radius_m), double(radius_m / _LINES_PER_RADIUS)
+
+def _near_stretches(outline: DataFrame, radius: str, spacing: str) -> DataFrame:
+    """Stretches of sweep line, from ``west`` to ``east``, that lie within the radius of some edge."""
 
     def on_end_cap(end: int, sign: str) -> str:
         rise = f"(y - y{end})"
@@ -53,23 +51,38 @@ def grown_area(outline: DataFrame, radius_m: float) -> DataFrame:
         return f"IF({share} BETWEEN 0D AND 1D, x1 {sign} _reach * (y1 - y2) + {share} * (x2 - x1), NULL)"
 
     rim = ", ".join(hit for sign in "+-" for hit in (on_end_cap(1, sign), on_end_cap(2, sign), on_flank(sign)))
-    on_edge = "IF((y1 > y) != (y2 > y), x1 + (x2 - x1) * (y - y1) / (y2 - y1), NULL)"
-    lines = grid.cells_between(f"least(y1, y2) - {radius}", f"greatest(y1, y2) + {radius}", spacing)
-    changes = (
-        before_fan_out(outline, "x1", "y1")
-        .selectExpr("*", f"{radius} / {EDGE_LENGTH} AS _reach")
-        .selectExpr("*", f"explode({lines}) AS _line")
-        .selectExpr("*", f"(_line + 0.5D) * {spacing} AS y")
-        .selectExpr(
-            "_line",
-            f"stack(3, least({rim}), 1L, greatest({rim}), -1L, {on_edge}, IF(y1 > y, weight, -weight)) AS (x, _change)",
-        )
-        .where("x IS NOT NULL")
+    # Neighbouring edges give nearly the same stretch. Those that pass one post merge before the shuffle.
+    post = f"greatest(west, least(east, rint((west + east) / 2 / {radius}) * {radius}))"
+    cell = grid.cell_of("x1", "y1", f"(2 * {radius})")
+    placed = outline.selectExpr("*", *cell, f"{radius} / {EDGE_LENGTH} AS _reach")
+    return (
+        _on_lines(before_fan_out(placed, *grid.CELL), radius, spacing)
+        .selectExpr("_line", f"inline(array(struct(least({rim}) AS west, greatest({rim}) AS east)))")
+        .groupBy("_line", F.expr(post))
+        .agg(F.min("west").alias("west"), F.max("east").alias("east"))
+    )
+
+
+def grown_area(outline: DataFrame, radius_m: float) -> DataFrame:
+    """One row with the ``area_m2`` inside or within ``radius_m`` of the outline; null without edges.
+
+    The covered length is measured exactly on east-west lines a hundredth of the radius apart. No
+    north-south chord of a grown shape is shorter than two radii, so the error is below 0.5% for
+    any shape, and far below for a real one. The sweep along a line sees only the edges near it.
+    """
+    if radius_m <= 0:
+        raise ValueError(f"the radius must be positive, got {radius_m}")
+    radius, spacing = double(radius_m), double(radius_m / _LINES_PER_RADIUS)
+    near = _near_stretches(outline, radius, spacing).selectExpr("_line", "stack(2, west, 1L, east, -1L) AS (x, change)")
+    inside = (
+        _on_lines(outline, "0D", spacing)
+        .where("(y1 > y) != (y2 > y)")
+        .selectExpr("_line", "x1 + (x2 - x1) * (y - y1) / (y2 - y1) AS x", "IF(y1 > y, weight, -weight) AS change")
     )
     eastwards = Window.partitionBy("_line").orderBy("x")
-    depth = F.sum("_change").over(eastwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    stretches = changes.select(F.when(depth != 0, F.lead("x").over(eastwards) - F.col("x")).alias("_covered"))
-    return stretches.selectExpr(f"sum(_covered) * {spacing} AS area_m2")
+    depth = F.sum("change").over(eastwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    covered = F.when(depth != 0, F.lead("x").over(eastwards) - F.col("x")).alias("covered")
+    return near.dropna().union(inside).select(covered).selectExpr(f"sum(covered) * {spacing} AS area_m2")
 
 
 def grown_bounds(outline: DataFrame, radius_m: float, plane: Plane) -> DataFrame:

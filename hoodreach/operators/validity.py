@@ -23,13 +23,10 @@ _STEPS_PER_METRE = "1048576D"
 
 
 def _plain_and_doubtful(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    tested = checkpoint(rows.selectExpr(key, "shape", f"{shapes.is_plainly_valid('shape')} AS _plain"))
-    return tested.where("_plain").drop("_plain"), tested.where("NOT _plain").drop("_plain")
-
-
-def _cleaned(rows: DataFrame, key: str) -> DataFrame:
-    cleaned = rows.selectExpr(key, computed_once(shapes.clean("shape"), "shape"))
-    return cleaned.selectExpr(key, "IF(size(shape) > 0, shape, NULL) AS shape")
+    """The plainly valid shapes, already tidied, and the others as they are."""
+    tested = checkpoint(rows.selectExpr(key, "shape", f"{shapes.plain_circuit('shape')} AS _circuit"))
+    plain = tested.where("_circuit != 0").selectExpr(key, f"{shapes.clean_plain('shape', '_circuit')} AS shape")
+    return plain, tested.where("_circuit = 0").drop("_circuit")
 
 
 def _edges_with_grid(rows: DataFrame, key: str) -> DataFrame:
@@ -50,7 +47,9 @@ def _nearby_edges(edges: DataFrame, key: str) -> DataFrame:
 
 def clean_shapes(rows: DataFrame, key: str) -> DataFrame:
     """``key``, the tidied ``shape`` (null if nothing is left) and whether it is ``self_crossing``."""
-    plain, doubtful = (_cleaned(part, key) for part in _plain_and_doubtful(rows, key))
+    plain, doubtful = _plain_and_doubtful(rows, key)
+    doubtful = doubtful.selectExpr(key, computed_once(shapes.clean("shape"), "shape"))
+    doubtful = doubtful.selectExpr(key, "IF(size(shape) > 0, shape, NULL) AS shape")
     crossing = _nearby_edges(_edges_with_grid(doubtful, key), key).where(edges_cross("a.", "b."))
     flagged = doubtful.join(crossing.selectExpr(key, "true AS self_crossing").distinct(), key, "left")
     return plain.unionByName(flagged, allowMissingColumns=True).fillna({"self_crossing": False})
@@ -115,5 +114,5 @@ def repair_shapes(rows: DataFrame, key: str, plane: Plane) -> DataFrame:
     """
     plain, doubtful = _plain_and_doubtful(rows, key)
     rebuilt = as_shapes(unproject_rings(untangle(project_shapes(doubtful, plane), key), plane), key)
-    repaired = _cleaned(plain, key).unionByName(doubtful.select(key).join(rebuilt, key, "left"))
+    repaired = plain.unionByName(doubtful.select(key).join(rebuilt, key, "left"))
     return repaired.withMetadata("shape", {"srid": WGS84_SRID})

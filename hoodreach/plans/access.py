@@ -113,6 +113,14 @@ SELECT dbuid, (row_number() OVER (PARTITION BY dbuid ORDER BY distance_m, mh_id)
 FROM pairs QUALIFY nearness <= 10
 """
 
+DISTANCES_FOR_EACH_K_SQL = f"""{SHARED_VIEWS_SQL},
+blocks AS (SELECT dbuid, list(distance_m / 1000 ORDER BY distance_m) AS km FROM pairs GROUP BY ALL)
+SELECT area AS hood_id, coalesce(sum(pop), 0)::BIGINT AS routed_pop,
+       {", ".join(f"sum(pop * list_avg(km[:{k}])) / nullif(routed_pop, 0) AS {distance_name(k)}" for k in _USUAL_KS)}
+FROM report_areas LEFT JOIN (SELECT * FROM residents JOIN blocks USING (dbuid)) USING (area)
+GROUP BY area
+"""
+
 WEIGHTED_NEAREST_DISTANCE_SQL = f"""{SHARED_VIEWS_SQL},
 blocks AS (SELECT dbuid, list(distance_m ORDER BY distance_m) AS distances FROM pairs GROUP BY ALL)
 SELECT area AS hood_id, k, sum(pop * list_avg(distances[:k])) / nullif(sum(pop), 0) / 1000 AS dist_km

@@ -85,7 +85,10 @@ def trial_origins(
     """The centroids, in metres, from which a trial run starts: those of the first blocks by id."""
     warnings.warn(f"trial run: only the first {trial_size} blocks are used, not all of the data", stacklevel=2)
     inputs = Inputs(spark, data_dir, settings)
-    return inputs.centroids_of(inputs["census_blocks"].orderBy("dbuid").limit(trial_size))
+    blocks = inputs["census_blocks"]
+    # Finding the last id first lets the scan skip the shapes of the other blocks.
+    last = blocks.select("dbuid").orderBy("dbuid").limit(trial_size).agg(F.max("dbuid")).first()[0]
+    return inputs.centroids_of(blocks.where(F.col("dbuid") <= F.lit(last)))
 
 
 def trial_walk_distances(

@@ -8,6 +8,7 @@ from tests.support.compare import assert_same_rows
 
 STATEMENTS = {
     access.nearest_facilities: access.NEAREST_FACILITIES_SQL,
+    access.distances_for_each_k: access.DISTANCES_FOR_EACH_K_SQL,
     access.weighted_nearest_distance: access.WEIGHTED_NEAREST_DISTANCE_SQL,
     access.category_scoped_distances: access.CATEGORY_SCOPED_DISTANCES_SQL,
     access.pct_within_15_mins: access.PCT_WITHIN_15_MINS_SQL,

@@ -40,7 +40,8 @@ def test_destinations_may_be_points_under_another_id(spark, rough):
 def test_trial_walk_distances(spark, world):
     first = set(sorted(block.dbuid for block in world.census_blocks)[:100])
     with pytest.warns(UserWarning, match="only the first 100 blocks"):
-        result = walking.trial_walk_distances(spark, world.folder)
+        result, origins = walking.trial_walk_distances(spark, world.folder), walking.trial_origins(spark, world.folder)
+    assert_same_rows(origins, [(dbuid, *point) for dbuid, point in world.centroids.items() if dbuid in first])
     assert_same_rows(result, [walk for walk in world.walks if walk[0] in first])
 
 

@@ -4,7 +4,7 @@ import random
 import pytest
 
 from hoodreach.functions.projection import MTM_ZONE_9, Plane
-from hoodreach.functions.shapes import SHAPE_TYPE, is_plainly_valid
+from hoodreach.functions.shapes import SHAPE_TYPE, plain_circuit
 from hoodreach.operators import coordinates
 from hoodreach.operators.containment import cover_edges, join_points
 from hoodreach.operators.edges import boundary_edges, cancel_shared, measure_shapes
@@ -70,7 +70,8 @@ def test_cleaning_flags_crossings_and_is_idempotent(spark):
 
 
 def test_only_valid_shapes_pass_the_quick_test(spark):
-    passed = rows_of(frame(spark, scribbles(2000) | {"twice": [[square(0, 0) * 2]]}).where(is_plainly_valid("shape")))
+    shapes = frame(spark, scribbles(2000) | {"twice": [[square(0, 0) * 2]]})
+    passed = rows_of(shapes.where(f"{plain_circuit('shape')} != 0"))
     assert len(passed) > 20
     for _, shape in passed:
         geometry.assert_valid(geometry.cleaned(shape))
