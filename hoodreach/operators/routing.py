@@ -55,6 +55,10 @@ class Search:
     destinations_per_task: int = 256
     origins_per_task: int = 32_768
 
+    def __post_init__(self) -> None:
+        if self.k is not None and self.k < 1:
+            raise ValueError(f"k must be at least 1, got {self.k}")
+
 
 def _in_pieces(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Place rows by ``node_id``. A node without edges is a piece of its own."""
@@ -85,10 +89,11 @@ def _workplaces(network: Network, origins: DataFrame, search: Search) -> DataFra
 
 
 def _seed_batches(network: Network, seeds: DataFrame, search: Search) -> DataFrame:
+    """One row per piece and batch of its seeds: nodes from which a destination has a known cost."""
     group, fields = [*PIECE, "_layer"], ["_destination", "node_id", *_COSTS]
-    placed = _in_pieces(seeds, network.members).select(*group, *fields)
+    placed = seeds.select(*group, *fields)
     if search.k:
-        # No node has more than 2k seeds, so a piece's all fit in one task, where they prune one another.
+        # A node has at most k seeds of its own and k as a gate, so one task can take them all.
         return placed.groupBy(*group).agg(F.collect_list(F.struct(*fields)).alias("seeds"), F.expr("0 AS seeds_batch"))
     # Without gates a destination has just one seed, which spares counting distinct ones.
     n_destinations = "count(DISTINCT _destination)" if network.has_gates else "count(*)"
@@ -96,7 +101,7 @@ def _seed_batches(network: Network, seeds: DataFrame, search: Search) -> DataFra
 
 
 def _search_locally(network: Network, workplaces: DataFrame, seeds: DataFrame, search: Search) -> DataFrame:
-    """Least costs from the origins of each piece through the seeds of that piece."""
+    """Least costs from the origins of each piece through the seeds placed in that piece."""
     tasks = skew_join(_seed_batches(network, seeds, search), workplaces, PIECE)
     cores = seeds.sparkSession.sparkContext.defaultParallelism
     n_partitions = cores * math.ceil((network.n_edges + 1) / (cores * _EDGES_PER_PARTITION))
@@ -111,25 +116,30 @@ def _search_locally(network: Network, workplaces: DataFrame, seeds: DataFrame, s
 
 
 def _settle_gates(network: Network, seeds: DataFrame, search: Search) -> DataFrame:
-    """The final cost from every gate to every destination that matters there."""
-    gates = network.members.where("_gate").selectExpr(*PIECE, "node_id", "node_id AS _at")
+    """The final cost from every gate to every destination that matters there.
+
+    Each exchange hands on only the costs that have just improved, and only to the pieces other than
+    the one that found them.
+    """
+    gates = network.members.where("_gate").selectExpr(*PIECE, "node_id", "node_id AS _at", "_chunk AS _found_in")
     workplaces = checkpoint(_workplaces(network, gates, search))
-    known, improved = seeds.limit(0), seeds
+    known, news = seeds.limit(0), _in_pieces(seeds, network.members)
     for _ in range(search.max_exchanges):
-        offers = _search_locally(network, workplaces, improved, search).withColumnRenamed("_at", "node_id")
+        offers = _search_locally(network, workplaces, news, search).withColumnRenamed("_at", "node_id")
+        # Known costs have no ``_found_in``, and nulls sort first, so an offer must be better to win.
         merged = (
-            known.withColumn("_is_new", F.lit(False))
-            .unionByName(offers.withColumn("_is_new", F.lit(True)))
+            known.unionByName(offers, allowMissingColumns=True)
             .groupBy(*_LABEL)
-            .agg(F.min(F.struct(*_COSTS, "_is_new")).alias("least"))
+            .agg(F.min(F.struct(*_COSTS, "_found_in")).alias("least"))
             .select(*_LABEL, "least.*")
         )
         if search.k:
             merged = top_per_group(merged, ["_layer", "node_id"], ["_cost", "_destination"], search.k)
         merged = scratch_table(merged)
-        known, improved = merged.drop("_is_new"), merged.where("_is_new").drop("_is_new")
+        known, improved = merged.drop("_found_in"), merged.where("_found_in IS NOT NULL")
         if improved.isEmpty():
             return known
+        news = _in_pieces(improved, gates).where("_chunk != _found_in")
     raise NotConverged(f"walks were still getting shorter after {search.max_exchanges} exchanges between pieces")
 
 
@@ -155,7 +165,7 @@ def shortest_walks(
     if network.has_gates:
         seeds = seeds.unionByName(_settle_gates(network, seeds, search))
     workplaces = _workplaces(network, _in_pieces(origins, network.members.where("_home")), search)
-    walks = _search_locally(network, workplaces, seeds, search)
+    walks = _search_locally(network, workplaces, _in_pieces(seeds, network.members), search)
     if search.k:
         walks = top_per_group(walks, [*carried, "_layer"], ["_cost", "_destination"], search.k, place="nearness")
     walks = walks.withColumnRenamed("_layer", search.per) if search.per else walks.drop("_layer")
