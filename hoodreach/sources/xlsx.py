@@ -7,6 +7,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import repeat
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -30,6 +31,7 @@ _UNREADABLE = (
 )
 
 _LAST_ROW, _LAST_COLUMN = 1_048_576, 16_384
+_LARGE_PART_BYTES = 2**22
 _WORKBOOKS_PER_BATCH = 64
 
 
@@ -48,12 +50,16 @@ def _relationships(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[tuple[Element, str]]:
-    """Each element called ``name`` with its namespace, without holding the whole part in memory."""
-    endings = (f"}}{name}",)
+    """Each element called ``name`` with its namespace. A large part is streamed, which is slower."""
+    if archive.getinfo(part).file_size <= _LARGE_PART_BYTES:
+        root = ElementTree.fromstring(archive.read(part))
+        ns = root.tag.removesuffix(_local_name(root.tag))
+        yield from zip(root.iter(ns + name), repeat(ns))
+        return
     with archive.open(part) as xml:
         for _, element in ElementTree.iterparse(xml):
-            if element.tag.endswith(endings) or element.tag == name:
-                yield element, element.tag[: -len(name)]
+            if _local_name(element.tag) == name:
+                yield element, element.tag.removesuffix(name)
                 element.clear()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hoodreach.operators import deliveries
 from hoodreach.operators.containment import join_points
 from hoodreach.operators.geocoding import geocode
+from hoodreach.operators.skew import before_fan_out
 from hoodreach.plans.inputs import Inputs
 from hoodreach.settings import DEFAULTS, Settings
 from hoodreach.sources.scratch import checkpoint, output_folder
@@ -63,7 +64,7 @@ def stream_workbook_refresh(
     hoods = inputs.cover(inputs["hoods"], "hood_id")
 
     def update(batch: DataFrame, version: int) -> None:
-        delivered = open_deliveries(batch)
+        delivered = open_deliveries(before_fan_out(batch, "workbook_id"))
         log.write(REJECTED, version, deliveries.rejected(delivered).distinct())
 
         held = log.read(LISTS, matching=delivered)

@@ -10,7 +10,7 @@ from tests.support.world import World
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="sf0.01,rough",
+        default="rough",
         help="comma-separated sets of tables for the job tests: folders in TEST_DATA_DIR, 'rough' or 'empty'",
     )
 

@@ -43,8 +43,17 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_job_agrees_with_its_sql(spark, world, job):
+def assert_agrees(spark, world, job):
     result, expected = job(spark, world.folder), world.sql(STATEMENTS[job])
     assert result.columns == expected.columns
     assert_same_rows(result, expected.fetchall())
+
+
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_agrees_with_its_sql(spark, world, job):
+    assert_agrees(spark, world, job)
+
+
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_agrees_with_its_sql_on_larger_tables(spark, worlds, job):
+    assert_agrees(spark, worlds("sf0.01"), job)

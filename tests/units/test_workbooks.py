@@ -9,7 +9,9 @@ from tests.support.compare import assert_same_rows
 from tests.support.samples import HEADER, LOOKUP, xlsx
 
 
-def test_cells_read_as_shown():
+@pytest.mark.parametrize("large_part_bytes", [0, 2**20])
+def test_cells_read_as_shown(monkeypatch, large_part_bytes):
+    monkeypatch.setattr("hoodreach.sources.xlsx._LARGE_PART_BYTES", large_part_bytes)
     shared = (
         '<si><t xml:space="preserve"> a &amp; b </t></si>'
         "<si><r><rPr><b/></rPr><t>東</t></r><r><t>京</t></r><rPh><t>とうきょう</t></rPh></si>"
