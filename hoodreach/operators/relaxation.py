@@ -111,10 +111,10 @@ def _search_piece(
 
 
 def search_pieces(
-    batches: Iterator[pa.RecordBatch], names: list[str], k: int | None, limit: int | None
+    batches: Iterator[pa.RecordBatch], names: list[str], k_of: dict[str, int], limit: int | None
 ) -> Iterator[pa.RecordBatch]:
     """Turn rows of ``layer``, ``edges``, ``seeds`` and ``origins`` into a row per origin and destination reached."""
     for batch in batches:
         for layer, *lists in zip(*batch.columns):
-            for columns in _search_piece(*(items.values for items in lists), k, limit):
+            for columns in _search_piece(*(items.values for items in lists), k_of.get(layer.as_py()), limit):
                 yield pa.record_batch([pa.repeat(layer, len(columns[0])), *columns], names=names)

@@ -9,6 +9,7 @@ table, leave the tasks finished and are not shuffled at all.
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -40,7 +41,8 @@ class Search:
         tiebreak: The edge column whose total is minimised among walks of equal cost.
         k: Keep each origin's k cheapest destinations only, ties going to the lowest id.
         limit: Keep walks of at most this cost only.
-        per: A string column of the destinations, such as their category, within which ``k`` counts.
+        per: A string column of the destinations, such as their category. ``k`` then maps each of
+            its values to how many to keep, and destinations with other values are left out.
         max_exchanges: How often pieces may exchange costs before the search fails.
         destinations_per_task: The size of a batch of destinations.
         origins_per_task: The size of a batch of origins.
@@ -48,7 +50,7 @@ class Search:
 
     cost: str = "length_m"
     tiebreak: str = "time_s"
-    k: int | None = None
+    k: int | Mapping[str, int] | None = None
     limit: int | None = None
     per: str | None = None
     max_exchanges: int = 10_000
@@ -56,9 +58,23 @@ class Search:
     origins_per_task: int = 32_768
 
     def __post_init__(self) -> None:
-        if self.k is not None and self.k < 1:
+        if isinstance(self.k, Mapping) != bool(self.per):
+            raise ValueError("k must be a mapping if, and only if, per is given")
+        if min(self.k_of.values(), default=1) < 1:
             raise ValueError(f"k must be at least 1, got {self.k}")
 
+    @property
+    def k_of(self) -> dict[str, int]:
+        """``k`` by layer. Destinations compete within a layer, and without ``per`` there is just one."""
+        if self.k is None:
+            return {}
+        return dict(self.k) if self.per else {"": self.k}
+
+    @property
+    def most(self) -> int | None:
+        """The greatest ``k`` of any layer."""
+        return None if self.k is None else max(self.k_of.values(), default=1)
+
 
 def _in_pieces(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Place rows by ``node_id``. A node without edges is a piece of its own."""
@@ -92,7 +108,7 @@ def _seed_batches(network: Network, seeds: DataFrame, search: Search) -> DataFra
     """One row per piece and batch of its seeds: nodes from which a destination has a known cost."""
     group, fields = [*PIECE, "_layer"], ["_destination", "node_id", *_COSTS]
     placed = seeds.select(*group, *fields)
-    if search.k:
+    if search.most:
         # A node has at most k seeds of its own and k as a gate, so one task can take them all.
         return placed.groupBy(*group).agg(F.collect_list(F.struct(*fields)).alias("seeds"), F.expr("0 AS seeds_batch"))
     # Without gates a destination has just one seed, which spares counting distinct ones.
@@ -108,10 +124,11 @@ def _search_locally(network: Network, workplaces: DataFrame, seeds: DataFrame, s
     carried = workplaces.schema["origins"].dataType.elementType.fields[1:]
     schema = StructType([seeds.schema["_layer"], *carried, seeds.schema["_destination"]])
     schema.add("_cost", "long").add("_tiebreak", "long")
+    search_each = partial(search_pieces, names=schema.names, k_of=search.k_of, limit=search.limit)
     return (
         tasks.repartition(n_partitions, *PIECE, "_layer", "seeds_batch", "origins_batch")
         .selectExpr("_layer", "coalesce(edges, array()) AS edges", "seeds", "origins")
-        .mapInArrow(partial(search_pieces, names=schema.names, k=search.k, limit=search.limit), schema.toNullable())
+        .mapInArrow(search_each, schema.toNullable())
     )
 
 
@@ -133,8 +150,8 @@ def _settle_gates(network: Network, seeds: DataFrame, search: Search) -> DataFra
             .agg(F.min(F.struct(*_COSTS, "_found_in")).alias("least"))
             .select(*_LABEL, "least.*")
         )
-        if search.k:
-            merged = top_per_group(merged, ["_layer", "node_id"], ["_cost", "_destination"], search.k)
+        if search.most:
+            merged = top_per_group(merged, ["_layer", "node_id"], ["_cost", "_destination"], search.most)
         merged = scratch_table(merged)
         known, improved = merged.drop("_found_in"), merged.where("_found_in IS NOT NULL")
         if improved.isEmpty():
@@ -160,14 +177,17 @@ def shortest_walks(
         "0L AS _cost",
         "0L AS _tiebreak",
     )
-    if search.k:
-        seeds = top_per_group(seeds, ["_layer", "node_id"], ["_destination"], search.k)
+    if search.most:
+        wanted = seeds.where(F.col("_layer").isin(list(search.k_of)))
+        seeds = top_per_group(wanted, ["_layer", "node_id"], ["_destination"], search.most)
     if network.has_gates:
         seeds = seeds.unionByName(_settle_gates(network, seeds, search))
     workplaces = _workplaces(network, _in_pieces(origins, network.members.where("_home")), search)
     walks = _search_locally(network, workplaces, _in_pieces(seeds, network.members), search)
-    if search.k:
-        walks = top_per_group(walks, [*carried, "_layer"], ["_cost", "_destination"], search.k, place="nearness")
+    if search.most:
+        walks = top_per_group(walks, [*carried, "_layer"], ["_cost", "_destination"], search.most, place="nearness")
+        k_of = F.create_map(*(F.lit(value) for item in search.k_of.items() for value in item)).cast("map<string,int>")
+        walks = walks.where(F.col("nearness") <= k_of[F.col("_layer")])
     walks = walks.withColumnRenamed("_layer", search.per) if search.per else walks.drop("_layer")
     names = {"_destination": destination_key, "_cost": search.cost, "_tiebreak": search.tiebreak}
     return walks.withColumnsRenamed(names)

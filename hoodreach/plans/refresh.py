@@ -11,7 +11,7 @@ from hoodreach.operators.routing import Search
 from hoodreach.plans.inputs import Inputs
 from hoodreach.plans.intake import take_in_facilities
 from hoodreach.plans.report import GEOGRAPHY_TABLES, build_report, published_variables, publishes_coverage
-from hoodreach.plans.walking import ROUTING_TABLES, routing_fingerprint, walks_to
+from hoodreach.plans.walking import ROUTING_TABLES, nearest_of_each_category, routing_fingerprint, walks_to
 from hoodreach.settings import DEFAULTS, Settings
 from hoodreach.sources.report_csv import write_report
 from hoodreach.sources.scratch import output_folder
@@ -28,7 +28,9 @@ def _walks_needed(settings: Settings) -> Search:
     """
     if publishes_coverage(settings):
         return Search()
-    return Search(k=max(settings.nearest, default=1), per="category" if settings.own_category_walks else None)
+    if settings.own_category_walks:
+        return nearest_of_each_category(settings)
+    return Search(k=max(settings.nearest, default=1))
 
 
 def _staged_report(inputs: Inputs, out_dir: str, all_walks: bool = False) -> DataFrame:

@@ -1,6 +1,5 @@
 """The log of an outside router's answers: loading it, keeping it current, and checking it."""
 
-from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +14,7 @@ from hoodreach.plans.inputs import AREA_OF_BLOCK, SHARED_VIEWS_SQL, Inputs
 from hoodreach.settings import CITY_ID, DEFAULTS, Settings
 from hoodreach.sources import files
 from hoodreach.sources.scratch import checkpoint, output_folder
-from hoodreach.sources.stores import read_stored, store, store_partitions
+from hoodreach.sources.stores import read_stored, store_partitions
 from hoodreach.sources.table_log import LoggedTable, TableLog
 from hoodreach.sources.tables import declared_schema
 
@@ -47,14 +46,12 @@ def _between(answers: DataFrame, first: date, last: date) -> DataFrame:
     return answers.where((routed_at >= utc_midnight(first)) & (routed_at < utc_midnight(last + timedelta(days=1))))
 
 
-def _replace_days(rows: DataFrame, path: str, days: Iterable[date]) -> DataFrame:
-    """Store ``rows`` as the whole content of ``days``; a day that now has none is emptied."""
-    spark, stored = rows.sparkSession, set(files.names_in(rows.sparkSession, path))
+def _replace_days(rows: DataFrame, path: str, days: list[date]) -> DataFrame:
+    """Store ``rows`` as the whole content of ``days``, and return those days as stored."""
+    stored = set(files.names_in(rows.sparkSession, path))
     reloaded = {day for day in days if f"routed_day={day}" in stored}
-    store_partitions(rows, path, "routed_day")
-    for day in reloaded and reloaded - set(routed_days(rows)):
-        store(rows.drop("routed_day").limit(0), f"{path}/routed_day={day}")
-    return read_stored(spark, path, rows.schema.toDDL()).where(F.col("routed_day").isin(list(days)))
+    store_partitions(rows, path, "routed_day", now_empty=reloaded - set(routed_days(rows)) if reloaded else ())
+    return read_stored(rows.sparkSession, path, rows.schema.toDDL()).where(F.col("routed_day").isin(days))
 
 
 def answers_with_origin(spark: SparkSession, data_dir: str) -> DataFrame:

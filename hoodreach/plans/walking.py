@@ -25,6 +25,11 @@ def routing_fingerprint(inputs: Inputs, *parameters: object) -> str:
     return inputs.fingerprint(ROUTING_TABLES, inputs.settings.snap_m, inputs.settings.plane, *parameters)
 
 
+def nearest_of_each_category(settings: Settings) -> Search:
+    """A search for as many facilities of each category as its distance indicators use."""
+    return Search(per="category", k={c.name: max(c.nearest) for c in settings.categories if c.nearest})
+
+
 def on_network(inputs: Inputs, blocks: DataFrame, destinations: DataFrame) -> tuple[Network, DataFrame, DataFrame]:
     """The network, and both sets of points with a ``node_id`` in place of ``x`` and ``y``.
 
@@ -51,10 +56,10 @@ def walks_to(inputs: Inputs, places: DataFrame, key: str, search: Search = Searc
     """``dbuid``, ``key``, ``distance_m`` and ``time_s`` from every block's centroid to the places it can reach.
 
     ``places`` has the id column ``key`` and either ``lat`` and ``lon`` or a ``point``. With
-    ``search.per`` it needs that column and ``lat`` and ``lon``; places without a value there are skipped.
+    ``search.per`` it needs that column and ``lat`` and ``lon``.
     """
     if search.per:
-        points = inputs.points(places.where(F.col(search.per).isNotNull()), key, search.per)
+        points = inputs.points(places, key, search.per)
     else:
         points = inputs.points(lat_lon(places, key, inputs.settings.plane), key)
     walks = shortest_walks(*on_network(inputs, inputs.centroids, points), key, search)
@@ -110,10 +115,8 @@ def network_nearest_by_category(spark: SparkSession, data_dir: str, settings: Se
     Unlike the full table of pairs, this stays proportional to the blocks on any network.
     """
     inputs = Inputs(spark, data_dir, settings)
-    wanted = F.create_map(*(F.lit(v) for c in settings.categories for v in (c.name, max(c.nearest, default=0))))
-    walks = walks_to(inputs, inputs.reported, "mh_id", Search(k=max(settings.nearest, default=1), per="category"))
-    kept = walks.where(F.col("nearness") <= wanted[F.col("category")])
-    return kept.select("dbuid", "category", "nearness", "mh_id", "distance_m")
+    walks = walks_to(inputs, inputs.reported, "mh_id", nearest_of_each_category(settings))
+    return walks.select("dbuid", "category", "nearness", "mh_id", "distance_m")
 
 
 def nearest_facility_routes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Sequence
+import posixpath
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,15 +14,29 @@ from hoodreach.sources import files
 log = logging.getLogger(__name__)
 
 
+def _claim(spark: SparkSession, path: str) -> None:
+    """Mark ``path`` as a table of this library, and refuse if it holds somebody else's data."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    marker = posixpath.join(parent, f"_{name}.hoodreach")
+    if not files.exists(spark, marker):
+        if files.exists(spark, path):
+            raise FileExistsError(f"{path} was not written by hoodreach and will not be replaced")
+        files.touch(spark, marker)
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a job's result table in place of its earlier edition, and return it as stored."""
+    _claim(rows.sparkSession, path)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*[f"`{name}`" for name in rows.columns])
 
 
-def store_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Write the partitions that ``rows`` has values of ``column`` for, and leave the others alone."""
+def store_partitions(rows: DataFrame, path: str, column: str, now_empty: Iterable[date] = ()) -> None:
+    """Write the partitions that ``rows`` has values of ``column`` for, and those ``now_empty``; keep the rest."""
+    _claim(rows.sparkSession, path)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    for value in now_empty:
+        rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -79,11 +79,12 @@ def test_limit_on_another_cost(network, ends):
 
 
 def test_nearest_few_per_kind(network, ends):
-    found = defaultdict(list)
+    found, k = defaultdict(list), {"a": 2, "b": 3}
     for dbuid, mh_id, metres, seconds in all_walks():
         found[DESTINATIONS[mh_id][2], dbuid].append((metres, mh_id, seconds))
-    expected = [(*key, *walk, no) for key, walks in found.items() for no, walk in enumerate(sorted(walks)[:2], 1)]
-    result = shortest_walks(network, *ends, "mh_id", replace(SMALL_BATCHES, k=2, per="kind"))
+    ranked = [(*key, *walk, no) for key, walks in found.items() for no, walk in enumerate(sorted(walks), 1)]
+    expected = [row for row in ranked if row[-1] <= k[row[0]]]
+    result = shortest_walks(network, *ends, "mh_id", replace(SMALL_BATCHES, k=k, per="kind"))
     assert_same_rows(result.select("kind", "dbuid", "length_m", "mh_id", "time_s", "nearness"), expected)
 
 

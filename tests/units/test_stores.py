@@ -8,6 +8,7 @@ import pytest
 
 from hoodreach.sources.report_csv import read_lines, write_report
 from hoodreach.sources.scratch import output_folder, scratch_table, shared_folder
+from hoodreach.sources.stores import store
 from hoodreach.sources.table_log import LoggedTable, TableLog
 from hoodreach.sources.tables import read_table
 from tests.support.compare import assert_same_rows
@@ -55,6 +56,18 @@ def test_a_rerun_replaces_only_that_dates_file(spark, tmp_path):
     assert read_lines(spark, today).where("line_no = 3").first().line == "a" + ",NA" * 7
 
 
+def test_only_the_librarys_own_tables_are_replaced(spark, tmp_path):
+    store(spark.range(3), str(tmp_path / "ours"))
+    assert store(spark.range(2), str(tmp_path / "ours")).count() == 2
+
+    notes = tmp_path / "theirs" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        store(spark.range(2), str(notes.parent))
+    assert notes.read_text() == "keep me"
+
+
 def test_extra_columns_pass(spark, tmp_path):
     pq.write_table(pa.table({"note": ["x"], "pop": [1], "dbuid": ["1"]}), tmp_path / "block_pop.parquet")
     assert read_table(spark, str(tmp_path), "block_pop").columns == ["note", "pop", "dbuid"]
