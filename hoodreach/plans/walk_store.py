@@ -105,17 +105,17 @@ def sync_destinations(log: TableLog, network: Network, blocks: DataFrame, wanted
     """Make the store hold the walks to exactly the ``wanted`` addresses, routing only those it lacks.
 
     ``wanted`` has ``address_id`` and ``node_id``, which is null off the network. Walks and set are
-    replaced in one commit, and nothing is written if the set is already right. The blocks and the
-    network must be those that the store was built on.
+    replaced in one commit, and nothing is written if the stored set is already right. The blocks
+    and the network must be those that the store was built on.
     """
     stored = log.read(ROUTED_ADDRESSES)
     added, removed = wanted.join(stored, "address_id", "anti"), stored.join(wanted, "address_id", "anti")
     changes = scratch_table(added.withColumn("is_added", F.lit(True)).unionByName(removed, allowMissingColumns=True))
-    if changes.isEmpty():
+    version = log.next_version()
+    if version > 0 and changes.isEmpty():
         return
     routed = shortest_walks(network, blocks, changes.where("node_id IS NOT NULL"), "address_id")
     kept = log.read(ADDRESS_WALKS).join(changes.where("is_added IS NULL"), "address_id", "anti")
-    version = log.next_version()
     log.write(ADDRESS_WALKS, version, kept.unionByName(routed.withColumnRenamed("length_m", "distance_m")), whole=True)
     log.write(ROUTED_ADDRESSES, version, wanted, whole=True)
     log.commit(version, whole=True)
