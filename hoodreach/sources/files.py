@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that Spark would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).isFile()
@@ -83,3 +89,9 @@ def session_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder whose random name this run made up itself. Never for a path that was given."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

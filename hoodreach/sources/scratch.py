@@ -1,14 +1,25 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hoodreach.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# By default Parquet first looks at a page's size after 100 rows, too late when a row holds megabytes.
+_SCRATCH_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+
+_lock = threading.Lock()
 _scratch_folders: WeakKeyDictionary = WeakKeyDictionary()
+_scratch_paths: WeakKeyDictionary = WeakKeyDictionary()
+_open_blocks: WeakKeyDictionary = WeakKeyDictionary()
+_cleanup_before: WeakKeyDictionary = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +46,34 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each write in the block as soon as that write has ended.
+
+    Otherwise they fill the executors' disks until a garbage collection happens to find them unused.
+    """
+    with _lock:
+        if not _open_blocks.get(spark):
+            _cleanup_before[spark] = spark.conf.get(_SHUFFLE_CLEANUP)
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _open_blocks[spark] = _open_blocks.get(spark, 0) + 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before[spark])
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is written there goes when the application ends."""
+    with _lock:
+        if spark.sparkContext not in _scratch_folders:
+            _scratch_folders[spark.sparkContext] = files.session_folder(spark, shared_folder(spark))
+    return f"{_scratch_folders[spark.sparkContext]}/{uuid.uuid4().hex}"
+
+
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that later plans start from the table's real size.
 
@@ -42,8 +81,16 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     small enough to broadcast, and in a loop the number grows until planning itself stalls.
     """
     spark = rows.sparkSession
-    if spark.sparkContext not in _scratch_folders:
-        _scratch_folders[spark.sparkContext] = files.session_folder(spark, shared_folder(spark))
-    path = f"{_scratch_folders[spark.sparkContext]}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = scratch_path(spark)
+    with dropping_shuffle_files(spark):
+        rows.write.options(**_SCRATCH_OPTIONS).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _scratch_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``scratch_table`` returned and that no plan will read again. Others are left alone."""
+    for table in tables:
+        if path := _scratch_paths.pop(table, None):
+            files.remove_own(table.sparkSession, path)
