@@ -4,23 +4,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoodreach.llm import quality
+from hoodreach.llm.capture_index import capture_histories
 from hoodreach.llm.corpus import read_corpus_table
 from hoodreach.llm.decontamination import find_contamination
 from hoodreach.llm.line_dedup import dedup_lines
+from hoodreach.llm.minhash import Likeness
+from hoodreach.llm.near_dedup import near_duplicate_groups
+from hoodreach.llm.packing import cut_pieces, pack
+from hoodreach.llm.passage_dedup import dedup_passages
 from hoodreach.llm.phrase_index import build_index
+from hoodreach.llm.token_store import read_token_store, with_checksums, write_token_store
+from hoodreach.llm.warc import read_warc, resolve_revisits, write_warc
+from hoodreach.sources.scratch import scratch_path, scratch_table
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "documents")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measures, whether it fails a base rule, whether it is kept, and whether it is abusive."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = quality.judge_documents(read_corpus_table(spark, data_dir, "documents"), report=[*measures, "n_insults"])
+    judged = quality.judge_documents(_documents(spark, data_dir), report=[*measures, "n_insults"])
     base_failed = quality.fails_any(quality.BASE_RULES, judged).alias("base_failed")
     return judged.select("doc_id", *measures, base_failed, "kept", quality.ABUSIVE.rejects(judged).alias("abusive"))
 
 
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at 80% of their four-word shingles, and whether it stays."""
+    return near_duplicate_groups(_documents(spark, data_dir), Likeness(shingle_words=4))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has, and where they came from."""
+    deduped = dedup_passages(_documents(spark, data_dir))
+    source_ids = F.sort_array(F.array_distinct("passages.source_id")).alias("source_ids")
+    has_repeats = (F.col("n_removed_words") > 0).alias("has_repeats")
+    return deduped.select("doc_id", has_repeats, "n_removed_words", source_ids, "passages", "text")
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive the pages, read the archives back and place every capture in its URL's history.
+
+    Without an ``out_dir`` the archives last as long as the session.
+    """
+    folder = out_dir or scratch_path(spark)
+    write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
+    records = resolve_revisits(scratch_table(read_warc(spark, folder)))
+    return capture_histories(records.drop("record_id", "refers_to_record")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position", "capture_no"
+    )
+
+
+def orc_token_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the documents as token ids, then read back each one's place, length and checksum.
+
+    Without an ``out_dir`` the store lasts as long as the session.
+    """
+    path = out_dir or scratch_path(spark)
+    write_token_store(_documents(spark, data_dir), path)
+    return with_checksums(read_token_store(spark, path))
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document quote the benchmark, with the number and a digest of the quoted items."""
-    index = build_index(read_corpus_table(spark, data_dir, "documents"))
+    index = build_index(_documents(spark, data_dir))
     return find_contamination(index, read_corpus_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
@@ -33,4 +81,9 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three or more lines that occurred before, and what was removed."""
-    return dedup_lines(read_corpus_table(spark, data_dir, "documents"))
+    return dedup_lines(_documents(spark, data_dir))
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence of 4,096 tokens and the place in it for every piece of every document."""
+    return pack(cut_pieces(_documents(spark, data_dir)))
