@@ -1,6 +1,6 @@
 """Each corpus operator applied, with its usual settings, to a whole table in ``data_dir``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoodreach.llm import quality
@@ -8,11 +8,14 @@ from hoodreach.llm.capture_index import capture_histories
 from hoodreach.llm.corpus import read_corpus_table
 from hoodreach.llm.decontamination import find_contamination
 from hoodreach.llm.line_dedup import dedup_lines
+from hoodreach.llm.lm_scoring import score_documents
 from hoodreach.llm.minhash import Likeness
 from hoodreach.llm.near_dedup import near_duplicate_groups
 from hoodreach.llm.packing import cut_pieces, pack
 from hoodreach.llm.passage_dedup import dedup_passages
 from hoodreach.llm.phrase_index import build_index
+from hoodreach.llm.pii import find_personal_data, fit_tagger
+from hoodreach.llm.pii_patterns import KINDS
 from hoodreach.llm.token_store import read_token_store, with_checksums, write_token_store
 from hoodreach.llm.warc import read_warc, resolve_revisits, write_warc
 from hoodreach.sources.scratch import scratch_path, scratch_table
@@ -84,6 +87,30 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(_documents(spark, data_dir))
 
 
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability under a trigram model learnt from about six in seven of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_documents(_documents(spark, data_dir), held_out)
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence of 4,096 tokens and the place in it for every piece of every document."""
     return pack(cut_pieces(_documents(spark, data_dir)))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the counts and a digest of what the patterns find, and all spans as ``kind:start:end``."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    documents = _documents(spark, data_dir)
+    return find_personal_data(documents, fit_tagger(documents)).select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
