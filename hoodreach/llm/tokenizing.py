@@ -1,11 +1,13 @@
 """Turning texts into token ids inside tasks, with a ready-made vocabulary of the ``tokenizers`` library."""
 
 import os
+import re
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
 from itertools import batched, pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,9 @@ REMEMBERED_WORDS = 1_000_000
 # A vocabulary that gives this text the same ids word by word as in one go ignores white space.
 _PROBE = "The  cat's\that,\n\nISN'T no. 1: «café» — 日本語!? a.b;c "
 
+# The letters of ASCII and Latin-1. None combines with its neighbours or changes with them.
+_LETTERS = frozenset(ascii_letters).union(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
@@ -51,18 +56,35 @@ class Encoder:
         self._remembered_words = remembered_words
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.int32()))
-        probe = pa.array([_PROBE])
-        self.by_word = np.array_equal(self._encode_by_word(probe)[0], self._encode_whole(probe)[0])
-
-    def _ask_library(self, texts: pa.Array) -> pa.Array:
-        chunks = (
-            self._tokenizer.encode_batch_fast(chunk, add_special_tokens=False)
-            for chunk in batched(texts.to_pylist(), 256)
-        )
-        return pa.array((encoding.ids for chunk in chunks for encoding in chunk), self._ids.type, size=len(texts))
+        self._spelling = str.maketrans({letter: self._as_the_model_sees(letter) for letter in _LETTERS})
+        probe = pa.array([_PROBE + "".join(sorted(_LETTERS))])
+        # An added token could hide in a plain word or span two; one like "<|end|>" cannot.
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        stand_out = all(re.fullmatch(r"[<\[][^\s.,!?;:]+", token) for token in added)
+        self.by_word = stand_out and np.array_equal(self._encode_by_word(probe)[0], self._encode_whole(probe)[0])
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+
+    def _ids_of_texts(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        for chunk in batched(texts, 256):
+            for encoding in self._tokenizer.encode_batch_fast(chunk, add_special_tokens=False):
+                yield encoding.ids
+
+    def _ids_of_words(self, words: list[str]) -> Iterator[list[int]]:
+        """A word of plain letters goes straight to the library's model; preparing it there would cost thrice that."""
+        tokenize = self._tokenizer.model.tokenize
+        others = self._ids_of_texts(word for word in words if not _LETTERS.issuperset(word))
+        for word in words:
+            if _LETTERS.issuperset(word):
+                yield [token.id for token in tokenize(word.translate(self._spelling))]
+            else:
+                yield next(others)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = self._ask_library(texts)
+        ids = pa.array(self._ids_of_texts(texts.to_pylist()), self._ids.type, size=len(texts))
         return ids.values.to_numpy(), ids.offsets.to_numpy()
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,10 +99,8 @@ class Encoder:
         unknown = np.flatnonzero(rows < 0)
         rows[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = coded.dictionary.take(unknown)
-        self._words, self._ids = (
-            pa.concat_arrays([self._words, new_words]),
-            pa.concat_arrays([self._ids, self._ask_library(new_words)]),
-        )
+        new_ids = pa.array(self._ids_of_words(new_words.to_pylist()), self._ids.type, size=len(new_words))
+        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
         ids = self._ids.take(rows[coded.indices.to_numpy()])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[units.first]
 
