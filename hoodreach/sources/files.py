@@ -70,6 +70,14 @@ def move_into_place(spark: SparkSession, finished: str, target: str) -> None:
     context.rename(source, _locate(spark, target)[1], options)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is still free."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new hidden folder under ``parent``. Only that new folder is removed afterwards."""

@@ -4,7 +4,7 @@ import hashlib
 import logging
 import posixpath
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,10 +25,20 @@ def _claim(spark: SparkSession, path: str) -> None:
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a job's result table in place of its earlier edition, and return it as stored."""
-    _claim(rows.sparkSession, path)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*[f"`{name}`" for name in rows.columns])
+    """Write a job's result table in place of its earlier edition, and return it as stored.
+
+    The table is finished beside its place and then swapped in, so a failed job leaves the earlier
+    edition readable, and ``rows`` may be computed from it. That edition is kept under ``_superseded``.
+    """
+    spark, (parent, name) = rows.sparkSession, posixpath.split(path.rstrip("/"))
+    _claim(spark, path)
+    with files.staging_folder(spark, parent or ".") as staging:
+        rows.write.partitionBy(*partition_by).parquet(f"{staging}/table")
+        if files.exists(spark, path):
+            edition = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+            files.rename(spark, path, posixpath.join(parent, "_superseded", edition))
+        files.rename(spark, f"{staging}/table", path)
+    return spark.read.schema(rows.schema).parquet(path).select(*[f"`{column}`" for column in rows.columns])
 
 
 def store_partitions(rows: DataFrame, path: str, column: str, now_empty: Iterable[date] = ()) -> None:

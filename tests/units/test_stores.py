@@ -6,8 +6,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from hoodreach.sources import files
 from hoodreach.sources.report_csv import read_lines, write_report
-from hoodreach.sources.scratch import output_folder, scratch_table, shared_folder
+from hoodreach.sources.scratch import output_folder, release, scratch_table, shared_folder
 from hoodreach.sources.stores import store
 from hoodreach.sources.table_log import LoggedTable, TableLog
 from hoodreach.sources.tables import read_table
@@ -68,6 +69,26 @@ def test_only_the_librarys_own_tables_are_replaced(spark, tmp_path):
     assert notes.read_text() == "keep me"
 
 
+def test_a_failed_rerun_leaves_the_earlier_edition(spark, tmp_path):
+    path = str(tmp_path / "report")
+    store(spark.range(3), path)
+    with pytest.raises(Exception, match="lost halfway"):
+        store(spark.range(9).selectExpr("IF(id < 8, id, raise_error('lost halfway')) AS id"), path)
+    assert_same_rows(spark.read.parquet(path), [(0,), (1,), (2,)])
+    assert_same_rows(store(spark.read.parquet(path).where("id > 0"), path), [(1,), (2,)])
+    (superseded,) = (tmp_path / "_superseded").iterdir()
+    assert pq.read_table(superseded).num_rows == 3 and not list(tmp_path.glob("_staging-*"))
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    scratch, stored = scratch_table(spark.range(3)), store(spark.range(3), str(tmp_path / "kept"))
+    written = scratch.inputFiles()
+    release(stored, scratch.where("id > 0"))
+    assert stored.count() == scratch.count() == 3
+    release(scratch)
+    assert not any(files.exists(spark, path) for path in written)
+
+
 def test_extra_columns_pass(spark, tmp_path):
     pq.write_table(pa.table({"note": ["x"], "pop": [1], "dbuid": ["1"]}), tmp_path / "block_pop.parquet")
     assert read_table(spark, str(tmp_path), "block_pop").columns == ["note", "pop", "dbuid"]
