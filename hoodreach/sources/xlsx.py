@@ -1,6 +1,7 @@
 """Cell values out of XLSX bytes (ECMA-376). Runs inside tasks; Spark does everything after that."""
 
 import io
+import lzma
 import posixpath
 import re
 import struct
@@ -21,8 +22,10 @@ SHEET_TYPE = "array<struct<source_row:int,cells:array<string>,numbers:array<doub
 _UNREADABLE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     struct.error,
     ElementTree.ParseError,
+    ArithmeticError,
     EOFError,
     LookupError,
     OSError,

@@ -1,4 +1,6 @@
+import io
 import random
+import zipfile
 
 import pytest
 
@@ -32,9 +34,18 @@ def test_cells_read_as_shown(monkeypatch, large_part_bytes):
     ]
 
 
-def test_no_damage_stops_the_job(spark):
+def recompressed(workbook, method):
+    packed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(workbook)) as plain, zipfile.ZipFile(packed, "w") as archive:
+        for part in plain.infolist():
+            archive.writestr(part, plain.read(part), method)
+    return packed.getvalue()
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_no_damage_stops_the_job(spark, method):
     # Deliberately corrupted copies of a made-up workbook.
-    rng, good = random.Random(4), xlsx([HEADER, ["Elm", "Clinic", "1 Elm St"]], LOOKUP)
+    rng, good = random.Random(4), recompressed(xlsx([HEADER, ["Elm", "Clinic", "1 Elm St"]], LOOKUP), method)
     damaged = [good[:at] + rng.randbytes(3) + good[at + 3 :] for at in range(0, len(good), 3)]
     hopeless = [None, b"", b"Name,Type,Address", good[:-30], xlsx(), xlsx('<row><c t="s"><v>7</v></c></row>')]
     decoded = decode(spark.createDataFrame(enumerate(hopeless + damaged), "id int, xlsx binary"), [1]).collect()
