@@ -11,6 +11,7 @@ from hoodreach.functions.times import utc_day, utc_midnight
 from hoodreach.operators.indicators import least_distances
 from hoodreach.operators.models import fit_circuity, predict_distance
 from hoodreach.plans.inputs import AREA_OF_BLOCK, SHARED_VIEWS_SQL, Inputs
+from hoodreach.session import side_by_side
 from hoodreach.settings import CITY_ID, DEFAULTS, Settings
 from hoodreach.sources import files
 from hoodreach.sources.scratch import checkpoint, output_folder
@@ -26,6 +27,9 @@ CURRENT_ANSWERS = LoggedTable(
     prefer=("routed_at DESC", "distance_m ASC NULLS LAST", "time_s ASC NULLS LAST"),
 )
 
+# What each day's answers added up to when they were merged. Other totals mean that more have arrived.
+MERGED_DAYS = LoggedTable("merged_days", "routed_day date, n_rows bigint, digest decimal(38,0)")
+
 _STATUS = """
     CASE WHEN dbuid IS NULL THEN 'no_origin'
          WHEN mh_id IS NULL THEN 'no_destination'
@@ -77,12 +81,28 @@ def load_router_results(
     return stored.groupBy("routed_day", "status").agg(F.count("*").alias("n_rows"))
 
 
+def _day_totals(answers: DataFrame) -> DataFrame:
+    digest = F.xxhash64(*answers.columns, F.isnull("distance_m")).cast("decimal(28,0)")
+    days = answers.groupBy(utc_day("routed_at").alias("routed_day"))
+    return days.agg(F.count("*").alias("n_rows"), F.sum(digest).alias("digest"))
+
+
+def answer_log(spark: SparkSession, folder: str, **options: int) -> TableLog:
+    """The stored table of current answers, together with the record of the days merged into it."""
+    return TableLog(spark, folder, CURRENT_ANSWERS, MERGED_DAYS, **options)
+
+
 def merge_answers(log: TableLog, answers: DataFrame) -> None:
     """Insert new pairs and update rerouted ones in one commit. Merges may repeat and come in any order."""
+    answers = answers.dropna(subset=CURRENT_ANSWERS.key)
     order = f"PARTITION BY dbuid, mh_id ORDER BY {', '.join(CURRENT_ANSWERS.prefer)}"
-    ranked = answers.dropna(subset=["dbuid", "mh_id"]).withColumn("place", F.expr(f"row_number() OVER ({order})"))
+    latest = answers.withColumn("place", F.expr(f"row_number() OVER ({order})")).where("place = 1")
     version = log.next_version()
-    log.write(CURRENT_ANSWERS, version, ranked.where("place = 1"))
+    side_by_side(
+        answers.sparkSession,
+        lambda: log.write(CURRENT_ANSWERS, version, latest),
+        lambda: log.write(MERGED_DAYS, version, _day_totals(answers)),
+    )
     log.commit(version)
 
 
@@ -91,15 +111,18 @@ def upsert_router_results(
 ) -> DataFrame:
     """Keep a stored table of each pair's latest answer.
 
-    A new table starts from the answers before ``merge_from``. Each UTC day from then on is merged
-    in as a commit of its own, at the cost of that day's rows and not of the whole table.
+    Every UTC day that has answers not yet merged is merged, however late they came, and no other.
+    Those before ``merge_from`` share a commit, and each later one gets its own. A commit costs the
+    rows of its days and not the whole table; a run that finds nothing new writes nothing.
     """
-    answers = Inputs(spark, data_dir)["router_results"]
-    log = TableLog(spark, f"{output_folder(spark, out_dir)}/router_pairs", CURRENT_ANSWERS)
-    is_early = F.col("routed_at") < utc_midnight(merge_from)
-    if log.next_version() == 0:
-        merge_answers(log, answers.where(is_early))
-    for day in routed_days(answers.where(~is_early)):
+    answers = Inputs(spark, data_dir)["router_results"].dropna(subset=CURRENT_ANSWERS.key)
+    log = answer_log(spark, f"{output_folder(spark, out_dir)}/current_answers")
+    unmerged = [row.routed_day for row in _day_totals(answers).subtract(log.read(MERGED_DAYS)).collect()]
+    later = sorted(day for day in unmerged if day is not None and day >= merge_from)
+    if earlier := set(unmerged) - set(later):
+        is_earlier = utc_day("routed_at").isin(earlier - {None}) | (F.isnull("routed_at") & F.lit(None in earlier))
+        merge_answers(log, answers.where(is_earlier))
+    for day in later:
         merge_answers(log, _between(answers, day, day))
     return log.read(CURRENT_ANSWERS)
 

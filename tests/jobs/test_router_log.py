@@ -5,7 +5,6 @@ from math import dist
 from statistics import median
 
 from hoodreach.plans import router_log
-from hoodreach.sources.table_log import TableLog
 from hoodreach.sources.tables import declared_schema
 from tests.support import samples
 from tests.support.compare import assert_same_rows
@@ -85,7 +84,26 @@ def test_loading_a_day_again_replaces_that_day_only(spark, tmp_path):
 
 def test_days_may_be_merged_twice_and_in_any_order(spark, rough, tmp_path):
     answers = spark.read.schema(declared_schema("router_results")).parquet(f"{rough.folder}/router_results.parquet")
-    log = TableLog(spark, str(tmp_path), router_log.CURRENT_ANSWERS, compact_every=2)
+    log = router_log.answer_log(spark, str(tmp_path), compact_every=2)
     for remainder in (2, 0, 1, 2):
         router_log.merge_answers(log, answers.where(f"day(routed_at) % 3 = {remainder}"))
     assert_same_rows(log.read(router_log.CURRENT_ANSWERS), rough.sql(router_log.UPSERT_ROUTER_RESULTS_SQL).fetchall())
+
+
+def test_a_rerun_merges_late_answers_of_any_day_and_nothing_else(spark, tmp_path):
+    def march(day):
+        return datetime(2024, 3, day, 12)
+
+    def commits():
+        return len(list(out.glob("*/_commits/[0-9]*")))
+
+    first = [("a", 1, 100, 80, march(12)), ("b", 1, 50, 40, march(14)), ("c", 1, 70, 60, march(15))]
+    late = [("a", 1, 111, 90, march(13)), ("d", 2, 5, 4, march(12)), ("b", 1, 45, None, march(14))]
+    folder, out = samples.write_tables(tmp_path / "in", {"router_results": first}), tmp_path / "out"
+    assert_same_rows(router_log.upsert_router_results(spark, folder, out), first)
+    assert commits() == 3
+
+    samples.add_file(folder, "router_results", late)
+    for out_dir in (out, tmp_path / "fresh", out):
+        assert_same_rows(router_log.upsert_router_results(spark, folder, out_dir), [*late, first[2]])
+        assert commits() == 5
