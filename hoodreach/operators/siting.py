@@ -9,12 +9,8 @@ from hoodreach.functions.segments import length
 from hoodreach.operators.proximity import sum_within
 from hoodreach.sources.scratch import checkpoint
 
-# How many leading candidates a pass looks at, and how many blocks the first zone centres come from.
-# Neither limits a result: they only decide how many passes over all the blocks it takes.
+# How many leading candidates a pass looks at. It decides the number of passes, not the result.
 _LEADERS = 2048
-_SEED_BLOCKS = 2048
-
-_SEED_PASSES = 50
 
 
 def _distances_to(places) -> str:
@@ -63,17 +59,21 @@ def greedy_sites(blocks: DataFrame, n_sites: int, radius_m: float) -> DataFrame:
 
 
 def _first_centres(blocks: DataFrame, n_zones: int, seed: int) -> list[tuple[float, float]]:
-    """Starting centres by k-means++ and Lloyd's method on a fixed number of blocks, drawn by hash."""
-    drawn = blocks.orderBy(F.xxhash64(F.lit(seed), "dbuid"), "dbuid").take(_SEED_BLOCKS)
-    places, pop = np.array([complex(b.x, b.y) for b in drawn]), np.array([b["pop"] for b in drawn], float)
-    rng, centres, chances = np.random.default_rng(seed), [], pop
-    while len(centres) < n_zones and chances.any():
-        centres.append(rng.choice(places, p=chances / chances.sum()))
-        chances = pop * abs(places[:, None] - centres).min(axis=1) ** 2
-    for _ in range(_SEED_PASSES if centres else 0):
-        zone = abs(places[:, None] - centres).argmin(axis=1)
-        centres = [np.average(places[zone == no], weights=pop[zone == no]) for no in np.unique(zone)]
-    return [(centre.real, centre.imag) for centre in centres] or [(0.0, 0.0)]
+    """Starting centres by k-means++: each drawn from all blocks, by ``pop`` times squared distance to those so far.
+
+    A draw is a race. Each block gets an exponential waiting time at the rate of its weight, from a hash
+    of its id, and the first to finish wins, so one aggregation draws fairly and the same every time.
+    """
+    centres = []
+    for turn in range(n_zones):
+        weight = f"pop * pow(array_min({_distances_to(centres)}), 2)" if centres else "pop"
+        uniform = f"(shiftrightunsigned(xxhash64({int(seed)}L, {turn}, dbuid), 12) + 0.5D) / pow(2, 52)"
+        runners = blocks.selectExpr(f"try_divide(-ln({uniform}), {weight}) AS time", "x", "y").dropna()
+        (winner,) = runners.agg(F.min(F.struct("time", "x", "y"))).first()
+        if winner is None:
+            break
+        centres.append((winner.x, winner.y))
+    return centres or [(0.0, 0.0)]
 
 
 def weighted_zones(blocks: DataFrame, n_zones: int, seed: int = 0, unsettled: float = 0.01) -> DataFrame:
