@@ -13,17 +13,21 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoodreach.operators.network import PIECE, Network
+from hoodreach.operators.network import EDGES_PER_PIECE, PIECE, Network
 from hoodreach.operators.ordering import top_per_group
 from hoodreach.operators.relaxation import search_pieces
 from hoodreach.operators.skew import skew_join, with_group_totals
-from hoodreach.sources.scratch import checkpoint, scratch_table
+from hoodreach.sources import files
+from hoodreach.sources.scratch import checkpoint, release, scratch_table, shared_folder
+from hoodreach.sources.stores import read_stored
 
 _EDGES_PER_PARTITION = 50_000
+# The known costs are stored in about a folder per piece; in a vast network, pieces share these zones.
+_EDGES_PER_ZONE, _MOST_ZONES = EDGES_PER_PIECE, 1024
 _LABEL = ["_layer", "_destination", "node_id"]
 _COSTS = ["_cost", "_tiebreak"]
 
@@ -132,32 +136,50 @@ def _search_locally(network: Network, workplaces: DataFrame, seeds: DataFrame, s
     )
 
 
+def _least(costs: DataFrame, search: Search) -> DataFrame:
+    """The least of the costs for each gate and destination that matters there.
+
+    Known costs have no ``_found_in``, and nulls sort first, so an offer must be better to win.
+    """
+    least = costs.groupBy(*_LABEL, "_zone").agg(F.min(F.struct(*_COSTS, "_found_in")).alias("least"))
+    least = least.select(*_LABEL, "least.*", "_zone")
+    return top_per_group(least, ["_layer", "node_id"], ["_cost", "_destination"], search.most) if search.most else least
+
+
 def _settle_gates(network: Network, seeds: DataFrame, search: Search) -> DataFrame:
     """The final cost from every gate to every destination that matters there.
 
-    Each exchange hands on only the costs that have just improved, and only to the pieces other than
-    the one that found them.
+    An exchange costs what it changes. It searches only the pieces that have news, reads only the
+    zones of the known costs in which their gates lie, appends only the costs that improved, and hands
+    those only to the pieces other than the one that found them.
     """
+    spark = seeds.sparkSession
+    home = F.xxhash64("_component", F.min("_chunk").over(Window.partitionBy("node_id")))
+    zone = F.pmod(home, min(math.ceil(network.n_edges / _EDGES_PER_ZONE), _MOST_ZONES))
     gates = network.members.where("_gate").selectExpr(*PIECE, "node_id", "node_id AS _at", "_chunk AS _found_in")
+    gates = scratch_table(gates.withColumn("_zone", zone))
     workplaces = checkpoint(_workplaces(network, gates, search))
-    known, news = seeds.limit(0), _in_pieces(seeds, network.members)
-    for _ in range(search.max_exchanges):
-        offers = _search_locally(network, workplaces, news, search).withColumnRenamed("_at", "node_id")
-        # Known costs have no ``_found_in``, and nulls sort first, so an offer must be better to win.
-        merged = (
-            known.unionByName(offers, allowMissingColumns=True)
-            .groupBy(*_LABEL)
-            .agg(F.min(F.struct(*_COSTS, "_found_in")).alias("least"))
-            .select(*_LABEL, "least.*")
-        )
-        if search.most:
-            merged = top_per_group(merged, ["_layer", "node_id"], ["_cost", "_destination"], search.most)
-        merged = scratch_table(merged)
-        known, improved = merged.drop("_found_in"), merged.where("_found_in IS NOT NULL")
-        if improved.isEmpty():
-            return known
-        news = _in_pieces(improved, gates).where("_chunk != _found_in")
-    raise NotConverged(f"walks were still getting shorter after {search.max_exchanges} exchanges between pieces")
+
+    def zones_around(news: DataFrame) -> list[int]:
+        return [zone for (zone,) in gates.join(news, PIECE, "semi").select("_zone").distinct().collect()]
+
+    with files.staging_folder(spark, shared_folder(spark)) as folder:
+        known = partial(read_stored, spark, f"{folder}/costs", f"{seeds.schema.toDDL()}, _found_in bigint, _zone bigint")
+        improved, news = seeds.limit(0), _in_pieces(seeds, network.members)
+        n_exchanges = 0
+        while zones := zones_around(news):
+            if n_exchanges == search.max_exchanges:
+                raise NotConverged(f"walks were still getting shorter after {n_exchanges} exchanges between pieces")
+            offers = _search_locally(network, workplaces, news, search).withColumnRenamed("_at", "node_id")
+            rivals = known().where(F.col("_zone").isin(zones)).unionByName(offers)
+            spent, improved = improved, scratch_table(_least(rivals, search).where("_found_in IS NOT NULL"))
+            release(spent)
+            improved.drop("_found_in").write.mode("append").partitionBy("_zone").parquet(f"{folder}/costs")
+            news = _in_pieces(improved, gates).where("_chunk != _found_in")
+            n_exchanges += 1
+        settled = scratch_table(_least(known(), search).select(*seeds.columns))
+    release(gates, improved)
+    return settled
 
 
 def shortest_walks(
@@ -203,7 +225,9 @@ def _follow(steps: DataFrame, most_steps: int) -> DataFrame:
             unfinished = unfinished.join(onward, "_next", "left").selectExpr(
                 "node_id", "IF(_next IS NULL, route, concat(route, _rest)) AS route", "_after AS _next"
             )
-        routes, stretch = scratch_table(routes.where("_next IS NULL").unionByName(unfinished)), 3 * stretch
+        longer = scratch_table(routes.where("_next IS NULL").unionByName(unfinished))
+        release(routes)
+        routes, stretch = longer, 3 * stretch
     return routes.drop("_next")
 
 

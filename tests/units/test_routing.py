@@ -5,9 +5,10 @@ from itertools import pairwise
 
 import pytest
 
-from hoodreach.operators import relaxation
+from hoodreach.operators import relaxation, routing
 from hoodreach.operators.network import build_network
 from hoodreach.operators.routing import NotConverged, Search, nearest_routes, shortest_walks
+from hoodreach.sources import files
 from hoodreach.sources.tables import declared_schema
 from tests.support import graphs
 from tests.support.compare import assert_same_rows, rows_of
@@ -72,6 +73,27 @@ def test_all_pairs(network, ends):
     assert_same_rows(shortest_walks(network, *ends, "mh_id", SMALL_BATCHES), all_walks())
 
 
+def test_an_exchange_writes_only_improved_costs_and_leaves_no_scratch_behind(spark, ends, monkeypatch):
+    write, written = routing.scratch_table, []
+
+    def recorded(rows):
+        table = write(rows)
+        written.append((table.inputFiles(), table.collect()))
+        return table
+
+    monkeypatch.setattr(routing, "scratch_table", recorded)
+    monkeypatch.setattr(routing, "_EDGES_PER_ZONE", 50)
+    assert_same_rows(shortest_walks(build_network(*frames(spark), edges_per_piece=50), *ends, "mh_id"), all_walks())
+    _, *exchanges, (_, settled) = written
+    best = {}
+    for row in (row for _, rows in exchanges for row in rows):
+        label, cost = (row["_destination"], row.node_id), (row["_cost"], row["_tiebreak"])
+        assert label not in best or cost < best[label]
+        best[label] = cost
+    assert len(exchanges) > 2 and len(best) == len(settled)
+    assert not any(files.exists(spark, path) for paths, _ in written[:-1] for path in paths)
+
+
 def test_limit_on_another_cost(network, ends):
     search = Search(cost="time_s", tiebreak="length_m", limit=10)
     expected = [walk for walk in all_walks([(a, b, time, length) for a, b, length, time in EDGES]) if walk[2] <= 10]
