@@ -13,7 +13,7 @@ from hoodreach.operators.routing import shortest_walks
 from hoodreach.plans.inputs import Inputs
 from hoodreach.plans.walking import on_network, routing_fingerprint
 from hoodreach.settings import DEFAULTS, Settings
-from hoodreach.sources.scratch import checkpoint, output_folder, scratch_table
+from hoodreach.sources.scratch import checkpoint, output_folder, release, scratch_table
 from hoodreach.sources.stores import read_stored, store_partitions
 from hoodreach.sources.table_log import LoggedTable, TableLog
 
@@ -24,8 +24,14 @@ _TRANCHE_WALKS = "dbuid string, mh_id bigint, distance_m bigint, time_s bigint,
 _TRANCHE_LEDGER = """tranche int, first_dbuid string, last_dbuid string, n_blocks bigint,
     n_pairs bigint, total_distance_m bigint, total_time_s bigint"""
 
-ADDRESS_WALKS = LoggedTable("walks", "dbuid string, address_id bigint, distance_m bigint, time_s bigint")
-ROUTED_ADDRESSES = LoggedTable("destinations", "address_id bigint")
+# A walk counts only while its address is listed as routed in the same version. To remove an address is
+# thus one row, and if it comes back, its old walks stay dead.
+ADDRESS_WALKS = LoggedTable(
+    "walks", "dbuid string, address_id bigint, distance_m bigint, time_s bigint, routed_in bigint"
+)
+ROUTED_ADDRESSES = LoggedTable(
+    "destinations", "address_id bigint, routed_in bigint", key=("address_id",), keep="routed_in IS NOT NULL"
+)
 
 
 class TrancheStore:
@@ -96,17 +102,26 @@ def resumable_walk_distances(
     return tranches.finished()
 
 
-def address_walk_log(spark: SparkSession, folder: str) -> TableLog:
-    """The stored walks to a set of addresses, together with that set."""
-    return TableLog(spark, folder, ADDRESS_WALKS, ROUTED_ADDRESSES)
+class AddressWalkLog(TableLog):
+    """The stored walks to a set of addresses, together with that set. Compaction drops the dead walks for good."""
 
+    def __init__(self, spark: SparkSession, folder: str, **options: int) -> None:
+        super().__init__(spark, folder, ADDRESS_WALKS, ROUTED_ADDRESSES, **options)
 
-def sync_destinations(log: TableLog, network: Network, blocks: DataFrame, wanted: DataFrame) -> None:
+    def read(self, table: LoggedTable, matching: DataFrame | None = None) -> DataFrame:
+        rows = super().read(table, matching)
+        if table is ADDRESS_WALKS:
+            rows = rows.join(self.read(ROUTED_ADDRESSES), ["address_id", "routed_in"], "semi").select(*rows.columns)
+        return rows
+
+
+def sync_destinations(log: AddressWalkLog, network: Network, blocks: DataFrame, wanted: DataFrame) -> None:
     """Make the store hold the walks to exactly the ``wanted`` addresses, routing only those it lacks.
 
-    ``wanted`` has ``address_id`` and ``node_id``, which is null off the network. Walks and set are
-    replaced in one commit, and nothing is written if the stored set is already right. The blocks
-    and the network must be those that the store was built on.
+    ``wanted`` has ``address_id`` and ``node_id``, which is null off the network. One commit adds the
+    new addresses' walks and strikes out the removed addresses; the other walks' files are not touched,
+    and nothing is written if the stored set is already right. The blocks and the network must be
+    those that the store was built on.
     """
     stored = log.read(ROUTED_ADDRESSES)
     added, removed = wanted.join(stored, "address_id", "anti"), stored.join(wanted, "address_id", "anti")
@@ -115,10 +130,11 @@ def sync_destinations(log: TableLog, network: Network, blocks: DataFrame, wanted
     if version > 0 and changes.isEmpty():
         return
     routed = shortest_walks(network, blocks, changes.where("node_id IS NOT NULL"), "address_id")
-    kept = log.read(ADDRESS_WALKS).join(changes.where("is_added IS NULL"), "address_id", "anti")
-    log.write(ADDRESS_WALKS, version, kept.unionByName(routed.withColumnRenamed("length_m", "distance_m")), whole=True)
-    log.write(ROUTED_ADDRESSES, version, wanted, whole=True)
-    log.commit(version, whole=True)
+    now = F.lit(version).cast("bigint")
+    log.write(ADDRESS_WALKS, version, routed.withColumnRenamed("length_m", "distance_m").withColumn("routed_in", now))
+    log.write(ROUTED_ADDRESSES, version, changes.withColumn("routed_in", F.when(F.col("is_added"), now)))
+    log.commit(version)
+    release(changes)
 
 
 def update_walk_distances(
@@ -141,7 +157,8 @@ def update_walk_distances(
     network, blocks, doors = on_network(inputs, inputs.centroids, inputs.points(addresses, "address_id"))
     snapped = addresses.join(doors, "address_id", "left")
 
-    log = address_walk_log(spark, f"{output_folder(spark, out_dir)}/address_walks-{routing_fingerprint(inputs)}")
+    state = routing_fingerprint(inputs, ADDRESS_WALKS.schema)
+    log = AddressWalkLog(spark, f"{output_folder(spark, out_dir)}/address_walks-{state}")
     if log.next_version() == 0:
         sync_destinations(log, network, blocks, snapped.where("is_first"))
     sync_destinations(log, network, blocks, snapped.where("is_latest"))

@@ -1,8 +1,11 @@
 from collections import defaultdict
+from functools import partial
 from itertools import batched, pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
+from hoodreach.operators import components, network
 from hoodreach.operators.coordinates import with_point
 from hoodreach.plans import walk_store, walking
 from hoodreach.plans.inputs import Inputs
@@ -149,8 +152,8 @@ def test_update_walk_distances(spark, world, tmp_path):
     actions = {"added": new - old, "kept": new & old, "removed": old - new}
     expected = [(i, action, len(metres[i]), sum(metres[i])) for action, places in actions.items() for i, *_ in places]
     assert_same_rows(walk_store.update_walk_distances(spark, world.folder, tmp_path), expected)
-    log = walk_store.address_walk_log(spark, str(next(tmp_path.glob("address_walks-*"))))
-    assert_same_rows(log.read(walk_store.ADDRESS_WALKS), afresh)
+    log = walk_store.AddressWalkLog(spark, str(next(tmp_path.glob("address_walks-*"))))
+    assert_same_rows(log.read(walk_store.ADDRESS_WALKS).drop("routed_in"), afresh)
 
 
 def test_repeating_an_update_writes_nothing(spark, rough, tmp_path):
@@ -159,3 +162,38 @@ def test_repeating_an_update_writes_nothing(spark, rough, tmp_path):
     written = set(tmp_path.rglob("*"))
     assert_same_rows(walk_store.update_walk_distances(spark, rough.folder, tmp_path), first)
     assert set(tmp_path.rglob("*")) == written
+
+
+def test_an_update_writes_only_the_walks_of_added_addresses(spark, rough, tmp_path):
+    inputs = Inputs(spark, rough.folder)
+    paths, blocks, doors = walking.on_network(inputs, inputs.centroids, inputs.pins.toDF("address_id", "x", "y"))
+    log = walk_store.AddressWalkLog(spark, str(tmp_path))
+    a, b, c = sorted({walk[1] for walk in rough.walks})[:3]
+
+    def walks_to(*address_ids):
+        return [walk for walk in rough.walks if walk[1] in address_ids]
+
+    def stored_files():
+        return {(path, path.stat().st_mtime_ns) for path in tmp_path.glob("walks/*/part-*")}
+
+    for wanted, added in [((a, b), (a, b)), ((a, b, c), (c,)), ((b, c), ()), ((a, c), (a,))]:
+        before = stored_files()
+        walk_store.sync_destinations(log, paths, blocks, doors.where(doors.address_id.isin(*wanted)))
+        assert before <= stored_files()
+        assert sum(pq.read_metadata(path).num_rows for path, _ in stored_files() - before) == len(walks_to(*added))
+        assert_same_rows(log.read(walk_store.ADDRESS_WALKS).drop("routed_in"), walks_to(*wanted))
+    log.compact()
+    assert pq.read_table(next(tmp_path.glob("walks/*-whole"))).num_rows == len(walks_to(a, c))
+
+
+def test_a_network_too_large_for_one_task_gives_the_same_walks(spark, rough, monkeypatch):
+    limit = len(rough.usable_edges) // 4
+    monkeypatch.setattr(network, "connected_components", partial(components.connected_components, links_per_task=limit))
+
+    def cut_network(edges, nodes):
+        built = network.build_network(edges, nodes, edges_per_piece=limit)
+        assert built.has_gates
+        return built
+
+    monkeypatch.setattr(walking, "build_network", cut_network)
+    assert_same_rows(walking.block_walk_distances(spark, rough.folder), rough.walks)
