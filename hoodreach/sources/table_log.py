@@ -8,6 +8,7 @@ than the last whole state are no longer read, and can be expired by the storage'
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ class LoggedTable:
         key: The columns by which a step's rows replace earlier ones. Without any, rows are only added.
         prefer: An ORDER BY list that decides between rows of a key before their recency does.
         keep: A condition on the winning rows; a step deletes a key by writing a row that fails it.
+        partition_by: Columns that divide each step into folders, so that a filter on them reads only a part.
     """
 
     name: str
@@ -36,6 +38,7 @@ class LoggedTable:
     key: tuple[str, ...] = ()
     prefer: tuple[str, ...] = ()
     keep: str = "true"
+    partition_by: tuple[str, ...] = ()
 
 
 def _step(version: int, whole: bool) -> str:
@@ -65,7 +68,8 @@ class TableLog:
         paths = [f"{self.folder}/{table.name}/{step}" for step in self._steps]
         if not paths:
             return no_rows(self._spark, table.schema)
-        rows = self._spark.read.schema(f"{table.schema}, _version bigint").parquet(*paths)
+        load = self._spark.read.schema(f"{table.schema}, _version bigint").parquet
+        rows = reduce(DataFrame.unionByName, map(load, paths)) if table.partition_by else load(*paths)
         columns = rows.drop("_version").columns
         if matching is not None:
             rows = rows.join(matching.select(*table.key).distinct(), list(table.key), "semi")
@@ -80,7 +84,7 @@ class TableLog:
         if step <= max(self._steps, default=""):
             raise ValueError(f"version {version} of {self.folder} is already committed")
         rows = rows.select(*StructType.fromDDL(table.schema).names, F.lit(version).cast("bigint").alias("_version"))
-        return store(rows, f"{self.folder}/{table.name}/{step}").drop("_version")
+        return store(rows, f"{self.folder}/{table.name}/{step}", table.partition_by).drop("_version")
 
     def added_to(self, table: LoggedTable, increments: DataFrame) -> DataFrame:
         """The new totals of the keys in ``increments``, whose other columns are amounts to add."""

@@ -9,7 +9,7 @@ from hoodreach.plans.inputs import SHARED_VIEWS_SQL, Inputs
 from hoodreach.plans.router_log import ANSWERS_WITH_ORIGIN_SQL, routed_days
 from hoodreach.settings import CITY_ID, DEFAULTS, Settings
 from hoodreach.sources import files
-from hoodreach.sources.scratch import checkpoint, output_folder
+from hoodreach.sources.scratch import checkpoint, output_folder, scratch_table
 from hoodreach.sources.stores import read_stored
 from hoodreach.sources.table_log import LoggedTable, TableLog
 from hoodreach.sources.tables import declared_schema, stream_table
@@ -22,7 +22,14 @@ NEAREST = LoggedTable(
     key=("dbuid",),
 )
 
-COVERED_BLOCKS = LoggedTable("covered_blocks", "category string, dbuid string, hood_id string, pop bigint")
+# Blocks whose ids start alike lie near each other, and a router works through them together.
+_DISTRICT = "pmod(hash(substring(dbuid, 1, 5)), 4096) AS district"
+
+COVERED_BLOCKS = LoggedTable(
+    "covered_blocks",
+    "category string, dbuid string, hood_id string, pop bigint, district int",
+    partition_by=("district",),
+)
 COVERAGE = LoggedTable(
     "coverage",
     "category string, hood_id string, covered_blocks bigint, covered_pop bigint, pct double",
@@ -104,18 +111,22 @@ def stream_hood_coverage(
 ) -> DataFrame:
     """Keep each neighbourhood's share of residents within ``walk_minutes`` of each category.
 
-    A block once covered stays so. Each batch adds only its newly covered blocks to the totals.
+    A block once covered stays so. A batch reads the covered blocks of only the districts that it
+    touches, and adds only its newly covered ones to the totals.
     """
     inputs = Inputs(spark, data_dir, settings)
-    log = TableLog(spark, f"{output_folder(spark, out_dir)}/hood_coverage", COVERED_BLOCKS, COVERAGE)
-    residents = checkpoint(inputs.residents.drop("areas"))
-    linked = residents.groupBy("hood_id").agg(F.sum("pop").alias("linked_pop"))
+    log = TableLog(spark, f"{output_folder(spark, out_dir)}/coverage_by_hood", COVERED_BLOCKS, COVERAGE)
+    residents = scratch_table(inputs.residents.drop("areas"))
+    linked = scratch_table(residents.groupBy("hood_id").agg(F.sum("pop").alias("linked_pop")))
+    categories = scratch_table(inputs.reported.select("mh_id", "category"))
 
     def update(batch: DataFrame, version: int) -> None:
-        in_time = inputs.with_category(walks_within(batch, settings.walk_seconds))
-        reached = in_time.select("category", "dbuid").distinct()
-        fresh = reached.join(log.read(COVERED_BLOCKS), ["category", "dbuid"], "anti").join(residents, "dbuid")
-        fresh = log.write(COVERED_BLOCKS, version, fresh)
+        in_time = walks_within(batch, settings.walk_seconds)
+        districts = [row.district for row in in_time.selectExpr(_DISTRICT).distinct().collect()]
+        covered = log.read(COVERED_BLOCKS).where(F.col("district").isin(districts))
+        reached = in_time.join(categories, "mh_id").selectExpr("category", "dbuid", _DISTRICT).distinct()
+        fresh = reached.join(covered, ["category", "dbuid"], "anti").join(residents, "dbuid")
+        fresh = log.write(COVERED_BLOCKS, version, fresh.hint("rebalance", "district"))
         gains = fresh.selectExpr(*COVERAGE.key, "1L AS covered_blocks", "pop AS covered_pop")
         totals = log.added_to(COVERAGE, gains).join(linked, "hood_id")
         log.write(COVERAGE, version, totals.withColumn("pct", per_residents("covered_pop", "linked_pop", 100)))

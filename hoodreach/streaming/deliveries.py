@@ -1,5 +1,7 @@
 """Facility counts kept current as agencies' workbooks arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from hoodreach.operators.containment import join_points
 from hoodreach.operators.geocoding import geocode
 from hoodreach.operators.skew import before_fan_out
 from hoodreach.plans.inputs import Inputs
+from hoodreach.session import side_by_side
 from hoodreach.settings import DEFAULTS, Settings
-from hoodreach.sources.scratch import checkpoint, output_folder
+from hoodreach.sources.scratch import checkpoint, output_folder, scratch_table
 from hoodreach.sources.table_log import LoggedTable, TableLog
 from hoodreach.sources.tables import stream_table
 from hoodreach.sources.workbooks import open_deliveries
@@ -59,9 +62,12 @@ def stream_workbook_refresh(
 
     A valid workbook replaces its agency's list unless a later one has been seen. The counts then
     lose the old list and gain the new one, so other agencies' facilities are not placed again.
+    The gazetteer is keyed and the neighbourhoods are tiled once, for all batches.
     """
     inputs, log = Inputs(spark, data_dir, settings), refresh_log(spark, output_folder(spark, out_dir))
     hoods = inputs.cover(inputs["hoods"], "hood_id")
+    tiles, addresses = side_by_side(spark, lambda: scratch_table(hoods.tiles), lambda: scratch_table(inputs.addresses))
+    hoods = replace(hoods, tiles=tiles)
 
     def update(batch: DataFrame, version: int) -> None:
         delivered = open_deliveries(before_fan_out(batch, "workbook_id"))
@@ -71,7 +77,7 @@ def stream_workbook_refresh(
         seen = held.where("source_row IS NULL").select("agency", F.struct(*deliveries.SENT_ORDER).alias("seen"))
         newer = deliveries.latest(delivered).join(seen, "agency", "left")
         newer = checkpoint(newer.where("seen IS NULL OR (sent_at, workbook_id) > seen"))
-        listed = geocode(deliveries.categorised(newer, carry=("agency", "sent_at")), inputs.addresses)
+        listed = geocode(deliveries.categorised(newer, carry=("agency", "sent_at")), addresses)
         headings = newer.select("agency", *deliveries.SENT_ORDER)
         gained = log.write(LISTS, version, listed.unionByName(headings, allowMissingColumns=True))
 

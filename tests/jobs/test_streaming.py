@@ -1,5 +1,8 @@
+import os
 import random
 from collections import Counter
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -57,3 +60,61 @@ def test_workbooks_may_arrive_late_and_twice(spark, rough, tmp_path):
     assert_same_rows(deliveries.streamed_facilities(log).drop("point"), rough.prepared())
     rejected = log.read(deliveries.REJECTED).select("workbook_id", "status")
     assert_same_rows(rejected, [(i, rough.fault(i)) for i in rough.sheets if rough.fault(i)])
+
+
+def spoil_between_batches(monkeypatch, module, paths_after):
+    """After each batch, overwrite the files that later batches have no business reading."""
+    drain_into, versions = module.drain_into, []
+
+    def spoiling(stream, log, write_changes):
+        def write_and_spoil(batch, version):
+            write_changes(batch, version)
+            versions.append(version)
+            for path in paths_after(version):
+                path.write_bytes(b"spoiled on purpose")
+
+        drain_into(stream, log, write_and_spoil)
+
+    monkeypatch.setattr(module, "drain_into", spoiling)
+    return versions
+
+
+def files_of(folder, *tables):
+    return [path for table in tables for path in Path(folder, f"{table}.parquet").iterdir()]
+
+
+def test_the_gazetteer_and_the_neighbourhoods_are_prepared_once(spark, rough, tmp_path, monkeypatch):
+    folder = samples.write_tables(tmp_path / "in", samples.tables_of(rough) | {"workbooks": rough.workbooks[::3]})
+    for start in (1, 2):
+        samples.add_file(folder, "workbooks", rough.workbooks[start::3])
+    versions = spoil_between_batches(monkeypatch, deliveries, lambda _: files_of(folder, "gazetteer", "hoods"))
+    counts = deliveries.stream_workbook_refresh(spark, folder, tmp_path / "out", files_per_batch=1)
+    assert versions == [0, 1, 2]
+    assert_same_rows(counts, facility_counts(rough))
+
+
+def test_a_batch_reads_only_the_covered_blocks_of_its_own_districts(spark, tmp_path, monkeypatch):
+    west, east, further_east = "11111111001", "22222222001", "22222222002"
+    batches = [[(dbuid, 1, 60, 60, datetime(2024, 3, 4)) for dbuid in b] for b in ([west], [east], [east, further_east])]
+    tables = {
+        "hoods": [("5", "", "VELDMOOR", [])],
+        "area_links": [(west[:8], "5"), (east[:8], "5")],
+        "block_pop": [(west, 10), (east, 20), (further_east, 30), ("22222222003", 40)],
+        "facilities": [(1, "", "Therapy", "", "", None, None)],
+        "facility_types": [("Therapy", "Counselling")],
+        "router_results": batches[0],
+    }
+    folder, out = samples.write_tables(tmp_path / "in", tables), tmp_path / "out"
+    for rows in batches[1:]:
+        samples.add_file(folder, "router_results", rows)
+    for seconds, path in enumerate(sorted(files_of(folder, "router_results"))):
+        os.utime(path, (1e9 + seconds, 1e9 + seconds))
+
+    def not_needed_again(_):
+        (western,) = out.glob("*/covered_blocks/0000000000-*/district=*/part-*")
+        return [western, *files_of(folder, "facilities", "facility_types", "block_pop")]
+
+    versions = spoil_between_batches(monkeypatch, answers, not_needed_again)
+    coverage = answers.stream_hood_coverage(spark, folder, out, files_per_batch=1)
+    assert versions == [0, 1, 2]
+    assert_same_rows(coverage, [("Counselling", "5", 3, 60, 60.0)])
