@@ -2,65 +2,71 @@
 
 The edges of an outline meet only at their ends. Each vertex pairs up the edges that bound the same
 wedge of interior, the pairs chain into rings, and a ring inside an odd number of others is a hole.
-No task holds more than one ring until ``as_shapes`` is asked to put a whole shape in a row.
+Corners are chained tile by tile into runs. Only the runs' ends, one small record for each crossing of
+a tile's wall, meet per outline to be put in order; the vertices then take their places by rank.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoodreach.functions import grid
+from hoodreach.functions.literals import double
 from hoodreach.functions.projection import Plane
+from hoodreach.functions.segments import EDGE
 from hoodreach.functions.shapes import signed_area
-from hoodreach.operators.components import connected_components
 from hoodreach.operators.containment import cover_edges, join_points
 from hoodreach.operators.edges import boundary_edges, cancel_shared
+from hoodreach.operators.tracing import PLACES_TYPE, RUNS_TYPE, chain_corners, rank_runs
 from hoodreach.sources.scratch import checkpoint
 
-_RINGS_TYPE = "array<array<struct<x:double,y:double>>>"
+# Wide enough for a run to have hundreds of vertices, and for most islands and holes to close within a tile.
+TILE_M = 16_384.0
 
 
 def junctions(edges: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per vertex, with its edges as ``_spokes``, counter-clockwise from just north of east."""
+    """One row per vertex, with its ``_tile`` and its edges as ``_spokes``, counter-clockwise from just north of east.
+
+    No edge may occur twice. The rows come partitioned by the first key and the tile.
+    """
 
     def end(here: int, there: int, arrives: str) -> str:
-        angle = f"atan2(y{there} - y{here}, x{there} - x{here})"
-        spoke = f"struct(IF({angle} > 0D, {angle}, {angle} + 2 * pi()) AS angle, _edge AS edge, {arrives} AS arrives)"
+        angle, edge = f"atan2(y{there} - y{here}, x{there} - x{here})", f"xxhash64({', '.join(EDGE)})"
+        spoke = f"struct(IF({angle} > 0D, {angle}, {angle} + 2 * pi()) AS angle, {edge} AS edge, {arrives} AS arrives)"
         return f"struct(x{here} AS x, y{here} AS y, {spoke} AS _spoke)"
 
     return (
-        checkpoint(edges.withColumn("_edge", F.monotonically_increasing_id()))
-        .selectExpr(*keys, f"inline(array({end(1, 2, 'weight < 0')}, {end(2, 1, 'weight > 0')}))")
-        .groupBy(*keys, "x", "y")
+        edges.selectExpr(*keys, f"inline(array({end(1, 2, 'weight < 0')}, {end(2, 1, 'weight > 0')}))")
+        .selectExpr("*", *grid.cell_of("x", "y", double(TILE_M)))
+        .withColumn("_tile", F.xxhash64(*grid.CELL))
+        .repartition(keys[0], "_tile")
+        .groupBy(*keys, "_tile", "x", "y")
         .agg(F.sort_array(F.collect_list("_spoke")).alias("_spokes"))
     )
 
 
-def _simple_rings(corners: list[dict]) -> list[list[tuple[float, float]]]:
-    """Follow a closed chain of corners, splitting off a ring whenever it returns to a vertex."""
-    corners_of: dict[int, list[dict]] = {}
-    for corner in corners:
-        corners_of.setdefault(corner["a"], []).append(corner)
-        corners_of.setdefault(corner["b"], []).append(corner)
-    rings, trail, place_of = [], [], {}
-    corner, edge = corners[0], corners[0]["a"]
-    for _ in range(len(corners) + 1):
-        vertex = (corner["x"], corner["y"])
-        if vertex in place_of:
-            ring = trail[place_of[vertex] :]
-            for _ in ring:
-                del place_of[trail.pop()]
-            least = ring.index(min(ring))
-            rings.append(ring[least:] + ring[: least + 1])
-        place_of[vertex] = len(trail)
-        trail.append(vertex)
-        edge = corner["b"] if edge == corner["a"] else corner["a"]
-        corner = next(other for other in corners_of[edge] if other is not corner)
-    return rings
-
-
-def _trace(chains: pa.Array) -> pa.Array:
-    vertex = pa.struct([("x", pa.float64()), ("y", pa.float64())])
-    return pa.array([_simple_rings(chain.as_py()) for chain in chains], pa.list_(pa.list_(vertex)))
+def _traced(corners: DataFrame, key: str) -> DataFrame:
+    """``key`` and a simple ``ring``, closed at its least vertex and running either way, for each loop of corners."""
+    in_tile = F.collect_list(F.struct("a", "b", "is_fork", "x", "y"))
+    runs = checkpoint(
+        corners.groupBy(key, "_tile")
+        .agg(in_tile.alias("corners"))
+        .select(key, F.inline_outer(F.arrow_udf(chain_corners, RUNS_TYPE)("corners")))
+        .withColumn("_run", F.monotonically_increasing_id())
+    )
+    places = (
+        runs.where("a != b")
+        .groupBy(key)
+        .agg(F.expr("sort_array(collect_list((a, b, _run, IF(is_fork, xxhash64(vertices), NULL)))) AS ends"))
+        .select(F.inline_outer(F.arrow_udf(rank_runs, PLACES_TYPE)("ends")))
+    )
+    in_order = "sort_array(collect_list(struct(_rank, IF(_is_reversed, reverse(vertices), vertices) AS part))).part"
+    return (
+        runs.join(places, "_run", "left")
+        .groupBy(key, F.coalesce("_ring_id", "_run"))
+        .agg(F.expr(f"flatten({in_order}) AS loop"))
+        .withColumn("least", F.expr("int(array_position(loop, array_min(loop)))"))
+        .selectExpr(key, "concat(slice(loop, least, size(loop)), slice(loop, 1, least)) AS ring")
+    )
 
 
 def assemble_rings(vertices: DataFrame, key: str, east_is_inside: str) -> DataFrame:
@@ -72,15 +78,9 @@ def assemble_rings(vertices: DataFrame, key: str, east_is_inside: str) -> DataFr
     """
     turn = f"int(coalesce({east_is_inside}, false))"
     pair = f"struct(_spokes[i + {turn}].edge AS a, _spokes[(i + {turn} + 1) % size(_spokes)].edge AS b)"
-    corners = checkpoint(
-        vertices.selectExpr(key, "x", "y", f"inline(transform(sequence(0, size(_spokes) - 2, 2), i -> {pair}))")
-    )
-    chains = connected_components(corners.select("a", "b")).withColumnRenamed("node", "a")
+    pairs = f"inline(transform(sequence(0, size(_spokes) - 2, 2), i -> {pair}))"
     rings = checkpoint(
-        corners.join(chains, "a")
-        .groupBy(key, "component")
-        .agg(F.collect_list(F.struct("a", "b", "x", "y")).alias("corners"))
-        .select(key, F.explode_outer(F.arrow_udf(_trace, _RINGS_TYPE)("corners")).alias("ring"))
+        _traced(vertices.selectExpr(key, "_tile", "x", "y", "size(_spokes) > 2 AS is_fork", pairs), key)
         .selectExpr("*", f"{signed_area('ring')} AS _area")
         .selectExpr(key, "IF(_area < 0, reverse(ring), ring) AS ring", "abs(_area) AS _area")
         .withColumn("_ring_id", F.xxhash64("ring"))

@@ -11,6 +11,7 @@ from hoodreach.operators.edges import measure_shapes
 from hoodreach.operators.rings import as_shapes, dissolve
 from hoodreach.operators.study_area import grown_area, grown_bounds, within
 from hoodreach.plans.inputs import Inputs
+from hoodreach.session import side_by_side
 from hoodreach.settings import CITY_ID, DEFAULTS, Settings
 from hoodreach.sources.scratch import checkpoint, output_folder
 from hoodreach.sources.stores import store
@@ -76,8 +77,13 @@ def study_area(
     """
     radius_m, plane = settings.study_buffer_m, settings.plane
     outline = Inputs(spark, data_dir, settings).city_outline
-    cover_edges(outline, [], radius_m).write(f"{output_folder(spark, out_dir)}/study_area", plane.srid)
-    area, bounds = grown_area(outline, radius_m), grown_bounds(outline, radius_m, plane)
+    path = f"{output_folder(spark, out_dir)}/study_area"
+    area, bounds, _ = side_by_side(
+        spark,
+        lambda: checkpoint(grown_area(outline, radius_m)),
+        lambda: checkpoint(grown_bounds(outline, radius_m, plane)),
+        lambda: cover_edges(outline, [], radius_m).write(path, plane.srid),
+    )
     measures = area.unionByName(bounds, allowMissingColumns=True)
     return measures.select(F.lit(settings.city).alias("city"), *(F.max(name).alias(name) for name in measures.columns))
 

@@ -91,7 +91,9 @@ def test_untangled_shapes_are_valid_and_cover_the_same_points(spark):
     assert_same_rows(found, [(name, *geometry.even_odd(shape)) for name, shape in shapes.items()], tolerance=1e-4)
 
 
-def test_dissolving_a_patchwork_with_holes_islands_and_pinches(spark):
+@pytest.mark.parametrize("tile_m", [70.0, 350.0, 1e4])
+def test_dissolving_a_patchwork_with_holes_islands_and_pinches(spark, monkeypatch, tile_m):
+    monkeypatch.setattr("hoodreach.operators.rings.TILE_M", tile_m)
     rng = random.Random(2)
     tiles = [(rng.choice("aab"), [[square(100 * x, 100 * y, 100)]]) for x in range(14) for y in range(14)]
     rings = dissolve(spark.createDataFrame(tiles, f"id string, shape {SHAPE_TYPE}"), "id", None)
