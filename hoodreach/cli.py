@@ -13,6 +13,13 @@ from hoodreach import plans, streaming
 from hoodreach.session import build_session
 from hoodreach.settings import DEFAULTS
 
+_SWITCHES = {
+    "own_category_walks": "count only a category's own facilities in its distances",
+    "freeform_geocoding": "place facilities whose address has no exact match by a forgiving one",
+    "other_columns": "carry the sheets' further columns into the facility table",
+    "repair_blocks": "repair faulty block shapes before taking their centroids",
+}
+
 
 def jobs() -> dict[str, Callable]:
     """Every public function of a session and a data folder, by name."""
@@ -30,12 +37,9 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--city", help=f"the municipality to report on (default: {DEFAULTS.city})")
     common.add_argument("--buffer-m", type=float, help="how far around a neighbourhood facilities count for its rate")
-    common.add_argument(
-        "--own-category-walks",
-        action="store_const",
-        const=True,
-        help="count only a category's own facilities in its distances",
-    )
+    common.add_argument("--workbook-folder", help="a folder of XLSX files, a subfolder per agency, to read them from")
+    for name, effect in _SWITCHES.items():
+        common.add_argument(f"--{name.replace('_', '-')}", action="store_const", const=True, help=effect)
     common.add_argument("--run-date", type=date.fromisoformat, help="the date in the CSV file's name (default: today)")
 
     parser = argparse.ArgumentParser(prog="hoodreach", description=__doc__)
@@ -45,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", parents=[common], help="from workbooks to the published report")
     refresh.add_argument("data_dir", help="the folder of input tables")
     refresh.add_argument("out_dir", help="the folder for the stored stages and the CSV file")
-    refresh.add_argument("--all-walks", action="store_const", const=True, help="store every reachable pair")
+    refresh.add_argument("--nearest-only", action="store_const", const=True, help="route only what the report uses")
     refresh.set_defaults(job="refresh_access_report", save=None)
 
     run = commands.add_parser("run", parents=[common], help="run one job")
@@ -68,8 +72,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
         return
 
-    job, arguments = jobs()[options.job], _given(options, "out_dir", "run_date", "all_walks")
-    if changes := _given(options, "city", "buffer_m", "own_category_walks"):
+    job, arguments = jobs()[options.job], _given(options, "out_dir", "run_date", "nearest_only")
+    if changes := _given(options, "city", "buffer_m", "workbook_folder", *_SWITCHES):
         arguments["settings"] = replace(DEFAULTS, **changes)
     if unused := sorted(set(arguments) - set(inspect.signature(job).parameters)):
         parser.error(f"{options.job} takes no {' or '.join(unused)}")

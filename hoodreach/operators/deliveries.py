@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoodreach.functions.text import text_key
 from hoodreach.operators.coordinates import with_point
-from hoodreach.operators.geocoding import geocode
+from hoodreach.operators.geocoding import geocode, rescue_unmatched
 from hoodreach.operators.ordering import number_rows, top_per_group
 from hoodreach.operators.skew import skew_join
 from hoodreach.sources.scratch import checkpoint
@@ -52,12 +52,16 @@ def numbered_facilities(located: DataFrame) -> DataFrame:
     """The facility table: geocoded rows with an ``mh_id`` that the same workbooks always reproduce."""
     numbered = number_rows(located, ["workbook_id", "source_row", "lookup_row"], "mh_id")
     columns = ["mh_id", "workbook_id", "source_row", *LISTING, "category", "lat", "lon", "matched"]
-    return with_point(numbered.select(*columns))
+    return with_point(numbered.select(*columns, *(c for c in ("precision", "other_columns") if c in located.columns)))
 
 
-def current_facilities(deliveries: DataFrame, addresses: DataFrame) -> DataFrame:
-    """The categorised, geocoded and numbered facilities of each agency's last valid workbook."""
-    return numbered_facilities(geocode(categorised(latest(deliveries)), addresses))
+def current_facilities(deliveries: DataFrame, addresses: DataFrame, gazetteer: DataFrame | None = None) -> DataFrame:
+    """The categorised, geocoded and numbered facilities of each agency's last valid workbook.
+
+    Given the ``gazetteer`` behind ``addresses``, those without an exact match are looked up in it loosely.
+    """
+    located = geocode(categorised(latest(deliveries)), addresses)
+    return numbered_facilities(located if gazetteer is None else rescue_unmatched(located, gazetteer))
 
 
 def _in_sequence(deliveries: DataFrame, *columns: str) -> DataFrame:

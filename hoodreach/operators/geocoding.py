@@ -148,3 +148,11 @@ def geocode_freeform(rows: DataFrame, gazetteer: DataFrame, max_edits: int = 2)
     return skew_join(typed.select("*", request), best, ["_request"], "left").select(
         *rows.columns, precision, "edits", *_POSITION
     )
+
+
+def rescue_unmatched(geocoded: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The result of ``geocode`` with a ``precision``, its unmatched rows placed by ``geocode_freeform`` if possible."""
+    geocoded = checkpoint(geocoded)
+    rescued = geocode_freeform(geocoded.where("NOT matched").drop(*_POSITION), gazetteer).drop("edits")
+    exact = geocoded.where("matched").withColumn("precision", F.lit("exact"))
+    return exact.unionByName(rescued.withColumn("matched", F.col("lat").isNotNull()))

@@ -88,6 +88,28 @@ def covered_populations(
     return _per_area(quickest.join(residents, "dbuid")).groupBy(*by, "area").agg(*covered)
 
 
+def distances_and_coverage(
+    walks: DataFrame, residents: DataFrame, ks: Sequence[int], seconds: int | None, by: Sequence[str] = ()
+) -> DataFrame:
+    """The means of ``weighted_distances`` and, given ``seconds``, the ``covered_pop``, from one pass over ``walks``."""
+    if seconds is None:
+        return weighted_distances(least_distances(walks, by), residents, ks, by).drop("routed_pop")
+    if not ks:
+        return covered_populations(walks, residents, {"covered_pop": seconds}, by)
+    pairs = walks.dropna(subset=["dbuid", "mh_id"]).groupBy("dbuid", "mh_id", *by)
+    pairs = pairs.agg(F.min("distance_m").alias("distance_m"), F.min("time_s").alias("time_s"))
+    # The quickest walk need not be among the shortest, so the two figures are ranked apart.
+    figures = pairs.selectExpr("dbuid", *by, "stack(2, false, distance_m, true, time_s) AS (_is_time, _figure)")
+    figures = figures.where(f"IF(_is_time, _figure <= {int(seconds)}, _figure IS NOT NULL)")
+    means = (F.expr(f"avg(_figure) FILTER (WHERE NOT _is_time AND _place <= {k}) AS _mean_{k}") for k in ks)
+    least = top_per_group(figures, ["dbuid", *by, "_is_time"], ["_figure"], max(ks), place="_place")
+    blocks = least.groupBy("dbuid", *by).agg(*means, F.max("_is_time").alias("_is_covered"))
+    routed_pop = f"sum(pop) FILTER (WHERE _mean_{ks[0]} IS NOT NULL)"
+    weighted = (F.expr(f"try_divide(sum(pop * _mean_{k}), {routed_pop} * 1000D) AS {distance_name(k)}") for k in ks)
+    by_area = _per_area(blocks.join(residents, "dbuid")).groupBy(*by, "area")
+    return by_area.agg(*weighted, F.expr("sum(IF(_is_covered, pop, 0)) AS covered_pop"))
+
+
 def unserved_blocks(block_pop: DataFrame, walks: DataFrame, seconds: int) -> DataFrame:
     """The inhabited blocks with no facility within ``seconds``."""
     served = walks_within(walks, seconds).select("dbuid").distinct()

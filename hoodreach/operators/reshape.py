@@ -5,12 +5,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FractionalType, StructField, StructType
+from pyspark.sql.types import FractionalType
 
 from hoodreach.functions.numbers import DECIMALS, round_half_even
+from hoodreach.operators.ordering import number_rows
 
-# Spark's own default limit on the columns of a pivot.
-MAX_WIDE_COLUMNS = 10_000
+# A page of the wide report has this many neighbourhoods, which any spreadsheet can show side by side.
+PAGE_HOODS = 1000
 
 
 def for_each(rows: DataFrame, name: str, values: Sequence) -> DataFrame:
@@ -47,22 +48,20 @@ def to_long(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return doubles.unpivot(list(keys), [f"`{name}`" for name in values], "variable", "value")
 
 
-def to_wide(report: DataFrame, first_hood: str, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
-    """One row per ``variable`` and one column per ``hood_id``, ``first_hood`` leading.
+def to_wide(report: DataFrame, first_hood: str, page_hoods: int = PAGE_HOODS) -> DataFrame:
+    """One row per ``variable`` and ``page``, with the page's ``hood_ids`` and their ``values`` side by side.
 
-    A DataFrame cannot have a column for every neighbourhood of a continent, so this refuses more
-    than ``max_columns``. The long form and the CSV file have no such limit.
+    Neighbourhoods are in order of id, ``first_hood`` leading, and pages count from 1. Rows have a
+    bounded width, so there can be any number of neighbourhoods. ``report`` is read twice.
     """
-    hood_ids = [row.hood_id for row in report.select("hood_id").distinct().take(max_columns + 1)]
-    if len(hood_ids) > max_columns:
-        raise ValueError(f"more than {max_columns} neighbourhoods: keep the long form or publish the CSV file")
-    hood_ids.sort(key=lambda hood_id: (hood_id != first_hood, hood_id))
-    # ``pivot`` compiles an aggregate per column, which takes seconds at a few hundred. One map per
-    # row, read back as a struct, does not; it also fails on a repeated cell instead of picking one.
-    cells = F.to_json(F.map_from_entries(F.collect_list(F.struct("hood_id", "value"))))
-    columns = StructType([StructField(hood_id, DoubleType()) for hood_id in hood_ids])
-    rows = report.groupBy("variable").agg(cells.alias("cells"))
-    return rows.select("variable", F.inline(F.array(F.from_json("cells", columns))))
+    if page_hoods < 1:
+        raise ValueError(f"a page needs at least one neighbourhood, got {page_hoods}")
+    hoods = number_rows(report.select("hood_id").distinct(), [F.col("hood_id") != first_hood, "hood_id"], "_no")
+    page = F.expr(f"(_no - 1) div {int(page_hoods)} + 1 AS page")
+    # As a map, so that a repeated cell fails the job instead of shifting its neighbours.
+    cells = F.expr("map_from_entries(sort_array(collect_list(struct(_no, (hood_id, value) AS cell))).cell) AS cells")
+    pages = report.join(hoods, "hood_id").groupBy("variable", page).agg(cells)
+    return pages.selectExpr("variable", "page", "map_keys(cells) AS hood_ids", "map_values(cells) AS values")
 
 
 def mask_values(report: DataFrame, pattern: str, hood_ids: Sequence[str | int]) -> DataFrame:

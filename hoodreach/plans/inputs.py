@@ -14,10 +14,11 @@ from hoodreach.operators.indicators import area_populations
 from hoodreach.operators.reshape import for_each
 from hoodreach.operators.skew import skew_join
 from hoodreach.operators.study_area import merged_outline
+from hoodreach.operators.validity import repair_shapes
 from hoodreach.session import side_by_side
 from hoodreach.settings import CITY_ID, DEFAULTS, Settings
 from hoodreach.sources import stores, tables
-from hoodreach.sources.workbooks import open_deliveries
+from hoodreach.sources.workbooks import open_deliveries, read_folder
 
 # A block's id starts with that of its census area.
 AREA_OF_BLOCK = "substring(dbuid, 1, 8) AS dauid"
@@ -35,6 +36,8 @@ class Inputs:
         return self._tables[name].select(*tables.SCHEMAS[name])
 
     def path(self, name: str) -> str:
+        if name == "workbooks" and self.settings.workbook_folder:
+            return str(self.settings.workbook_folder)
         return tables.table_path(self.data_dir, name)
 
     def check(self, *names: str) -> None:
@@ -117,6 +120,8 @@ class Inputs:
 
     def centroids_of(self, blocks: DataFrame) -> DataFrame:
         """``dbuid``, ``x`` and ``y`` of those of the blocks that have an area."""
+        if self.settings.repair_blocks:
+            blocks = repair_shapes(blocks, "dbuid", self.settings.plane)
         return measure_shapes(blocks, self.settings.plane).where("x IS NOT NULL").select("dbuid", "x", "y")
 
     @cached_property
@@ -165,7 +170,9 @@ class Inputs:
     @cached_property
     def deliveries(self) -> DataFrame:
         """All workbooks, checked and unpacked. First use runs that work."""
-        return open_deliveries(self.spread("workbooks"))
+        loose = self.settings.workbook_folder
+        sent = read_folder(self.spark, self.path("workbooks")) if loose else self.spread("workbooks")
+        return open_deliveries(sent, self.settings.other_columns)
 
 
 # The same views in DuckDB's SQL, under the default settings. Each ``*_SQL`` constant beside a job

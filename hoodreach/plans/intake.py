@@ -11,7 +11,7 @@ from hoodreach.operators.geocoding import geocode
 from hoodreach.operators.indicators import facility_counts
 from hoodreach.plans.inputs import Inputs
 from hoodreach.settings import DEFAULTS, Settings
-from hoodreach.sources import workbooks
+from hoodreach.sources import files, workbooks
 from hoodreach.sources.scratch import checkpoint, output_folder
 from hoodreach.sources.stores import store
 
@@ -51,16 +51,19 @@ def workbook_intake_log(spark: SparkSession, data_dir: str, out_dir: str | None
 def take_in_facilities(inputs: Inputs, out_dir: str) -> DataFrame:
     """Set the invalid workbooks aside under ``out_dir`` and return the current facilities of the rest."""
     store(deliveries.rejected(inputs.deliveries), f"{out_dir}/rejected_workbooks")
-    return deliveries.current_facilities(inputs.deliveries, inputs.addresses)
+    gazetteer = inputs.spread("gazetteer") if inputs.settings.freeform_geocoding else None
+    return deliveries.current_facilities(inputs.deliveries, inputs.addresses, gazetteer)
 
 
-def prepare_facilities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_facilities(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store the agencies' current facilities: categorised by their own lookups, numbered and geocoded.
 
     The stored table also has a WGS84 ``point``. Facilities that cannot be located stay, unmatched.
     """
-    out_dir = output_folder(spark, out_dir)
-    return store(take_in_facilities(Inputs(spark, data_dir), out_dir), f"{out_dir}/facilities").drop("point")
+    inputs, out_dir = Inputs(spark, data_dir, settings), output_folder(spark, out_dir)
+    return store(take_in_facilities(inputs, out_dir), f"{out_dir}/facilities").drop("point")
 
 
 def all_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +96,20 @@ def unsettled_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_facility_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the register with the agencies' current lists merged in, keeping every existing id.
 
-    Listed rows without a name or an address go to the table ``rejected_listings``.
+    The first merge starts from the ``facilities`` table, and every later one into the same ``out_dir``
+    from the stored ``register``, so an id once issued always names the same facility. A merge that
+    changes nothing leaves that table untouched. Listed rows without a name or an address go to the
+    table ``rejected_listings``.
     """
     inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    merged, unidentified = deliveries.merge_into_register(inputs.with_extras("facilities"), inputs.deliveries)
+    path = f"{out_dir}/register"
+    is_first = not files.exists(spark, path)
+    register = inputs.with_extras("facilities") if is_first else spark.read.parquet(path)
+    merged, unidentified = deliveries.merge_into_register(register, inputs.deliveries)
     store(unidentified, f"{out_dir}/rejected_listings")
-    return store(merged, f"{out_dir}/register").select("mh_id", *deliveries.LISTING, "action")
+    if is_first or not merged.where("action != 'unchanged'").isEmpty():
+        merged = store(merged, path)
+    return merged.select("mh_id", *deliveries.LISTING, "action")
 
 
 def facility_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -17,8 +17,6 @@ from hoodreach.sources.report_csv import write_report
 from hoodreach.sources.scratch import output_folder
 from hoodreach.sources.stores import stage
 
-_DELIVERY_TABLES = ("workbooks", "gazetteer")
-
 
 def _walks_needed(settings: Settings) -> Search:
     """The least routing from which the report still follows exactly.
@@ -33,17 +31,18 @@ def _walks_needed(settings: Settings) -> Search:
     return Search(k=max(settings.nearest, default=1))
 
 
-def _staged_report(inputs: Inputs, out_dir: str, all_walks: bool = False) -> DataFrame:
+def _staged_report(inputs: Inputs, out_dir: str, nearest_only: bool = False) -> DataFrame:
     """Store the facilities, the walks and the report in turn, each unless it is there from the same inputs."""
     spark, settings = inputs.spark, inputs.settings
-    inputs.check(*_DELIVERY_TABLES, *ROUTING_TABLES, *GEOGRAPHY_TABLES)
+    sent = () if settings.workbook_folder else ("workbooks",)
+    inputs.check(*sent, "gazetteer", *ROUTING_TABLES, *GEOGRAPHY_TABLES)
 
-    delivered = inputs.fingerprint(_DELIVERY_TABLES)
+    delivered = inputs.fingerprint(["workbooks", "gazetteer"], settings.freeform_geocoding, settings.other_columns)
     facilities = stage(spark, f"{out_dir}/facilities", delivered, lambda: take_in_facilities(inputs, out_dir))
 
-    search = Search() if all_walks else _walks_needed(settings)
+    name, search = ("nearest_facility_walks", _walks_needed(settings)) if nearest_only else ("facility_walks", Search())
     routed = routing_fingerprint(inputs, delivered, search)
-    walks = stage(spark, f"{out_dir}/walk_distances", routed, lambda: walks_to(inputs, facilities, "mh_id", search))
+    walks = stage(spark, f"{out_dir}/{name}", routed, lambda: walks_to(inputs, facilities, "mh_id", search))
 
     measured = inputs.fingerprint(GEOGRAPHY_TABLES, routed, settings)
     return stage(spark, f"{out_dir}/access_report", measured, lambda: build_report(inputs, facilities, walks))
@@ -55,19 +54,21 @@ def refresh_access_report(
     out_dir: str | None = None,
     city: str | None = None,
     run_date: date | None = None,
-    all_walks: bool = False,
+    nearest_only: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Geocode the current workbooks, route the blocks to them, and publish the report for ``run_date``.
 
-    ``out_dir`` receives the tables ``rejected_workbooks``, ``facilities``, ``walk_distances`` and
-    ``access_report``, and the dated CSV file. ``walk_distances`` holds the walks that the report
-    uses, or with ``all_walks`` every reachable pair. A table already finished from the same inputs
-    is reused, so a stopped run resumes, and a second city or a new census total reroutes nothing.
+    ``out_dir`` receives the tables ``rejected_workbooks``, ``facilities``, ``facility_walks`` (every
+    reachable pair) and ``access_report``, and the dated CSV file. With ``nearest_only``, just the walks
+    that the report uses are routed, and stored as ``nearest_facility_walks``; the report is the same.
+
+    A table already finished from the same inputs is reused, so a stopped run resumes, and a second
+    city or a new census total reroutes nothing.
     """
     settings = replace(settings, city=city or settings.city)
     out_dir = output_folder(spark, out_dir)
-    report = _staged_report(Inputs(spark, data_dir, settings), out_dir, all_walks)
+    report = _staged_report(Inputs(spark, data_dir, settings), out_dir, nearest_only)
     write_report(report, published_variables(settings), out_dir, run_date)
     return report
 

@@ -60,14 +60,12 @@ def _measure(
     counts = indicators.facility_counts(nearby, {COUNT: 0, "n_nearby": settings.buffer_m}, by(nearby))
     table = frame.join(counts, [*by(nearby), "area"], "left")
     columns = [F.zeroifnull(COUNT).alias(COUNT), indicators.per_residents("n_nearby", "total_pop").alias(RATE)]
-    if ks:
-        pairs = indicators.least_distances(walks, by(walks))
-        distances = indicators.weighted_distances(pairs, residents, ks, by(walks))
-        table = table.join(distances, [*by(walks), "area"], "left")
+    if ks or with_coverage:
+        seconds = settings.walk_seconds if with_coverage else None
+        reach = indicators.distances_and_coverage(walks, residents, ks, seconds, by(walks))
+        table = table.join(reach, [*by(walks), "area"], "left")
         columns += map(indicators.distance_name, ks)
     if with_coverage:
-        covered = indicators.covered_populations(walks, residents, {"covered_pop": settings.walk_seconds}, by(walks))
-        table = table.join(covered, [*by(walks), "area"], "left")
         table = table.join(indicators.linked_populations(residents), "area", "left")
         columns.append(indicators.per_residents("covered_pop", "linked_pop", 100).alias(coverage_name(settings)))
     return table.select(*by(frame), "area", *columns)
@@ -160,11 +158,13 @@ def publish_edition_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     return publish_report_csv(spark, data_dir, out_dir, EDITION_DATE)
 
 
-def report_wide(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The report as a table laid out like the CSV file: a row per variable, a column per neighbourhood."""
+def report_wide(
+    spark: SparkSession, data_dir: str, page_hoods: int = reshape.PAGE_HOODS, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The report laid out like the CSV file, a row per variable, in pages of ``page_hoods`` neighbourhoods."""
     report = checkpoint(build_report(*_register_inputs(spark, data_dir, settings)))
     line = F.array_position(F.lit(published_variables(settings)), F.col("variable"))
-    return reshape.to_wide(report, first_hood=CITY_ID).orderBy(line)
+    return reshape.to_wide(report, CITY_ID, page_hoods).orderBy("page", line)
 
 
 def category_indicators(

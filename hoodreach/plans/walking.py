@@ -22,7 +22,8 @@ ROUTING_TABLES = ("census_blocks", "walk_nodes", "walk_edges")
 
 def routing_fingerprint(inputs: Inputs, *parameters: object) -> str:
     """A token for all that stored walks depend on, other than their destinations."""
-    return inputs.fingerprint(ROUTING_TABLES, inputs.settings.snap_m, inputs.settings.plane, *parameters)
+    settings = inputs.settings
+    return inputs.fingerprint(ROUTING_TABLES, settings.snap_m, settings.plane, settings.repair_blocks, *parameters)
 
 
 def nearest_of_each_category(settings: Settings) -> Search:

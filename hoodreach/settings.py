@@ -56,6 +56,11 @@ class Settings:
         own_category_walks: Whether a category's distance and coverage indicators count only its
             own facilities. The published series counts every facility, so this is off.
         plane: The metric plane in which lengths and areas are measured.
+        workbook_folder: A folder of XLSX files, a subfolder per agency, to read instead of the workbooks table.
+        freeform_geocoding: Whether a facility whose address has no exact match is placed by forgiving
+            units, abbreviations and typing errors. The facility table then tells each one's ``precision``.
+        other_columns: Whether the facility table carries the sheets' further columns, as a map by header.
+        repair_blocks: Whether faulty block shapes are repaired before their centroids are taken.
     """
 
     city: str = "VELDMOOR"
@@ -69,6 +74,10 @@ class Settings:
     unpublished_pattern: str | None = UNPUBLISHED_PATTERN
     own_category_walks: bool = False
     plane: Plane = MTM_ZONE_9
+    workbook_folder: str | None = None
+    freeform_geocoding: bool = False
+    other_columns: bool = False
+    repair_blocks: bool = False
 
     def __post_init__(self) -> None:
         if not self.categories:

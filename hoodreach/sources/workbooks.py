@@ -84,16 +84,27 @@ def lookup_rows(decoded: DataFrame, sheet: int = 2) -> DataFrame:
     return decoded.selectExpr("workbook_id", f"inline({_complete_lookup_rows(sheet)})")
 
 
-def open_deliveries(workbooks: DataFrame) -> DataFrame:
+def _other_cells(sheet: int) -> str:
+    """Formula for a map of the ``row``'s filled cells outside the listing. Of equal headers, the leftmost counts."""
+    header, listing = f"get(sheet_{sheet}, 0).cells", ", ".join(map(repr, LISTING_HEADERS.values()))
+    cells = f"transform({header}, (name, i) -> struct(name AS name, get(row.cells, i) AS text))"
+    wanted = f"cell.text IS NOT NULL AND cell.name NOT IN ({listing}) AND array_position({header}, cell.name) = i + 1"
+    return f"map_from_entries(filter({cells}, (cell, i) -> {wanted}))"
+
+
+def open_deliveries(workbooks: DataFrame, other_columns: bool = False) -> DataFrame:
     """Check and unpack every workbook, once.
 
     In place of ``xlsx`` each row gets the ``digest`` of its bytes, the arrays ``listed`` and
     ``lookup``, and a ``fault`` that is null if the workbook is valid, and otherwise ``unreadable``
-    (with the ``problem``), ``no_lookup_sheet`` or ``missing_column``.
+    (with the ``problem``), ``no_lookup_sheet`` or ``missing_column``. With ``other_columns``, each
+    listed facility has a map of that name from the sheet's further headers to its cells.
     """
     decoded = decode(workbooks.withColumn("digest", F.sha2("xlsx", 256)), (1, 2))
     lacks_header = " OR ".join(f"_at_{c} < 0" for c, header in LISTING_HEADERS.items() if header in REQUIRED_HEADERS)
     listing = ", ".join(f"get(row.cells, _at_{column}) AS {column}" for column in LISTING_HEADERS)
+    if other_columns:
+        listing += f", {_other_cells(1)} AS other_columns"
     opened = _with_header_places(decoded, 1, LISTING_HEADERS).selectExpr(
         *(f"`{column}`" for column in decoded.drop("sheet_1", "sheet_2").columns),
         f"""CASE WHEN problem IS NOT NULL THEN 'unreadable'

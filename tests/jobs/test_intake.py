@@ -1,8 +1,10 @@
 from collections import Counter, defaultdict
+from datetime import datetime
 
 from hoodreach.operators.deliveries import merge_into_register
 from hoodreach.plans import intake
 from hoodreach.plans.inputs import Inputs
+from tests.support import samples
 from tests.support.compare import assert_same_rows
 from tests.support.world import CATEGORIES, text_key
 
@@ -83,6 +85,27 @@ def test_merge_facility_deliveries(spark, world, tmp_path):
     assert_same_rows(again, register.drop("action").selectExpr("*", "'unchanged'"))
 
 
+def test_issued_ids_survive_later_merges(spark, tmp_path):
+    def workbook(workbook_id, agency, *names):
+        rows = [[name, "Clinic", "1 Elm St"] for name in names]
+        return workbook_id, agency, "", datetime(2024, 4, workbook_id), samples.xlsx([samples.HEADER, *rows], samples.LOOKUP)
+
+    def merge():
+        return intake.merge_facility_deliveries(spark, folder, out).select("mh_id", "facility_name", "action")
+
+    register = [(7, "Old", "Clinic", "2 Elm St", None, None, None)]
+    tables = {"facilities": register, "workbooks": [workbook(2, "north", "Ash", "Oak")]}
+    folder, out = samples.write_tables(tmp_path / "in", tables), tmp_path / "out"
+    assert_same_rows(merge(), [(7, "Old", "unchanged"), (8, "Ash", "inserted"), (9, "Oak", "inserted")])
+
+    samples.add_file(folder, "workbooks", [workbook(1, "south", "Fir"), workbook(3, "north", "Yew", "Oak")])
+    ids = [(7, "Old"), (8, "Ash"), (9, "Oak"), (10, "Fir"), (11, "Yew")]
+    assert_same_rows(merge(), [(mh_id, name, "inserted" if mh_id > 9 else "unchanged") for mh_id, name in ids])
+    written = set((out / "register").iterdir())
+    assert_same_rows(merge(), [(*row, "unchanged") for row in ids])
+    assert set((out / "register").iterdir()) == written
+
+
 def test_facility_history(spark, world):
     expected = []
     for agency, sent in world.valid_by_agency.items():

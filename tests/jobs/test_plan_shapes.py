@@ -42,6 +42,12 @@ def test_the_report_reads_the_router_log_once_and_only_what_it_needs(spark, roug
     assert all("EqualTo(city,VELDMOOR)" in scan for scan in scans_of(plan, "hoods"))
 
 
+@pytest.mark.parametrize("job", [report.category_indicators, report.all_cities_access])
+def test_distances_and_coverage_share_one_scan_of_the_router_log(spark, rough, monkeypatch, job):
+    monkeypatch.setattr(report, "store", lambda rows, path: rows)
+    assert len(scans_of(final_plan(job(spark, rough.folder)), "router_results")) == 1
+
+
 def test_the_time_limit_reaches_the_scan(spark, rough):
     (scan,) = scans_of(final_plan(access.coverage_by_minutes(spark, rough.folder)), "router_results")
     assert "LessThanOrEqual(time_s,1800)" in scan

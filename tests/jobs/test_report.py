@@ -7,6 +7,7 @@ import pytest
 
 from hoodreach.plans import report, supply
 from hoodreach.plans.refresh import refresh_access_report, report_changes
+from hoodreach.plans.walking import block_walk_distances
 from hoodreach.settings import DEFAULTS, Category
 from hoodreach.sources.tables import SchemaError
 from tests.support import samples
@@ -55,6 +56,16 @@ def test_refresh(spark, world, tmp_path):
     assert (tmp_path / "access_report_2024-01-02.csv").read_text().splitlines() == csv_lines(expected)
     rejected = spark.read.parquet(str(tmp_path / "rejected_workbooks")).select("workbook_id", "status")
     assert_same_rows(rejected, [(i, world.fault(i)) for i in world.sheets if world.fault(i)])
+    walks = spark.read.parquet(str(tmp_path / "facility_walks"))
+    assert_same_rows(walks, world.walks_to(world.positions(world.prepared())))
+
+
+def test_routing_only_the_nearest_gives_the_same_report_and_replaces_no_other_walks(spark, rough, tmp_path):
+    block_walk_distances(spark, rough.folder, tmp_path)
+    result = refresh_access_report(spark, rough.folder, tmp_path, nearest_only=True)
+    assert_same_rows(result, rough.report(refreshed_variables(rough)))
+    assert {path.name for path in tmp_path.glob("*walk*/")} == {"walk_distances", "nearest_facility_walks"}
+    assert_same_rows(spark.read.parquet(str(tmp_path / "walk_distances")), rough.walks)
 
 
 def test_refresh_redoes_only_what_is_unfinished_or_changed(spark, rough, tmp_path):
@@ -67,19 +78,20 @@ def test_refresh_redoes_only_what_is_unfinished_or_changed(spark, rough, tmp_pat
         assert_same_rows(result, world.report(refreshed_variables(world)))
         return {path.parent.name for path in set(out.glob("*/part-*")) - before}
 
-    assert recomputed() == {"rejected_workbooks", "facilities", "walk_distances", "access_report"}
+    assert recomputed() == {"rejected_workbooks", "facilities", "facility_walks", "access_report"}
     assert recomputed() == set()
     assert len(list(out.glob("access_report_*.csv"))) == 1
 
     # What a stop during routing leaves behind, and a census table that has changed meanwhile.
-    next(out.glob("walk_distances/_finished-*")).unlink()
-    next(out.glob("walk_distances/part-*")).write_bytes(b"cut off")
+    next(out.glob("facility_walks/_finished-*")).unlink()
+    next(out.glob("facility_walks/part-*")).write_bytes(b"cut off")
     samples.add_file(folder, "block_pop", [(f"{rough.area_links[0].dauid}777", 5)])
-    assert recomputed() == {"walk_distances", "access_report"}
+    assert recomputed() == {"facility_walks", "access_report"}
 
 
 def test_refresh_can_count_only_a_categorys_own_facilities(spark, rough):
-    result = refresh_access_report(spark, rough.folder, settings=replace(DEFAULTS, own_category_walks=True))
+    settings = replace(DEFAULTS, own_category_walks=True)
+    result = refresh_access_report(spark, rough.folder, nearest_only=True, settings=settings)
     assert_same_rows(result, rough.report(refreshed_variables(rough, own_walks=True)))
 
 
@@ -147,9 +159,9 @@ def test_other_layouts_hold_the_same_values(spark, rough):
     assert side_by_side.columns == ["hood_id", *names]
     assert_same_rows(side_by_side, [(area, *(values[name, area] for name in names)) for area in rough.areas])
 
-    wide = report.report_wide(spark, rough.folder)
-    assert wide.columns == ["variable", *sorted(rough.areas)]
-    cells = [(row.variable, area, row[area]) for row in wide.collect() for area in rough.areas]
+    pages = report.report_wide(spark, rough.folder, page_hoods=3).collect()
+    assert [hood_id for page in pages[::13] for hood_id in page.hood_ids] == sorted(rough.areas)
+    cells = [(page.variable, *cell) for page in pages for cell in zip(page.hood_ids, page["values"], strict=True)]
     assert csv_lines(cells) == csv_lines(rough.report(values))
 
 

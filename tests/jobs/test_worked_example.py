@@ -5,9 +5,13 @@ from datetime import datetime
 
 import pytest
 
-from hoodreach.plans.report import publish_report_csv
+from hoodreach.operators.indicators import distance_spread
+from hoodreach.plans import access, catchments, population, register, router_log
+from hoodreach.plans.report import indicators_by_category, publish_report_csv
 from hoodreach.settings import DEFAULTS, Category
+from hoodreach.streaming import answers
 from tests.support import geometry, samples
+from tests.support.compare import assert_same_rows
 
 HOODS = {"3001": ("VELDMOOR", 100), "3002": ("VELDMOOR", 500), "3006": ("VELDMOOR", 0), "4001": ("ELSEWHERE", 70)}
 
@@ -38,6 +42,7 @@ def folder(tmp_path_factory):
         "hood_pop": [(hood_id, "", pop) for hood_id, (_, pop) in HOODS.items()],
         "area_links": [(f"0000{hood_id}", hood_id) for hood_id in HOODS],
         "block_pop": [(dbuid, pop) for dbuid, (pop, _, _) in BLOCKS.items()],
+        "census_blocks": [(dbuid, None) for dbuid in BLOCKS],
         "facilities": [(i, "", kind, "", "", *degrees(x, 500)[::-1]) for i, (kind, x) in FACILITIES.items()],
         "facility_types": [("Therapy", "Counselling"), ("Clinic", "MH services")],
         "router_results": [(*walk, walk[2] * 4 // 5, datetime(2024, 3, 4)) for walk in walks],
@@ -67,3 +72,76 @@ def test_published_lines(spark, folder, own_category_walks, nearest_1, nearest_3
         f"c_dist_closest_3_popwt,{nearest_3}",
         f"c_pct_within_15_mins,{covered}",
     ]
+
+
+# Metres from the four blocks to facilities 1 to 5. Fifteen minutes reach 1,125 m.
+#   A, 100 residents:   300   750  1300  2300  3300
+#   B, 100 residents:   700   250   300  1300  2300
+#   C, 400 residents:  1800  1350   800  1000  2000
+#   D,   0 residents:  2100  1650  1100   100   900
+A, B, C, D = BLOCKS
+
+
+def test_indicators_are_rounded_to_three_decimals(spark, folder):
+    settings = replace(DEFAULTS, categories=(Category("Counselling", "c_", (3,)),), own_category_walks=True)
+    assert sorted(indicators_by_category(spark, folder, settings).drop("category").collect()) == [
+        ("0", 2, 3.333, 1.217, 33.333),
+        ("3001", 2, 20.0, 0.525, 100.0),
+        ("3002", 0, 2.0, 1.355, 20.0),
+        ("3006", 0, None, None, None),
+    ]
+
+
+def test_percentiles_and_gini(spark, folder):
+    # The Gini coefficient is the sum of the differences over all pairs of people, over people times metres walked.
+    city = (100 * 100 * 50 + 100 * 400 * 500 + 100 * 400 * 550) / (600 * 375_000)
+    expected = [
+        ("0", 600, 800, 800, city),
+        ("3001", 100, 300, 300, 0.0),
+        ("3002", 500, 800, 800, 100 * 400 * 550 / (500 * 345_000)),
+    ]
+    assert_same_rows(access.access_inequality(spark, folder), expected)
+
+
+def test_a_percentile_is_the_least_distance_that_covers_its_share(spark):
+    blocks = [(["x"], pop, metres) for pop, metres in [(50, 100), (39, 200), (1, 300), (10, 400), (0, 1)]]
+    table = spark.createDataFrame(blocks, "areas array<string>, pop bigint, distance_m bigint")
+    assert_same_rows(distance_spread(table, (50, 51, 90, 91)).drop("gini"), [("x", 100, 100, 200, 300, 400)])
+
+
+def test_who_depends_on_each_facility(spark, folder):
+    impact = [("Counselling", 1, 200, 0), ("Counselling", 2, 200, 0), ("MH services", 3, 500, 500)]
+    assert_same_rows(catchments.facility_closure_impact(spark, folder), impact)
+    nearest_to = [(1, 1, 100, 300.0), (2, 1, 100, 250.0), (3, 1, 400, 800.0), (4, 1, 0, None), (5, 0, 0, None)]
+    assert_same_rows(catchments.facility_catchments(spark, folder), nearest_to)
+
+
+def test_shared_supply(spark, folder):
+    # Facilities 1 to 4 are shared by 200, 200, 500 and 400 people, which gives 5, 5, 2 and 2.5 per 1,000.
+    found = [(row[0], row[-1]) for row in catchments.shared_supply_access(spark, folder).collect()]
+    assert_same_rows(found, [(A, 5.0 + 5), (B, 5.0 + 5 + 2), (C, 2 + 2.5), (D, 2 + 2.5)])
+
+
+def test_distances(spark, folder):
+    assert_same_rows(access.nearest_facilities(spark, folder, k=2).where(f"dbuid = '{B}'"), [(B, 1, 2, 250), (B, 2, 3, 300)])
+    by_k = [("0", 2, 440 / 600), ("3001", 2, 0.525), ("3002", 2, 0.775), ("3006", 2, None)]
+    assert_same_rows(access.weighted_nearest_distance(spark, folder, ks=[2]), by_k)
+    scoped = access.category_scoped_distances(spark, folder).where("k = 1 AND hood_id = '0'")
+    assert_same_rows(scoped, [("MH services", 1, "0", 600, 0.8)])
+
+
+def test_coverage(spark, folder):
+    by_minutes = access.coverage_by_minutes(spark, folder).where("category = 'MH services' AND hood_id = '0'")
+    assert_same_rows(by_minutes.select("minutes", "covered_pop"), [(5, 100), (10, 100), (15, 500), (20, 600), (30, 600)])
+    worst = [("Counselling", "3002", 400), ("MH services", "3001", 100), ("Support Group", "3002", 500)]
+    unmasked = access.underserved_hoods(spark, folder, top=1, settings=replace(DEFAULTS, masked_hoods=()))
+    assert_same_rows(unmasked.select("category", "hood_id", "unserved_pop"), worst)
+    streamed = answers.stream_hood_coverage(spark, folder).where("hood_id = '3002'")
+    assert_same_rows(streamed, [("Counselling", "3002", 1, 100, 20.0), ("MH services", "3002", 2, 500, 100.0)])
+
+
+def test_counts(spark, folder):
+    assert_same_rows(register.count_by_category(spark, folder), [("Counselling", 2), ("MH services", 1), (None, 2)])
+    assert_same_rows(population.population_with_total(spark, folder).where("hood_id = '0'"), [("0", 670)])
+    assert router_log.routing_gaps(spark, folder, needed=5).isEmpty()
+    assert_same_rows(router_log.routing_gaps(spark, folder).where("pop = 400"), [(C, "too_few", 5, 400)])

@@ -70,14 +70,22 @@ def test_reshaping_keeps_missing_values(spark):
     table = spark.createDataFrame([("3001", 2, 1.5), ("x.y", None, 2.5)], "hood_id string, n int, pct double")
     long = reshape.to_long(reshape.with_prefix(table, "a.", "hood_id"), ["hood_id"])
     masked = reshape.mask_values(long, "pct", [3001, 3002])
-    assert_same_rows(reshape.to_wide(masked, first_hood="x.y"), [("a.n", None, 2.0), ("a.pct", 2.5, None)])
+    wide = [("a.n", 1, ["x.y", "3001"], [None, 2.0]), ("a.pct", 1, ["x.y", "3001"], [2.5, None])]
+    assert_same_rows(reshape.to_wide(masked, first_hood="x.y"), wide)
     assert reshape.exclude_variables(long, "pct").count() == 2
-    with pytest.raises(ValueError, match="more than 1 neighbourhoods"):
-        reshape.to_wide(long, first_hood="0", max_columns=1)
     with pytest.raises(Exception, match="DUPLICATED_MAP_KEY"):
         reshape.to_wide(long.union(long), first_hood="0").collect()
 
 
+def test_the_wide_form_has_every_cell_of_any_number_of_neighbourhoods(spark):
+    long = spark.range(12_345).selectExpr("explode(array('a', 'b')) AS variable", "string(id) AS hood_id", "id / 2 AS value")
+    pages = reshape.to_wide(long, first_hood="77").orderBy("variable", "page").collect()
+    assert [len(page.hood_ids) for page in pages] == ([1000] * 12 + [345]) * 2
+    in_order = ["77", *sorted(str(no) for no in range(12_345) if no != 77)]
+    cells = [(page.variable, *cell) for page in pages for cell in zip(page.hood_ids, page["values"], strict=True)]
+    assert cells == [(variable, hood_id, int(hood_id) / 2) for variable in "ab" for hood_id in in_order]
+
+
 @pytest.mark.parametrize("training, expected", [("false", (None, None)), ("id = 0", ("only", 1.0))])
 def test_classifying_with_too_few_examples(spark, training, expected):
     rows = spark.range(2).selectExpr("id", "IF(id = 0, NULL, 'unseen words') AS text", "'only' AS label")
