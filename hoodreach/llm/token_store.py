@@ -74,8 +74,8 @@ def write_token_store(
     """
     spark = documents.sparkSession
     encode = partial(_encode_shard, encode=shared_encoder(spark, vocabulary, end_id))
-    # The serial number lets a range end in the middle of a great many equal rows.
-    ties = {"digest": F.xxhash64("text"), "serial": F.monotonically_increasing_id()}
+    # A row's origin lets a range end in the middle of a great many equal rows, and is the same in a repeated task.
+    ties = {"digest": F.xxhash64("text"), "origin": F.spark_partition_id()}
     ordered = ids_and_texts(documents).withColumns(ties).orderBy("doc_id", *ties).drop(*ties)
     encoded = ordered.mapInArrow(encode, _ENCODED).withColumn("shard", F.spark_partition_id())
     with dropping_shuffle_files(spark):
