@@ -22,6 +22,8 @@ def in_slices(batches: Iterable[pa.RecordBatch], *columns: str, size: int = SLIC
         for start, end in pairwise([0, *cuts, batch.num_rows]):
             if end > start:
                 yield batch.slice(start, end - start)
+    # The worker may now idle through stages that need the executor's memory.
+    pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
