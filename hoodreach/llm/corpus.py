@@ -34,7 +34,8 @@ def document_key(documents: DataFrame) -> Column:
     """A ``doc`` column that is never null, to join results back to ``documents`` and to order them.
 
     It pairs the id with a digest of the text, which keeps texts under a null or repeated id apart.
-    Where the ids alone do that, the digest is 0 and takes almost no room in a shuffle.
+    Where the ids alone do that, the digest is 0 and takes almost no room in a shuffle. Select it
+    before exploding a text: beside a generator, it would hash the text again for every generated row.
     """
     n_rows, n_ids = documents.agg(F.count("*"), F.count_distinct("doc_id")).first()
     digest = F.lit(0).cast("bigint") if n_rows == n_ids else F.xxhash64(whole_text())

@@ -38,7 +38,7 @@ def _repeated_spans(documents: DataFrame, key: Column, width: int) -> DataFrame:
     """``doc`` and its ``removed`` spans of line numbers, for the documents that repeat a window."""
     if width < 1:
         raise ValueError(f"a window needs at least one line, got {width}")
-    windows = scratch_table(documents.select(key, F.inline(_windows(width))))
+    windows = scratch_table(documents.select(key, "text").select("doc", F.inline(_windows(width))))
     place = F.struct("doc", "start")
     # Each task reduces a common window to one row before the shuffle, and the join back can be split.
     firsts = windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")

@@ -46,7 +46,8 @@ def build_index(documents: DataFrame, path: str | None = None) -> PhraseIndex:
     """Store a posting for every term of every document, at a new ``path`` or else for this session."""
     key = document_key(documents)
     postings = (
-        documents.select(key, F.posexplode(terms_of_text()).alias("position", "word"))
+        documents.select(key, "text")
+        .select("doc", F.posexplode(terms_of_text()).alias("position", "word"))
         .select(F.xxhash64("word").alias("term"), "doc.*", "position")
         .sortWithinPartitions("term")
     )
