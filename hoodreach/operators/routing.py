@@ -164,7 +164,8 @@ def _settle_gates(network: Network, seeds: DataFrame, search: Search) -> DataFra
         return [zone for (zone,) in gates.join(news, PIECE, "semi").select("_zone").distinct().collect()]
 
     with files.staging_folder(spark, shared_folder(spark)) as folder:
-        known = partial(read_stored, spark, f"{folder}/costs", f"{seeds.schema.toDDL()}, _found_in bigint, _zone bigint")
+        costs = f"{folder}/costs"
+        known = partial(read_stored, spark, costs, f"{seeds.schema.toDDL()}, _found_in bigint, _zone bigint")
         improved, news = seeds.limit(0), _in_pieces(seeds, network.members)
         n_exchanges = 0
         while zones := zones_around(news):
@@ -174,7 +175,7 @@ def _settle_gates(network: Network, seeds: DataFrame, search: Search) -> DataFra
             rivals = known().where(F.col("_zone").isin(zones)).unionByName(offers)
             spent, improved = improved, scratch_table(_least(rivals, search).where("_found_in IS NOT NULL"))
             release(spent)
-            improved.drop("_found_in").write.mode("append").partitionBy("_zone").parquet(f"{folder}/costs")
+            improved.drop("_found_in").write.mode("append").partitionBy("_zone").parquet(costs)
             news = _in_pieces(improved, gates).where("_chunk != _found_in")
             n_exchanges += 1
         settled = scratch_table(_least(known(), search).select(*seeds.columns))

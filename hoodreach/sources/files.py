@@ -78,28 +78,26 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-@contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new hidden folder under ``parent``. Only that new folder is removed afterwards."""
-    path = f"{parent}/_staging-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    try:
-        yield path
-    finally:
-        file_system.delete(location, True)
+class OwnFolder:
+    """A new, randomly named ``path`` under ``parent``: the only kind of folder that this library deletes."""
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
+        self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
 
-def session_folder(spark: SparkSession, parent: str) -> str:
-    """A new folder under ``parent``. Only that new folder is removed when the application ends."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
 
+    def remove_on_exit(self) -> None:
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder whose random name this run made up itself. Never for a path that was given."""
-    file_system, location = _locate(spark, path)
-    file_system.delete(location, True)
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The path of a new hidden folder under ``parent``. Only that new folder is removed afterwards."""
+    folder = OwnFolder(spark, parent, "_staging-")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()

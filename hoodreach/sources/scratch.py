@@ -16,8 +16,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SCRATCH_OPTIONS = {"parquet.page.size.row.check.min": "1"}
 
 _lock = threading.Lock()
-_scratch_folders: WeakKeyDictionary = WeakKeyDictionary()
-_scratch_paths: WeakKeyDictionary = WeakKeyDictionary()
+_session_folders: WeakKeyDictionary = WeakKeyDictionary()
+_table_folders: WeakKeyDictionary = WeakKeyDictionary()
 _open_blocks: WeakKeyDictionary = WeakKeyDictionary()
 _cleanup_before: WeakKeyDictionary = WeakKeyDictionary()
 
@@ -66,12 +66,18 @@ def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before[spark])
 
 
+def _scratch_folder(spark: SparkSession) -> files.OwnFolder:
+    with _lock:
+        if spark.sparkContext not in _session_folders:
+            folder = files.OwnFolder(spark, shared_folder(spark), "scratch-")
+            folder.remove_on_exit()
+            _session_folders[spark.sparkContext] = folder.path
+    return files.OwnFolder(spark, _session_folders[spark.sparkContext])
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder. What is written there goes when the application ends."""
-    with _lock:
-        if spark.sparkContext not in _scratch_folders:
-            _scratch_folders[spark.sparkContext] = files.session_folder(spark, shared_folder(spark))
-    return f"{_scratch_folders[spark.sparkContext]}/{uuid.uuid4().hex}"
+    return _scratch_folder(spark).path
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
@@ -81,16 +87,16 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     small enough to broadcast, and in a loop the number grows until planning itself stalls.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    folder = _scratch_folder(spark)
     with dropping_shuffle_files(spark):
-        rows.write.options(**_SCRATCH_OPTIONS).parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _scratch_paths[table] = path
+        rows.write.options(**_SCRATCH_OPTIONS).parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _table_folders[table] = folder
     return table
 
 
 def release(*tables: DataFrame) -> None:
     """Delete tables that ``scratch_table`` returned and that no plan will read again. Others are left alone."""
     for table in tables:
-        if path := _scratch_paths.pop(table, None):
-            files.remove_own(table.sparkSession, path)
+        if folder := _table_folders.pop(table, None):
+            folder.remove()

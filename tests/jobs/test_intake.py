@@ -87,8 +87,8 @@ def test_merge_facility_deliveries(spark, world, tmp_path):
 
 def test_issued_ids_survive_later_merges(spark, tmp_path):
     def workbook(workbook_id, agency, *names):
-        rows = [[name, "Clinic", "1 Elm St"] for name in names]
-        return workbook_id, agency, "", datetime(2024, 4, workbook_id), samples.xlsx([samples.HEADER, *rows], samples.LOOKUP)
+        rows = [samples.HEADER, *([name, "Clinic", "1 Elm St"] for name in names)]
+        return workbook_id, agency, "", datetime(2024, 4, workbook_id), samples.xlsx(rows, samples.LOOKUP)
 
     def merge():
         return intake.merge_facility_deliveries(spark, folder, out).select("mh_id", "facility_name", "action")

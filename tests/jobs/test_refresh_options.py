@@ -24,7 +24,8 @@ def degrees(x, y):
 @pytest.fixture
 def folder(tmp_path):
     # The block's second ring lies outside its first. As a hole it pushes the centroid west, and as land east.
-    block = [[[degrees(*corner) for corner in ring] for ring in (samples.square(100, -100, 200), samples.square(650, -50, 100))]]
+    rings = samples.square(100, -100, 200), samples.square(650, -50, 100)
+    block = [[[degrees(*corner) for corner in ring] for ring in rings]]
     tables = {
         "census_blocks": [("00000001001", block)],
         "walk_nodes": [(no, 360_000.0 + 100 * no, 5_020_000.0) for no in range(10)],
@@ -59,7 +60,8 @@ def test_each_option_is_off_by_default_and_redoes_the_stages_that_it_affects(spa
     assert_same_rows(stored("facility_walks", "mh_id", "distance_m"), [(1, 200), (2, 600)])
 
     switch_on(other_columns=True)
-    assert dict(stored("facilities", "mh_id", "other_columns").collect()) == {1: {"Places": "12", "Phone": "front desk"}, 2: {}}
+    carried = dict(stored("facilities", "mh_id", "other_columns").collect())
+    assert carried == {1: {"Places": "12", "Phone": "front desk"}, 2: {}}
 
 
 def test_a_refresh_can_start_from_loose_files_and_notices_new_ones(spark, folder, tmp_path):

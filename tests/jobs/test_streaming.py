@@ -95,7 +95,8 @@ def test_the_gazetteer_and_the_neighbourhoods_are_prepared_once(spark, rough, tm
 
 def test_a_batch_reads_only_the_covered_blocks_of_its_own_districts(spark, tmp_path, monkeypatch):
     west, east, further_east = "11111111001", "22222222001", "22222222002"
-    batches = [[(dbuid, 1, 60, 60, datetime(2024, 3, 4)) for dbuid in b] for b in ([west], [east], [east, further_east])]
+    arrivals = [west], [east], [east, further_east]
+    batches = [[(dbuid, 1, 60, 60, datetime(2024, 3, 4)) for dbuid in blocks] for blocks in arrivals]
     tables = {
         "hoods": [("5", "", "VELDMOOR", [])],
         "area_links": [(west[:8], "5"), (east[:8], "5")],

@@ -123,7 +123,8 @@ def test_shared_supply(spark, folder):
 
 
 def test_distances(spark, folder):
-    assert_same_rows(access.nearest_facilities(spark, folder, k=2).where(f"dbuid = '{B}'"), [(B, 1, 2, 250), (B, 2, 3, 300)])
+    nearest = access.nearest_facilities(spark, folder, k=2).where(f"dbuid = '{B}'")
+    assert_same_rows(nearest, [(B, 1, 2, 250), (B, 2, 3, 300)])
     by_k = [("0", 2, 440 / 600), ("3001", 2, 0.525), ("3002", 2, 0.775), ("3006", 2, None)]
     assert_same_rows(access.weighted_nearest_distance(spark, folder, ks=[2]), by_k)
     scoped = access.category_scoped_distances(spark, folder).where("k = 1 AND hood_id = '0'")
@@ -132,7 +133,8 @@ def test_distances(spark, folder):
 
 def test_coverage(spark, folder):
     by_minutes = access.coverage_by_minutes(spark, folder).where("category = 'MH services' AND hood_id = '0'")
-    assert_same_rows(by_minutes.select("minutes", "covered_pop"), [(5, 100), (10, 100), (15, 500), (20, 600), (30, 600)])
+    covered = [(5, 100), (10, 100), (15, 500), (20, 600), (30, 600)]
+    assert_same_rows(by_minutes.select("minutes", "covered_pop"), covered)
     worst = [("Counselling", "3002", 400), ("MH services", "3001", 100), ("Support Group", "3002", 500)]
     unmasked = access.underserved_hoods(spark, folder, top=1, settings=replace(DEFAULTS, masked_hoods=()))
     assert_same_rows(unmasked.select("category", "hood_id", "unserved_pop"), worst)

@@ -78,7 +78,8 @@ def test_reshaping_keeps_missing_values(spark):
 
 
 def test_the_wide_form_has_every_cell_of_any_number_of_neighbourhoods(spark):
-    long = spark.range(12_345).selectExpr("explode(array('a', 'b')) AS variable", "string(id) AS hood_id", "id / 2 AS value")
+    hoods = spark.range(12_345).selectExpr("string(id) AS hood_id", "id / 2 AS value")
+    long = reshape.for_each(hoods, "variable", ["a", "b"])
     pages = reshape.to_wide(long, first_hood="77").orderBy("variable", "page").collect()
     assert [len(page.hood_ids) for page in pages] == ([1000] * 12 + [345]) * 2
     in_order = ["77", *sorted(str(no) for no in range(12_345) if no != 77)]
