@@ -186,7 +186,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         ranked = scratch_table(
             _offers(gaps, gap_counts, piece_counts)
             .unionByName(state.where(F.col("kind") == _WAITING))
-            .orderBy(F.desc("size"), "kind", "sequence_id", "item")
+            # The last key only lets a range end in the middle of a great many equal rows.
+            .withColumn("range", F.spark_partition_id())
+            .orderBy(F.desc("size"), "kind", "sequence_id", "item", "range")
             .withColumns({"range": F.spark_partition_id(), "rank": F.monotonically_increasing_id()})
         )
         state = scratch_table(_update(_match(ranked), capacity))
