@@ -21,7 +21,10 @@ RANGE_CAPTURES = 200_000
 
 # A record's place makes the order total.
 _ORDER = ("url_key", "captured_at", "page_id", "archive", "offset")
-_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)(?::80|:443|(:\d+))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
+_URL = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?"
+    r"([^/?#]*?)(?::80|:443|(:\d+))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
+)
 
 
 def url_key(url: Column) -> Column:
@@ -107,5 +110,6 @@ def capture_histories(records: DataFrame, range_captures: int = RANGE_CAPTURES)
     shift = F.sum("size").over(Window.orderBy("range")) - 1 - F.col("last")
     shifted = skew_join(merged, ranges.select("range", shift.alias("shift")), ["range"])
     placed = shifted.withColumn("position", F.expr("step + shift"))
-    histories = with_group_totals(placed, ["url_key"], F.min("position").alias("oldest"), F.count("*").alias("n_captures"))
+    extent = F.min("position").alias("oldest"), F.count("*").alias("n_captures")
+    histories = with_group_totals(placed, ["url_key"], *extent)
     return histories.select(*keyed.columns, "position", F.expr("position - oldest + 1 AS capture_no"), "n_captures")

@@ -59,7 +59,9 @@ def find_contamination(index: PhraseIndex, benchmark: DataFrame, width: int = WI
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slop: int = 0
+) -> DataFrame:
     """The rows in which no window of the benchmark occurs, with all their columns."""
     index = build_index(documents)
     contaminated = _quotations(index, benchmark, width, slop).select("doc")

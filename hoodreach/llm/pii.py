@@ -62,7 +62,11 @@ def _scan(batches: Iterator[pa.RecordBatch], tagger: Tagger, redact: bool) -> It
         texts = batch["text"].to_pylist()
         certain = [pattern_spans(text) for text in texts]
         spans = list(map(_combined, certain, tagger.find_spans(texts), texts))
-        found = {"doc_id": batch["doc_id"], "pattern_spans": pa.array(certain, _SPANS), "spans": pa.array(spans, _SPANS)}
+        found = {
+            "doc_id": batch["doc_id"],
+            "pattern_spans": pa.array(certain, _SPANS),
+            "spans": pa.array(spans, _SPANS),
+        }
         yield pa.record_batch(found | ({"text": list(map(redacted, texts, spans))} if redact else {}))
 
 

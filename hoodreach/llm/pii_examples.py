@@ -7,7 +7,7 @@ and harmless look-alikes such as dates, prices and version numbers. All these va
 
 from collections.abc import Sequence
 from random import Random
-from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, punctuation
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits, punctuation
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +21,11 @@ N_EXAMPLES = 16_000
 
 _SNIPPET_CHARS = 240
 _EXAMPLE_CHARS = 64
+_BRACKETS = ((" (", ") "), (" <", "> "), (' "', '" '))
 
 # In a shape, 9 is a digit, O a number up to 255, X a hexadecimal digit, W a word, T a top-level domain,
 # U a capital, A a letter or digit and P a punctuation mark. Everything else stands for itself.
+_CHARACTERS = {"9": digits, "X": hexdigits[:16], "U": ascii_uppercase, "A": ascii_letters + digits, "P": punctuation}
 _PERSONAL_SHAPES = {
     "email": (
         "W@W.T", "W.W@W.T", "W.99@W9.W.T", "W_W9@W-W.T", "UW.UW@W.W.T", "W+W@W.T",
@@ -61,8 +63,6 @@ def sample_snippets(documents: DataFrame, sample_size: int = SAMPLE_DOCUMENTS) -
 
 
 def _filled(shape: str, random: Random) -> str:
-    choices = {"9": digits, "X": "0123456789abcdef", "U": ascii_uppercase, "A": ascii_letters + digits, "P": punctuation}
-
     def fill(symbol: str) -> str:
         if symbol == "W":
             return "".join(random.choices(ascii_lowercase, k=random.randint(2, 10)))
@@ -70,7 +70,7 @@ def _filled(shape: str, random: Random) -> str:
             return str(random.randint(0, random.choice((9, 99, 255, 255))))
         if symbol == "T":
             return random.choice(("com", "org", "net", "edu", "de", "fr", "es", "io", "info"))
-        return random.choice(choices[symbol]) if symbol in choices else symbol
+        return random.choice(_CHARACTERS[symbol]) if symbol in _CHARACTERS else symbol
 
     return "".join(map(fill, shape))
 
@@ -78,8 +78,8 @@ def _filled(shape: str, random: Random) -> str:
 def _planted(plain: str, random: Random) -> Example:
     kind = random.choice([*_PERSONAL_SHAPES, None, None, None])
     value = _filled(random.choice(_PERSONAL_SHAPES[kind] if kind else _HARMLESS_SHAPES), random)
-    opening = random.choice((" ", " ", " ", " ", "\n", ": ", " (", " <", ' "'))
-    closing = {" (": ") ", " <": "> ", ' "': '" '}.get(opening) or random.choice((" ", " ", " ", "\n", ", ", ". ", ".\n"))
+    unbracketed = random.choice((" ", " ", " ", "\n", ": ")), random.choice((" ", " ", " ", "\n", ", ", ". ", ".\n"))
+    opening, closing = unbracketed if random.random() < 0.7 else random.choice(_BRACKETS)
     room = max(_EXAMPLE_CHARS - len(value), 0)
     n_before, cut = random.randint(0, room), random.randint(0, len(plain))
     before = (plain[:cut].rstrip() + opening)[-n_before:] if n_before and random.random() < 0.95 else ""

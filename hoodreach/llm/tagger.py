@@ -205,7 +205,9 @@ class Tagger:
     kinds: tuple[str, ...]
     weights: Weights
 
-    def find_spans(self, texts: Sequence[str], width: int = WINDOW_CHARS, margin: int = MARGIN_CHARS) -> list[list[Span]]:
+    def find_spans(
+        self, texts: Sequence[str], width: int = WINDOW_CHARS, margin: int = MARGIN_CHARS
+    ) -> list[list[Span]]:
         """The spans in each text, from overlapping windows that together cover every character.
 
         Where windows overlap, a character takes the tag from the one that sees more around it. Spans

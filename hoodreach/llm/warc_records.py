@@ -84,9 +84,8 @@ def write_archives(batches: Iterator[pa.RecordBatch], folder: str, archive_bytes
     from the partition alone, so a repeated task only replaces it with the same bytes.
     """
     file_system, path = _locate(folder)
-    captures = (
-        capture for batch in batches for at in range(0, batch.num_rows, 256) for capture in batch.slice(at, 256).to_pylist()
-    )
+    parts = (batch.slice(at, 256) for batch in batches for at in range(0, batch.num_rows, 256))
+    captures = (capture for part in parts for capture in part.to_pylist())
     for serial, first in enumerate(captures):
         name = f"part-{TaskContext.get().partitionId():06}-{serial:04}{SUFFIX}"
         unfinished = f"{path}/_unfinished-{uuid.uuid4().hex}"

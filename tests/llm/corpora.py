@@ -31,7 +31,8 @@ def prose(seed, n_words, per_line=12):
 
 def edited(text, *positions):
     """The text with other words at some positions."""
-    return " ".join(f"x{word}{positions}".replace(" ", "") if at in positions else word for at, word in enumerate(words(text)))
+    mark = "-".join(map(str, positions))
+    return " ".join(word + mark if at in positions else word for at, word in enumerate(words(text)))
 
 
 ODD_ROWS = [
@@ -46,7 +47,7 @@ ODD_ROWS = [
     (9005, prose("twin", 70)),
     (9006, prose("one id", 70)),
     (9006, prose("two texts", 70)),
-    (-7, "İstanbul ΣΊΣΥΦΟΣ KK no break line separator next\x85line nul\x00byte 😀 é 日本語\x1c."),
+    (-7, "İstanbul ΣΊΣΥΦΟΣ K\u212a no\u00a0break line\u2028separator next\x85line nul\x00byte 😀 e\u0301 日本語\x1c."),
     (2**62, prose("long", 30_000)),
     (9007, "again " * 3000),
     (9008, "w" * 20_000),

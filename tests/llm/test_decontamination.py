@@ -48,7 +48,7 @@ def test_hits_equal_brute_force_with_and_without_broadcasts(spark, configured, m
     rows = [(at, babble(25)) for at in range(120)] + ODD_ROWS
     items = [(at, babble(7)) for at in range(8, 20)]
     items += [(1, None), (2, "?!"), (3, "ONE"), (3, prose("twin", 9)), (None, prose("no id", 6)), (4, "again " * 6)]
-    items += [(5, prose("two texts", 5)), (5, prose("two texts", 5)), (6, "never seen words"), (7, "i̇stanbul")]
+    items += [(5, prose("two texts", 5)), (5, prose("two texts", 5)), (6, "never seen words"), (7, "i\u0307stanbul")]
     result = find_contamination(build_index(documents(spark, rows)), benchmark(spark, items), width=4)
     assert_rows(result.drop("hits"), contamination(rows, items, 4))
     assert not runs_python(result)

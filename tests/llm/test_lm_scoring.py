@@ -62,7 +62,8 @@ def babble(random, n_texts):
 @pytest.mark.parametrize("order", [1, 2, 3, 4])
 def test_scores_equal_the_recursive_definition_however_the_work_is_cut(spark, order):
     rows = [*enumerate(babble(Random(order), 120)), (123, "wholly unknown words"), *ODD_ROWS]
-    result = score_documents(documents(spark, rows), F.col("doc_id") % 3 == 0, order, block_bytes=700, shard_ngrams=3000)
+    held_out = F.col("doc_id") % 3 == 0
+    result = score_documents(documents(spark, rows), held_out, order, block_bytes=700, shard_ngrams=3000)
     assert_scores(result, rows, lambda doc_id: doc_id is not None and doc_id % 3 == 0, order)
 
 

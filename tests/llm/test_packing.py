@@ -40,7 +40,8 @@ def best_fit_decreasing(lengths, capacity):
 
 
 def with_lengths(spark, lengths):
-    return spark.createDataFrame([(at // 2, n, "extra") for at, n in enumerate(lengths)], "kind int, length int, size string")
+    rows = [(at // 2, length, "extra") for at, length in enumerate(lengths)]
+    return spark.createDataFrame(rows, "kind int, length int, size string")
 
 
 def test_pieces_take_the_tightest_gap_and_conflicts_go_by_rank(spark):

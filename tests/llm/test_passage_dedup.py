@@ -87,7 +87,8 @@ def test_only_the_first_copy_of_a_common_passage_stays(spark):
     copies = [(at, f"Ünï{at}\n{hot}\n\nend{at}") for at in range(100)]
     rows = [*copies, *ODD_ROWS, (9100, prose("no id", 70)), (9101, "again " * 500), (9102, prose("twin", 70))]
     expected = [(0, 0, copies[0][1]), *((at, 55, f"Ünï{at}\nend{at}") for at in range(1, 100))]
-    expected += [(doc_id, 0, text or "") for doc_id, text in ODD_ROWS] + [(9100, 70, ""), (9101, 500, ""), (9102, 70, "")]
+    expected += [(doc_id, 0, text or "") for doc_id, text in ODD_ROWS]
+    expected += [(9100, 70, ""), (9101, 500, ""), (9102, 70, "")]
     assert_rows(dedup_passages(documents(spark, rows)).select("doc_id", "n_removed_words", "text"), expected)
 
 

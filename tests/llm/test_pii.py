@@ -86,7 +86,8 @@ def test_the_crf_equals_enumerating_every_path():
     weights, random = small_network()
     symbols = random.integers(128, size=(5, 30)).astype(np.uint8)
     scores, paths = emission_scores(weights, symbols), np.array(list(product(range(3), repeat=5)))
-    totals = scores[np.arange(5), paths].sum(axis=1) + weights.transition[paths[:, :-1], paths[:, 1:]].sum(axis=1)[:, None]
+    moves = weights.transition[paths[:, :-1], paths[:, 1:]]
+    totals = scores[np.arange(5), paths].sum(axis=1) + moves.sum(axis=1, keepdims=True)
     best = viterbi(scores, weights.transition)
     assert np.array_equal(best.T, paths[totals.argmax(axis=0)])
     expected_loss = (np.logaddexp.reduce(totals, axis=0) - totals.max(axis=0)).sum()

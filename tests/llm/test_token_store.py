@@ -20,7 +20,8 @@ from tests.llm.corpora import ODD_ROWS, assert_rows, documents, prose
 def test_the_encoder_agrees_with_the_library_even_as_it_forgets_words(vocabulary, by_word):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary))
     encoder, random = Encoder(tokenizer.to_str(), remembered_words=300), Random(0)
-    parts = [*"aAbZsÉßÿ×.,!?;:'1-é日😀Σİ \n\t\x0b\x1c\x85 ́ \x00", "'re", "'LL", "  ", "<|endoftext|>", "the"]
+    parts = [*"aAbZsÉßÿ×.,!?;:'1-é日😀Σİ \n\t\x0b\x1c\x85\u00a0\u0301\u2028\x00"]
+    parts += ["'re", "'LL", "  ", "<|endoftext|>", "the"]
     assert encoder.by_word == by_word
     for _ in range(20):
         texts = ["".join(random.choices(parts, k=random.randrange(40))) for _ in range(100)]

@@ -81,7 +81,8 @@ def test_damaged_unfinished_and_foreign_folders_are_refused(spark, tmp_path):
     (archive,) = folder.glob("*.warc.gz")
     whole = archive.read_bytes()
     # Corrupted on purpose: cut short, and with a changed payload.
-    for damaged in (whole[:-9], gzip.compress(b"WARC/" + gzip.decompress(whole).split(b"WARC/")[2].replace(b"<p", b"<b"))):
+    record = b"WARC/" + gzip.decompress(whole).split(b"WARC/")[2]
+    for damaged in (whole[:-9], gzip.compress(record.replace(b"<p", b"<b"))):
         archive.write_bytes(damaged)
         with pytest.raises(PythonException, match="DamagedArchiveError"):
             read_warc(spark, str(folder)).collect()
@@ -120,7 +121,7 @@ def test_histories_are_in_global_order_even_when_one_url_spans_many_ranges(spark
     histories = [list(history) for _, history in groupby(index, lambda row: row.url_key)]
     assert len(histories) == 5
     for history in histories:
-        assert [(row.capture_no, row.n_captures) for row in history] == [(n + 1, len(history)) for n in range(len(history))]
+        assert all((row.capture_no, row.n_captures) == (no, len(history)) for no, row in enumerate(history, 1))
 
 
 def test_an_empty_table(spark, tmp_path):
