@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 
 from hoodreach.functions import grid
 from hoodreach.functions.literals import double
-from hoodreach.functions.projection import Plane
-from hoodreach.functions.segments import EDGE
+from hoodreach.functions.segments import EDGE, ray_crossing
 from hoodreach.functions.shapes import signed_area
-from hoodreach.operators.containment import cover_edges, join_points
 from hoodreach.operators.edges import boundary_edges, cancel_shared
 from hoodreach.operators.tracing import PLACES_TYPE, RUNS_TYPE, chain_corners, rank_runs
 from hoodreach.sources.scratch import checkpoint
 
 # Wide enough for a run to have hundreds of vertices, and for most islands and holes to close within a tile.
-TILE_M = 16_384.0
+TILE_M, TILE_DEGREES = 16_384.0, 0.125
 
+# Rays meet edges in strips, this many to a tile.
+_STRIPS = 64
 
-def junctions(edges: DataFrame, keys: list[str]) -> DataFrame:
+
+def junctions(edges: DataFrame, keys: list[str], tile: float = TILE_M) -> DataFrame:
     """One row per vertex, with its ``_tile`` and its edges as ``_spokes``, counter-clockwise from just north of east.
 
     No edge may occur twice. The rows come partitioned by the first key and the tile.
@@ -36,7 +37,7 @@ def junctions(edges: DataFrame, keys: list[str]) -> DataFrame:
 
     return (
         edges.selectExpr(*keys, f"inline(array({end(1, 2, 'weight < 0')}, {end(2, 1, 'weight > 0')}))")
-        .selectExpr("*", *grid.cell_of("x", "y", double(TILE_M)))
+        .selectExpr("*", *grid.cell_of("x", "y", double(tile)))
         .withColumn("_tile", F.xxhash64(*grid.CELL))
         .repartition(keys[0], "_tile")
         .groupBy(*keys, "_tile", "x", "y")
@@ -69,7 +70,40 @@ def _traced(corners: DataFrame, key: str) -> DataFrame:
     )
 
 
-def assemble_rings(vertices: DataFrame, key: str, east_is_inside: str) -> DataFrame:
+def _nested(rings: DataFrame, key: str, tile: float) -> DataFrame:
+    """Tell holes from shells by a ray from each ring, and find each hole's shell.
+
+    The ray leaves the larger rings around it and passes through the others, so its crossings are odd
+    for a hole. Sorted by area, they come in pairs up to the ring that encloses it most tightly.
+    """
+    strip = double(tile / _STRIPS)
+    marks = rings.selectExpr(key, "_ring", *(f"(ring[0].{a} + ring[1].{a}) / 2 AS {a}" for a in "xy"))
+    edges = (
+        rings.selectExpr(key, "_ring AS _outer", "inline(arrays_zip(ring, slice(ring, 2, size(ring)))) AS (a, b)")
+        .selectExpr(key, "_outer", "a.x AS x1", "a.y AS y1", "b.x AS x2", "b.y AS y2")
+        .withColumn("_row", F.explode(F.expr(grid.cells_between("least(y1, y2)", "greatest(y1, y2)", strip))))
+    )
+    crossings = (
+        marks.withColumn("_row", F.expr(f"floor(y / {strip})"))
+        .join(edges, [key, "_row"])
+        .where(f"_outer.area > _ring.area AND {ray_crossing('', 'x', 'y')} != 0")
+        .selectExpr(key, "NULL AS ring", "_ring", "_outer")
+    )
+    is_hole, unpaired = "size(_crossed) % 2 = 1", "(_o, _i) -> _i % 2 = 0 AND NOT _o <=> get(_crossed, _i + 1)"
+    return (
+        crossings.unionByName(rings, allowMissingColumns=True)
+        .groupBy(key, "_ring")
+        .agg(F.first("ring", ignorenulls=True).alias("ring"), F.sort_array(F.collect_list("_outer")).alias("_crossed"))
+        .selectExpr(
+            key,
+            f"IF({is_hole}, filter(_crossed, {unpaired})[0].id, _ring.id) AS polygon_id",
+            f"{is_hole} AS is_hole",
+            f"IF({is_hole}, reverse(ring), ring) AS ring",
+        )
+    )
+
+
+def assemble_rings(vertices: DataFrame, key: str, east_is_inside: str, tile: float = TILE_M) -> DataFrame:
     """One row per closed ring: ``key``, ``polygon_id``, ``is_hole`` and ``ring``.
 
     ``vertices`` comes from ``junctions``. The wedges around a vertex are inside and outside by
@@ -79,39 +113,24 @@ def assemble_rings(vertices: DataFrame, key: str, east_is_inside: str) -> DataFr
     turn = f"int(coalesce({east_is_inside}, false))"
     pair = f"struct(_spokes[i + {turn}].edge AS a, _spokes[(i + {turn} + 1) % size(_spokes)].edge AS b)"
     pairs = f"inline(transform(sequence(0, size(_spokes) - 2, 2), i -> {pair}))"
+    identity = "struct(abs(_area) AS area, xxhash64(ring) AS id)"
     rings = checkpoint(
         _traced(vertices.selectExpr(key, "_tile", "x", "y", "size(_spokes) > 2 AS is_fork", pairs), key)
         .selectExpr("*", f"{signed_area('ring')} AS _area")
-        .selectExpr(key, "IF(_area < 0, reverse(ring), ring) AS ring", "abs(_area) AS _area")
-        .withColumn("_ring_id", F.xxhash64("ring"))
-    )
-
-    marks = rings.selectExpr(key, "_ring_id", "_area", *(f"(ring[0].{a} + ring[1].{a}) / 2 AS {a}" for a in "xy"))
-    filled = rings.selectExpr(key, "_ring_id AS _outer_id", "_area AS _outer_area", "array(array(ring)) AS shape")
-    outer = [key, "_outer_id", "_outer_area"]
-    holes = (
-        join_points(marks, cover_edges(boundary_edges(filled, outer, None), outer), on=[key])
-        .where("_outer_area > _area")
-        .groupBy(key, "_ring_id")
-        .agg(F.count("*").alias("_depth"), F.min_by("_outer_id", "_outer_area").alias("_shell_id"))
-        .where("_depth % 2 = 1")
-    )
-    return rings.join(holes, [key, "_ring_id"], "left").selectExpr(
-        key,
-        "coalesce(_shell_id, _ring_id) AS polygon_id",
-        "_shell_id IS NOT NULL AS is_hole",
-        "IF(_shell_id IS NULL, ring, reverse(ring)) AS ring",
+        .selectExpr(key, "IF(_area < 0, reverse(ring), ring) AS ring", f"{identity} AS _ring")
     )
+    return _nested(rings, key, tile)
 
 
-def dissolve(rows: DataFrame, key: str, plane: Plane | None) -> DataFrame:
-    """The rings in metres, as from ``assemble_rings``, of the union of all shapes with the same ``key``.
+def dissolve(rows: DataFrame, key: str, tile: float = TILE_DEGREES) -> DataFrame:
+    """The rings, as from ``assemble_rings``, of the union of all shapes with the same ``key``.
 
-    The shapes must not overlap, and must share the vertices of their common borders.
+    The shapes must not overlap, and must share the vertices of their common borders. No new vertex
+    arises, so the coordinates are taken as they are, and ``tile`` is in their unit.
     """
-    outline = cancel_shared(boundary_edges(rows, [key], plane), [key]).where("weight % 2 != 0")
+    outline = cancel_shared(boundary_edges(rows, [key], None), [key]).where("weight % 2 != 0")
     # An edge has the interior on its left, so the wedge before an arriving edge is inside.
-    return assemble_rings(junctions(outline, [key]), key, east_is_inside="_spokes[0].arrives")
+    return assemble_rings(junctions(outline, [key], tile), key, "_spokes[0].arrives", tile)
 
 
 def as_shapes(rings: DataFrame, key: str) -> DataFrame:

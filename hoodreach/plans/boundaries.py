@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from hoodreach.functions import shapes
 from hoodreach.functions.projection import WGS84_SRID
 from hoodreach.operators.containment import cover_edges, join_points
-from hoodreach.operators.coordinates import unproject_rings
 from hoodreach.operators.edges import measure_shapes
 from hoodreach.operators.rings import as_shapes, dissolve
 from hoodreach.operators.study_area import grown_area, grown_bounds, within
@@ -37,8 +36,8 @@ def prepare_hoods(
     hoods = inputs.spread("hoods", inputs.city_hoods)
     prepared = hoods.selectExpr("hood_id", "hood_name", f"{shapes.clean('shape')} AS shape")
     if with_city:
-        rings = dissolve(hoods.selectExpr(f"'{CITY_ID}' AS hood_id", "shape"), "hood_id", settings.plane)
-        merged = as_shapes(unproject_rings(rings, settings.plane), "hood_id")
+        parts = inputs.city_hoods.selectExpr(f"'{CITY_ID}' AS hood_id", "shape")
+        merged = as_shapes(dissolve(parts, "hood_id"), "hood_id")
         city = merged.select(F.lit(CITY_ID), F.lit(settings.city), F.expr("coalesce(first(shape), array())"))
         prepared = prepared.union(city)
     stored = store(prepared.withMetadata("shape", {"srid": WGS84_SRID}), f"{output_folder(spark, out_dir)}/city_hoods")
@@ -53,11 +52,12 @@ def dissolve_cities(
     The outlines are stored as ``city_outlines`` in WGS84, a row per ring, so no row grows with the
     number of a city's islands and holes. ``operators.rings.as_shapes`` nests them into shapes.
     """
-    hoods = Inputs(spark, data_dir).spread("hoods").where("city IS NOT NULL")
-    rings = checkpoint(dissolve(hoods, "city", settings.plane))
-    store(unproject_rings(rings, settings.plane), f"{output_folder(spark, out_dir)}/city_outlines")
+    hoods = Inputs(spark, data_dir)["hoods"].where("city IS NOT NULL")
+    rings = dissolve(hoods, "city").withMetadata("ring", {"srid": WGS84_SRID})
+    rings = store(rings, f"{output_folder(spark, out_dir)}/city_outlines")
+    as_shape = rings.selectExpr("city", "is_hole", "xxhash64(ring) AS ring_id", "array(array(ring)) AS shape")
     measures = (
-        measure_shapes(rings.withColumn("shape", F.expr("array(array(ring))")).drop("ring"), None)
+        measure_shapes(as_shape, settings.plane)
         .groupBy("city")
         .agg(
             F.expr("sum(n_edges) AS n_edges"),

@@ -92,11 +92,10 @@ def test_untangled_shapes_are_valid_and_cover_the_same_points(spark):
 
 
 @pytest.mark.parametrize("tile_m", [70.0, 350.0, 1e4])
-def test_dissolving_a_patchwork_with_holes_islands_and_pinches(spark, monkeypatch, tile_m):
-    monkeypatch.setattr("hoodreach.operators.rings.TILE_M", tile_m)
+def test_dissolving_a_patchwork_with_holes_islands_and_pinches(spark, tile_m):
     rng = random.Random(2)
     tiles = [(rng.choice("aab"), [[square(100 * x, 100 * y, 100)]]) for x in range(14) for y in range(14)]
-    rings = dissolve(spark.createDataFrame(tiles, f"id string, shape {SHAPE_TYPE}"), "id", None)
+    rings = dissolve(spark.createDataFrame(tiles, f"id string, shape {SHAPE_TYPE}"), "id", tile_m)
     merged = rows_of(as_shapes(rings, "id"))
     assert len(merged) == 2
     for name, shape in merged:
