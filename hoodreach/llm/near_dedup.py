@@ -5,7 +5,7 @@ then compared in two passes, neither of which lists all the pairs of a bucket:
 
 1. Each node meets its bucket's most central node. That joins up a group of copies of any size.
 2. Where a bucket still holds several groups, the nodes outside its largest group are tried against
-   the rest. Two exact bounds rule out hopeless nodes and pairs before any pair is formed.
+   the rest, block by block. Exact bounds on the overlap rule out hopeless nodes, blocks and pairs.
 
 Every link is confirmed on the full sets, and no bucket is capped or skipped.
 """
@@ -16,14 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoodreach.llm.corpus import KEY_TYPE, boxed, document_key, whole_text
-from hoodreach.llm.minhash import PARITY_WORDS, Likeness, confirm_pairs, sketch_texts, spell_out_sets
+from hoodreach.llm.minhash import Likeness, confirm_pairs, sketch_texts, spell_out_sets
 from hoodreach.operators.components import connected_components
 from hoodreach.operators.ordering import top_per_group
 from hoodreach.operators.skew import skew_join, with_group_totals
 from hoodreach.sources.scratch import release, scratch_table
 
-# In the second pass a large bucket is cut into blocks of about this many nodes.
+# The second pass shelves a bucket's nodes by size, and cuts a large shelf into blocks of about this many.
 BLOCK_NODES = 2000
+_SIZE_CLASS_RATIO = 1.02
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -32,8 +33,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     return scratch_table(pairs.mapInArrow(partial(confirm_pairs, likeness=likeness), "a bigint, b bigint"))
 
 
-def _sizes_allow(one: Column, other: Column, likeness: Likeness) -> Column:
-    return 100 * F.least(one, other) >= likeness.percent * F.greatest(one, other)
+def _suffices(overlap: str, sizes: str, likeness: Likeness) -> Column:
+    """Whether two sets whose ``sizes`` add up so would be alike with that many shingles in common."""
+    return F.expr(f"{100 + likeness.percent} * ({overlap}) >= {likeness.percent} * ({sizes})")
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -63,17 +65,17 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
 
 
 def _linkable(sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """``node`` and ``parity`` of the sets that have few enough shingles of their own to be like any other.
+    """``node``, ``parity`` and ``n_shared``, its shingles that any other set has, if they are enough for a link.
 
-    Unrelated documents that only share boilerplate meet in the same buckets. This sets them aside
-    at a cost linear in their size.
+    Unrelated documents that only share boilerplate meet in the same buckets, and so do heavily
+    edited copies. This count rules them out at a cost linear in their size.
     """
     shingles = sets.select("node", F.explode("shingles").alias("shingle"))
     holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n_holders"))
     private = holders.where("n_holders = 1").groupBy("node").agg(F.count("*").alias("n_private"))
-    sized = sets.select("node", "parity", F.size("shingles").cast("bigint").alias("n_shingles"))
-    few_private = 100 * F.coalesce("n_private", F.lit(0)) <= (100 - likeness.percent) * F.col("n_shingles")
-    return scratch_table(sized.join(private, "node", "left").where(few_private).select("node", "parity"))
+    sized = sets.selectExpr("node", "parity", "bigint(size(shingles)) AS n_shingles").join(private, "node", "left")
+    shared = sized.withColumn("n_shared", F.expr("n_shingles - zeroifnull(n_private)"))
+    return scratch_table(shared.where(_suffices("n_shared", "n_shingles + n_shared", likeness)).drop("n_shingles"))
 
 
 def _pairs_across_groups(members: DataFrame, texts: DataFrame, likeness: Likeness, block_nodes: int) -> DataFrame:
@@ -86,19 +88,28 @@ def _pairs_across_groups(members: DataFrame, texts: DataFrame, likeness: Likenes
     release(sets)
     mixed = _mixed_buckets(unsettled.drop("size", "main").join(linkable, "node"))
 
-    n_blocks = F.ceil(F.col("size") / block_nodes)
-    member = F.struct("node", "component", "n_shingles", "parity")
-    blocks = mixed.select("bucket", F.pmod(F.xxhash64("node"), n_blocks).alias("block"), member.alias("b"))
-    outsiders = mixed.where("component != main").select(
-        "bucket", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"), "main", member.alias("a")
+    shelf, member = ["bucket", "size_class"], F.struct("node", "component", "n_shingles", "n_shared", "parity")
+    classed = mixed.withColumn("size_class", F.floor(F.log(_SIZE_CLASS_RATIO, "n_shingles")))
+    shelves = classed.groupBy(*shelf).agg(
+        F.min("n_shingles").alias("smallest"),
+        F.max("n_shared").alias("most_shared"),
+        F.ceil(F.count("*") / block_nodes).alias("n_blocks"),
     )
-    size_a, size_b = F.col("a.n_shingles"), F.col("b.n_shingles")
-    least_difference = F.expr(" + ".join(f"bit_count(a.parity[{i}] ^ b.parity[{i}])" for i in range(PARITY_WORDS)))
+    blocks = skew_join(classed, shelves, shelf).select(
+        *shelf, F.expr("pmod(xxhash64(node), n_blocks) AS block"), member.alias("b")
+    )
+    outsiders = (
+        skew_join(mixed.where("component != main"), shelves, ["bucket"])
+        .where(_suffices("least(n_shared, most_shared)", "n_shingles + smallest", likeness))
+        .select(*shelf, F.expr("explode(sequence(0, n_blocks - 1)) AS block"), "main", member.alias("a"))
+    )
+    sizes = "a.n_shingles + b.n_shingles"
+    least_difference = "aggregate(zip_with(a.parity, b.parity, (x, y) -> bit_count(x ^ y)), 0, (sum, n) -> sum + n)"
     return (
-        skew_join(outsiders, blocks, ["bucket", "block"])
+        skew_join(outsiders, blocks, [*shelf, "block"])
         .where("b.component = main OR a.component < b.component")
-        .where(_sizes_allow(size_a, size_b, likeness))
-        .where(least_difference * (100 + likeness.percent) <= (size_a + size_b) * (100 - likeness.percent))
+        .where(_suffices("least(a.n_shared, b.n_shared)", sizes, likeness))
+        .where(_suffices(f"({sizes} - {least_difference}) div 2", sizes, likeness))
         .selectExpr("a.node AS a", "b.node AS b")
         .distinct()
     )
@@ -115,7 +126,9 @@ def _links(documents: DataFrame, nodes: DataFrame, likeness: Likeness, block_nod
     wanted = nodes.join(members, "node", "left_semi").select("doc", "node")
     texts = scratch_table(top_per_group(documents.join(wanted, "doc"), ["node"], ["doc"]).select("node", "text"))
     followers = members.where("node != leader.node")
-    to_leaders = followers.where(_sizes_allow(F.col("n_shingles"), F.col("leader.n_shingles"), likeness))
+    to_leaders = followers.where(
+        _suffices("least(n_shingles, leader.n_shingles)", "n_shingles + leader.n_shingles", likeness)
+    )
     links = _confirmed(to_leaders.selectExpr("node AS a", "leader.node AS b").distinct(), texts, likeness)
     across = _pairs_across_groups(_with_component(followers.drop("leader"), links), texts, likeness, block_nodes)
     links = links.unionByName(_confirmed(across, texts, likeness))
