@@ -72,6 +72,12 @@ def test_packing_is_about_as_tight_as_sequential_best_fit_in_few_supersteps(spar
     assert len(supersteps) <= 10
 
 
+def test_thrift_saves_sequences_when_no_piece_is_tiny(spark):
+    random = Random(0)
+    pieces = with_lengths(spark, [min(int(random.lognormvariate(3.5, 0.8)) + 15, 512) for _ in range(3000)])
+    assert count_sequences(pack(pieces, 512, 0.7).collect(), 512) < count_sequences(pack(pieces, 512).collect(), 512)
+
+
 def test_the_packing_ignores_partitioning(spark):
     pieces = with_lengths(spark, [Random(at).randint(20, 90) for at in range(100)])
     assert_rows(pack(pieces.repartition(5), 100), pack(pieces.coalesce(1), 100).collect())
