@@ -15,7 +15,7 @@ N-grams are told apart by 64-bit hashes.
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hoodreach.llm import varint
 from hoodreach.llm.backoff_automaton import BEGIN, END, Automaton, Ngrams, Smoothing, number_ngrams
@@ -35,6 +34,9 @@ ORDER = 3
 BLOCK_BYTES = 4 * 2**20
 SHARD_NGRAMS = 600_000
 
+# While blocks take in their replies they are on disk three times over, so they do it in turns.
+_PARTS = 2
+
 _BLOCKS = "doc_ids array<bigint>, held_out array<boolean>, n_tokens bigint, word_hashes binary, tokens binary"
 _REQUESTS = "shard bigint, block bigint, hashes binary, counts binary, followers binary"
 _STATISTICS = ("n_tokens", "n_types", "n_once", "n_twice")
@@ -174,17 +176,28 @@ def _score(row: pa.Table, replies: pa.Table, n_shards: int, model: Smoothing) ->
     )
 
 
-def _exchange(blocks: DataFrame, order: int, n_shards: int) -> tuple[DataFrame, Row]:
+def _exchange(parts: list[DataFrame], order: int, n_shards: int) -> tuple[DataFrame, Row]:
     """The shards' replies on the n-grams of one order, and the ``_STATISTICS`` of those seen in training."""
+    blocks = reduce(DataFrame.union, parts)
     unanswered = blocks.select(*[name for name in blocks.columns if not name.startswith(("counts", "followers"))])
     requests = unanswered.mapInArrow(partial(_ask, order=order, n_shards=n_shards), _REQUESTS)
     replies = scratch_table(requests.groupBy("shard").applyInArrow(_answer, _REPLIES))
     return replies, replies.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _STATISTICS]).first()
 
 
-def _with_replies(blocks: DataFrame, replies: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
-    paired = blocks.groupBy("block").cogroup(replies.drop(*_STATISTICS).groupBy("block"))
-    return paired.applyInArrow(lambda row, answers: step(row, answers), schema)
+def _in_parts(rows: DataFrame) -> list[DataFrame]:
+    return [rows.where(F.pmod(F.xxhash64("block"), _PARTS) == part) for part in range(_PARTS)]
+
+
+def _with_replies(parts: list[DataFrame], replies: DataFrame, step: Callable, schema: str) -> list[DataFrame]:
+    """Replace each part of the blocks by ``step`` of its blocks and their replies."""
+    results = []
+    for blocks, answers in zip(parts, _in_parts(replies.drop(*_STATISTICS)), strict=True):
+        paired = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        results.append(scratch_table(paired.applyInArrow(lambda row, own: step(row, own), schema)))
+        release(blocks)
+    release(replies)
+    return results
 
 
 def score_documents(
@@ -213,19 +226,17 @@ def score_documents(
     n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
     n_shards = max(math.ceil(n_tokens / shard_ngrams), documents.sparkSession.sparkContext.defaultParallelism)
 
-    discounts = ()
+    parts, discounts = _in_parts(blocks), ()
     for n in range(order, 1, -1):
-        replies, totals = _exchange(blocks, n, n_shards)
+        replies, totals = _exchange(parts, n, n_shards)
         # Ney's leave-one-out estimate, kept strictly between 0 and 1 however small the corpus.
         discounts = ((totals.n_once + 1) / (totals.n_once + 2 * totals.n_twice + 2), *discounts)
         learnt = dict.fromkeys((f"counts{n}", f"followers{n}", "elected_followers"), F.col("tokens"))
         absorb = partial(_absorb, order=n, n_shards=n_shards)
-        wiser = scratch_table(_with_replies(blocks, replies, absorb, blocks.withColumns(learnt).schema))
-        release(blocks, replies)
-        blocks = wiser
-    replies, totals = _exchange(blocks, 1, n_shards)
+        parts = _with_replies(parts, replies, absorb, parts[0].withColumns(learnt).schema.toDDL())
+        release(blocks)
+    replies, totals = _exchange(parts, 1, n_shards)
     score = partial(_score, n_shards=n_shards, model=Smoothing(totals.n_tokens, totals.n_types, discounts))
-    scores = scratch_table(_with_replies(blocks, replies, score, _SCORES))
-    release(blocks, replies)
+    scores = reduce(DataFrame.union, _with_replies(parts, replies, score, _SCORES))
     train_tokens = F.lit(totals.n_tokens).cast("bigint").alias("train_tokens")
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
