@@ -8,7 +8,6 @@ from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from hoodreach.llm.words import Words, extend_hash, gram_hashes, in_slices
@@ -56,6 +55,23 @@ def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _thin_out_repeats(at: np.ndarray, seeds: np.ndarray, text: np.ndarray, search: Search) -> tuple[np.ndarray, ...]:
+    """Where a seed recurs at short intervals, keep it once per window and number those occurrences.
+
+    In periodic text every position would be a seed, and all would match the same place. Numbered, they
+    line up into chains. The numbers start again after as many as the shortest passage has.
+    """
+    order = np.argsort(seeds, kind="stable")
+    at, seeds, text = at[order], seeds[order], text[order]
+    opens_run = np.ones(len(at), bool)
+    opens_run[1:] = (seeds[1:] != seeds[:-1]) | (text[1:] != text[:-1]) | (np.diff(at) > search.window)
+    window_no = (at - at[opens_run][np.cumsum(opens_run) - 1]) // search.window
+    kept = opens_run | (np.diff(window_no, prepend=0) != 0)
+    numbers = window_no[kept] % ((search.min_words - search.seed_words) // search.window + 1)
+    in_text_order = np.argsort(order[kept])
+    return at[kept][in_text_order], extend_hash(seeds[kept], numbers.view(np.uint64))[in_text_order]
+
+
 def pick_seeds(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
     """From ``doc`` and ``text`` to each ``seed``, its word ``position`` and the bytes that an extension may need."""
     for batch in in_slices(batches, "text"):
@@ -67,13 +83,7 @@ def pick_seeds(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa
         minima = _sliding(np.minimum, grams, search.window)
         minima = np.where(text_of[: len(minima)] == text_of[-len(minima) :], minima, np.uint64(0))
         at = np.flatnonzero(_sliding(np.maximum, np.pad(minima, search.window - 1), search.window) == grams)
-        seeds = grams[at]
-        # In periodic text all seeds would match one place. Numbering the repeats lets them line up too.
-        repeat_no = pd.Series(seeds).groupby(seeds + text_of[at].view(np.uint64), sort=False).cumcount().to_numpy()
-        again = np.flatnonzero(repeat_no)
-        seeds = np.concatenate((seeds, extend_hash(seeds[again], repeat_no[again].view(np.uint64))))
-        at = np.concatenate((at, at[again]))
-
+        at, seeds = _thin_out_repeats(at, grams[at], text_of[at], search)
         text = text_of[at]
         leftmost = np.maximum(at - search.max_gap, first[text])
         rightmost = np.minimum(at + search.seed_words + search.max_gap, first[text + 1]) - 1
@@ -170,10 +180,10 @@ def chain_anchors(batches: Iterator[pa.RecordBatch], search: Search, schema: pa.
         return {"doc": doc, "from_byte": from_byte, "to_byte": to_byte}
 
     for part in (batch.slice(at, 256) for batch in batches for at in range(0, batch.num_rows, 256)):
-        anchors = map(_Anchor, *(field.to_pylist() for field in part["anchors"].flatten().flatten()))
         rows = []
-        for doc, n_anchors in zip(part["doc"].to_pylist(), part["anchors"].value_lengths().to_pylist(), strict=True):
-            for chain in _promising_chains(list(islice(anchors, n_anchors)), search):
+        for doc, anchors in zip(part["doc"].to_pylist(), part["anchors"], strict=True):
+            fields = (field.to_pylist() for field in anchors.values.flatten())
+            for chain in _promising_chains(list(map(_Anchor, *fields)), search):
                 first, last = chain[0], chain[-1]
                 source = {"doc_id": first.source_id, "digest": first.source_digest}
                 rows.append(

@@ -52,7 +52,7 @@ def _chains(texts: DataFrame, search: Search) -> DataFrame:
                   source.from_byte AS source_from_byte, source.to_byte AS source_to_byte,
                   source.doc.doc_id AS source_id, source.doc.digest AS source_digest)"""
     )
-    # A seed has one source, so a document's anchors number no more than twice its words.
+    # A seed has one source, so a document's anchors number no more than its words.
     anchored = (
         with_group_totals(seeds, ["seed"], earliest)
         .where("doc != source.doc")
@@ -68,15 +68,15 @@ def _chains(texts: DataFrame, search: Search) -> DataFrame:
 def _passages(texts: DataFrame, search: Search) -> DataFrame:
     chains = _chains(texts, search)
     sides = chains.select("chain", F.posexplode(F.array("copy", "source")).alias("side", "wanted"))
-    excerpt = F.substring(F.col("text").cast("binary"), F.col("from_byte") + 1, F.col("to_byte") - F.col("from_byte"))
+    excerpt = F.substring("bytes", F.col("from_byte") + 1, F.col("to_byte") - F.col("from_byte"))
     # Both sides are cut out in one join, so the texts are shuffled once and no further.
-    cut = texts.join(sides.select("chain", "side", "wanted.*"), "doc").select("chain", "side", excerpt.alias("excerpt"))
-    excerpts = scratch_table(cut)
+    located = texts.selectExpr("doc", "binary(text) AS bytes").join(sides.select("chain", "side", "wanted.*"), "doc")
+    excerpts = scratch_table(located.select("chain", "side", excerpt.alias("excerpt")))
     paired = excerpts.groupBy("chain").agg(
         F.expr("any_value(excerpt) FILTER (WHERE side = 0) AS excerpt"),
         F.expr("any_value(excerpt) FILTER (WHERE side = 1) AS source_excerpt"),
     )
-    described = chains.selectExpr("chain", "copy.doc", "source.doc.doc_id AS source_id", "positions", "source_positions")
+    described = chains.selectExpr("*", "copy.doc", "source.doc.doc_id AS source_id").drop("copy", "source")
     passages = scratch_table(_in_tasks(paired.join(described, "chain"), align_chains, search, _PASSAGES))
     release(chains, excerpts)
     return passages
