@@ -40,15 +40,23 @@ def number_ngrams(tokens: np.ndarray, word_hashes: np.ndarray, order: int) -> tu
     None reaches back past the beginning of its text.
     """
     n_words = len(word_hashes)
-    empty = np.zeros(n_words, np.int32)
-    levels = [Ngrams(word_hashes, empty, empty, np.arange(n_words, dtype=np.int32))]
-    shorter = tokens
+    empty = np.zeros(n_words, np.int64)
+    levels, shorter = [Ngrams(word_hashes, empty, empty, np.arange(n_words))], tokens
     for _ in range(1, order):
-        numbers, pairs = pd.factorize(np.where(tokens == BEGIN, 0, np.roll(shorter, 1) * n_words + tokens))
-        context, word = (part.astype(np.int32) for part in np.divmod(pairs, n_words))
-        suffix = np.empty(len(pairs), np.int32)
-        suffix[numbers] = shorter
-        levels.append(Ngrams(extend_hash(levels[-1].hashes[context], word_hashes[word]), context, suffix, word))
+        contexts = np.roll(shorter, 1)
+        contexts[tokens == BEGIN] = 0
+        # An n-gram can only recur if both its shorter parts do, which spares most of them the hash table.
+        recurs = (np.bincount(shorter) > 1)[shorter]
+        may_recur = recurs & np.roll(recurs, 1) | (tokens == BEGIN)
+        doubtful, lone = np.flatnonzero(may_recur), np.flatnonzero(~may_recur)
+        numbers = np.empty_like(tokens)
+        numbers[doubtful], distinct = pd.factorize(contexts[doubtful] * n_words + tokens[doubtful])
+        numbers[lone] = np.arange(len(distinct), len(distinct) + len(lone))
+        somewhere = np.concatenate((np.empty_like(distinct), lone))
+        somewhere[numbers[doubtful]] = doubtful
+        context, word = contexts[somewhere], tokens[somewhere]
+        hashes = extend_hash(levels[-1].hashes[context], word_hashes[word])
+        levels.append(Ngrams(hashes, context, shorter[somewhere], word))
         shorter = numbers
     return levels, shorter
 
