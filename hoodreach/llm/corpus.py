@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoodreach.operators.skew import skew_join
 from hoodreach.sources.tables import spread, table_path
 
 # A word is a run of anything but ASCII white space.
@@ -55,9 +56,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def broadcast_if_few(numbers: DataFrame) -> DataFrame:
-    """A stored table of fixed-width rows, marked for broadcast only if it has at most ``BROADCAST_ROWS``."""
-    return F.broadcast(numbers) if numbers.count() <= BROADCAST_ROWS else numbers
+def join_numbers(rows: DataFrame, numbers: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a stored table of fixed-width rows: by broadcast up to ``BROADCAST_ROWS``, else by a splittable shuffle."""
+    if numbers.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(numbers), key, how)
+    return skew_join(rows, numbers, [key], how)
 
 
 def merged_spans(spans: Column) -> Column:

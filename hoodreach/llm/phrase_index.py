@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoodreach.llm.corpus import broadcast_if_few, document_key, let, whole_text
+from hoodreach.llm.corpus import document_key, join_numbers, let, whole_text
 from hoodreach.operators.skew import skew_join
 from hoodreach.sources.scratch import release, scratch_table
 
@@ -70,7 +70,7 @@ def _rarest_terms(postings: DataFrame, phrases: DataFrame, n_terms: int) -> Data
     spelled = phrases.select("phrase_id", F.posexplode("words").alias("offset", "word"))
     terms = spelled.select("phrase_id", "offset", F.xxhash64("word").alias("term"))
     wanted = scratch_table(terms.select("term").distinct())
-    counts = postings.join(broadcast_if_few(wanted), "term", "left_semi").groupBy("term").count()
+    counts = join_numbers(postings, wanted, "term", "left_semi").groupBy("term").count()
     counted = skew_join(terms, counts, ["term"], "left").fillna({"count": 0})
     ranked = counted.groupBy("phrase_id").agg(F.expr("sort_array(collect_list(struct(count, offset, term))) AS terms"))
     chosen = [
@@ -84,9 +84,9 @@ def _rarest_terms(postings: DataFrame, phrases: DataFrame, n_terms: int) -> Data
 def _intersect_lists(postings: DataFrame, rarest: DataFrame, n_terms: int, slop: int) -> DataFrame:
     """The postings of each phrase's rarest term that have its next rarest terms at the right distances."""
     anchors = postings.withColumnsRenamed({"term": "term0", "position": "anchor"})
-    places = anchors.join(broadcast_if_few(rarest), "term0")
+    places = join_numbers(anchors, rarest, "term0")
     for i in range(1, n_terms):
-        lists = postings.join(broadcast_if_few(rarest.select(F.col(f"term{i}").alias("term"))), "term", "left_semi")
+        lists = join_numbers(postings, rarest.select(F.col(f"term{i}").alias("term")), "term", "left_semi")
         distance = F.col(f"offset{i}") - F.col("offset0")
         nearest = F.col("anchor") + distance
         position = F.explode(F.sequence(nearest, nearest + slop * F.signum(distance).cast("int"))) if slop else nearest

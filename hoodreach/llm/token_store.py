@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from hoodreach.llm.corpus import broadcast_if_few, ids_and_texts
+from hoodreach.llm.corpus import ids_and_texts, join_numbers
 from hoodreach.llm.tokenizing import END_ID, Encode, checksums, shared_encoder
 from hoodreach.llm.words import in_slices, list_array
 from hoodreach.sources.scratch import dropping_shuffle_files
@@ -95,7 +95,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     A filter on ``doc_id`` is answered from the stripes' statistics, row indexes and Bloom filters.
     """
     shards = spark.read.schema("shard int, shard_start bigint").orc(f"{path}/shards")
-    placed = _stored_tokens(spark, path).join(broadcast_if_few(shards), "shard")
+    placed = join_numbers(_stored_tokens(spark, path), shards, "shard")
     return placed.select("doc_id", F.expr("shard_start + start_in_shard").alias("start"), "n_tokens", "ids")
 
 

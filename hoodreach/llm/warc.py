@@ -29,7 +29,7 @@ _RECORDS = (
 
 
 def _captures(pages: DataFrame, time_column: str | None, crawl_time: datetime) -> DataFrame:
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    payload = F.coalesce(F.col("html").cast("string").cast("binary"), F.lit(b""))
     own_time = F.unix_seconds(F.col(time_column).cast("timestamp")) if time_column else F.lit(None).cast("bigint")
     return pages.select(
         F.col("page_id").cast("bigint").alias("page_id"),

@@ -1,7 +1,9 @@
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from hoodreach.llm.tokenizing import DEFAULT_VOCABULARY, END_ID
@@ -24,3 +26,20 @@ def token_ids():
     """A text's ids and the end id, straight from the tokenizers library."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID]
+
+
+@pytest.fixture
+def operators_used(monkeypatch):
+    """The physical operators of a result and of every intermediate table written on the way to it."""
+    steps, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        steps.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, path)
+
+    def used(result):
+        plans = "\n".join([*steps, result._jdf.queryExecution().sparkPlan().toString()])
+        return " ".join(set(re.findall(r"^\W*(\w+)", plans, re.MULTILINE)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return used

@@ -72,5 +72,10 @@ def assert_rows(result, expected):
     assert (unexpected, missing) == ([], [])
 
 
-def runs_python(result):
-    return re.search("Python|Pandas|InArrow", result._jdf.queryExecution().executedPlan().toString()) is not None
+def assert_equi_joins_only(operators):
+    assert not re.search("Cartesian|NestedLoop", operators)
+
+
+def assert_native(operators):
+    assert_equi_joins_only(operators)
+    assert "Generate" in operators and not re.search("Python|Pandas|Arrow", operators)

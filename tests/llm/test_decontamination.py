@@ -7,7 +7,7 @@ import pytest
 from hoodreach.llm import corpus, queries
 from hoodreach.llm.decontamination import drop_contaminated, find_contamination
 from hoodreach.llm.phrase_index import build_index, find_phrases, open_index
-from tests.llm.corpora import ODD_ROWS, assert_rows, documents, lower, prose, runs_python
+from tests.llm.corpora import ODD_ROWS, assert_native, assert_rows, documents, lower, prose
 
 
 def terms(text):
@@ -37,7 +37,7 @@ def contamination(rows, items, width):
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, corpus.BROADCAST_ROWS])
-def test_hits_equal_brute_force_with_and_without_broadcasts(spark, configured, monkeypatch, broadcast_rows):
+def test_hits_equal_brute_force_broadcast_or_not(spark, configured, monkeypatch, operators_used, broadcast_rows):
     configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
     random = Random(1)
@@ -51,7 +51,7 @@ def test_hits_equal_brute_force_with_and_without_broadcasts(spark, configured, m
     items += [(5, prose("two texts", 5)), (5, prose("two texts", 5)), (6, "never seen words"), (7, "i\u0307stanbul")]
     result = find_contamination(build_index(documents(spark, rows)), benchmark(spark, items), width=4)
     assert_rows(result.drop("hits"), contamination(rows, items, 4))
-    assert not runs_python(result)
+    assert_native(operators_used(result))
 
 
 @pytest.mark.parametrize("n_terms", [1, 2, 5])

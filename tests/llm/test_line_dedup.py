@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hoodreach.llm import queries
 from hoodreach.llm.line_dedup import dedup_lines, drop_repeated_lines
-from tests.llm.corpora import ODD_ROWS, assert_rows, documents, runs_python, words
+from tests.llm.corpora import ODD_ROWS, assert_native, assert_rows, documents, words
 
 
 def deduped(rows, width=3):
@@ -24,12 +24,12 @@ def deduped(rows, width=3):
     return [results[row] for row in rows]
 
 
-def test_overlapping_windows_are_removed_as_one_span(spark):
+def test_overlapping_windows_are_removed_as_one_span(spark, operators_used):
     rows = [(2, "x\na\nb\n\nc\nd\ny\na\nb"), (1, "a\nb\nc\nd"), (3, "k\nk\nk\nk\nk")]
     expected = [(1, 4, 0, [], "a\nb\nc\nd"), (2, 9, 5, [(1, 6)], "x\ny\na\nb"), (3, 5, 4, [(1, 5)], "k")]
     result = dedup_lines(documents(spark, rows))
     assert_rows(result, expected)
-    assert not runs_python(result)
+    assert_native(operators_used(result))
 
 
 @pytest.mark.parametrize("width", [1, 3])

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoodreach.llm import near_dedup, queries
-from hoodreach.llm.minhash import Likeness, min_max_signatures, shingle_sets
+from hoodreach.llm.minhash import Likeness, min_max_signatures, shingle_sets, sketch_texts
 from hoodreach.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpora import ODD_ROWS, assert_rows, documents, edited, lower, prose, words
+from tests.llm.corpora import ODD_ROWS, assert_equi_joins_only, assert_rows, documents, edited, lower, prose, words
 
 
 def shingles(text, width):
@@ -42,9 +42,11 @@ def tricky_rows():
     return [*enumerate(texts), *ODD_ROWS]
 
 
-def test_groups_equal_brute_force(spark):
+def test_groups_equal_brute_force(spark, operators_used):
     rows = tricky_rows()
-    assert_rows(near_duplicate_groups(documents(spark, rows), Likeness(shingle_words=4)), grouped(rows, 4))
+    result = near_duplicate_groups(documents(spark, rows), Likeness(shingle_words=4))
+    assert_rows(result, grouped(rows, 4))
+    assert_equi_joins_only(operators_used(result))
 
 
 def test_no_link_is_lost_when_all_documents_share_one_bucket(spark, monkeypatch):
@@ -69,6 +71,15 @@ def test_signatures_estimate_similarity_without_bias_and_no_worse_than_plain_min
         estimates.append(np.mean(one == other))
     assert np.mean(estimates) == pytest.approx(0.5, abs=0.006)
     assert np.var(estimates) < 0.5 * 0.5 / 64
+
+
+@pytest.mark.parametrize("n_shingles", [5, 100])
+def test_every_pair_at_the_threshold_shares_about_as_many_buckets_as_expected(n_shingles):
+    texts = [prose(at, n + 4) for at in range(1000) for n in (n_shingles, n_shingles * 4 // 5)]
+    (sketches,) = sketch_texts([pa.record_batch({"doc": range(len(texts)), "text": texts})], Likeness())
+    buckets = np.array(sketches["buckets"].to_pylist())
+    n_shared = (buckets[::2] == buckets[1::2]).sum(axis=1)
+    assert n_shared.min() > 0 and n_shared.mean() == pytest.approx(40 * 0.8**5, rel=0.03)
     assert Likeness().miss_rate < 1e-6
 
 
