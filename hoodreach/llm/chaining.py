@@ -2,7 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice, pairwise
 from typing import NamedTuple
@@ -24,11 +24,12 @@ class Search:
     ``max_edit_run`` edits between one seed and the next. A seed is ``seed_words`` consecutive words;
     the one with the smallest hash among every ``window`` is used (Schleimer, Wilkerson and Aiken,
     "Winnowing", 2003). Chained seeds are at most ``max_gap`` apart, and a chain is extended as far.
+    Longer seeds make fewer chance matches to align, and miss more of the heavily edited passages.
     """
 
     min_words: int = 50
-    seed_words: int = 8
-    window: int = 16
+    seed_words: int = 6
+    window: int = 12
     max_gap: int = 64
     max_edit_run: int = 8
     max_edit_share: float = 0.2
@@ -39,11 +40,6 @@ class Search:
         if self.max_gap < self.min_words - self.seed_words or self.max_gap < self.window:
             raise ValueError(f"max_gap must reach from any seed of a shortest passage to its ends, got {self}")
 
-    @property
-    def min_spread(self) -> int:
-        """The least distance between the first and the last seed of an exact copy of ``min_words``."""
-        return self.min_words - self.seed_words - 2 * (self.window - 1)
-
 
 def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every ``width`` consecutive values, by doubling."""
@@ -153,24 +149,14 @@ class _Anchor(NamedTuple):
     source_digest: int
 
 
-def _promising_chains(anchors: list[_Anchor], search: Search) -> Iterator[list[_Anchor]]:
-    """One document's chains that could be part of a long enough passage.
-
-    A short chain still counts if it lies in an unbroken run of anchors: the other seeds of its passage
-    may have been seen even earlier, elsewhere.
-    """
-    positions = [anchor.position for anchor in anchors]
-    breaks = [i for i in range(1, len(positions)) if positions[i] - positions[i - 1] > search.window]
-    runs = (positions[start:end] for start, end in pairwise([0, *breaks, len(positions)]))
-    in_long_run = {position for run in runs if run[-1] - run[0] >= search.min_spread for position in run}
+def _chains_by_source(anchors: Iterable[_Anchor], max_gap: int) -> Iterator[list[_Anchor]]:
+    """One document's chains. Even a lone anchor counts: it may be all that edits have left of a passage's seeds."""
     by_source = defaultdict(list)
     for anchor in anchors:
         by_source[anchor.source_id, anchor.source_digest].append(anchor)
     for shared in by_source.values():
-        for indexes in collinear_chains([anchor[:2] for anchor in shared], search.max_gap):
-            first, last = shared[indexes[0]].position, shared[indexes[-1]].position
-            if last - first >= search.min_spread or first in in_long_run or last in in_long_run:
-                yield [shared[i] for i in indexes]
+        for indexes in collinear_chains([anchor[:2] for anchor in shared], max_gap):
+            yield [shared[i] for i in indexes]
 
 
 def chain_anchors(batches: Iterator[pa.RecordBatch], search: Search, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -183,7 +169,7 @@ def chain_anchors(batches: Iterator[pa.RecordBatch], search: Search, schema: pa.
         rows = []
         for doc, anchors in zip(part["doc"].to_pylist(), part["anchors"], strict=True):
             fields = (field.to_pylist() for field in anchors.values.flatten())
-            for chain in _promising_chains(list(map(_Anchor, *fields)), search):
+            for chain in _chains_by_source(map(_Anchor, *fields), search.max_gap):
                 first, last = chain[0], chain[-1]
                 source = {"doc_id": first.source_id, "digest": first.source_digest}
                 rows.append(

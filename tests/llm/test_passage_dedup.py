@@ -82,6 +82,13 @@ def test_a_passage_is_found_although_parts_of_it_came_even_earlier(spark):
     assert_rows(find_passages(documents(spark, rows)), [(200 + at, 0, 60, 100 + at, 0, 60, 0) for at in range(20)])
 
 
+def test_passages_with_every_tenth_word_changed_are_nearly_all_found(spark):
+    sources = [(at, f"{prose(f'before {at}', 30)} {prose(at, 100)}") for at in range(100)]
+    copies = [(100 + at, f"{edited(prose(at, 100), *range(5, 100, 10))} {prose(-at - 500, 30)}") for at in range(100)]
+    found = {(row.doc_id, row.source_id) for row in find_passages(documents(spark, sources + copies)).collect()}
+    assert found <= {(100 + at, at) for at in range(100)} and len(found) >= 97
+
+
 def test_only_the_first_copy_of_a_common_passage_stays(spark):
     hot = prose("hot", 55)
     copies = [(at, f"Ünï{at}\n{hot}\n\nend{at}") for at in range(100)]
