@@ -15,12 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from hoodreach.llm.word_memory import UNKNOWN, WordMemory, word_keys
 from hoodreach.llm.words import Words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 
-# The most words whose ids a worker remembers, at about 35 bytes each.
+# The most words whose ids a worker remembers, at about 50 bytes each.
 REMEMBERED_WORDS = 1_000_000
 
 # A vocabulary that gives this text the same ids word by word as in one go ignores white space.
@@ -28,6 +29,7 @@ _PROBE = "The  cat's\that,\n\nISN'T no. 1: «café» — 日本語!? a.b;c "
 
 # The letters of ASCII and Latin-1. None combines with its neighbours or changes with them.
 _LETTERS = frozenset(ascii_letters).union(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^[{''.join(sorted(_LETTERS))}]+$"
 
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -53,9 +55,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered_words = remembered_words
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.int32()))
+        self._tokenize = self._tokenizer.model.tokenize
+        self._memory = WordMemory(remembered_words)
         self._spelling = str.maketrans({letter: self._as_the_model_sees(letter) for letter in _LETTERS})
         probe = pa.array([_PROBE + "".join(sorted(_LETTERS))])
         # An added token could hide in a plain word or span two; one like "<|end|>" cannot.
@@ -73,36 +74,39 @@ class Encoder:
             for encoding in self._tokenizer.encode_batch_fast(chunk, add_special_tokens=False):
                 yield encoding.ids
 
-    def _ids_of_words(self, words: list[str]) -> Iterator[list[int]]:
-        """A word of plain letters goes straight to the library's model; preparing it there would cost thrice that."""
-        tokenize = self._tokenizer.model.tokenize
-        others = self._ids_of_texts(word for word in words if not _LETTERS.issuperset(word))
-        for word in words:
-            if _LETTERS.issuperset(word):
-                yield [token.id for token in tokenize(word.translate(self._spelling))]
-            else:
-                yield next(others)
-
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = pa.array(self._ids_of_texts(texts.to_pylist()), self._ids.type, size=len(texts))
+        ids = pa.array(self._ids_of_texts(texts.to_pylist()), pa.large_list(pa.int32()), size=len(texts))
         return ids.values.to_numpy(), ids.offsets.to_numpy()
 
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words of plain letters go straight to the library's model; preparing them there would cost thrice that."""
+        ids, offsets = [], [0]
+        for word in words.to_pylist():
+            ids += [token.id for token in self._tokenize(word.translate(self._spelling))]
+            offsets.append(len(ids))
+        return np.array(ids, np.int32), np.array(offsets)
+
+    def _learn(self, words: pa.Array, hashes: np.ndarray, heads: np.ndarray) -> np.ndarray:
+        """Encode and remember unknown words, which may repeat, and give their entries."""
+        coded = words.dictionary_encode()
+        numbers = coded.indices.to_numpy()
+        examples, entries = np.empty((2, len(coded.dictionary)), np.int64)
+        examples[numbers] = np.arange(len(numbers))
+        is_plain = pc.match_substring_regex(coded.dictionary, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for kind, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_whole)):
+            chosen = examples[kind]
+            entries[kind] = self._memory.add(hashes[chosen], heads[chosen], *encode(words.take(chosen)))
+        return entries[numbers]
+
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._words) > self._remembered_words:
-            # Common words are met early, so the older half is the one worth keeping.
-            self._words, self._ids = (known[: self._remembered_words // 2] for known in (self._words, self._ids))
+        self._memory.make_room()
         units = _units(texts)
-        coded = units.strings().dictionary_encode()
-        needed = pc.index_in(self._words, value_set=coded.dictionary)
-        rows = np.full(len(coded.dictionary), -1)
-        rows[needed.drop_null().to_numpy()] = pc.indices_nonzero(needed.is_valid()).to_numpy()
-        unknown = np.flatnonzero(rows < 0)
-        rows[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = coded.dictionary.take(unknown)
-        new_ids = pa.array(self._ids_of_words(new_words.to_pylist()), self._ids.type, size=len(new_words))
-        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
-        ids = self._ids.take(rows[coded.indices.to_numpy()])
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[units.first]
+        hashes, heads = word_keys(units)
+        entries = self._memory.find(hashes, heads)
+        new = np.flatnonzero(entries == UNKNOWN)
+        entries[new] = self._learn(units.take(new).strings(), hashes[new], heads[new])
+        ids, offsets = self._memory.spell(entries)
+        return ids, offsets[units.first]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All the texts' ids, each text closed by ``end_id``, and the offsets between the texts."""

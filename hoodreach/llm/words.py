@@ -1,7 +1,7 @@
 """Splitting and hashing the words of an Arrow batch inside a task, without a Python object per word."""
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -28,9 +28,13 @@ def in_slices(batches: Iterable[pa.RecordBatch], *columns: str, size: int = SLIC
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finalizer of SplitMix64."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    shifted = values >> np.uint64(30)
+    mixed = values ^ shifted
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= np.right_shift(mixed, np.uint64(27), out=shifted)
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= np.right_shift(mixed, np.uint64(31), out=shifted)
+    return mixed
 
 
 def extend_hash(prefix: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -81,18 +85,29 @@ class Words:
     def first(self) -> np.ndarray:
         return np.searchsorted(self.starts, self.text_starts)
 
+    def take(self, chosen: np.ndarray) -> "Words":
+        """The words at these rising positions."""
+        return replace(self, starts=self.starts[chosen], ends=self.ends[chosen])
+
     def strings(self) -> pa.Array:
         bounds = np.concatenate(([0], np.column_stack((self.starts, self.ends)).ravel()))
         with_gaps = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(self.data))
         return with_gaps.take(np.arange(1, len(with_gaps), 2))
 
+    def _chunks(self, at: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        """Eight bytes from each place as one number, less those beyond the ``remaining`` ones."""
+        octets = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        return octets[at] << (8 * np.maximum(8 - remaining, 0)).view(np.uint64)
+
+    def heads(self) -> np.ndarray:
+        """Up to eight first bytes of each word, as one number."""
+        return self._chunks(self.starts, self.ends - self.starts)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
-        octets = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
 
         def chunk_hashes(at: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-            own_bytes = octets[at] << (8 * np.maximum(8 - remaining, 0)).view(np.uint64)
-            return extend_hash(remaining.view(np.uint64), mix(own_bytes))
+            return extend_hash(remaining.view(np.uint64), mix(self._chunks(at, remaining)))
 
         lengths = self.ends - self.starts
         hashes = chunk_hashes(self.starts, lengths)
