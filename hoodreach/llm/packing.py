@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoodreach.llm.corpus import ids_and_texts
-from hoodreach.llm.tokenizing import END_ID, Encode, checksums, shared_encoder
+from hoodreach.llm.tokenizing import ENCODE_BYTES, END_ID, Encode, checksums, shared_encoder
 from hoodreach.llm.words import in_slices, list_array, steps_within
 from hoodreach.sources.scratch import release, scratch_table
 
@@ -36,7 +36,7 @@ _GAP, _WAITING, _PLACED = range(3)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], encode: Encode, capacity: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches, "text"):
+    for batch in in_slices(batches, "text", size=ENCODE_BYTES):
         ids, offsets = encode(batch["text"])
         n_pieces = -(-np.diff(offsets) // capacity)
         document, piece = np.repeat(np.arange(batch.num_rows), n_pieces), steps_within(n_pieces)

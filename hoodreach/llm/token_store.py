@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from hoodreach.llm.corpus import ids_and_texts, join_numbers
-from hoodreach.llm.tokenizing import END_ID, Encode, checksums, shared_encoder
+from hoodreach.llm.tokenizing import ENCODE_BYTES, END_ID, Encode, checksums, shared_encoder
 from hoodreach.llm.words import in_slices, list_array
 from hoodreach.sources.scratch import dropping_shuffle_files
 
@@ -50,7 +50,7 @@ class Layout:
 
 def _encode_shard(batches: Iterator[pa.RecordBatch], encode: Encode) -> Iterator[pa.RecordBatch]:
     written = 0
-    for batch in in_slices(batches, "text"):
+    for batch in in_slices(batches, "text", size=ENCODE_BYTES):
         ids, offsets = encode(batch["text"])
         yield pa.record_batch(
             {

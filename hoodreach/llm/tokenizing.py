@@ -24,6 +24,9 @@ END_ID = 1
 # The most words whose ids a worker remembers, at about 50 bytes each.
 REMEMBERED_WORDS = 1_000_000
 
+# The text to encode at once: less than other steps take, as the worker also holds the vocabulary and those words.
+ENCODE_BYTES = 2**19
+
 # A vocabulary that gives this text the same ids word by word as in one go ignores white space.
 _PROBE = "The  cat's\that,\n\nISN'T no. 1: «café» — 日本語!? a.b;c "
 
