@@ -55,7 +55,7 @@ def _thin_out_repeats(at: np.ndarray, seeds: np.ndarray, text: np.ndarray, searc
     """Where a seed recurs at short intervals, keep it once per window and number those occurrences.
 
     In periodic text every position would be a seed, and all would match the same place. Numbered, they
-    line up into chains. The numbers start again after as many as the shortest passage has.
+    line up into chains, and each part of a run meets the earliest run that is long enough to have it.
     """
     order = np.argsort(seeds, kind="stable")
     at, seeds, text = at[order], seeds[order], text[order]
@@ -63,9 +63,8 @@ def _thin_out_repeats(at: np.ndarray, seeds: np.ndarray, text: np.ndarray, searc
     opens_run[1:] = (seeds[1:] != seeds[:-1]) | (text[1:] != text[:-1]) | (np.diff(at) > search.window)
     window_no = (at - at[opens_run][np.cumsum(opens_run) - 1]) // search.window
     kept = opens_run | (np.diff(window_no, prepend=0) != 0)
-    numbers = window_no[kept] % ((search.min_words - search.seed_words) // search.window + 1)
     in_text_order = np.argsort(order[kept])
-    return at[kept][in_text_order], extend_hash(seeds[kept], numbers.view(np.uint64))[in_text_order]
+    return at[kept][in_text_order], extend_hash(seeds[kept], window_no[kept].view(np.uint64))[in_text_order]
 
 
 def pick_seeds(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:

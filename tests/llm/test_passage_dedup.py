@@ -82,6 +82,12 @@ def test_a_passage_is_found_although_parts_of_it_came_even_earlier(spark):
     assert_rows(find_passages(documents(spark, rows)), [(200 + at, 0, 60, 100 + at, 0, 60, 0) for at in range(20)])
 
 
+def test_a_short_run_of_one_word_does_not_hide_the_copy_of_a_long_one(spark):
+    # The stuttering texts are made up for the test.
+    rows = [(1, "again " * 45), (2, "again " * 500), (3, "again " * 500)]
+    assert_rows(find_passages(documents(spark, rows)), [(3, 0, 500, 2, 0, 500, 0)])
+
+
 def test_passages_with_every_tenth_word_changed_are_nearly_all_found(spark):
     sources = [(at, f"{prose(f'before {at}', 30)} {prose(at, 100)}") for at in range(100)]
     copies = [(100 + at, f"{edited(prose(at, 100), *range(5, 100, 10))} {prose(-at - 500, 30)}") for at in range(100)]
