@@ -2,7 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice, pairwise
 from typing import NamedTuple
@@ -41,8 +41,8 @@ class Search:
             raise ValueError(f"max_gap must reach from any seed of a shortest passage to its ends, got {self}")
 
 
-def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of every ``width`` consecutive values, by doubling."""
+def sliding(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum, maximum or hash of every ``width`` consecutive values, by doubling."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
@@ -75,9 +75,9 @@ def pick_seeds(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa
         if len(grams) < search.window:
             continue
         text_of = np.repeat(np.arange(batch.num_rows), np.diff(first))
-        minima = _sliding(np.minimum, grams, search.window)
+        minima = sliding(np.minimum, grams, search.window)
         minima = np.where(text_of[: len(minima)] == text_of[-len(minima) :], minima, np.uint64(0))
-        at = np.flatnonzero(_sliding(np.maximum, np.pad(minima, search.window - 1), search.window) == grams)
+        at = np.flatnonzero(sliding(np.maximum, np.pad(minima, search.window - 1), search.window) == grams)
         at, seeds = _thin_out_repeats(at, grams[at], text_of[at], search)
         text = text_of[at]
         leftmost = np.maximum(at - search.max_gap, first[text])

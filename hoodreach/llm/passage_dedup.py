@@ -4,9 +4,11 @@ Seeds shared between documents are joined, chained in order and aligned, as in D
 Each later occurrence of a seed is tied to the earliest only, so a passage that a million documents
 share costs a million matches rather than their square, and its first copy always stays.
 
-An exact copy of ``min_words`` always has seeds in common with its source, and is found as long as one
-of them occurs first in an earlier copy of the passage. An edited copy needs one seed left intact: with
-every tenth word changed, that holds for 95% of the passages of 60 words, and for nearly all of 100.
+The earliest holder of a seed may have too little of the passage, so whatever the alignments leave is
+then compared exactly: any ``min_words`` consecutive words that an earlier document has are found.
+An edited copy without so many unchanged words in a row needs one intact seed that occurs first in an
+earlier copy of the passage. With every tenth word changed, a seed is left intact in 95% of the
+passages of 60 words, and in nearly all of 100.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from hoodreach.llm.chaining import Search, align_chains, chain_anchors, pick_seeds
 from hoodreach.llm.corpus import KEY_TYPE, document_key, merged_spans, total_length, whole_text
+from hoodreach.llm.exact_repeats import hash_spans, join_spans, pick_stretches
 from hoodreach.llm.words import Words, in_slices
 from hoodreach.operators.skew import skew_join, with_group_totals
 from hoodreach.sources.scratch import release, scratch_table
@@ -29,6 +32,8 @@ from hoodreach.sources.scratch import release, scratch_table
 _SEEDS = f"seed bigint, doc {KEY_TYPE}, position int, from_byte int, to_byte int"
 _EXCERPT = f"struct<doc:{KEY_TYPE},from_byte:int,to_byte:int>"
 _CHAINS = f"copy {_EXCERPT}, source {_EXCERPT}, positions array<int>, source_positions array<int>"
+_STRETCHES = f"seed bigint, doc {KEY_TYPE}, start int, end int"
+_SPANS = f"span bigint, doc {KEY_TYPE}, position int, is_open boolean"
 _PASSAGES = f"doc {KEY_TYPE}, start int, end int, source_id bigint, source_start int, source_end int, edits int"
 
 
@@ -36,8 +41,8 @@ def _in_tasks(rows: DataFrame, step: Callable, search: Search, schema: str) -> D
     return rows.mapInArrow(partial(step, search=search, schema=to_arrow_schema(StructType.fromDDL(schema))), schema)
 
 
-def _shared_seeds(texts: DataFrame, search: Search) -> DataFrame:
-    seeds = scratch_table(texts.mapInArrow(partial(pick_seeds, search=search), _SEEDS))
+def _shared_seeds(seeds: DataFrame) -> DataFrame:
+    seeds = scratch_table(seeds)
     repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
     shared = scratch_table(skew_join(seeds, repeated, ["seed"], "left_semi"))
     release(seeds)
@@ -45,7 +50,7 @@ def _shared_seeds(texts: DataFrame, search: Search) -> DataFrame:
 
 
 def _chains(texts: DataFrame, search: Search) -> DataFrame:
-    seeds = _shared_seeds(texts, search)
+    seeds = _shared_seeds(texts.mapInArrow(partial(pick_seeds, search=search), _SEEDS))
     earliest = F.min(F.struct("doc", "position", "from_byte", "to_byte")).alias("source")
     anchor = F.expr(
         """struct(position, source.position AS source_position, from_byte, to_byte,
@@ -65,7 +70,7 @@ def _chains(texts: DataFrame, search: Search) -> DataFrame:
     return chains
 
 
-def _passages(texts: DataFrame, search: Search) -> DataFrame:
+def _aligned_passages(texts: DataFrame, search: Search) -> DataFrame:
     chains = _chains(texts, search)
     sides = chains.select("chain", F.posexplode(F.array("copy", "source")).alias("side", "wanted"))
     excerpt = F.substring("bytes", F.col("from_byte") + 1, F.col("to_byte") - F.col("from_byte"))
@@ -82,6 +87,50 @@ def _passages(texts: DataFrame, search: Search) -> DataFrame:
     return passages
 
 
+def _unsettled_stretches(texts: DataFrame, covered: DataFrame, search: Search) -> DataFrame:
+    """The stretches that may repeat an earlier one beyond what is ``covered`` (``is_open``), and all such sources."""
+    shared = _shared_seeds(_in_tasks(texts, pick_stretches, search, _STRETCHES))
+    is_covered = "coalesce(exists(covered, part -> part.start <= start AND end <= part.end), false)"
+    marked = scratch_table(
+        skew_join(shared, covered, ["doc"], "left").selectExpr(*shared.columns, f"{is_covered} AS is_covered")
+    )
+    holders = marked.groupBy("seed").agg(
+        F.min("doc").alias("earliest"), F.expr("max(doc) FILTER (WHERE NOT is_covered) AS latest")
+    )
+    unsettled = scratch_table(
+        skew_join(marked, holders.where("earliest < latest"), ["seed"])
+        .where("doc <= latest")
+        .selectExpr("doc", "struct(start, end, doc != earliest AND NOT is_covered AS is_open) AS stretch")
+    )
+    release(shared, marked)
+    return unsettled
+
+
+def _remaining_passages(texts: DataFrame, found: DataFrame, search: Search) -> DataFrame:
+    """Exact passages with every word of a repeat of ``min_words`` that the ``found`` ones leave out."""
+    bounds = found.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("bounds"))
+    covered = scratch_table(bounds.select("doc", merged_spans(F.col("bounds")).alias("covered")))
+    unsettled = _unsettled_stretches(texts, covered, search)
+    wanted = unsettled.groupBy("doc").agg(F.collect_list("stretch").alias("stretches"))
+    spans = scratch_table(_in_tasks(texts.join(wanted, "doc"), hash_spans, search, _SPANS))
+    sources = spans.groupBy("span").agg(F.min(F.struct("doc", "position")).alias("source"))
+    match = F.expr("struct(position, source.position AS source_position, source.doc.doc_id, source.doc.digest)")
+    matched = (
+        skew_join(spans.where("is_open"), sources, ["span"])
+        .where("doc != source.doc")
+        .groupBy("doc")
+        .agg(F.sort_array(F.collect_list(match)).alias("matches"))
+    )
+    passages = scratch_table(_in_tasks(matched.join(covered, "doc", "left"), join_spans, search, _PASSAGES))
+    release(covered, unsettled, spans)
+    return passages
+
+
+def _passages(texts: DataFrame, search: Search) -> DataFrame:
+    aligned = _aligned_passages(texts, search)
+    return aligned.unionByName(_remaining_passages(texts, aligned, search))
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take each ``removed`` span of words out of ``text``, along with the white space that follows it."""
     for batch in in_slices(batches, "text"):

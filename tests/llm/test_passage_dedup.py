@@ -88,6 +88,32 @@ def test_a_short_run_of_one_word_does_not_hide_the_copy_of_a_long_one(spark):
     assert_rows(find_passages(documents(spark, rows)), [(3, 0, 500, 2, 0, 500, 0)])
 
 
+def test_copies_are_found_although_two_earlier_fragments_hold_all_their_seeds(spark):
+    passage = words(prose("fragments", 60))
+    rows = [(1, " ".join(passage[:40])), (2, " ".join(passage[20:])), *((at, " ".join(passage)) for at in (3, 4, 5))]
+    assert_rows(find_passages(documents(spark, rows)), [(at, 0, 60, 3, 0, 60, 0) for at in (4, 5)])
+
+
+def test_no_exact_repeat_is_missed_among_fragments_and_runs_of_any_length(spark):
+    # The stuttering and cut-up texts are made up for the test.
+    random, long = Random(7), words(prose("cut up", 400))
+    texts = [long[at : at + 40] for at in range(0, 400, 20)]
+    texts += [long[at : at + random.randint(45, 130)] for at in random.choices(range(350), k=40)]
+    for period in (1, 2, 5, 13, 30):
+        run = words(prose(f"period {period}", period)) * 800
+        for length in (45, 49, 50, 500, 60, 500, 51, 700):
+            before, after = (words(prose(random.random(), random.randint(0, 20))) for _ in range(2))
+            texts.append(before + run[random.randrange(period) :][:length] + after)
+    rows = [(at, " ".join(text)) for at, text in enumerate(texts)]
+    missed = repeated_words(rows, 50)
+    for row in find_passages(documents(spark, rows)).collect():
+        copy, source = texts[row.doc_id][row.start : row.end], texts[row.source_id][row.source_start : row.source_end]
+        assert row.source_id < row.doc_id and len(copy) == row.end - row.start >= 50
+        assert edit_distance(copy, source, row.edits) is not None
+        missed[row.doc_id] -= set(range(row.start, row.end))
+    assert not any(missed.values())
+
+
 def test_passages_with_every_tenth_word_changed_are_nearly_all_found(spark):
     sources = [(at, f"{prose(f'before {at}', 30)} {prose(at, 100)}") for at in range(100)]
     copies = [(100 + at, f"{edited(prose(at, 100), *range(5, 100, 10))} {prose(-at - 500, 30)}") for at in range(100)]
