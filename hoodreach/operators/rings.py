@@ -2,11 +2,11 @@
 
 The edges of an outline meet only at their ends. Each vertex pairs up the edges that bound the same
 wedge of interior, the pairs chain into rings, and a ring inside an odd number of others is a hole.
-Corners are chained tile by tile into runs. Only the runs' ends, one small record for each crossing of
-a tile's wall, meet per outline to be put in order; the vertices then take their places by rank.
+Corners are chained tile by tile into runs. The runs' ends are put in order by pointer jumping, so no
+task gathers those of a whole outline; the vertices then take their places by rank.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoodreach.functions import grid
@@ -14,8 +14,9 @@ from hoodreach.functions.literals import double
 from hoodreach.functions.segments import EDGE, ray_crossing
 from hoodreach.functions.shapes import signed_area
 from hoodreach.operators.edges import boundary_edges, cancel_shared
-from hoodreach.operators.tracing import PLACES_TYPE, RUNS_TYPE, chain_corners, rank_runs
-from hoodreach.sources.scratch import checkpoint
+from hoodreach.operators.skew import skew_join
+from hoodreach.operators.tracing import RUNS_TYPE, chain_corners
+from hoodreach.sources.scratch import checkpoint, release, scratch_table
 
 # Wide enough for a run to have hundreds of vertices, and for most islands and holes to close within a tile.
 TILE_M, TILE_DEGREES = 16_384.0, 0.125
@@ -23,6 +24,9 @@ TILE_M, TILE_DEGREES = 16_384.0, 0.125
 # Rays meet edges in strips, this many to a tile.
 _STRIPS = 64
 
+# The self-joins in one pass of pointer jumping.
+_JUMPS = 3
+
 
 def junctions(edges: DataFrame, keys: list[str], tile: float = TILE_M) -> DataFrame:
     """One row per vertex, with its ``_tile`` and its edges as ``_spokes``, counter-clockwise from just north of east.
@@ -45,6 +49,58 @@ def junctions(edges: DataFrame, keys: list[str], tile: float = TILE_M) -> DataFr
     )
 
 
+def _ranked(ends: DataFrame, key: str) -> DataFrame:
+    """Each ``_run``'s ``_ring_id``, ``_rank`` and ``_is_reversed`` in the closed chain that shared edges make.
+
+    A way is a run taken forwards (even) or backwards (odd). Each way looks ever further ahead for the
+    least way and the steps to it, and has been all around its chain once it meets that one twice.
+    """
+    ways = ends.selectExpr(key, "inline(array(struct(2 * _run AS way, a, b), (2 * _run + 1 AS way, b AS a, a AS b)))")
+    pairs = ways.join(ways.selectExpr(key, "a AS b", "way AS ahead"), [key, "b"]).where("way div 2 != ahead div 2")
+    known, stretch = scratch_table(pairs.selectExpr("way", "ahead", "(way, 0L AS steps) AS least", "false AS done")), 1
+    while not (looking := known.where("NOT done")).isEmpty():
+        onward = known.selectExpr("way AS ahead", "struct(ahead, least, done) AS next")
+        for jump in range(1, _JUMPS + 1):
+            seen = f"(next.least.way AS way, next.least.steps + {jump * stretch} AS steps)"
+            looking = looking.join(onward, "ahead").selectExpr(
+                "way",
+                "next.ahead",
+                f"IF(done, least, least(least, {seen})) AS least",
+                "done OR next.done OR least.way = next.least.way AS done",
+            )
+        further = scratch_table(known.where("done").unionByName(looking))
+        release(known)
+        known, stretch = further, (_JUMPS + 1) * stretch
+    return known.where("least.way % 2 = 0").selectExpr(
+        "way div 2 AS _run", "least.way div 2 AS _ring_id", "-least.steps AS _rank", "way % 2 = 1 AS _is_reversed"
+    )
+
+
+def _places(ends: DataFrame, key: str) -> DataFrame:
+    """Like ``_ranked``, but a chain that returns to a ``_fork`` is split there into simple rings.
+
+    A chain never crosses itself, so it falls apart when each visit leaves by the exit of the one before.
+    """
+    chains = _ranked(ends, key)
+    directed = ends.join(chains, "_run").withColumns(
+        {"a": F.expr("IF(_is_reversed, b, a)"), "b": F.expr("IF(_is_reversed, a, b)")}
+    )
+    visits = Window.partitionBy("_ring_id", "_fork")
+    exit_before = F.coalesce(F.lag("b").over(visits.orderBy("_rank")), F.max_by("b", "_rank").over(visits))
+    turns = scratch_table(directed.where("_fork IS NOT NULL").withColumn("_exit", exit_before).where("_exit != b"))
+    if turns.isEmpty():
+        return chains
+    rejoined = (
+        directed.join(turns.select("_run", "_exit"), "_run", "left")
+        .transform(skew_join, turns.select("_ring_id").distinct(), ["_ring_id"], "left_semi")
+        .selectExpr(key, "_run", "a", "coalesce(_exit, b) AS b")
+    )
+    # The rejoined runs already point along their chain, and keep that direction.
+    split = _ranked(rejoined, key).selectExpr("_run", "struct(_ring_id, _rank) AS _place")
+    placed = chains.join(split, "_run", "left").withColumn("_place", F.expr("coalesce(_place, (_ring_id, _rank))"))
+    return placed.select("_run", "_place.*", "_is_reversed")
+
+
 def _traced(corners: DataFrame, key: str) -> DataFrame:
     """``key`` and a simple ``ring``, closed at its least vertex and running either way, for each loop of corners."""
     in_tile = F.collect_list(F.struct("a", "b", "is_fork", "x", "y"))
@@ -54,12 +110,8 @@ def _traced(corners: DataFrame, key: str) -> DataFrame:
         .select(key, F.inline_outer(F.arrow_udf(chain_corners, RUNS_TYPE)("corners")))
         .withColumn("_run", F.monotonically_increasing_id())
     )
-    places = (
-        runs.where("a != b")
-        .groupBy(key)
-        .agg(F.expr("sort_array(collect_list((a, b, _run, IF(is_fork, xxhash64(vertices), NULL)))) AS ends"))
-        .select(F.inline_outer(F.arrow_udf(rank_runs, PLACES_TYPE)("ends")))
-    )
+    ends = runs.where("a != b").selectExpr(key, "_run", "a", "b", "IF(is_fork, xxhash64(vertices), NULL) AS _fork")
+    places = _places(scratch_table(ends), key)
     in_order = "sort_array(collect_list(struct(_rank, IF(_is_reversed, reverse(vertices), vertices) AS part))).part"
     return (
         runs.join(places, "_run", "left")

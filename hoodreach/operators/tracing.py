@@ -1,4 +1,4 @@
-"""The in-task steps of ring assembly: chaining one tile's corners into runs, and ordering runs by their ends."""
+"""The in-task step of ring assembly: chaining one tile's corners into runs."""
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -7,13 +7,9 @@ import pyarrow as pa
 
 _VERTEX = "struct<x:double,y:double>"
 RUNS_TYPE = f"array<struct<a:bigint,b:bigint,is_fork:boolean,vertices:array<{_VERTEX}>>>"
-PLACES_TYPE = "array<struct<_run:bigint,_ring_id:bigint,_rank:int,_is_reversed:boolean>>"
 
 _VERTICES = pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()}))
 _RUNS = pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64(), "is_fork": pa.bool_(), "vertices": _VERTICES}))
-_PLACES = pa.list_(
-    pa.struct({"_run": pa.int64(), "_ring_id": pa.int64(), "_rank": pa.int32(), "_is_reversed": pa.bool_()})
-)
 
 # An item's index, and whether the chain passes it from its second edge to its first.
 Link = tuple[int, bool]
@@ -54,33 +50,3 @@ def chain_corners(tiles: pa.Array) -> pa.Array:
             yield plain[first][first_reversed], plain[last][not last_reversed], False, [plain[i][3:] for i, _ in chain]
 
     return pa.array([list(runs(corners)) for corners in _groups(tiles)], _RUNS)
-
-
-def _simple_rings(chain: list[Link], forks: Sequence[int | None]) -> Iterator[list[Link]]:
-    """Follow a closed chain, splitting off a ring whenever it returns to a fork."""
-    trail, place_of = [], {}
-    for link in chain:
-        fork = forks[link[0]]
-        if fork in place_of:
-            place = place_of[fork]
-            ring = trail[place:]
-            del trail[place:]
-            for item, _ in ring:
-                place_of.pop(forks[item], None)
-            yield ring
-        if fork is not None:
-            place_of[fork] = len(trail)
-        trail.append(link)
-    yield trail
-
-
-def rank_runs(outlines: pa.Array) -> pa.Array:
-    """From each outline's ``(a, b, run id, fork id)`` to each run's ring, rank and direction. No vertex is seen."""
-
-    def places(runs: list[tuple]) -> Iterator[tuple]:
-        _, _, ids, forks = zip(*runs, strict=True)
-        for chain in _chains([run[:2] for run in runs]):
-            for ring in _simple_rings(chain, forks):
-                yield from ((ids[i], ids[ring[0][0]], rank, is_reversed) for rank, (i, is_reversed) in enumerate(ring))
-
-    return pa.array([list(places(runs)) for runs in _groups(outlines)], _PLACES)

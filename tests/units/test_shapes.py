@@ -2,6 +2,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from hoodreach.functions.projection import MTM_ZONE_9, Plane
 from hoodreach.functions.shapes import SHAPE_TYPE, plain_circuit
@@ -103,6 +104,22 @@ def test_dissolving_a_patchwork_with_holes_islands_and_pinches(spark, tile_m):
         assert (len(shape), geometry.area(shape)) == geometry.even_odd([tile[0] for key, tile in tiles if key == name])
 
 
+def test_no_python_call_gets_the_runs_of_a_whole_outline(spark, monkeypatch):
+    arrow_udf = F.arrow_udf
+
+    def on_small_groups(step, schema):
+        def checked(groups):
+            assert max(groups.value_lengths().to_pylist()) <= 4
+            return step(groups)
+
+        return arrow_udf(checked, schema)
+
+    monkeypatch.setattr(F, "arrow_udf", on_small_groups)
+    strip = spark.createDataFrame([("a", [[square(x, 0)]]) for x in range(60)], f"id string, shape {SHAPE_TYPE}")
+    (outline,) = dissolve(strip, "id", 2.0).collect()
+    assert outline.ring == [*((x, 0) for x in range(61)), *((x, 1) for x in range(60, -1, -1)), (0, 0)]
+
+
 def test_grown_area_of_convex_shapes_has_a_closed_form(spark):
     shapes = {"left": [[square(0, 3, 700)]], "right": [[square(700, 3, 700)]], "copy": [[square(0, 3, 700)]]}
     shapes["far"] = [[ring(9000, 0, 9400, 300, 9100, 700)]]
