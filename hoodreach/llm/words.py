@@ -14,14 +14,19 @@ SLICE_BYTES = 2 * 2**20
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
+def split_by_size(batch: pa.RecordBatch, row_sizes: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``row_sizes`` add up to at most ``size`` beyond their first row."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(row_sizes, dtype=np.int64) // size)) + 1
+    for start, end in pairwise([0, *cuts, batch.num_rows]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], *columns: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``columns`` hold at most ``size`` bytes beyond their first row."""
     for batch in batches:
         row_bytes = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) + 1 for name in columns)
-        cuts = np.flatnonzero(np.diff(np.cumsum(row_bytes) // size)) + 1
-        for start, end in pairwise([0, *cuts, batch.num_rows]):
-            if end > start:
-                yield batch.slice(start, end - start)
+        yield from split_by_size(batch, row_bytes, size)
     # The worker may now idle through stages that need the executor's memory.
     pa.default_memory_pool().release_unused()
 
