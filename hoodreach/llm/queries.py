@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoodreach.llm import quality
+from hoodreach.llm.bpe import Vocabulary, decode_documents, encode_documents
 from hoodreach.llm.capture_index import capture_histories
 from hoodreach.llm.corpus import read_corpus_table
 from hoodreach.llm.decontamination import find_contamination
@@ -16,6 +17,7 @@ from hoodreach.llm.passage_dedup import dedup_passages
 from hoodreach.llm.phrase_index import build_index
 from hoodreach.llm.pii import find_personal_data, fit_tagger
 from hoodreach.llm.pii_patterns import KINDS
+from hoodreach.llm.source_divergence import audit_sources
 from hoodreach.llm.token_store import read_token_store, with_checksums, write_token_store
 from hoodreach.llm.warc import read_warc, resolve_revisits, write_warc
 from hoodreach.sources.scratch import scratch_path, scratch_table
@@ -114,3 +116,20 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document encoded with a byte-level vocabulary and decoded again, as a count and two digests."""
+    vocabulary = Vocabulary.load()
+    encoded = encode_documents(_documents(spark, data_dir).select("doc_id", "text"), vocabulary).select(
+        "*",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+    )
+    decoded = decode_documents(encoded, vocabulary)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from every other's in its language, and the terms that mark it."""
+    return audit_sources(_documents(spark, data_dir))
