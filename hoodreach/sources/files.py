@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark does not read files whose names start so.
 _HIDDEN = ("_", ".")
@@ -54,6 +54,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
+def listing_of(table: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a table, the empty ones that it never reads included."""
+    spark = table.sparkSession
+    jvm = spark.sparkContext._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(table._jdf.inputFiles())
+    listed = DataFrame(spark._jsparkSession.createDataset(names, jvm.Encoders.STRING()).toDF(), spark)
+    return listed.selectExpr("url_decode(replace(value, '+', '%2B')) AS path")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it cannot be half-written."""
     file_system, location = _locate(spark, path)

@@ -3,13 +3,15 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hoodreach.sources import files
+from hoodreach.sources.stores import no_rows
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # By default Parquet first looks at a page's size after 100 rows, too late when a row holds megabytes.
@@ -100,3 +102,44 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if folder := _table_folders.pop(table, None):
             folder.remove()
+
+
+def observed(write: Callable, rows: DataFrame, *aggregates: str) -> tuple:
+    """The result of ``write(rows)``, then the values of SQL ``aggregates`` over the rows, at no further job.
+
+    A task that is repeated may be counted twice, so ask only what that cannot change: whether, which, the most.
+    """
+    observation = Observation()
+    metrics = {f"metric_{no}": F.expr(aggregate) for no, aggregate in enumerate(aggregates)}
+    result = write(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    return result, *map(observation.get.get, metrics)
+
+
+class ZonedTable:
+    """Scratch rows in a folder per value of ``zone``, so that reading some zones lists and opens no others.
+
+    The zones must be few, as their numbers are kept here. Leaving a ``with`` block deletes the rows.
+    """
+
+    def __init__(self, spark: SparkSession, schema: str, zone: str) -> None:
+        self._spark, self._schema, self._zone = spark, schema, zone
+        self._folder, self._filled = _scratch_folder(spark), set()
+
+    def __enter__(self) -> "ZonedTable":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+    def append(self, rows: DataFrame) -> None:
+        def write(gathered: DataFrame) -> None:
+            gathered.write.options(**_SCRATCH_OPTIONS).mode("append").partitionBy(self._zone).parquet(self._folder.path)
+
+        _, zones = observed(write, rows.hint("rebalance", self._zone), f"collect_set({self._zone})")
+        self._filled.update(zones)
+
+    def read(self, zones: Iterable[int]) -> DataFrame:
+        paths = [f"{self._folder.path}/{self._zone}={zone}" for zone in sorted(self._filled.intersection(zones))]
+        if not paths:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).option("basePath", self._folder.path).parquet(*paths)

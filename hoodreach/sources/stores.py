@@ -3,7 +3,8 @@
 import hashlib
 import logging
 import posixpath
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,20 +25,29 @@ def _claim(spark: SparkSession, path: str) -> None:
         files.touch(spark, marker)
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a job's result table in place of its earlier edition, and return it as stored.
-
-    The table is finished beside its place and then swapped in, so a failed job leaves the earlier
-    edition readable, and ``rows`` may be computed from it. That edition is kept under ``_superseded``.
-    """
-    spark, (parent, name) = rows.sparkSession, posixpath.split(path.rstrip("/"))
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """An unused path beside ``path``. What the block writes there is swapped in when it ends without error."""
+    parent, name = posixpath.split(path.rstrip("/"))
     _claim(spark, path)
     with files.staging_folder(spark, parent or ".") as staging:
-        rows.write.partitionBy(*partition_by).parquet(f"{staging}/table")
+        yield f"{staging}/table"
         if files.exists(spark, path):
             edition = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
             files.rename(spark, path, posixpath.join(parent, "_superseded", edition))
         files.rename(spark, f"{staging}/table", path)
+
+
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a job's result table in place of its earlier edition, and return it as stored.
+
+    The table is finished beside its place and then swapped in, so a failed write leaves the earlier
+    edition readable, and ``rows`` may be computed from it. That edition is kept under ``_superseded``.
+    A stop during the swap can leave the place empty, so what cannot be computed again belongs in ``Editions``.
+    """
+    spark = rows.sparkSession
+    with replacing(spark, path) as unfinished:
+        rows.write.partitionBy(*partition_by).parquet(unfinished)
     return spark.read.schema(rows.schema).parquet(path).select(*[f"`{column}`" for column in rows.columns])
 
 
@@ -63,21 +73,29 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def fingerprint(spark: SparkSession, paths: Sequence[str], *parameters: object) -> str:
     """A token that changes when a file under ``paths`` or a parameter does. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    state = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    marks = listing.selectExpr("xxhash64(path, length, modificationTime) AS mark")
+    marks = marks.union(files.listing_of(listing).selectExpr("xxhash64(path)"))
+    state = marks.selectExpr("count(*)", "bit_xor(mark)").first()
     return hashlib.sha256(repr((*state, *parameters)).encode()).hexdigest()[:16]
 
 
-def stage(spark: SparkSession, path: str, inputs: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """The table at ``path``, computed only if it was not finished from the fingerprint ``inputs``.
+def stage_folder(spark: SparkSession, path: str, inputs: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill the folder ``path`` anew, unless it was finished from the fingerprint ``inputs``.
 
-    The marker is written last and inside the table's folder, so neither a half-written table nor
-    one that has since been rewritten can carry it.
+    The marker is written last and inside the folder, so neither a half-written folder nor one that
+    has since been rewritten can carry it.
     """
     marker = f"{path}/_finished-{inputs}"
     if files.exists(spark, marker):
         log.info("reusing %s", path)
-        return spark.read.parquet(path)
+        return
     log.info("computing %s", path)
-    table = store(compute(), path)
+    with replacing(spark, path) as unfinished:
+        write(unfinished)
     files.touch(spark, marker)
-    return table
+
+
+def stage(spark: SparkSession, path: str, inputs: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, computed only if it was not finished from the fingerprint ``inputs``."""
+    stage_folder(spark, path, inputs, lambda unfinished: compute().write.parquet(unfinished))
+    return spark.read.parquet(path)
