@@ -1,9 +1,10 @@
 """The walking network, cut into pieces that each fit in a task."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoodreach.functions import grid
@@ -11,7 +12,9 @@ from hoodreach.operators.components import connected_components
 from hoodreach.operators.ordering import number_rows
 from hoodreach.operators.proximity import nearest_within
 from hoodreach.operators.skew import skew_join
-from hoodreach.sources.scratch import checkpoint
+from hoodreach.session import side_by_side
+from hoodreach.sources import files
+from hoodreach.sources.scratch import checkpoint, observed, scratch_table
 
 # The columns that name a piece.
 PIECE = ["_component", "_chunk"]
@@ -19,6 +22,9 @@ PIECE = ["_component", "_chunk"]
 # The most edges in one piece: about a town of ten thousand junctions.
 EDGES_PER_PIECE = 32_768
 
+_EDGES_PER_TASK = 50_000
+_MEMBERS = "_component bigint, _chunk bigint, node_id bigint, _home boolean, _gate boolean"
+
 
 @dataclass(frozen=True)
 class Network:
@@ -30,17 +36,48 @@ class Network:
             several pieces is a ``_gate`` between them, and one of them is its ``_home``.
         has_gates: Whether any walk can leave its piece.
         n_edges: The size of the network, by which routing picks its number of tasks.
+        overlays: The networks of its gates that ``overlay.overlay_of`` has built, by their two cost columns.
     """
 
     edges: DataFrame
     members: DataFrame
     has_gates: bool
     n_edges: int
+    overlays: dict[tuple[str, ...], "Network"] = field(default_factory=dict)
 
     def reversed(self) -> "Network":
         """The network with every edge turned, on which origins and destinations change places."""
         turned = self.edges.selectExpr(*PIECE, "dst AS src", "src AS dst", "length_m", "time_s")
-        return replace(self, edges=turned)
+        return replace(self, edges=turned, overlays={})
+
+    def n_tasks(self, share: float = 1.0) -> int:
+        """How many tasks to give a search of that share of the pieces: a multiple of the cores."""
+        cores = self.edges.sparkSession.sparkContext.defaultParallelism
+        return cores * math.ceil((share * self.n_edges + 1) / (cores * _EDGES_PER_TASK))
+
+    def edge_lists(self, cost: str, tiebreak: str) -> DataFrame:
+        """One row per piece, with its ``edges`` as a task takes them."""
+        edge = F.expr(f"struct(src, dst, bigint({cost}) AS cost, bigint({tiebreak}) AS tiebreak)")
+        return self.edges.groupBy(*PIECE).agg(F.collect_list(edge).alias("edges"))
+
+    def write(self, path: str) -> None:
+        """Store the pieces and the overlays built so far in a new folder."""
+        edges = self.edges.withMetadata("_chunk", {"has_gates": self.has_gates, "n_edges": self.n_edges})
+        side_by_side(
+            edges.sparkSession,
+            lambda: edges.write.parquet(f"{path}/edges"),
+            lambda: self.members.write.parquet(f"{path}/members"),
+        )
+        for costs, overlay in self.overlays.items():
+            overlay.write(f"{path}/overlays/{'-'.join(costs)}")
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "Network":
+        """The network that ``write`` stored, ready to search."""
+        edges, members = spark.read.parquet(f"{path}/edges"), spark.read.schema(_MEMBERS).parquet(f"{path}/members")
+        facts, names = edges.schema["_chunk"].metadata, files.names_in(spark, f"{path}/overlays")
+        overlays = {tuple(name.split("-")): cls.read(spark, f"{path}/overlays/{name}") for name in names}
+        return cls(edges, members, facts["has_gates"], facts["n_edges"], overlays)
 
 
 def usable_edges(edges: DataFrame) -> DataFrame:
@@ -67,6 +104,19 @@ def _cut_up(edges: DataFrame, nodes: DataFrame, edges_per_piece: int) -> DataFra
     return numbered.selectExpr(*edges.columns, f"(_no - 1) div {edges_per_piece} AS _chunk")
 
 
+def with_members(edges: DataFrame) -> Network:
+    """The network of stored edges that already have their pieces."""
+    of_node = Window.partitionBy("node_id")
+    members = (
+        edges.selectExpr(*PIECE, "explode(array(src, dst)) AS node_id")
+        .distinct()
+        .withColumn("_home", F.col("_chunk") == F.min("_chunk").over(of_node))
+        .withColumn("_gate", F.count("*").over(of_node) > 1)
+    )
+    members, has_gates = observed(scratch_table, members, "any(_gate)")
+    return Network(edges, members, bool(has_gates), edges.count())
+
+
 def build_network(edges: DataFrame, nodes: DataFrame, edges_per_piece: int = EDGES_PER_PIECE) -> Network:
     """Divide the usable edges into pieces.
 
@@ -85,12 +135,5 @@ def build_network(edges: DataFrame, nodes: DataFrame, edges_per_piece: int = EDG
 
     large = checkpoint(sizes.where(f"count > {edges_per_piece}").select("_component"))
     cut = _cut_up(skew_join(edges, large, ["_component"], "semi"), nodes, edges_per_piece)
-    edges = checkpoint(skew_join(edges, large, ["_component"], "anti").withColumns(whole).unionByName(cut))
-    of_node = Window.partitionBy("node_id")
-    members = (
-        edges.selectExpr(*PIECE, "explode(array(src, dst)) AS node_id")
-        .distinct()
-        .withColumn("_home", F.col("_chunk") == F.min("_chunk").over(of_node))
-        .withColumn("_gate", F.count("*").over(of_node) > 1)
-    )
-    return Network(edges, checkpoint(members), True, n_edges)
+    small = skew_join(edges, large, ["_component"], "anti").withColumns(whole)
+    return with_members(scratch_table(small.unionByName(cut)))

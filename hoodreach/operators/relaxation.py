@@ -9,9 +9,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# These two bound a task's memory: the width of its matrix, and the rows of it that are output at once.
+# These bound a task's memory: the width of its matrix, the rows of it output at once, and the edges relaxed at once.
 _COLUMNS = 512
 _ORIGINS = 2048
+_OFFERS = 2**19
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -19,6 +20,11 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.diff(values, prepend=-1) != 0]
 
 
+def _longest_walk(dst: np.ndarray, cost: np.ndarray) -> int:
+    """The most that a walk can cost if it enters no node twice. The edges are sorted by ``dst``."""
+    return sum(np.maximum.reduceat(cost, np.flatnonzero(np.diff(dst, prepend=-1))).tolist())
+
+
 class _Sweep:
     """Spreads costs backwards over edges between nodes numbered from 0.
 
@@ -30,8 +36,8 @@ class _Sweep:
     def __init__(self, n_nodes: int, edges: list, seed_costs: list, k: int | None, limit: int | None) -> None:
         src, dst, cost, tiebreak = np.stack(edges)[:, np.argsort(edges[1])]
         self.k = k or 0
-        self.unit = int(seed_costs[1].max()) + sum(tiebreak.tolist()) + 1
-        self.unreached = (int(seed_costs[0].max()) + sum(cost.tolist()) + 1) * self.unit
+        self.unit = int(seed_costs[1].max()) + _longest_walk(dst, tiebreak) + 1
+        self.unreached = (int(seed_costs[0].max()) + _longest_walk(dst, cost) + 1) * self.unit
         self.integer = np.int64 if self.unreached < 2**62 else object
         too_dear = self.unreached if limit is None else min(self.unreached, (limit + 1) * self.unit)
         self.ceiling = np.full(n_nodes, too_dear - 1, self.integer)
@@ -47,27 +53,34 @@ class _Sweep:
         self.ceiling[nodes] = np.minimum(self.ceiling[nodes], (least[:, -1] // self.unit + 1) * self.unit - 1)
         return least
 
+    def _relax(self, best: np.ndarray, slots: np.ndarray, fan: np.ndarray) -> np.ndarray:
+        """Offer the costs in these slots over ``fan`` edges each, and give the slots that improve."""
+        costs, width = best.reshape(-1), best.shape[1]
+        edge = np.arange(fan.sum()) + np.repeat(self.first_edge[slots // width] - np.cumsum(fan) + fan, fan)
+        slot, offer = np.repeat(slots, fan) + self.step[edge] * width, np.repeat(costs[slots], fan) + self.weight[edge]
+        better = np.flatnonzero(offer < costs[slot])
+        np.minimum.at(costs, slot[better], offer[better])
+        return _distinct(slot[better])
+
     def settle(self, node: np.ndarray, column: np.ndarray, cost: np.ndarray) -> np.ndarray:
         """The matrix of least costs through the given seeds; exact wherever it is within the ceiling."""
         n_nodes, width = len(self.ceiling), int(column.max()) + 1
         best = np.full((n_nodes, width), self.unreached, self.integer)
-        costs, degree, jump = best.reshape(-1), np.diff(self.first_edge), self.step * width
-        slot, offer, news = node * width + column, cost, np.zeros(n_nodes, int)
-        while slot.size:
-            np.minimum.at(costs, slot, offer)
-            frontier = _distinct(slot)
-            node, cost = frontier // width, costs[frontier]
+        costs, degree = best.reshape(-1), np.diff(self.first_edge)
+        np.minimum.at(costs, node * width + column, cost)
+        frontier, news = _distinct(node * width + column), np.zeros(n_nodes, int)
+        while frontier.size:
+            node = frontier // width
             if self.k:
                 # Ranking a node's row is dear, so it waits until k costs there have changed.
                 news += np.bincount(node, minlength=n_nodes)
                 due = np.flatnonzero(news >= self.k)
                 self._lower_ceilings(best, due)
                 news[due] = 0
-            fan = np.where(cost <= self.ceiling[node], degree[node], 0)
-            edge = np.arange(fan.sum()) + np.repeat(self.first_edge[node] - np.cumsum(fan) + fan, fan)
-            slot, offer = np.repeat(frontier, fan) + jump[edge], np.repeat(cost, fan) + self.weight[edge]
-            better = np.flatnonzero(offer < costs[slot])
-            slot, offer = slot[better], offer[better]
+            fan = np.where(costs[frontier] <= self.ceiling[node], degree[node], 0)
+            cuts = np.searchsorted(np.cumsum(fan), np.arange(_OFFERS, fan.sum(), _OFFERS))
+            improved = [self._relax(best, *part) for part in zip(np.split(frontier, cuts), np.split(fan, cuts))]
+            frontier = _distinct(np.concatenate(improved)) if cuts.size else improved[0]
         if self.k:
             self.least_so_far = self._lower_ceilings(best, np.arange(n_nodes))
         return best
@@ -118,3 +131,37 @@ def search_pieces(
         for layer, *lists in zip(*batch.columns):
             for columns in _search_piece(*(items.values for items in lists), k_of.get(layer.as_py()), limit):
                 yield pa.record_batch([pa.repeat(layer, len(columns[0])), *columns], names=names)
+
+
+def _shortcuts(edges: list[np.ndarray], gates: np.ndarray) -> list[np.ndarray]:
+    """The ends and costs of the least walks from gate to gate, less those that two cheaper ones add up to."""
+    nodes, numbers = np.unique(np.concatenate(edges[:2]), return_inverse=True)
+    (src, dst), gates = np.split(numbers, 2), np.searchsorted(nodes, np.sort(gates))
+    entries = np.flatnonzero(np.isin(gates, src))
+    # Over turned edges, costs spread forwards from the gates at which a walk can enter the piece.
+    sweep = _Sweep(len(nodes), [dst, src, *edges[2:]], np.zeros((2, 1), np.int64), None, None)
+    least = np.empty((len(entries), len(gates)), sweep.integer)
+    for start in range(0, len(entries), _COLUMNS):
+        some = gates[entries[start : start + _COLUMNS]]
+        least[start : start + _COLUMNS] = sweep.settle(some, np.arange(len(some)), np.zeros_like(some))[gates].T
+
+    is_needed = (least < sweep.unreached) & (gates[entries, None] != gates)
+    # Walks that cost nothing all stay: they could otherwise each make way for another, in a circle.
+    legs = np.where(least > 0, least, sweep.unreached)
+    for row, via in enumerate(entries):
+        is_needed &= legs[:, via, None] + legs[row] != least
+    row, column = np.nonzero(is_needed)
+    packed = least[row, column]
+    return [nodes[gates[entries[row]]], nodes[gates[column]], packed // sweep.unit, packed % sweep.unit]
+
+
+def shortcut_pieces(batches: Iterator[pa.RecordBatch], most_gates: int, most_per_edge: int) -> Iterator[pa.RecordBatch]:
+    """Turn rows of a piece's two keys, ``edges`` and ``gates`` into edges with the same costs between the gates."""
+    names = ["_component", "_chunk", "src", "dst", "cost", "tiebreak"]
+    for batch in batches:
+        for *keys, listed, gates in zip(*batch.columns):
+            edges = [column.to_numpy() for column in listed.values.flatten()]
+            found = _shortcuts(edges, gates.values.to_numpy()) if len(gates) <= most_gates else edges
+            kept = found if len(found[0]) <= most_per_edge * len(listed) else edges
+            columns = [*(pa.repeat(key, len(kept[0])) for key in keys), *(pa.array(part, pa.int64()) for part in kept)]
+            yield pa.record_batch(columns, names=names)

@@ -2,10 +2,13 @@
 
 Costs spread backwards from the destinations. A task takes one piece of the network, one batch of
 destinations and one batch of origins, and settles them completely, so its input, memory and output
-are bounded however the data is skewed. Where a component had to be cut, the pieces first exchange
-the costs at their gates until none improves. That takes a shuffle per piece crossed, where moving
-one edge at a time would take a shuffle per junction. The pairs themselves, by far the largest
-table, leave the tasks finished and are not shuffled at all.
+are bounded however the data is skewed. The pairs themselves, by far the largest table, leave the
+tasks finished and are not shuffled at all.
+
+Where a component had to be cut, its pieces are searched twice: from their own destinations out to
+their gates, and from the gates' final costs in to the origins. In between, costs travel on the
+overlay alone. Its pieces, each of which spans several of the network's, exchange the costs at their
+own gates until none improves, and an exchange reads only the zones that have news.
 """
 
 import math
@@ -19,14 +22,12 @@ from pyspark.sql.types import StructType
 
 from hoodreach.operators.network import EDGES_PER_PIECE, PIECE, Network
 from hoodreach.operators.ordering import top_per_group
+from hoodreach.operators.overlay import overlay_of
 from hoodreach.operators.relaxation import search_pieces
 from hoodreach.operators.skew import skew_join, with_group_totals
-from hoodreach.sources import files
-from hoodreach.sources.scratch import checkpoint, release, scratch_table, shared_folder
-from hoodreach.sources.stores import read_stored
+from hoodreach.sources.scratch import ZonedTable, checkpoint, observed, release, scratch_table
 
-_EDGES_PER_PARTITION = 50_000
-# The known costs are stored in about a folder per piece; in a vast network, pieces share these zones.
+# Pieces are hashed into more zones than there are pieces; only in a vast network do many share one.
 _EDGES_PER_ZONE, _MOST_ZONES = EDGES_PER_PIECE, 1024
 _LABEL = ["_layer", "_destination", "node_id"]
 _COSTS = ["_cost", "_tiebreak"]
@@ -104,82 +105,106 @@ def _workplaces(network: Network, origins: DataFrame, search: Search) -> DataFra
     carried = [column for column in origins.columns if column not in (*PIECE, "node_id")]
     origins = origins.select(*PIECE, "node_id", *carried)
     batches = _batched(origins, PIECE, carried, f"count(*) / {search.origins_per_task}", "origins")
-    edge = F.expr(f"struct(src, dst, bigint({search.cost}), bigint({search.tiebreak}))")
-    return skew_join(batches, network.edges.groupBy(*PIECE).agg(F.collect_list(edge).alias("edges")), PIECE, "left")
+    return skew_join(batches, network.edge_lists(search.cost, search.tiebreak), PIECE, "left")
 
 
-def _seed_batches(network: Network, seeds: DataFrame, search: Search) -> DataFrame:
+def _seed_batches(seeds: DataFrame, search: Search) -> DataFrame:
     """One row per piece and batch of its seeds: nodes from which a destination has a known cost."""
     group, fields = [*PIECE, "_layer"], ["_destination", "node_id", *_COSTS]
     placed = seeds.select(*group, *fields)
     if search.most:
         # A node has at most k seeds of its own and k as a gate, so one task can take them all.
         return placed.groupBy(*group).agg(F.collect_list(F.struct(*fields)).alias("seeds"), F.expr("0 AS seeds_batch"))
-    # Without gates a destination has just one seed, which spares counting distinct ones.
-    n_destinations = "count(DISTINCT _destination)" if network.has_gates else "count(*)"
-    return _batched(placed, group, ["_destination"], f"{n_destinations} / {search.destinations_per_task}", "seeds")
+    # Only the size of the batches rests on this estimate.
+    n_batches = f"approx_count_distinct(_destination) / {search.destinations_per_task}"
+    return _batched(placed, group, ["_destination"], n_batches, "seeds")
 
 
-def _search_locally(network: Network, workplaces: DataFrame, seeds: DataFrame, search: Search) -> DataFrame:
+def _search_locally(workplaces: DataFrame, seeds: DataFrame, search: Search, n_tasks: int) -> DataFrame:
     """Least costs from the origins of each piece through the seeds placed in that piece."""
-    tasks = skew_join(_seed_batches(network, seeds, search), workplaces, PIECE)
-    cores = seeds.sparkSession.sparkContext.defaultParallelism
-    n_partitions = cores * math.ceil((network.n_edges + 1) / (cores * _EDGES_PER_PARTITION))
+    tasks = skew_join(_seed_batches(seeds, search), workplaces, PIECE)
     carried = workplaces.schema["origins"].dataType.elementType.fields[1:]
     schema = StructType([seeds.schema["_layer"], *carried, seeds.schema["_destination"]])
     schema.add("_cost", "long").add("_tiebreak", "long")
     search_each = partial(search_pieces, names=schema.names, k_of=search.k_of, limit=search.limit)
     return (
-        tasks.repartition(n_partitions, *PIECE, "_layer", "seeds_batch", "origins_batch")
+        tasks.repartition(n_tasks, *PIECE, "_layer", "seeds_batch", "origins_batch")
         .selectExpr("_layer", "coalesce(edges, array()) AS edges", "seeds", "origins")
         .mapInArrow(search_each, schema.toNullable())
     )
 
 
-def _least(costs: DataFrame, search: Search) -> DataFrame:
-    """The least of the costs for each gate and destination that matters there.
+def _search_everywhere(network: Network, origins: DataFrame, seeds: DataFrame, search: Search) -> DataFrame:
+    """Least costs from origins that have their pieces, through the seeds in every piece that has their node."""
+    workplaces = _workplaces(network, origins, search)
+    return _search_locally(workplaces, _in_pieces(seeds, network.members), search, network.n_tasks())
 
-    Known costs have no ``_found_in``, and nulls sort first, so an offer must be better to win.
-    """
-    least = costs.groupBy(*_LABEL, "_zone").agg(F.min(F.struct(*_COSTS, "_found_in")).alias("least"))
-    least = least.select(*_LABEL, "least.*", "_zone")
+
+def _least(costs: DataFrame, search: Search, *preference: str) -> DataFrame:
+    """The least of the costs for each node and destination that matters there; among equal ones, by ``preference``."""
+    least = costs.groupBy(*_LABEL).agg(F.min(F.struct(*_COSTS, *preference)).alias("least")).select(*_LABEL, "least.*")
     return top_per_group(least, ["_layer", "node_id"], ["_cost", "_destination"], search.most) if search.most else least
 
 
-def _settle_gates(network: Network, seeds: DataFrame, search: Search) -> DataFrame:
+def _zoned_gates(network: Network, n_zones: int) -> DataFrame:
+    """Each gate in each of its pieces, with that piece's ``_zone`` and the ``_home_zone`` that has the gate's costs."""
+    zones = {"_zone": F.col("_chunk"), "_home_zone": F.min("_chunk").over(Window.partitionBy("node_id"))}
+    gates = network.members.where("_gate").select(*PIECE, "node_id", "_home")
+    return gates.withColumns({name: F.pmod(F.xxhash64("_component", chunk), n_zones) for name, chunk in zones.items()})
+
+
+def _exchange_until_settled(network: Network, seeds: DataFrame, search: Search) -> DataFrame:
     """The final cost from every gate to every destination that matters there.
 
-    An exchange costs what it changes. It searches only the pieces that have news, reads only the
-    zones of the known costs in which their gates lie, appends only the costs that improved, and hands
-    those only to the pieces other than the one that found them.
+    An exchange costs what it changes. It reads the edges of only the zones that have news, and the gates
+    and known costs of only the zones around those. It appends only the costs that improved, and hands
+    them only to the pieces other than the one that found them.
     """
-    spark = seeds.sparkSession
-    home = F.xxhash64("_component", F.min("_chunk").over(Window.partitionBy("node_id")))
-    zone = F.pmod(home, min(math.ceil(network.n_edges / _EDGES_PER_ZONE), _MOST_ZONES))
-    gates = network.members.where("_gate").selectExpr(*PIECE, "node_id", "node_id AS _at", "_chunk AS _found_in")
-    gates = scratch_table(gates.withColumn("_zone", zone))
-    workplaces = checkpoint(_workplaces(network, gates, search))
-
-    def zones_around(news: DataFrame) -> list[int]:
-        return [zone for (zone,) in gates.join(news, PIECE, "semi").select("_zone").distinct().collect()]
-
-    with files.staging_folder(spark, shared_folder(spark)) as folder:
-        costs = f"{folder}/costs"
-        known = partial(read_stored, spark, costs, f"{seeds.schema.toDDL()}, _found_in bigint, _zone bigint")
-        improved, news = seeds.limit(0), _in_pieces(seeds, network.members)
-        n_exchanges = 0
-        while zones := zones_around(news):
+    spark, n_zones = seeds.sparkSession, min(math.ceil(network.n_edges / _EDGES_PER_ZONE), _MOST_ZONES)
+    gates = scratch_table(_zoned_gates(network, n_zones))
+    # At most _MOST_ZONES lists of as many numbers.
+    zones_around = dict(gates.groupBy("_zone").agg(F.collect_set("_home_zone")).collect())
+    pieces = _workplaces(network, gates.selectExpr(*PIECE, "node_id", "node_id AS _at", "_chunk AS _found_in"), search)
+    pieces = pieces.withColumn("_zone", F.pmod(F.xxhash64(*PIECE), n_zones))
+    with (
+        ZonedTable(spark, pieces.schema.toDDL(), "_zone") as workplaces,
+        ZonedTable(spark, gates.schema.toDDL(), "_home_zone") as memberships,
+        ZonedTable(spark, f"{seeds.schema.toDDL()}, _home_zone bigint", "_home_zone") as known,
+    ):
+        workplaces.append(pieces)
+        memberships.append(gates)
+        spent, news, zones, n_exchanges = gates, _in_pieces(seeds, network.members), list(zones_around), 0
+        while zones:
             if n_exchanges == search.max_exchanges:
                 raise NotConverged(f"walks were still getting shorter after {n_exchanges} exchanges between pieces")
-            offers = _search_locally(network, workplaces, news, search).withColumnRenamed("_at", "node_id")
-            rivals = known().where(F.col("_zone").isin(zones)).unionByName(offers)
-            spent, improved = improved, scratch_table(_least(rivals, search).where("_found_in IS NOT NULL"))
+            around = {home for zone in zones for home in zones_around[zone]}
+            n_tasks = network.n_tasks(len(zones) / len(zones_around))
+            offers = _search_locally(workplaces.read(zones), news, search, n_tasks).withColumnRenamed("_at", "node_id")
+            # Known costs have no _found_in, and nulls sort first, so an offer must be better to win.
+            least = _least(known.read(around).unionByName(offers, allowMissingColumns=True), search, "_found_in")
+            told = skew_join(least.where("_found_in IS NOT NULL"), memberships.read(around), ["node_id"])
+            improved, zones = observed(scratch_table, told, "collect_set(IF(_chunk != _found_in, _zone, NULL))")
             release(spent)
-            improved.drop("_found_in").write.mode("append").partitionBy("_zone").parquet(costs)
-            news = _in_pieces(improved, gates).where("_chunk != _found_in")
-            n_exchanges += 1
-        settled = scratch_table(_least(known(), search).select(*seeds.columns))
-    release(gates, improved)
+            if zones:
+                known.append(improved.where("_home").select(*seeds.columns, "_home_zone"))
+            spent, news, n_exchanges = improved, improved.where("_chunk != _found_in"), n_exchanges + 1
+        release(spent)
+        return scratch_table(_least(known.read(range(n_zones)), search))
+
+
+def _settle_gates(network: Network, seeds: DataFrame, search: Search) -> DataFrame:
+    """The final cost from every gate to every destination that matters there, by way of the overlay."""
+
+    def costs_at(level: Network, gates: DataFrame, through: DataFrame) -> DataFrame:
+        found = _search_everywhere(level, gates.selectExpr(*PIECE, "node_id", "node_id AS _at"), through, search)
+        return scratch_table(_least(found.withColumnRenamed("_at", "node_id"), search))
+
+    gates, overlay = network.members.where("_gate"), overlay_of(network, search.cost, search.tiebreak)
+    within_pieces = costs_at(network, gates, seeds)
+    across = _exchange_until_settled(overlay, within_pieces, search) if overlay.has_gates else within_pieces.limit(0)
+    at_home = _in_pieces(gates.where("_home").select("node_id"), overlay.members.where("_home"))
+    settled = costs_at(overlay, at_home, within_pieces.unionByName(across))
+    release(within_pieces, across)
     return settled
 
 
@@ -205,8 +230,7 @@ def shortest_walks(
         seeds = top_per_group(wanted, ["_layer", "node_id"], ["_destination"], search.most)
     if network.has_gates:
         seeds = seeds.unionByName(_settle_gates(network, seeds, search))
-    workplaces = _workplaces(network, _in_pieces(origins, network.members.where("_home")), search)
-    walks = _search_locally(network, workplaces, _in_pieces(seeds, network.members), search)
+    walks = _search_everywhere(network, _in_pieces(origins, network.members.where("_home")), seeds, search)
     if search.most:
         walks = top_per_group(walks, [*carried, "_layer"], ["_cost", "_destination"], search.most, place="nearness")
         k_of = F.create_map(*(F.lit(value) for item in search.k_of.items() for value in item)).cast("map<string,int>")

@@ -1,14 +1,17 @@
 import random
+import re
 from collections import defaultdict
 from dataclasses import replace
 from itertools import pairwise
 
 import pytest
 
-from hoodreach.operators import relaxation, routing
-from hoodreach.operators.network import build_network
+from hoodreach.operators import overlay, relaxation, routing
+from hoodreach.operators.network import PIECE, build_network
+from hoodreach.operators.overlay import overlay_of
 from hoodreach.operators.routing import NotConverged, Search, nearest_routes, shortest_walks
 from hoodreach.sources import files
+from hoodreach.sources.scratch import ZonedTable
 from hoodreach.sources.tables import declared_schema
 from tests.support import graphs
 from tests.support.compare import assert_same_rows, rows_of
@@ -54,6 +57,7 @@ def network(request, spark):
 def small_matrices(monkeypatch):
     monkeypatch.setattr(relaxation, "_COLUMNS", 3)
     monkeypatch.setattr(relaxation, "_ORIGINS", 7)
+    monkeypatch.setattr(relaxation, "_OFFERS", 16)
 
 
 @pytest.fixture(scope="module")
@@ -78,22 +82,58 @@ def test_an_exchange_writes_only_improved_costs_and_leaves_no_scratch_behind(spa
 
     def recorded(rows):
         table = write(rows)
-        written.append((table.inputFiles(), table.collect()))
+        written.append((table.inputFiles(), table.where("_home").collect() if "_found_in" in rows.columns else []))
         return table
 
     monkeypatch.setattr(routing, "scratch_table", recorded)
     monkeypatch.setattr(routing, "_EDGES_PER_ZONE", 50)
+    monkeypatch.setattr(overlay, "PIECES_PER_GROUP", 2)
     assert_same_rows(shortest_walks(build_network(*frames(spark), edges_per_piece=50), *ends, "mh_id"), all_walks())
-    _, *exchanges, (_, settled) = written
-    best = {}
-    for row in (row for _, rows in exchanges for row in rows):
+    exchanges, best = [rows for _, rows in written if rows], {}
+    for row in (row for rows in exchanges for row in rows):
         label, cost = (row["_destination"], row.node_id), (row["_cost"], row["_tiebreak"])
         assert label not in best or cost < best[label]
         best[label] = cost
-    assert len(exchanges) > 2 and len(best) == len(settled)
+    assert len(exchanges) > 2
     assert not any(files.exists(spark, path) for paths, _ in written[:-1] for path in paths)
 
 
+def test_a_late_exchange_reads_only_the_zones_with_news(spark, monkeypatch):
+    read, opened = ZonedTable.read, []
+
+    def recorded(table, zones):
+        rows = read(table, zones)
+        if "edges" in rows.columns:
+            opened.append((rows.inputFiles(), sorted(row["_chunk"] for row in rows.select("_chunk").collect())))
+            assert {int(re.search(r"_zone=(\d+)", path)[1]) for path in rows.inputFiles()} == set(zones)
+        return rows
+
+    monkeypatch.setattr(ZonedTable, "read", recorded)
+    monkeypatch.setattr(routing, "_EDGES_PER_ZONE", 0.01)
+    monkeypatch.setattr(overlay, "PIECES_PER_GROUP", 2)
+    # A one-way road of ten pieces in five groups, with three destinations at its far end.
+    road = frames(spark, [(n, 100.0 * n, 0.0) for n in range(41)], [(n, n + 1, 7, 5) for n in range(40)])
+    origins = spark.range(41).selectExpr("id AS origin", "id AS node_id")
+    destinations = spark.range(38, 41).selectExpr("id AS mh_id", "id AS node_id")
+    walks = shortest_walks(build_network(*road, edges_per_piece=4), origins, destinations, "mh_id", Search(k=2))
+    expected = [(n, to, 7 * (to - n)) for n in range(41) for to in range(max(n, 38), 41)[:2]]
+    assert_same_rows(walks.select("origin", "mh_id", "length_m"), expected)
+    assert [groups for _, groups in opened] == [[0, 1, 2, 3, 4], [3], [2], [1], [0]]
+    assert not any(files.exists(spark, path) for paths, _ in opened for path in paths)
+
+
+@pytest.mark.parametrize("most_gates", [1000, 20])
+def test_the_overlay_has_the_same_costs_between_gates(spark, monkeypatch, most_gates):
+    monkeypatch.setattr(overlay, "MOST_GATES", most_gates)
+    network = build_network(*frames(spark), edges_per_piece=70)
+    gates = {node for (node,) in network.members.where("_gate").select("node_id").collect()}
+    shortcuts = rows_of(overlay_of(network).edges.drop(*PIECE))
+    assert ({node for edge in shortcuts for node in edge[:2]} <= gates) == (most_gates == 1000)
+    for gate in gates:
+        ours, theirs = (graphs.costs_to(gate, graphs.arriving(edges)) for edges in (shortcuts, EDGES))
+        assert [ours.get(other) for other in gates] == [theirs.get(other) for other in gates]
+
+
 def test_limit_on_another_cost(network, ends):
     search = Search(cost="time_s", tiebreak="length_m", limit=10)
     expected = [walk for walk in all_walks([(a, b, time, length) for a, b, length, time in EDGES]) if walk[2] <= 10]
