@@ -1,13 +1,15 @@
 """Walks from census blocks to facilities over the street and path network."""
 
 import warnings
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoodreach.operators.components import with_components
 from hoodreach.operators.coordinates import lat_lon, unproject_points
-from hoodreach.operators.network import Network, build_network, snap, usable_edges
+from hoodreach.operators.network import EDGES_PER_PIECE, Network, build_network, snap, usable_edges
+from hoodreach.operators.overlay import overlay_of
 from hoodreach.operators.proximity import nearest
 from hoodreach.operators.routing import Search, nearest_routes, shortest_walks
 from hoodreach.operators.skew import skew_join
@@ -15,7 +17,7 @@ from hoodreach.plans.inputs import Inputs
 from hoodreach.session import side_by_side
 from hoodreach.settings import DEFAULTS, Settings
 from hoodreach.sources.scratch import checkpoint, output_folder
-from hoodreach.sources.stores import store
+from hoodreach.sources.stores import stage, stage_folder, store
 
 ROUTING_TABLES = ("census_blocks", "walk_nodes", "walk_edges")
 
@@ -53,18 +55,88 @@ def on_network(inputs: Inputs, blocks: DataFrame, destinations: DataFrame) -> tu
     )
 
 
-def walks_to(inputs: Inputs, places: DataFrame, key: str, search: Search = Search()) -> DataFrame:
+def stored_network(inputs: Inputs, out_dir: str, all_open: bool = False) -> Network:
+    """The network in its pieces, with its overlay, built only if ``out_dir`` lacks it for these nodes and edges.
+
+    It is kept as ``walk_network``. With ``all_open`` every segment counts as walkable, and it is ``open_network``.
+    """
+    path = f"{out_dir}/{'open_network' if all_open else 'walk_network'}"
+
+    def write(unfinished: str) -> None:
+        edges = inputs["walk_edges"].withColumn("walkable", F.lit(True) if all_open else F.col("walkable"))
+        network = build_network(edges, inputs["walk_nodes"], EDGES_PER_PIECE)
+        if network.has_gates:
+            overlay_of(network)
+        network.write(unfinished)
+
+    stage_folder(inputs.spark, path, inputs.fingerprint(["walk_nodes", "walk_edges"], EDGES_PER_PIECE), write)
+    return Network.read(inputs.spark, path)
+
+
+def stored_origins(inputs: Inputs, out_dir: str) -> DataFrame:
+    """The table ``block_origins``: each block's ``node_id``, found only if ``out_dir`` lacks it for these inputs."""
+    settings = inputs.settings
+
+    def snapped() -> DataFrame:
+        return snap(inputs.centroids, ["dbuid"], inputs["walk_nodes"], settings.snap_m)
+
+    state = inputs.fingerprint(["census_blocks", "walk_nodes"], settings.snap_m, settings.plane, settings.repair_blocks)
+    return stage(inputs.spark, f"{out_dir}/block_origins", state, snapped)
+
+
+def on_stored_network(inputs: Inputs, destinations: DataFrame, out_dir: str) -> list:
+    """Like ``on_network`` for all blocks, but only the destinations are placed anew in each run into ``out_dir``."""
+    inputs.check(*ROUTING_TABLES)
+    key = [column for column in destinations.columns if column not in ("x", "y")]
+    return side_by_side(
+        inputs.spark,
+        lambda: stored_network(inputs, out_dir),
+        lambda: stored_origins(inputs, out_dir),
+        lambda: checkpoint(snap(destinations, key, inputs["walk_nodes"], inputs.settings.snap_m)),
+    )
+
+
+def walks_to(
+    inputs: Inputs, places: DataFrame, key: str, search: Search = Search(), out_dir: str | None = None
+) -> DataFrame:
     """``dbuid``, ``key``, ``distance_m`` and ``time_s`` from every block's centroid to the places it can reach.
 
     ``places`` has the id column ``key`` and either ``lat`` and ``lon`` or a ``point``. With
-    ``search.per`` it needs that column and ``lat`` and ``lon``.
+    ``search.per`` it needs that column and ``lat`` and ``lon``. Given an ``out_dir``, the network and the
+    blocks' places on it are stored there, or reused.
     """
     if search.per:
         points = inputs.points(places, key, search.per)
     else:
         points = inputs.points(lat_lon(places, key, inputs.settings.plane), key)
-    walks = shortest_walks(*on_network(inputs, inputs.centroids, points), key, search)
-    return walks.withColumnRenamed("length_m", "distance_m")
+    placed = on_stored_network(inputs, points, out_dir) if out_dir else on_network(inputs, inputs.centroids, points)
+    return shortest_walks(*placed, key, search).withColumnRenamed("length_m", "distance_m")
+
+
+def prepare_walk_network(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store all that routing needs besides the destinations, so that later runs into ``out_dir`` start from it.
+
+    Returns a row for each connected part of the network, named by its lowest junction: its junctions and
+    blocks, the pieces that it was cut into, and the gates between those.
+    """
+    inputs, out_dir = Inputs(spark, data_dir, settings), output_folder(spark, out_dir)
+    inputs.check(*ROUTING_TABLES)
+    steps = (partial(step, inputs, out_dir) for step in (stored_network, stored_origins))
+    network, origins = side_by_side(spark, *steps)
+    return (
+        skew_join(network.members, origins.groupBy("node_id").count(), ["node_id"], "left")
+        .groupBy("_component")
+        .agg(
+            F.min("node_id").alias("component_id"),
+            F.expr("count_if(_home) AS n_nodes"),
+            F.expr("zeroifnull(sum(IF(_home, count, 0))) AS n_blocks"),
+            F.expr("max(_chunk) + 1 AS n_pieces"),
+            F.expr("count_if(_home AND _gate) AS n_gates"),
+        )
+        .drop("_component")
+    )
 
 
 def block_walk_distances(
@@ -79,10 +151,11 @@ def block_walk_distances(
 
     Destinations, by default the register's facilities, are given as for ``walks_to``. The time is
     that of the quickest among the shortest walks. ``report.build_report`` reads the table as it is.
+    A run with other destinations into the same ``out_dir`` neither cuts the network nor snaps the blocks again.
     """
-    inputs = Inputs(spark, data_dir, settings)
-    walks = walks_to(inputs, inputs["facilities"] if destinations is None else destinations, destination_id)
-    return store(walks, f"{output_folder(spark, out_dir)}/walk_distances")
+    inputs, folder = Inputs(spark, data_dir, settings), output_folder(spark, out_dir)
+    places = inputs["facilities"] if destinations is None else destinations
+    return store(walks_to(inputs, places, destination_id, out_dir=folder), f"{folder}/walk_distances")
 
 
 def trial_origins(
