@@ -16,7 +16,7 @@ from hoodreach.functions.shapes import signed_area
 from hoodreach.operators.edges import boundary_edges, cancel_shared
 from hoodreach.operators.skew import skew_join
 from hoodreach.operators.tracing import RUNS_TYPE, chain_corners
-from hoodreach.sources.scratch import checkpoint, release, scratch_table
+from hoodreach.sources.scratch import checkpoint, observed, release, scratch_table
 
 # Wide enough for a run to have hundreds of vertices, and for most islands and holes to close within a tile.
 TILE_M, TILE_DEGREES = 16_384.0, 0.125
@@ -25,7 +25,7 @@ TILE_M, TILE_DEGREES = 16_384.0, 0.125
 _STRIPS = 64
 
 # The self-joins in one pass of pointer jumping.
-_JUMPS = 3
+_JUMPS = 7
 
 
 def junctions(edges: DataFrame, keys: list[str], tile: float = TILE_M) -> DataFrame:
@@ -57,8 +57,10 @@ def _ranked(ends: DataFrame, key: str) -> DataFrame:
     """
     ways = ends.selectExpr(key, "inline(array(struct(2 * _run AS way, a, b), (2 * _run + 1 AS way, b AS a, a AS b)))")
     pairs = ways.join(ways.selectExpr(key, "a AS b", "way AS ahead"), [key, "b"]).where("way div 2 != ahead div 2")
-    known, stretch = scratch_table(pairs.selectExpr("way", "ahead", "(way, 0L AS steps) AS least", "false AS done")), 1
-    while not (looking := known.where("NOT done")).isEmpty():
+    known = scratch_table(pairs.selectExpr("way", "ahead", "(way, 0L AS steps) AS least", "false AS done"))
+    stretch, goes_on = 1, True
+    while goes_on:
+        looking = known.where("NOT done")
         onward = known.selectExpr("way AS ahead", "struct(ahead, least, done) AS next")
         for jump in range(1, _JUMPS + 1):
             seen = f"(next.least.way AS way, next.least.steps + {jump * stretch} AS steps)"
@@ -68,7 +70,7 @@ def _ranked(ends: DataFrame, key: str) -> DataFrame:
                 f"IF(done, least, least(least, {seen})) AS least",
                 "done OR next.done OR least.way = next.least.way AS done",
             )
-        further = scratch_table(known.where("done").unionByName(looking))
+        further, goes_on = observed(scratch_table, known.where("done").unionByName(looking), "any(NOT done)")
         release(known)
         known, stretch = further, (_JUMPS + 1) * stretch
     return known.where("least.way % 2 = 0").selectExpr(
@@ -76,19 +78,19 @@ def _ranked(ends: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _places(ends: DataFrame, key: str) -> DataFrame:
-    """Like ``_ranked``, but a chain that returns to a ``_fork`` is split there into simple rings.
+def _split_at_forks(ends: DataFrame, chains: DataFrame, key: str) -> DataFrame:
+    """The places that ``_ranked`` gave, but with a chain that returns to a ``_fork`` split there into simple rings.
 
     A chain never crosses itself, so it falls apart when each visit leaves by the exit of the one before.
     """
-    chains = _ranked(ends, key)
     directed = ends.join(chains, "_run").withColumns(
         {"a": F.expr("IF(_is_reversed, b, a)"), "b": F.expr("IF(_is_reversed, a, b)")}
     )
     visits = Window.partitionBy("_ring_id", "_fork")
     exit_before = F.coalesce(F.lag("b").over(visits.orderBy("_rank")), F.max_by("b", "_rank").over(visits))
-    turns = scratch_table(directed.where("_fork IS NOT NULL").withColumn("_exit", exit_before).where("_exit != b"))
-    if turns.isEmpty():
+    turns = directed.where("_fork IS NOT NULL").withColumn("_exit", exit_before).where("_exit != b")
+    turns, has_turns = observed(scratch_table, turns, "count(*) > 0")
+    if not has_turns:
         return chains
     rejoined = (
         directed.join(turns.select("_run", "_exit"), "_run", "left")
@@ -104,14 +106,15 @@ def _places(ends: DataFrame, key: str) -> DataFrame:
 def _traced(corners: DataFrame, key: str) -> DataFrame:
     """``key`` and a simple ``ring``, closed at its least vertex and running either way, for each loop of corners."""
     in_tile = F.collect_list(F.struct("a", "b", "is_fork", "x", "y"))
-    runs = checkpoint(
+    runs = (
         corners.groupBy(key, "_tile")
         .agg(in_tile.alias("corners"))
         .select(key, F.inline_outer(F.arrow_udf(chain_corners, RUNS_TYPE)("corners")))
-        .withColumn("_run", F.monotonically_increasing_id())
+        .selectExpr("*", "monotonically_increasing_id() AS _run", "IF(is_fork, xxhash64(vertices), NULL) AS _fork")
     )
-    ends = runs.where("a != b").selectExpr(key, "_run", "a", "b", "IF(is_fork, xxhash64(vertices), NULL) AS _fork")
-    places = _places(scratch_table(ends), key)
+    runs, has_forks = observed(scratch_table, runs, "any(is_fork)")
+    ends = runs.where("a != b").select(key, "_run", "a", "b", "_fork")
+    places = _split_at_forks(ends, _ranked(ends, key), key) if has_forks else _ranked(ends, key)
     in_order = "sort_array(collect_list(struct(_rank, IF(_is_reversed, reverse(vertices), vertices) AS part))).part"
     return (
         runs.join(places, "_run", "left")

@@ -1,52 +1,63 @@
-"""The in-task step of ring assembly: chaining one tile's corners into runs."""
+"""The in-task step of ring assembly: chaining the corners of many tiles into runs, by list ranking on arrays.
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+A corner lies between two edges, ``a`` and ``b``. It can be passed in two ways: way ``2 * i`` enters
+corner ``i`` by ``a``, and way ``2 * i + 1`` by ``b``. The ways form lists and circles, and pointer
+jumping (Wyllie, 1979) ranks them all at once, in as many steps as the longest has binary digits.
+"""
 
+import numpy as np
 import pyarrow as pa
 
 _VERTEX = "struct<x:double,y:double>"
 RUNS_TYPE = f"array<struct<a:bigint,b:bigint,is_fork:boolean,vertices:array<{_VERTEX}>>>"
 
-_VERTICES = pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()}))
-_RUNS = pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64(), "is_fork": pa.bool_(), "vertices": _VERTICES}))
 
-# An item's index, and whether the chain passes it from its second edge to its first.
-Link = tuple[int, bool]
+def _next_ways(tile: np.ndarray, entrance: np.ndarray, is_fork: np.ndarray) -> np.ndarray:
+    """The way that follows each in its tile, or itself where none does. A fork joins nothing."""
+    ways = np.flatnonzero(~is_fork)
+    ways = ways[np.lexsort((entrance[ways], tile[ways]))]
+    one, other = ways[:-1], ways[1:]
+    meet = (entrance[one] == entrance[other]) & (tile[one] == tile[other])
+    ahead = np.arange(len(entrance))
+    ahead[one[meet] ^ 1], ahead[other[meet] ^ 1] = other[meet], one[meet]
+    return ahead
 
 
-def _chains(edges: Sequence[tuple[int, int]]) -> Iterator[list[Link]]:
-    """Line up items that each lie between two edges. A chain is closed, or ends at edges that no other item has."""
-    entrances = defaultdict(list)
-    for item, (a, b) in enumerate(edges):
-        entrances[a].append((item, False))
-        entrances[b].append((item, True))
-    loose_ends = [ways[0] for ways in entrances.values() if len(ways) == 1]
-    unused = set(range(len(edges)))
-    for link in [*loose_ends, *((item, False) for item in range(len(edges)))]:
-        chain = []
-        while link and link[0] in unused:
-            item, is_reversed = link
-            unused.remove(item)
-            chain.append(link)
-            link = next((way for way in entrances[edges[item][not is_reversed]] if way[0] != item), None)
-        if chain:
-            yield chain
+def _opened(ahead: np.ndarray, n_jumps: int) -> np.ndarray:
+    """The same lists, with each circle cut at the edge ``a`` of its first corner, in both directions."""
+    ways = np.arange(len(ahead))
+    far, least = ahead, ways
+    for _ in range(n_jumps):
+        far, least = far[far], np.minimum(least, least[far])
+    backwards = np.flatnonzero((ahead[far] != far) & (least == ways) & (ways % 2 == 1))
+    ends = np.concatenate((backwards, ahead[backwards] ^ 1))
+    opened = ahead.copy()
+    opened[ends] = ends
+    return opened
 
 
-def _groups(lists: pa.Array) -> Iterator[list[tuple]]:
-    for items in lists:
-        yield list(zip(*(field.to_pylist() for field in items.values.flatten()), strict=True))
+def _ranked(ahead: np.ndarray, n_jumps: int) -> tuple[np.ndarray, np.ndarray]:
+    """The last way of each way's list, and the steps to it."""
+    steps = (ahead != np.arange(len(ahead))).astype(np.int64)
+    for _ in range(n_jumps):
+        ahead, steps = ahead[ahead], steps + steps[ahead]
+    return ahead, steps
 
 
 def chain_corners(tiles: pa.Array) -> pa.Array:
     """From each tile's ``(a, b, is_fork, x, y)`` to runs of vertices between two edges. A fork is a run of its own."""
-
-    def runs(corners: list[tuple]) -> Iterator[tuple]:
-        yield from ((a, b, True, [(x, y)]) for a, b, is_fork, x, y in corners if is_fork)
-        plain = [corner for corner in corners if not corner[2]]
-        for chain in _chains([corner[:2] for corner in plain]):
-            (first, first_reversed), (last, last_reversed) = chain[0], chain[-1]
-            yield plain[first][first_reversed], plain[last][not last_reversed], False, [plain[i][3:] for i, _ in chain]
-
-    return pa.array([list(runs(corners)) for corners in _groups(tiles)], _RUNS)
+    a, b, is_fork, x, y = (field.to_numpy(zero_copy_only=False) for field in tiles.flatten().flatten())
+    sizes = tiles.value_lengths().to_numpy()
+    tile, entrance = np.repeat(np.arange(len(tiles)), 2 * sizes), np.column_stack((a, b)).ravel()
+    n_jumps = int(sizes.max(initial=0)).bit_length()
+    last, steps = _ranked(_opened(_next_ways(tile, entrance, np.repeat(is_fork, 2)), n_jumps), n_jumps)
+
+    # Every run is there in both directions, which end at different ways.
+    ways = np.flatnonzero(last < last[np.arange(len(last)) ^ 1])
+    ways = ways[np.lexsort((-steps[ways], last[ways]))]
+    bounds = np.append(0, np.flatnonzero(steps[ways] == 0) + 1)
+    firsts, lasts = ways[bounds[:-1]], ways[bounds[1:] - 1]
+    vertices = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([x[ways // 2], y[ways // 2]], ["x", "y"]))
+    fields = {"a": entrance[firsts], "b": entrance[lasts ^ 1], "is_fork": is_fork[firsts // 2], "vertices": vertices}
+    runs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(np.searchsorted(tile[firsts], np.arange(len(tiles) + 1)), runs)
