@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoodreach.functions.literals import double
 from hoodreach.operators.skew import skew_join
 from hoodreach.sources.scratch import checkpoint
 
@@ -67,6 +68,39 @@ def number_rows(
     return numbered.select(F.expr("_serial + _shift").alias(name), *rows.columns, *size)
 
 
+def range_bounds(rows: DataFrame, key: str) -> list[float]:
+    """Values that cut the numeric column ``key`` into ranges of about equal size, one per shuffle partition."""
+    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [no / n_ranges for no in range(n_ranges)]
+    return sorted(set(rows.approxQuantile(key, shares, 0.25 / n_ranges)[1:]))
+
+
+def _with_range(rows: DataFrame, key: str, bounds: Sequence[float]) -> DataFrame:
+    """Add as ``_range`` how many of the sorted bounds lie below the key, by a binary search in generated code."""
+    listed = F.expr(f"cast(array({', '.join(map(double, bounds))}) AS array<double>)")
+    rows = rows.withColumn("_range", F.lit(0))
+    for step in (1 << bit for bit in reversed(range(len(bounds).bit_length()))):
+        is_beyond = F.col(key) > F.get(listed, F.col("_range") + step - 1)
+        rows = rows.withColumn("_range", F.col("_range") + F.when(is_beyond, step).otherwise(0))
+    return rows
+
+
+def number_in_ranges(rows: DataFrame, order_by: Sequence[str], name: str, bounds: Sequence[float]) -> DataFrame:
+    """Like ``number_rows``, but lazily and with no stored copy, given ``range_bounds`` for the first order column.
+
+    The rows are read twice, and so must be the same each time. One reading counts each range, and a leading
+    row then brings the range the total of those before it. Any bounds give the same numbers, but rows that are
+    equal in the first column stay in one task, so that should be an id.
+    """
+    ranged = _with_range(rows, order_by[0], bounds)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    leaders = ranged.groupBy("_range").count().select("_range", F.sum("count").over(earlier).alias("_rows"))
+    own = ranged.selectExpr("*", "1L AS _rows", "true AS _is_own")
+    so_far = Window.partitionBy("_range").orderBy("_is_own", *order_by).rowsBetween(Window.unboundedPreceding, 0)
+    numbered = own.unionByName(leaders, allowMissingColumns=True).withColumn(name, F.sum("_rows").over(so_far))
+    return numbered.where("_is_own").select(name, *rows.columns)
+
+
 def slice_rows(rows: DataFrame, order_by: Sequence[Column | str], first: int, last: int | None = None) -> DataFrame:
     """Rows ``first`` to ``last`` in the given order, counted from 1, with their ``row_id``."""
     kept = number_rows(rows, order_by, "row_id").where(F.col("row_id") >= first)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hoodreach.operators.coordinates import with_point
 from hoodreach.operators.duplicates import duplicate_groups
 from hoodreach.operators.models import classify_texts
-from hoodreach.operators.ordering import number_rows
+from hoodreach.operators.ordering import number_in_ranges, range_bounds
 from hoodreach.operators.skew import skew_join
 from hoodreach.operators.study_area import within
 from hoodreach.plans.inputs import SHARED_VIEWS_SQL, Inputs
@@ -25,7 +25,10 @@ def _listings(inputs: Inputs) -> DataFrame:
 
 def category_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility once per lookup entry for its type, or once without a category, numbered from 1."""
-    return number_rows(_listings(Inputs(spark, data_dir)), ["mh_id", "category"], "row_id")
+    inputs = Inputs(spark, data_dir)
+    inputs.check("facilities", "facility_types")
+    bounds = range_bounds(inputs["facilities"], "mh_id")
+    return number_in_ranges(_listings(inputs), ["mh_id", "category"], "row_id", bounds)
 
 
 def count_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
