@@ -15,6 +15,8 @@ from hoodreach.settings import DEFAULTS
 
 _SWITCHES = {
     "own_category_walks": "count only a category's own facilities in its distances",
+    "tidy_addresses": "try unmatched addresses again without unit, abbreviated, and with typing errors forgiven",
+    "all_cells": "carry every filled cell of a sheet row into the facility table, with its header",
     "freeform_geocoding": "place facilities whose address has no exact match by a forgiving one",
     "other_columns": "carry the sheets' further columns into the facility table",
     "repair_blocks": "repair faulty block shapes before taking their centroids",

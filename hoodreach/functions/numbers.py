@@ -18,3 +18,13 @@ def round_half_even(value: Column | str, decimals: int = DECIMALS) -> Column:
 def plain_decimal(value: Column, decimals: int = DECIMALS) -> Column:
     """Text without exponent, grouping or trailing zeros, whatever the locale: 12, 0.05, 0."""
     return F.regexp_replace(value.cast(f"decimal(38,{decimals})").cast("string"), r"(\.\d*[1-9])0*$|\.0*$", "$1")
+
+
+def shortest_decimal(value: str) -> str:
+    """Formula for a double in the fewest digits that tell it from all others, without exponent: 12, 0.5, 0.00001."""
+    parts = f"split(string(abs({value})), '[.E]')"
+    # As a double has at most 324 places, so many zeros on either side let the point fall anywhere.
+    padded, point = "concat(repeat('0', 324), _p[0], get(_p, 1), repeat('0', 324))", "324 + length(_p[0])"
+    pointed = f"overlay({padded}, '.', {point} + zeroifnull(int(get(_p, 2))) + 1, 0)"
+    trimmed = f"btrim(regexp_replace(btrim({pointed}, '0'), '^[.]', '0.'), '.')"
+    return f"IF({value} IS NULL, NULL, concat(IF({value} < 0, '-', ''), transform(array({parts}), _p -> {trimmed})[0]))"

@@ -1,5 +1,7 @@
 """Comparable forms of names and addresses."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ ABBREVIATIONS = {
     "WEST": "W",
 }
 
+# The street types that the gazetteer always abbreviates.
+STREET_TYPES = {word: ABBREVIATIONS[word] for word in ("AVENUE", "CRESCENT", "DRIVE", "LANE", "ROAD", "STREET")}
+
 # What agencies write, as a text key, when a service has no street address to give.
 _PLACEHOLDER = (
     r"^(N A|NA|NONE|TBA|TBD|UNKNOWN)?$"
@@ -56,8 +61,13 @@ def without_unit(address: Column | str) -> Column:
     return F.regexp_replace(address, _UNIT, " ")
 
 
-def abbreviated(key: Column | str) -> Column:
+def abbreviated(key: Column | str, forms: Mapping[str, str] = ABBREVIATIONS) -> Column:
     """A text key with street types and directions in their postal form."""
-    short = F.str_to_map(F.lit(",".join(f"{word}:{form}" for word, form in ABBREVIATIONS.items())))
+    short = F.str_to_map(F.lit(",".join(f"{word}:{form}" for word, form in forms.items())))
     words = F.transform(F.split(key, " "), lambda word: F.coalesce(F.try_element_at(short, word), word))
     return F.array_join(words, " ")
+
+
+def tidied(key: Column | str) -> Column:
+    """A text key without a leading unit such as ``UNIT 4``, and with its ``STREET_TYPES`` abbreviated."""
+    return abbreviated(F.regexp_replace(key, "^UNIT [^ ]+( |$)", ""), STREET_TYPES)

@@ -4,12 +4,15 @@ Each workbook is its agency's whole list at the time. ``deliveries`` are the row
 ``sources.workbooks.open_deliveries``.
 """
 
+from collections.abc import Callable, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoodreach.functions.text import text_key
+from hoodreach.functions.times import utc_day
 from hoodreach.operators.coordinates import with_point
-from hoodreach.operators.geocoding import geocode, rescue_unmatched
 from hoodreach.operators.ordering import number_rows, top_per_group
 from hoodreach.operators.skew import skew_join
 from hoodreach.sources.scratch import checkpoint
@@ -38,6 +41,37 @@ def first_and_latest(deliveries: DataFrame) -> DataFrame:
     return valid.join(marks, "workbook_id")
 
 
+def _with_month_end(deliveries: DataFrame) -> DataFrame:
+    return deliveries.where("fault IS NULL").withColumn("_month_end", F.last_day(utc_day("sent_at")))
+
+
+def month_ends(deliveries: DataFrame) -> list[date]:
+    """The last day of every UTC month in which a valid workbook was sent, ascending."""
+    return sorted(day for (day,) in _with_month_end(deliveries).select("_month_end").distinct().collect())
+
+
+def standing_at(deliveries: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The workbooks that were their agency's last valid one at some of these month ends, with those ``report_dates``.
+
+    Only the last of each month can be, so the window over an agency has at most a row per month.
+    """
+    newest_first = [F.desc(column) for column in SENT_ORDER]
+    lasts = top_per_group(_with_month_end(deliveries), ["agency", "_month_end"], newest_first)
+    replaced = F.lead("_month_end").over(Window.partitionBy("agency").orderBy("_month_end"))
+    first, after = F.col("_month_end"), F.col("_replaced")
+    stood = F.filter(F.lit(list(dates)), lambda day: (day >= first) & (after.isNull() | (day < after)))
+    return lasts.withColumn("_replaced", replaced).select(*deliveries.columns, stood.alias("report_dates"))
+
+
+def with_category_lists(deliveries: DataFrame) -> DataFrame:
+    """One row per listed facility, with its agency and the sorted, distinct ``categories`` of its type."""
+    listed = deliveries.selectExpr("workbook_id", "agency", "inline(listed)")
+    entries = deliveries.selectExpr("workbook_id", "inline(lookup)").groupBy("workbook_id", "facility_type")
+    lookup = entries.agg(F.sort_array(F.collect_set("category")).alias("categories"))
+    joined = skew_join(listed, lookup, ["workbook_id", "facility_type"], "left")
+    return joined.withColumn("categories", F.coalesce("categories", F.array()))
+
+
 def categorised(deliveries: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per listed facility and entry for its type in its own workbook's lookup.
 
@@ -52,16 +86,13 @@ def numbered_facilities(located: DataFrame) -> DataFrame:
     """The facility table: geocoded rows with an ``mh_id`` that the same workbooks always reproduce."""
     numbered = number_rows(located, ["workbook_id", "source_row", "lookup_row"], "mh_id")
     columns = ["mh_id", "workbook_id", "source_row", *LISTING, "category", "lat", "lon", "matched"]
-    return with_point(numbered.select(*columns, *(c for c in ("precision", "other_columns") if c in located.columns)))
-
+    optional = (c for c in ("located_by", "precision", "other_columns", "cells") if c in located.columns)
+    return with_point(numbered.select(*columns, *optional))
 
-def current_facilities(deliveries: DataFrame, addresses: DataFrame, gazetteer: DataFrame | None = None) -> DataFrame:
-    """The categorised, geocoded and numbered facilities of each agency's last valid workbook.
 
-    Given the ``gazetteer`` behind ``addresses``, those without an exact match are looked up in it loosely.
-    """
-    located = geocode(categorised(latest(deliveries)), addresses)
-    return numbered_facilities(located if gazetteer is None else rescue_unmatched(located, gazetteer))
+def current_facilities(deliveries: DataFrame, locate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The categorised and numbered facilities of each agency's last valid workbook, geocoded by ``locate``."""
+    return numbered_facilities(locate(categorised(latest(deliveries))))
 
 
 def _in_sequence(deliveries: DataFrame, *columns: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoodreach.functions.text import abbreviated, is_placeholder, text_key, without_unit
+from hoodreach.functions.text import abbreviated, is_placeholder, text_key, tidied, without_unit
 from hoodreach.operators.ordering import top_per_group
 from hoodreach.operators.similarity import similar_texts
 from hoodreach.operators.skew import skew_join
-from hoodreach.sources.scratch import checkpoint
+from hoodreach.sources.scratch import checkpoint, scratch_table
 
 _POSITION = ["address_id", "lat", "lon"]
 
@@ -42,28 +42,62 @@ def geocode(rows: DataFrame, index: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, *found, *_POSITION)
 
 
-def rescue_typos(rows: DataFrame, index: DataFrame, max_edits: int = 2) -> DataFrame:
-    """The rows whose address is unknown, with the ``address_id``, ``edits``, ``lat`` and ``lon`` of the closest.
+def _closest_keys(unknown: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
+    """``_key``, ``edits`` and the position of the closest listed address, for each ``_key`` that has one in reach.
 
     The first word, normally the house number, must be right. A common start does not change an edit
     distance, so only the distinct streets are compared and the numbers are joined back afterwards.
+    Both tables are read several times.
     """
 
     def split(keyed: DataFrame, street: str) -> DataFrame:
         number = "substring_index(_key, ' ', 1)"
         return keyed.selectExpr("*", f"{number} AS _number", f"substring(_key, length({number}) + 1) AS {street}")
 
-    houses = checkpoint(split(index.select("_key", *_POSITION), "_street"))
-    keyed = _with_key(rows, text_key("address")).where("_key != ''")
-    unknown = checkpoint(split(keyed.join(houses, "_key", "anti"), "_typed"))
+    houses, asked = split(index.select("_key", *_POSITION), "_street"), split(unknown.select("_key"), "_typed")
     streets = similar_texts(
-        unknown.select("_typed").distinct(), "_typed", houses.select("_street").distinct(), "_street", max_edits
+        asked.select("_typed").distinct(), "_typed", houses.select("_street").distinct(), "_street", max_edits
     )
-    candidates = skew_join(unknown.select("_key", "_number", "_typed").distinct(), streets, ["_typed"])
-    candidates = candidates.join(houses.drop("_key"), ["_number", "_street"])
-    best = top_per_group(candidates, ["_key"], ["edits", "address_id"])
-    found = ["address_id", "edits", "lat", "lon"]
-    return skew_join(unknown, best.select("_key", *found), ["_key"], "left").select(*rows.columns, *found)
+    candidates = skew_join(asked.distinct(), streets, ["_typed"]).join(houses.drop("_key"), ["_number", "_street"])
+    return top_per_group(candidates, ["_key"], ["edits", "address_id"]).select("_key", "edits", *_POSITION)
+
+
+def rescue_typos(rows: DataFrame, index: DataFrame, max_edits: int = 2) -> DataFrame:
+    """The rows whose address is unknown, with the ``address_id``, ``edits``, ``lat`` and ``lon`` of the closest.
+
+    That has the same first word and the fewest edits, ties going to the lowest id.
+    """
+    index = checkpoint(index)
+    unknown = checkpoint(_with_key(rows, text_key("address")).where("_key != ''").join(index, "_key", "anti"))
+    rescued = skew_join(unknown, _closest_keys(unknown, index, max_edits), ["_key"], "left")
+    return rescued.select(*rows.columns, "address_id", "edits", "lat", "lon")
+
+
+def geocode_untidy(rows: DataFrame, index: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Add ``matched``, ``located_by``, ``address_id``, ``lat`` and ``lon``, forgiving no more than is needed.
+
+    Every position is that of an official address point. ``located_by`` is the first way that finds one:
+
+    - ``exact``: as in ``geocode``;
+    - ``tidied``: likewise, without a leading unit and with the street type abbreviated;
+    - ``fuzzy``: that tidied address with up to ``max_edits`` typing errors, as in ``rescue_typos``;
+    - ``none``: the row stays, without a position.
+
+    Each distinct address is looked up once, however many rows have it. ``rows`` is read twice.
+    """
+    keyed, index = _with_key(rows, text_key("address")), scratch_table(index.select("_key", *_POSITION))
+    spellings = keyed.selectExpr("_key AS _given").distinct()
+    spellings = spellings.select("_given", F.posexplode(F.array("_given", tidied("_given"))).alias("_way", "_key"))
+    tried = skew_join(spellings.where("_key != ''"), index, ["_key"], "left")
+    # The first spelling that is listed, or else the tidied one.
+    tried = tried.where("address_id IS NOT NULL OR _way = 1")
+    tried = scratch_table(top_per_group(tried, ["_given"], ["_way"]))
+    unknown = tried.where("address_id IS NULL").selectExpr("_given", "2 AS _way", "_key")
+    rescued = skew_join(unknown, _closest_keys(unknown, index, max_edits).drop("edits"), ["_key"])
+    found = tried.where("address_id IS NOT NULL").unionByName(rescued).selectExpr("_given AS _key", "_way", *_POSITION)
+    located_by = F.expr("array('exact', 'tidied', 'fuzzy', 'none')[coalesce(_way, 3)] AS located_by")
+    matched = F.expr("address_id IS NOT NULL AS matched")
+    return skew_join(keyed, found, ["_key"], "left").select(*rows.columns, matched, located_by, *_POSITION)
 
 
 def _parsed(rows: DataFrame, key: Column, street: str) -> DataFrame:

@@ -89,15 +89,27 @@ def covered_populations(
 
 
 def distances_and_coverage(
-    walks: DataFrame, residents: DataFrame, ks: Sequence[int], seconds: int | None, by: Sequence[str] = ()
+    walks: DataFrame,
+    residents: DataFrame,
+    ks: Sequence[int],
+    seconds: int | None,
+    by: Sequence[str] = (),
+    pairs_are_unique: bool = False,
 ) -> DataFrame:
-    """The means of ``weighted_distances`` and, given ``seconds``, the ``covered_pop``, from one pass over ``walks``."""
+    """The means of ``weighted_distances`` and, given ``seconds``, the ``covered_pop``, from one pass over ``walks``.
+
+    With ``pairs_are_unique`` the caller vouches for one complete row per block and facility, as this library's
+    routing gives. Each block's nearest are then picked before the shuffle, and the rest never cross it.
+    """
     if seconds is None:
-        return weighted_distances(least_distances(walks, by), residents, ks, by).drop("routed_pop")
+        pairs = walks if pairs_are_unique else least_distances(walks, by)
+        return weighted_distances(pairs, residents, ks, by).drop("routed_pop")
     if not ks:
         return covered_populations(walks, residents, {"covered_pop": seconds}, by)
-    pairs = walks.dropna(subset=["dbuid", "mh_id"]).groupBy("dbuid", "mh_id", *by)
-    pairs = pairs.agg(F.min("distance_m").alias("distance_m"), F.min("time_s").alias("time_s"))
+    pairs = walks
+    if not pairs_are_unique:
+        pairs = walks.dropna(subset=["dbuid", "mh_id"]).groupBy("dbuid", "mh_id", *by)
+        pairs = pairs.agg(F.min("distance_m").alias("distance_m"), F.min("time_s").alias("time_s"))
     # The quickest walk need not be among the shortest, so the two figures are ranked apart.
     figures = pairs.selectExpr("dbuid", *by, "stack(2, false, distance_m, true, time_s) AS (_is_time, _figure)")
     figures = figures.where(f"IF(_is_time, _figure <= {int(seconds)}, _figure IS NOT NULL)")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hoodreach.operators import coordinates
 from hoodreach.operators.containment import Cover, cover_edges
 from hoodreach.operators.edges import boundary_edges, measure_shapes
-from hoodreach.operators.geocoding import address_index
+from hoodreach.operators.geocoding import address_index, geocode, geocode_untidy, rescue_unmatched
 from hoodreach.operators.indicators import area_populations
 from hoodreach.operators.reshape import for_each
 from hoodreach.operators.skew import skew_join
@@ -18,7 +18,8 @@ from hoodreach.operators.validity import repair_shapes
 from hoodreach.session import side_by_side
 from hoodreach.settings import CITY_ID, DEFAULTS, Settings
 from hoodreach.sources import stores, tables
-from hoodreach.sources.workbooks import open_deliveries, read_folder
+from hoodreach.sources.workbook_folder import read_folder
+from hoodreach.sources.workbooks import open_deliveries
 
 # A block's id starts with that of its census area.
 AREA_OF_BLOCK = "substring(dbuid, 1, 8) AS dauid"
@@ -167,12 +168,22 @@ class Inputs:
         """The gazetteer, indexed for ``geocode``."""
         return address_index(self.spread("gazetteer"))
 
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Geocode each row's ``address``, forgiving as much as the settings allow."""
+        located = (geocode_untidy if self.settings.tidy_addresses else geocode)(rows, self.addresses)
+        return rescue_unmatched(located, self.spread("gazetteer")) if self.settings.freeform_geocoding else located
+
+    @property
+    def workbook_tables(self) -> tuple[str, ...]:
+        """The tables to check for ``deliveries``: none if the workbooks are loose files."""
+        return () if self.settings.workbook_folder else ("workbooks",)
+
     @cached_property
     def deliveries(self) -> DataFrame:
         """All workbooks, checked and unpacked. First use runs that work."""
         loose = self.settings.workbook_folder
         sent = read_folder(self.spark, self.path("workbooks")) if loose else self.spread("workbooks")
-        return open_deliveries(sent, self.settings.other_columns)
+        return open_deliveries(sent, self.settings.other_columns, self.settings.all_cells)
 
 
 # The same views in DuckDB's SQL, under the default settings. Each ``*_SQL`` constant beside a job

@@ -1,6 +1,7 @@
 """Taking in the workbooks that agencies send."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from hoodreach.operators.indicators import facility_counts
 from hoodreach.plans.inputs import Inputs
 from hoodreach.settings import DEFAULTS, Settings
 from hoodreach.sources import files, workbooks
-from hoodreach.sources.scratch import checkpoint, output_folder
-from hoodreach.sources.stores import store
+from hoodreach.sources.editions import Editions
+from hoodreach.sources.scratch import observed, output_folder, scratch_table
+from hoodreach.sources.stores import stage, store
+from hoodreach.sources.workbook_folder import read_folder
 
 log = logging.getLogger(__name__)
 
@@ -26,11 +29,12 @@ def workbook_scan(
     With ``loose_files``, ``data_dir`` holds XLSX files instead of the workbooks table. Unreadable
     files are logged and listed, with the reason, in the table ``unreadable_workbooks``.
     """
-    sent = workbooks.read_folder(spark, data_dir) if loose_files else Inputs(spark, data_dir).spread("workbooks")
-    decoded = checkpoint(workbooks.decode(sent, [sheet]))
+    sent = read_folder(spark, data_dir) if loose_files else Inputs(spark, data_dir).spread("workbooks")
+    decoded = scratch_table(workbooks.decode(sent, [sheet]))
     unreadable = decoded.where("problem IS NOT NULL").drop(f"sheet_{sheet}")
     path = f"{output_folder(spark, out_dir)}/unreadable_workbooks"
-    if not store(unreadable, path).isEmpty():
+    _, has_unreadable = observed(partial(store, path=path), unreadable, "count(*) > 0")
+    if has_unreadable:
         log.warning("some workbooks could not be read; see %s", path)
     return workbooks.facility_rows(decoded, sheet)
 
@@ -51,8 +55,7 @@ def workbook_intake_log(spark: SparkSession, data_dir: str, out_dir: str | None
 def take_in_facilities(inputs: Inputs, out_dir: str) -> DataFrame:
     """Set the invalid workbooks aside under ``out_dir`` and return the current facilities of the rest."""
     store(deliveries.rejected(inputs.deliveries), f"{out_dir}/rejected_workbooks")
-    gazetteer = inputs.spread("gazetteer") if inputs.settings.freeform_geocoding else None
-    return deliveries.current_facilities(inputs.deliveries, inputs.addresses, gazetteer)
+    return deliveries.current_facilities(inputs.deliveries, inputs.locate)
 
 
 def prepare_facilities(
@@ -97,18 +100,23 @@ def merge_facility_deliveries(spark: SparkSession, data_dir: str, out_dir: str |
     """Store the register with the agencies' current lists merged in, keeping every existing id.
 
     The first merge starts from the ``facilities`` table, and every later one into the same ``out_dir``
-    from the stored ``register``, so an id once issued always names the same facility. A merge that
-    changes nothing leaves that table untouched. Listed rows without a name or an address go to the
-    table ``rejected_listings``.
+    from the last edition committed under ``register_editions``. Only a committed edition is published as
+    ``register``, so wherever a run stops, an id once issued always names the same facility. A merge that
+    changes nothing leaves both untouched. Listed rows without a name or an address go to the table
+    ``rejected_listings``.
     """
     inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    path = f"{out_dir}/register"
-    is_first = not files.exists(spark, path)
-    register = inputs.with_extras("facilities") if is_first else spark.read.parquet(path)
+    path, editions = f"{out_dir}/register", Editions(spark, f"{out_dir}/register_editions")
+    if editions.last:
+        register = editions.read()
+    else:
+        register = spark.read.parquet(path) if files.exists(spark, path) else inputs.with_extras("facilities")
     merged, unidentified = deliveries.merge_into_register(register, inputs.deliveries)
     store(unidentified, f"{out_dir}/rejected_listings")
-    if is_first or not merged.where("action != 'unchanged'").isEmpty():
-        merged = store(merged, path)
+    if not editions.last or not merged.where("action != 'unchanged'").isEmpty():
+        editions.commit(merged)
+        merged = editions.read()
+    stage(spark, path, editions.last, editions.read)
     return merged.select("mh_id", *deliveries.LISTING, "action")
 
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from hoodreach.sources.scratch import output_folder
 from hoodreach.sources.stores import stage
 
 
-def _walks_needed(settings: Settings) -> Search:
+def walks_needed(settings: Settings) -> Search:
     """The least routing from which the report still follows exactly.
 
     Mean distances need only each block's nearest few facilities. Coverage depends on time, and the
@@ -34,18 +35,19 @@ def _walks_needed(settings: Settings) -> Search:
 def _staged_report(inputs: Inputs, out_dir: str, nearest_only: bool = False) -> DataFrame:
     """Store the facilities, the walks and the report in turn, each unless it is there from the same inputs."""
     spark, settings = inputs.spark, inputs.settings
-    sent = () if settings.workbook_folder else ("workbooks",)
-    inputs.check(*sent, "gazetteer", *ROUTING_TABLES, *GEOGRAPHY_TABLES)
+    inputs.check(*inputs.workbook_tables, "gazetteer", *ROUTING_TABLES, *GEOGRAPHY_TABLES)
 
-    delivered = inputs.fingerprint(["workbooks", "gazetteer"], settings.freeform_geocoding, settings.other_columns)
+    options = settings.tidy_addresses, settings.freeform_geocoding, settings.other_columns, settings.all_cells
+    delivered = inputs.fingerprint(["workbooks", "gazetteer"], *options)
     facilities = stage(spark, f"{out_dir}/facilities", delivered, lambda: take_in_facilities(inputs, out_dir))
 
-    name, search = ("nearest_facility_walks", _walks_needed(settings)) if nearest_only else ("facility_walks", Search())
+    name, search = ("nearest_facility_walks", walks_needed(settings)) if nearest_only else ("facility_walks", Search())
     routed = routing_fingerprint(inputs, delivered, search)
-    walks = stage(spark, f"{out_dir}/{name}", routed, lambda: walks_to(inputs, facilities, "mh_id", search))
+    walks = stage(spark, f"{out_dir}/{name}", routed, lambda: walks_to(inputs, facilities, "mh_id", search, out_dir))
 
     measured = inputs.fingerprint(GEOGRAPHY_TABLES, routed, settings)
-    return stage(spark, f"{out_dir}/access_report", measured, lambda: build_report(inputs, facilities, walks))
+    report = partial(build_report, inputs, facilities, walks, pairs_are_unique=True)
+    return stage(spark, f"{out_dir}/access_report", measured, report)
 
 
 def refresh_access_report(
@@ -64,7 +66,8 @@ def refresh_access_report(
     that the report uses are routed, and stored as ``nearest_facility_walks``; the report is the same.
 
     A table already finished from the same inputs is reused, so a stopped run resumes, and a second
-    city or a new census total reroutes nothing.
+    city or a new census total reroutes nothing. New workbooks are routed on the stored ``walk_network``
+    from the stored ``block_origins``.
     """
     settings = replace(settings, city=city or settings.city)
     out_dir = output_folder(spark, out_dir)
@@ -73,6 +76,28 @@ def refresh_access_report(
     return report
 
 
+def refresh_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    workbook_folder: str | None = None,
+    out_dir: str | None = None,
+    city: str | None = None,
+    run_date: date | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The refresh for inputs as they arrive: loose XLSX files, untidy addresses and faulty block shapes.
+
+    ``workbook_folder``, by default that of the settings or else ``<data_dir>/workbooks``, is laid out as
+    ``sources.workbook_folder`` describes. Facilities are placed as in the directory and stored with all
+    their cells, and blocks start their walks from the centroids of their repaired shapes. The stored
+    tables, the CSV file and the reuse of stages are those of ``refresh_access_report``. A rerun notices
+    files that were added, changed or removed, by their paths, sizes and times.
+    """
+    folder = str(workbook_folder or settings.workbook_folder or f"{data_dir}/workbooks")
+    settings = replace(settings, workbook_folder=folder, tidy_addresses=True, all_cells=True, repair_blocks=True)
+    return refresh_access_report(spark, data_dir, out_dir, city, run_date, settings=settings)
+
+
 def report_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

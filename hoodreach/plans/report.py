@@ -43,6 +43,11 @@ def publishes_coverage(settings: Settings) -> bool:
     return any(variable.endswith(coverage_name(settings)) for variable in published_variables(settings))
 
 
+def _by(rows: DataFrame) -> list[str]:
+    """The columns of ``rows`` by which the indicators are split."""
+    return [column for column in ("report_date", "category") if column in rows.columns]
+
+
 def _measure(
     frame: DataFrame,
     nearby: DataFrame,
@@ -51,37 +56,44 @@ def _measure(
     ks: Sequence[int],
     settings: Settings,
     with_coverage: bool = True,
+    pairs_are_unique: bool = False,
 ) -> DataFrame:
-    """A column per indicator for the rows of ``frame``. Inputs with a ``category`` are split by it."""
-
-    def by(rows: DataFrame) -> list[str]:
-        return [column for column in rows.columns if column == "category"]
-
-    counts = indicators.facility_counts(nearby, {COUNT: 0, "n_nearby": settings.buffer_m}, by(nearby))
-    table = frame.join(counts, [*by(nearby), "area"], "left")
+    """A column per indicator for the rows of ``frame``. Each input is split by the ``_by`` columns that it has."""
+    counts = indicators.facility_counts(nearby, {COUNT: 0, "n_nearby": settings.buffer_m}, _by(nearby))
+    table = frame.join(counts, [*_by(nearby), "area"], "left")
     columns = [F.zeroifnull(COUNT).alias(COUNT), indicators.per_residents("n_nearby", "total_pop").alias(RATE)]
     if ks or with_coverage:
         seconds = settings.walk_seconds if with_coverage else None
-        reach = indicators.distances_and_coverage(walks, residents, ks, seconds, by(walks))
-        table = table.join(reach, [*by(walks), "area"], "left")
+        reach = indicators.distances_and_coverage(walks, residents, ks, seconds, _by(walks), pairs_are_unique)
+        table = table.join(reach, [*_by(walks), "area"], "left")
         columns += map(indicators.distance_name, ks)
     if with_coverage:
         table = table.join(indicators.linked_populations(residents), "area", "left")
         columns.append(indicators.per_residents("covered_pop", "linked_pop", 100).alias(coverage_name(settings)))
-    return table.select(*by(frame), "area", *columns)
+    return table.select(*_by(frame), "area", *columns)
 
 
-def _hood_indicators(inputs: Inputs, facilities: DataFrame, walks: DataFrame, with_coverage: bool = True) -> DataFrame:
-    """The rounded indicators by ``category`` and ``hood_id``, all categories in one pass over the inputs."""
-    settings = inputs.settings
+def _hood_indicators(
+    inputs: Inputs,
+    facilities: DataFrame,
+    walks: DataFrame,
+    with_coverage: bool = True,
+    pairs_are_unique: bool = False,
+    dates: Sequence[date] = (),
+) -> DataFrame:
+    """The rounded indicators by ``category`` and ``hood_id``, all categories and dates in one pass over the inputs."""
+    settings, dated = inputs.settings, ["report_date"] if dates else []
     facilities = facilities.where(F.col("category").isin(settings.category_names))
     hoods = inputs.cover(inputs.city_hoods, "areas", settings.buffer_m)
-    nearby = join_points(inputs.points(facilities, "mh_id", "category"), hoods)
-    walks = walks.select("dbuid", "mh_id", "distance_m", "time_s")
+    nearby = join_points(inputs.points(facilities, *dated, "mh_id", "category"), hoods)
+    walks = walks.select(*dated, "dbuid", "mh_id", "distance_m", "time_s")
     if settings.own_category_walks:
-        walks = walks.join(facilities.select("mh_id", "category"), "mh_id")
+        walks = walks.join(facilities.select(*dated, "mh_id", "category"), [*dated, "mh_id"])
     frame = inputs.per_category(inputs.report_populations)
-    table = _measure(frame, nearby, walks, inputs.residents, settings.nearest, settings, with_coverage)
+    if dates:
+        frame = reshape.for_each(frame, "report_date", dates)
+    residents, ks = inputs.residents, settings.nearest
+    table = _measure(frame, nearby, walks, residents, ks, settings, with_coverage, pairs_are_unique)
     return reshape.round_fractions(table).withColumnRenamed("area", "hood_id")
 
 
@@ -89,30 +101,34 @@ def _labelled(table: DataFrame, settings: Settings) -> DataFrame:
     """Indicators in long form, each category's own under its prefix."""
     prefixes = F.create_map(*(F.lit(text) for c in settings.categories for text in (c.name, c.prefix)))
     variables = published_variables(replace(settings, unpublished_pattern=None))
-    long = reshape.to_long(table, ["category", "hood_id"])
-    named = long.select(F.concat(prefixes[F.col("category")], "variable").alias("variable"), "hood_id", "value")
+    long, variable = reshape.to_long(table, [*_by(table), "hood_id"]), F.concat(prefixes[F.col("category")], "variable")
+    named = long.select(*_by(table), variable.alias("variable"), "hood_id", "value").drop("category")
     return named.where(F.col("variable").isin(variables))
 
 
-def _unmasked_report(inputs: Inputs, facilities: DataFrame, walks: DataFrame) -> DataFrame:
-    settings = inputs.settings
-    report = _labelled(_hood_indicators(inputs, facilities, walks, publishes_coverage(settings)), settings)
-    hidden = settings.unpublished_pattern
+def _published(table: DataFrame, settings: Settings) -> DataFrame:
+    report, hidden = _labelled(table, settings), settings.unpublished_pattern
     return report if hidden is None else reshape.exclude_variables(report, hidden)
 
 
-def build_report(inputs: Inputs, facilities: DataFrame, walks: DataFrame) -> DataFrame:
+def build_report(
+    inputs: Inputs, facilities: DataFrame, walks: DataFrame, pairs_are_unique: bool = False, dates: Sequence[date] = ()
+) -> DataFrame:
     """``variable``, ``hood_id`` and ``value`` of the report.
 
     ``facilities`` has ``mh_id``, ``category``, ``lat`` and ``lon``; ``walks`` has ``dbuid``,
-    ``mh_id``, ``distance_m`` and ``time_s``, from this library's routing or from any other.
+    ``mh_id``, ``distance_m`` and ``time_s``, from this library's routing, whose ``pairs_are_unique``,
+    or from any other. Given ``dates``, both also have a ``report_date``, and each date gets its own report.
     """
-    report, settings = _unmasked_report(inputs, facilities, walks), inputs.settings
+    settings = inputs.settings
+    table = _hood_indicators(inputs, facilities, walks, publishes_coverage(settings), pairs_are_unique, dates)
+    report = _published(table, settings)
     return reshape.mask_values(report, settings.masked_pattern, settings.masked_hoods).select(*report.columns)
 
 
-def _register_inputs(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[Inputs, DataFrame, DataFrame]:
-    inputs = Inputs(spark, data_dir, settings)
+def register_inputs(spark: SparkSession, folder: str, settings: Settings) -> tuple[Inputs, DataFrame, DataFrame]:
+    """The checked inputs, facilities and walks of a report from the register and the router's log."""
+    inputs = Inputs(spark, folder, settings)
     inputs.check(*_REGISTER_TABLES, *GEOGRAPHY_TABLES)
     return inputs, inputs.reported, inputs["router_results"]
 
@@ -124,7 +140,7 @@ def _own_columns(table: DataFrame, category: Category, settings: Settings) -> Da
 
 def _category_table(spark: SparkSession, data_dir: str, category: Category, settings: Settings) -> DataFrame:
     settings = replace(settings, categories=(category,))
-    return _own_columns(_hood_indicators(*_register_inputs(spark, data_dir, settings)), category, settings)
+    return _own_columns(_hood_indicators(*register_inputs(spark, data_dir, settings)), category, settings)
 
 
 def access_report(
@@ -136,7 +152,7 @@ def access_report(
     the facilities in or around it per 1,000 residents, and the kilometres that its residents walk
     on average to their k nearest. Values have three decimals; rates are blank where nobody lives.
     """
-    report = build_report(*_register_inputs(spark, data_dir, settings))
+    report = build_report(*register_inputs(spark, data_dir, settings))
     return store(report, f"{output_folder(spark, out_dir)}/access_report")
 
 
@@ -148,7 +164,7 @@ def publish_report_csv(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish the report as the CSV file of ``run_date``, by default today, and return the file's lines."""
-    report = checkpoint(build_report(*_register_inputs(spark, data_dir, settings)))
+    report = checkpoint(build_report(*register_inputs(spark, data_dir, settings)))
     path = report_csv.write_report(report, published_variables(settings), output_folder(spark, out_dir), run_date)
     return report_csv.read_lines(spark, path)
 
@@ -162,7 +178,7 @@ def report_wide(
     spark: SparkSession, data_dir: str, page_hoods: int = reshape.PAGE_HOODS, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The report laid out like the CSV file, a row per variable, in pages of ``page_hoods`` neighbourhoods."""
-    report = checkpoint(build_report(*_register_inputs(spark, data_dir, settings)))
+    report = checkpoint(build_report(*register_inputs(spark, data_dir, settings)))
     line = F.array_position(F.lit(published_variables(settings)), F.col("variable"))
     return reshape.to_wide(report, CITY_ID, page_hoods).orderBy("page", line)
 
@@ -189,7 +205,7 @@ def masked_population_indicators(
 
 def indicators_by_category(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rounded indicators with a row per category and neighbourhood, for comparing categories."""
-    return _hood_indicators(*_register_inputs(spark, data_dir, settings))
+    return _hood_indicators(*register_inputs(spark, data_dir, settings))
 
 
 def indicators_side_by_side(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -205,7 +221,8 @@ def indicators_long(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def unmasked_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The published variables only, but with their values in non-residential neighbourhoods too."""
-    return _unmasked_report(*_register_inputs(spark, data_dir, settings))
+    table = _hood_indicators(*register_inputs(spark, data_dir, settings), publishes_coverage(settings))
+    return _published(table, settings)
 
 
 def all_cities_access(spark: SparkSession, data_dir: str, k: int = 3, settings: Settings = DEFAULTS) -> DataFrame:

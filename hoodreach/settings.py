@@ -57,9 +57,12 @@ class Settings:
             own facilities. The published series counts every facility, so this is off.
         plane: The metric plane in which lengths and areas are measured.
         workbook_folder: A folder of XLSX files, a subfolder per agency, to read instead of the workbooks table.
+        tidy_addresses: Whether an address without an exact match is tried again without its unit, with its
+            street type abbreviated and then with typing errors forgiven. The facility table tells ``located_by``.
         freeform_geocoding: Whether a facility whose address has no exact match is placed by forgiving
             units, abbreviations and typing errors. The facility table then tells each one's ``precision``.
         other_columns: Whether the facility table carries the sheets' further columns, as a map by header.
+        all_cells: Whether it carries every filled cell of the row with its header, as the list ``cells``.
         repair_blocks: Whether faulty block shapes are repaired before their centroids are taken.
     """
 
@@ -78,6 +81,8 @@ class Settings:
     freeform_geocoding: bool = False
     other_columns: bool = False
     repair_blocks: bool = False
+    tidy_addresses: bool = False
+    all_cells: bool = False
 
     def __post_init__(self) -> None:
         if not self.categories:

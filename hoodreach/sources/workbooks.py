@@ -7,9 +7,10 @@ to category in columns A and B of sheet 2. The first non-blank row of a sheet is
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoodreach.functions.numbers import shortest_decimal
 from hoodreach.sources.scratch import checkpoint
 from hoodreach.sources.xlsx import SHEET_TYPE, decode_batches
 
@@ -20,22 +21,6 @@ NUMBER_HEADERS = {"places": "Places"}
 REQUIRED_HEADERS = ("Type", "Address")
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The XLSX files under a folder, in the shape of the workbooks table.
-
-    The agency is the name of the subfolder that a file is in, the time of sending is that of its
-    last change, and the id is a hash of its path.
-    """
-    found = spark.read.format("binaryFile").options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
-    return found.load(folder).selectExpr(
-        "shiftrightunsigned(xxhash64(path), 1) AS workbook_id",
-        "split_part(path, '/', -2) AS agency",
-        "split_part(path, '/', -1) AS file_name",
-        "modificationTime AS sent_at",
-        "content AS xlsx",
-    )
-
-
 def decode(workbooks: DataFrame, sheets: Sequence[int]) -> DataFrame:
     """Replace ``xlsx`` by a column ``sheet_<n>`` of non-blank rows for each of ``sheets``, counted from 1.
 
@@ -92,19 +77,33 @@ def _other_cells(sheet: int) -> str:
     return f"map_from_entries(filter({cells}, (cell, i) -> {wanted}))"
 
 
-def open_deliveries(workbooks: DataFrame, other_columns: bool = False) -> DataFrame:
+def _all_cells(sheet: int) -> str:
+    """Formula for the ``header`` and ``value`` of each of the ``row``'s filled cells under a header, left to right."""
+
+    def text(row: str) -> str:
+        return f"coalesce({shortest_decimal(f'get({row}.numbers, i)')}, get({row}.cells, i))"
+
+    cell = f"named_struct('header', {text(f'get(sheet_{sheet}, 0)')}, 'value', {text('row')})"
+    is_filled = "cell.header IS NOT NULL AND cell.value IS NOT NULL"
+    return f"filter(transform(row.cells, (shown, i) -> {cell}), cell -> {is_filled})"
+
+
+def open_deliveries(workbooks: DataFrame, other_columns: bool = False, all_cells: bool = False) -> DataFrame:
     """Check and unpack every workbook, once.
 
     In place of ``xlsx`` each row gets the ``digest`` of its bytes, the arrays ``listed`` and
     ``lookup``, and a ``fault`` that is null if the workbook is valid, and otherwise ``unreadable``
     (with the ``problem``), ``no_lookup_sheet`` or ``missing_column``. With ``other_columns``, each
-    listed facility has a map of that name from the sheet's further headers to its cells.
+    listed facility has a map of that name from the sheet's further headers to its cells, and with
+    ``all_cells`` the list ``cells`` of everything that it has under a header.
     """
     decoded = decode(workbooks.withColumn("digest", F.sha2("xlsx", 256)), (1, 2))
     lacks_header = " OR ".join(f"_at_{c} < 0" for c, header in LISTING_HEADERS.items() if header in REQUIRED_HEADERS)
     listing = ", ".join(f"get(row.cells, _at_{column}) AS {column}" for column in LISTING_HEADERS)
     if other_columns:
         listing += f", {_other_cells(1)} AS other_columns"
+    if all_cells:
+        listing += f", {_all_cells(1)} AS cells"
     opened = _with_header_places(decoded, 1, LISTING_HEADERS).selectExpr(
         *(f"`{column}`" for column in decoded.drop("sheet_1", "sheet_2").columns),
         f"""CASE WHEN problem IS NOT NULL THEN 'unreadable'

@@ -1,9 +1,12 @@
+import shutil
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import count
 
 from hoodreach.operators.deliveries import merge_into_register
 from hoodreach.plans import intake
 from hoodreach.plans.inputs import Inputs
+from hoodreach.sources import files
 from tests.support import samples
 from tests.support.compare import assert_same_rows
 from tests.support.world import CATEGORIES, text_key
@@ -133,3 +136,41 @@ def test_refresh_count_changes(spark, world):
     cells = [(category, area) for category in CATEGORIES for area in world.areas]
     expected = [(*cell, before[cell], after[cell], after[cell] - before[cell]) for cell in cells]
     assert_same_rows(intake.refresh_count_changes(spark, world.folder), expected)
+
+
+def test_issued_ids_survive_a_stop_at_any_file_operation(spark, tmp_path, monkeypatch):
+    def workbook(workbook_id, agency, name):
+        data = samples.xlsx([samples.HEADER, [name, "Clinic", "1 Elm St"]], samples.LOOKUP)
+        return workbook_id, agency, "", datetime(2024, 4, 1), data
+
+    folder = samples.write_tables(tmp_path / "in", {"workbooks": [workbook(2, "north", "Oak")]})
+    intake.merge_facility_deliveries(spark, folder, tmp_path / "first")
+    # Starting over would give the lower workbook's facility the id that Oak already has.
+    samples.add_file(folder, "workbooks", [workbook(1, "south", "Ash")])
+
+    def stops_at(step, out):
+        steps = count()
+
+        def fragile(operation):
+            def attempt(spark, *paths):
+                if any("/register" in path for path in paths) and next(steps) == step:
+                    raise InterruptedError
+                operation(spark, *paths)
+
+            return attempt
+
+        with monkeypatch.context() as patch:
+            for name in ("touch", "rename"):
+                patch.setattr(files, name, fragile(getattr(files, name)))
+            try:
+                intake.merge_facility_deliveries(spark, folder, out)
+            except InterruptedError:
+                return True
+
+    step = 0
+    while stops_at(step, out := shutil.copytree(tmp_path / "first", tmp_path / f"stop-{step}")):
+        intake.merge_facility_deliveries(spark, folder, out)
+        register = spark.read.parquet(str(out / "register"))
+        assert_same_rows(register.select("mh_id", "facility_name"), [(1, "Oak"), (2, "Ash")])
+        step += 1
+    assert step == 4

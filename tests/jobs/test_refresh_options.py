@@ -52,7 +52,7 @@ def test_each_option_is_off_by_default_and_redoes_the_stages_that_it_affects(spa
     assert not {"precision", "other_columns"} & set(stored("facilities", "*").columns)
     assert_same_rows(stored("facility_walks", "mh_id", "distance_m"), [(1, 500)])
 
-    assert switch_on(repair_blocks=True) == {"facility_walks", "access_report"}
+    assert switch_on(repair_blocks=True) == {"block_origins", "facility_walks", "access_report"}
     assert_same_rows(stored("facility_walks", "mh_id", "distance_m"), [(1, 200)])
 
     switch_on(freeform_geocoding=True)
