@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import islice, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -20,23 +20,27 @@ _EDIT_PENALTY = 3
 class Search:
     """Which passages count as repeats, and how they are looked for. All lengths are in words.
 
-    A passage has ``min_words`` or more, at most ``max_edit_share`` edits per word, and at most
-    ``max_edit_run`` edits between one seed and the next. A seed is ``seed_words`` consecutive words;
-    the one with the smallest hash among every ``window`` is used (Schleimer, Wilkerson and Aiken,
-    "Winnowing", 2003). Chained seeds are at most ``max_gap`` apart, and a chain is extended as far.
-    Longer seeds make fewer chance matches to align, and miss more of the heavily edited passages.
+    A passage has ``min_words`` or more in both texts and at most ``max_edit_share`` edits per word. It
+    begins and ends with ``end_words`` unchanged ones, and has at most ``max_edit_run`` edits in a row
+    without as many between them.
+
+    A seed is ``seed_words`` consecutive words of which the middle one has the smallest hash (Edgar,
+    "Syncmers", 2021), so no edit beside a seed can unmake it. One that recurs within ``window`` words
+    belongs to periodic text. Chained seeds are at most ``max_gap`` apart, and a chain is extended as
+    far. Longer seeds make fewer chance matches, and miss more of the heavily edited passages.
     """
 
     min_words: int = 50
-    seed_words: int = 6
+    seed_words: int = 5
     window: int = 12
     max_gap: int = 64
     max_edit_run: int = 8
     max_edit_share: float = 0.2
+    end_words: int = 2
 
     def __post_init__(self) -> None:
-        if min(self.seed_words, self.window) < 1 or self.seed_words + self.window - 1 > self.min_words:
-            raise ValueError(f"a passage of min_words must hold a whole window of seeds, got {self}")
+        if not (1 <= self.end_words <= self.seed_words and 3 <= self.seed_words <= self.min_words and self.window > 0):
+            raise ValueError(f"a seed needs three words, and must hold an end and fit in a passage, got {self}")
         if self.max_gap < self.min_words - self.seed_words or self.max_gap < self.window:
             raise ValueError(f"max_gap must reach from any seed of a shortest passage to its ends, got {self}")
 
@@ -71,13 +75,12 @@ def pick_seeds(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa
     """From ``doc`` and ``text`` to each ``seed``, its word ``position`` and the bytes that an extension may need."""
     for batch in in_slices(batches, "text"):
         words = Words.of(batch["text"], lower=True)
-        first, grams = words.first, gram_hashes(words.hashes(), search.seed_words)
-        if len(grams) < search.window:
+        first, hashes = words.first, words.hashes()
+        if len(hashes) < search.seed_words:
             continue
-        text_of = np.repeat(np.arange(batch.num_rows), np.diff(first))
-        minima = sliding(np.minimum, grams, search.window)
-        minima = np.where(text_of[: len(minima)] == text_of[-len(minima) :], minima, np.uint64(0))
-        at = np.flatnonzero(sliding(np.maximum, np.pad(minima, search.window - 1), search.window) == grams)
+        grams, text_of = gram_hashes(hashes, search.seed_words), np.repeat(np.arange(batch.num_rows), np.diff(first))
+        is_seed = sliding(np.minimum, hashes, search.seed_words) == hashes[search.seed_words // 2 :][: len(grams)]
+        at = np.flatnonzero(is_seed & (text_of[: len(grams)] == text_of[-len(grams) :]))
         at, seeds = _thin_out_repeats(at, grams[at], text_of[at], search)
         text = text_of[at]
         leftmost = np.maximum(at - search.max_gap, first[text])
@@ -149,7 +152,6 @@ class _Anchor(NamedTuple):
 
 
 def _chains_by_source(anchors: Iterable[_Anchor], max_gap: int) -> Iterator[list[_Anchor]]:
-    """One document's chains. Even a lone anchor counts: it may be all that edits have left of a passage's seeds."""
     by_source = defaultdict(list)
     for anchor in anchors:
         by_source[anchor.source_id, anchor.source_digest].append(anchor)
@@ -158,8 +160,10 @@ def _chains_by_source(anchors: Iterable[_Anchor], max_gap: int) -> Iterator[list
             yield [shared[i] for i in indexes]
 
 
-def chain_anchors(batches: Iterator[pa.RecordBatch], search: Search, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """From ``doc`` and its sorted ``anchors`` to chains, each with the bytes to fetch from both texts."""
+def chain_anchors(
+    batches: Iterator[pa.RecordBatch], search: Search, schema: pa.Schema, min_span: int
+) -> Iterator[pa.RecordBatch]:
+    """From ``doc`` and its sorted ``anchors`` to chains over ``min_span`` words, with the bytes of both texts."""
 
     def excerpt(doc: dict, from_byte: int, to_byte: int) -> dict:
         return {"doc": doc, "from_byte": from_byte, "to_byte": to_byte}
@@ -170,6 +174,8 @@ def chain_anchors(batches: Iterator[pa.RecordBatch], search: Search, schema: pa.
             fields = (field.to_pylist() for field in anchors.values.flatten())
             for chain in _chains_by_source(map(_Anchor, *fields), search.max_gap):
                 first, last = chain[0], chain[-1]
+                if last.position + search.seed_words - first.position < min_span:
+                    continue
                 source = {"doc_id": first.source_id, "digest": first.source_digest}
                 rows.append(
                     {
@@ -213,16 +219,20 @@ def edit_distance(one: Sequence, other: Sequence, most: int) -> int | None:
     return None
 
 
-def _extension(one: Sequence, other: Sequence, patience: int) -> tuple[int, int, int]:
-    """The words of each side and the edits in the best alignment of two beginnings."""
-    best_score, best = 0, (0, 0, 0)
+def _stops(one: Sequence, other: Sequence, search: Search) -> list[tuple[int, int, int]]:
+    """Where an alignment of two beginnings can end, ever further on: the words of each side, and the edits."""
+    stops, reached, n = [], 0, search.end_words
     for edits, front in enumerate(_wavefronts(one, other)):
-        for diagonal, at in front.items():
-            if (score := at + min(diagonal, 0) - _EDIT_PENALTY * edits) > best_score:
-                best_score, best = score, (at, at + diagonal, edits)
-        if edits - best[2] >= patience or min(len(one), len(other)) - _EDIT_PENALTY * (edits + 1) <= best_score:
+        stop = None
+        for diagonal, here in front.items():
+            there = here + diagonal
+            if min(here, there) > max(reached, n - 1) and one[here - n : here] == other[there - n : there]:
+                reached, stop = min(here, there), (here, there, edits)
+        if stop:
+            stops.append(stop)
+        if not stops or edits - stops[-1][2] >= search.max_edit_run or reached == min(len(one), len(other)):
             break
-    return best
+    return stops
 
 
 class Alignment(NamedTuple):
@@ -232,25 +242,61 @@ class Alignment(NamedTuple):
     source_end: int
     edits: int
 
+    @property
+    def length(self) -> int:
+        return min(self.end - self.start, self.source_end - self.source_start)
+
+
+def _extended(words: Sequence, source: Sequence, core: Alignment, search: Search) -> Alignment | None:
+    """The best passage that holds ``core``, an alignment that begins and ends with a seed; None if there is none."""
+    seed, reach = search.seed_words, search.max_gap
+
+    def backwards(text: Sequence, start: int) -> Sequence:
+        return text[max(start - reach, 0) : start + seed][::-1]
+
+    def forwards(text: Sequence, end: int) -> Sequence:
+        return text[end - seed : end + reach]
+
+    lefts = _stops(backwards(words, core.start), backwards(source, core.source_start), search)
+    rights = _stops(forwards(words, core.end), forwards(source, core.source_end), search)
+    extended = (
+        Alignment(
+            core.start + seed - left[0],
+            core.end - seed + right[0],
+            core.source_start + seed - left[1],
+            core.source_end - seed + right[1],
+            left[2] + core.edits + right[2],
+        )
+        for left, right in product(lefts, rights)
+    )
+    passages = (
+        found
+        for found in extended
+        if found.length >= search.min_words and found.edits <= search.max_edit_share * (found.end - found.start)
+    )
+    return max(passages, key=lambda found: found.length - _EDIT_PENALTY * found.edits, default=None)
+
 
 def align(words: Sequence, source: Sequence, anchors: Sequence[tuple[int, int]], search: Search) -> Iterator[Alignment]:
-    """The passages along a chain: aligned from anchor to anchor, cut where the texts part, and extended."""
+    """The passages along a chain: aligned from anchor to anchor, cut where the texts part, and extended.
+
+    Where a part has too many edits as a whole, each of its anchors is tried alone.
+    """
     gaps = [
         edit_distance(words[here:to_here], source[there:to_there], search.max_edit_run)
         for (here, there), (to_here, to_there) in pairwise(anchors)
     ]
-    cuts = [i + 1 for i, edits in enumerate(gaps) if edits is None]
-    reach, patience = search.seed_words + search.max_gap, search.max_edit_run // 2
+
+    def through(first: int, last: int) -> Alignment | None:
+        (start, source_start), (end, source_end) = anchors[first], (at + search.seed_words for at in anchors[last])
+        return _extended(words, source, Alignment(start, end, source_start, source_end, sum(gaps[first:last])), search)
+
+    cuts, covered = [i + 1 for i, edits in enumerate(gaps) if edits is None], 0
     for first, after in pairwise([0, *cuts, len(anchors)]):
-        (start, source_start), (end, source_end) = anchors[first], anchors[after - 1]
-        before = words[max(start - reach, 0) : start][::-1], source[max(source_start - reach, 0) : source_start][::-1]
-        left = _extension(*before, patience)
-        right = _extension(words[end : end + reach], source[source_end : source_end + reach], patience)
-        edits = left[2] + sum(gaps[first : after - 1]) + right[2]
-        found = Alignment(start - left[0], end + right[0], source_start - left[1], source_end + right[1], edits)
-        length = found.end - found.start
-        if length >= search.min_words and edits <= search.max_edit_share * length:
-            yield found
+        for part in dict.fromkeys([(first, after - 1), *((i, i) for i in range(first, after))]):
+            if anchors[part[1]][0] + search.seed_words > covered and (found := through(*part)):
+                covered = found.end
+                yield found
 
 
 def align_chains(batches: Iterator[pa.RecordBatch], search: Search, schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -1,14 +1,16 @@
 """Removing passages that an earlier document already has, exactly or with small edits.
 
-Seeds shared between documents are joined, chained in order and aligned, as in DNA read mapping.
-Each later occurrence of a seed is tied to the earliest only, so a passage that a million documents
-share costs a million matches rather than their square, and its first copy always stays.
-
-The earliest holder of a seed may have too little of the passage, so whatever the alignments leave is
-then compared exactly: any ``min_words`` consecutive words that an earlier document has are found.
-An edited copy without so many unchanged words in a row needs one intact seed that occurs first in an
-earlier copy of the passage. With every tenth word changed, a seed is left intact in 95% of the
-passages of 60 words, and in nearly all of 100.
+Seeds shared between documents are joined, chained in order and aligned, as in DNA read mapping. Each
+of three passes works on what those before it leave uncovered, and a passage's first copy always stays.
+
+1. Every seed is tied to its earliest holder. That settles nearly all copies, and a passage that a
+   million documents share costs a million matches rather than their square.
+2. The earliest holder may have too little of the passage, so every seed still uncovered is tried against
+   all its earlier holders (``seed_holders``), and tied to the first that has a passage around it.
+3. Spans of ``min_words`` are compared exactly, which needs no seed at all (``exact_repeats``).
+
+So every exact repeat is found, and an edited one if its edits spare a seed. With a fifth of the words
+changed they do in 99% of the passages of 60 words, and in nearly all of 100.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,6 +27,8 @@ from pyspark.sql.types import StructType
 from hoodreach.llm.chaining import Search, align_chains, chain_anchors, pick_seeds
 from hoodreach.llm.corpus import KEY_TYPE, document_key, merged_spans, total_length, whole_text
 from hoodreach.llm.exact_repeats import hash_spans, join_spans, pick_stretches
+from hoodreach.llm.seed_holders import HOLDERS, PLACE, contested, tie_to_sources
+from hoodreach.llm.surroundings import add_surroundings
 from hoodreach.llm.words import Words, in_slices
 from hoodreach.operators.skew import skew_join, with_group_totals
 from hoodreach.sources.scratch import release, scratch_table
@@ -49,29 +53,26 @@ def _shared_seeds(seeds: DataFrame) -> DataFrame:
     return shared
 
 
-def _chains(texts: DataFrame, search: Search) -> DataFrame:
-    seeds = _shared_seeds(texts.mapInArrow(partial(pick_seeds, search=search), _SEEDS))
-    earliest = F.min(F.struct("doc", "position", "from_byte", "to_byte")).alias("source")
+def _earliest_ties(seeds: DataFrame) -> DataFrame:
+    earliest = F.min(F.struct(*PLACE)).alias("source")
+    return with_group_totals(seeds, ["seed"], earliest).where("doc != source.doc")
+
+
+def _chains(ties: DataFrame, search: Search, min_span: int) -> DataFrame:
     anchor = F.expr(
         """struct(position, source.position AS source_position, from_byte, to_byte,
                   source.from_byte AS source_from_byte, source.to_byte AS source_to_byte,
                   source.doc.doc_id AS source_id, source.doc.digest AS source_digest)"""
     )
-    # A seed has one source, so a document's anchors number no more than its words.
-    anchored = (
-        with_group_totals(seeds, ["seed"], earliest)
-        .where("doc != source.doc")
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
-    )
-    chains = _in_tasks(anchored, chain_anchors, search, _CHAINS)
-    chains = scratch_table(chains.withColumn("chain", F.monotonically_increasing_id()))
-    release(seeds)
-    return chains
+    # A pass ties a place to one source, so a document's anchors number no more than its words.
+    anchored = ties.groupBy("doc").agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
+    chains = _in_tasks(anchored, partial(chain_anchors, min_span=min_span), search, _CHAINS)
+    return scratch_table(chains.withColumn("chain", F.monotonically_increasing_id()))
 
 
-def _aligned_passages(texts: DataFrame, search: Search) -> DataFrame:
-    chains = _chains(texts, search)
+def _aligned_passages(texts: DataFrame, ties: DataFrame, search: Search, min_span: int = 0) -> DataFrame:
+    """The passages along the chains of ``ties`` that span ``min_span`` words or more."""
+    chains = _chains(ties, search, min_span)
     sides = chains.select("chain", F.posexplode(F.array("copy", "source")).alias("side", "wanted"))
     excerpt = F.substring("bytes", F.col("from_byte") + 1, F.col("to_byte") - F.col("from_byte"))
     # Both sides are cut out in one join, so the texts are shuffled once and no further.
@@ -87,31 +88,36 @@ def _aligned_passages(texts: DataFrame, search: Search) -> DataFrame:
     return passages
 
 
-def _unsettled_stretches(texts: DataFrame, covered: DataFrame, search: Search) -> DataFrame:
-    """The stretches that may repeat an earlier one beyond what is ``covered`` (``is_open``), and all such sources."""
-    shared = _shared_seeds(_in_tasks(texts, pick_stretches, search, _STRETCHES))
-    is_covered = "coalesce(exists(covered, part -> part.start <= start AND end <= part.end), false)"
-    marked = scratch_table(
-        skew_join(shared, covered, ["doc"], "left").selectExpr(*shared.columns, f"{is_covered} AS is_covered")
-    )
-    holders = marked.groupBy("seed").agg(
-        F.min("doc").alias("earliest"), F.expr("max(doc) FILTER (WHERE NOT is_covered) AS latest")
-    )
-    unsettled = scratch_table(
-        skew_join(marked, holders.where("earliest < latest"), ["seed"])
-        .where("doc <= latest")
-        .selectExpr("doc", "struct(start, end, doc != earliest AND NOT is_covered AS is_open) AS stretch")
-    )
+def _coverage(found: DataFrame) -> DataFrame:
+    bounds = found.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("bounds"))
+    return scratch_table(bounds.select("doc", merged_spans(F.col("bounds")).alias("covered")))
+
+
+def _unsettled(shared: DataFrame, covered: DataFrame, start: str, end: str) -> DataFrame:
+    """The places whose words may repeat earlier ones beyond what is ``covered`` (``is_open``), and their sources."""
+    is_open = f"NOT coalesce(exists(covered, part -> part.start <= {start} AND {end} <= part.end), false) AS is_open"
+    marked = scratch_table(skew_join(shared, covered, ["doc"], "left").selectExpr(*shared.columns, is_open))
+    unsettled = scratch_table(contested(marked))
     release(shared, marked)
     return unsettled
 
 
-def _remaining_passages(texts: DataFrame, found: DataFrame, search: Search) -> DataFrame:
+def _retried_passages(texts: DataFrame, seeds: DataFrame, found: DataFrame, search: Search) -> DataFrame:
+    """Passages through the seeds that the ``found`` ones leave out, from whichever earlier holder has one."""
+    covered = _coverage(found)
+    unsettled = _unsettled(seeds, covered, "position", f"position + {search.seed_words}")
+    wanted = unsettled.groupBy("doc").agg(F.collect_list(F.struct(*unsettled.drop("doc").columns)).alias("places"))
+    ties = tie_to_sources(_in_tasks(texts.join(wanted, "doc"), add_surroundings, search, HOLDERS), search)
+    passages = _aligned_passages(texts, ties, search)
+    release(covered, unsettled, ties)
+    return passages
+
+
+def _exact_passages(texts: DataFrame, found: DataFrame, search: Search) -> DataFrame:
     """Exact passages with every word of a repeat of ``min_words`` that the ``found`` ones leave out."""
-    bounds = found.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("bounds"))
-    covered = scratch_table(bounds.select("doc", merged_spans(F.col("bounds")).alias("covered")))
-    unsettled = _unsettled_stretches(texts, covered, search)
-    wanted = unsettled.groupBy("doc").agg(F.collect_list("stretch").alias("stretches"))
+    covered = _coverage(found)
+    unsettled = _unsettled(_shared_seeds(_in_tasks(texts, pick_stretches, search, _STRETCHES)), covered, "start", "end")
+    wanted = unsettled.groupBy("doc").agg(F.collect_list(F.struct("start", "end", "is_open")).alias("stretches"))
     spans = scratch_table(_in_tasks(texts.join(wanted, "doc"), hash_spans, search, _SPANS))
     sources = spans.groupBy("span").agg(F.min(F.struct("doc", "position")).alias("source"))
     match = F.expr("struct(position, source.position AS source_position, source.doc.doc_id, source.doc.digest)")
@@ -127,8 +133,11 @@ def _remaining_passages(texts: DataFrame, found: DataFrame, search: Search) -> D
 
 
 def _passages(texts: DataFrame, search: Search) -> DataFrame:
-    aligned = _aligned_passages(texts, search)
-    return aligned.unionByName(_remaining_passages(texts, aligned, search))
+    seeds = _shared_seeds(texts.mapInArrow(partial(pick_seeds, search=search), _SEEDS))
+    # A short chain is mostly a stock phrase. The second pass tells more cheaply whether it is more.
+    found = _aligned_passages(texts, _earliest_ties(seeds), search, min_span=search.min_words // 2)
+    found = found.unionByName(_retried_passages(texts, seeds, found, search))
+    return found.unionByName(_exact_passages(texts, found, search))
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,6 +31,20 @@ def in_slices(batches: Iterable[pa.RecordBatch], *columns: str, size: int = SLIC
     pa.default_memory_pool().release_unused()
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, which come sorted by the number ``key``, in batches that never part rows of one key."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if cut or (waiting and waiting[-1][key][-1].as_py() != keys[0]):
+            yield pa.concat_batches([*waiting, batch.slice(0, cut)])
+            waiting = []
+        waiting.append(batch.slice(cut))
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finalizer of SplitMix64."""
     shifted = values >> np.uint64(30)

@@ -1,11 +1,15 @@
+from itertools import combinations
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from hoodreach.llm import queries
+from hoodreach.llm import queries, seed_holders
 from hoodreach.llm.chaining import Search, align, chain_scores, collinear_chains, edit_distance
 from hoodreach.llm.passage_dedup import dedup_passages, find_passages
-from tests.llm.corpora import ODD_ROWS, assert_rows, documents, edited, lower, prose, words
+from hoodreach.llm.words import whole_groups
+from tests.llm.corpora import ODD_ROWS, assert_equi_joins_only, assert_rows, documents, edited, lower, prose, words
 
 
 def levenshtein(one, other):
@@ -28,6 +32,35 @@ def repeated_words(rows, width):
     return repeated
 
 
+def alignable_words(copy, source):
+    """The positions of ``copy`` in any passage from ``source``, by a full table of edits from every possible start."""
+    equal = np.array(copy)[:, None] == np.array(source)
+    is_end = equal[:-1, :-1] & equal[1:, 1:]
+    covered = set()
+    for here, there in np.argwhere(is_end & ~np.pad(equal, ((1, 0), (1, 0)))[:-2, :-2]):
+        edits = taken = np.arange(len(source) - there + 1)
+        for end in range(here + 1, len(copy) + 1):
+            stepped = np.append(edits[0] + 1, np.minimum(edits[1:] + 1, edits[:-1] + ~equal[end - 1, there:]))
+            edits = np.minimum.accumulate(stepped - taken) + taken
+            if end - here >= 50 and (is_end[end - 2, there + 48 :] & (5 * edits[50:] <= end - here)).any():
+                covered.update(range(here, end))
+    return covered
+
+
+def reworded(passage, n_edits, random):
+    """The words with some replaced, left out or followed by another."""
+    changed = [[word] for word in passage]
+    for at in random.sample(range(len(passage)), n_edits):
+        other = f"new{random.random()}"
+        changed[at] = random.choice([[other], [other], [], [passage[at], other]])
+    return [word for some in changed for word in some]
+
+
+def embedded(passage, random):
+    before, after = (words(prose(random.random(), random.randint(0, 30))) for _ in range(2))
+    return before + passage + after
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_fenwick_tree_gives_the_scores_of_the_quadratic_recurrence(seed):
     random, scores = Random(seed), []
@@ -121,6 +154,69 @@ def test_passages_with_every_tenth_word_changed_are_nearly_all_found(spark):
     assert found <= {(100 + at, at) for at in range(100)} and len(found) >= 97
 
 
+def test_edited_passages_equal_the_alignment_of_all_pairs(spark):
+    # The cut-up and reworded texts are made up for the test.
+    random, texts = Random(3), []
+    for topic in range(12):
+        passage = words(prose(f"topic {topic}", 120))
+        texts += [embedded(passage[at : at + 40], random) for at in range(0, 100, 20)]
+        for _ in range(8):
+            part = passage[random.randrange(20) :][: random.randint(55, 100)]
+            texts.append(embedded(reworded(part, random.randint(0, len(part) // 7), random), random))
+    expected = [set() for _ in texts]
+    for earlier, later in combinations(range(len(texts)), 2):
+        expected[later] |= alignable_words(texts[later], texts[earlier])
+    found = [set() for _ in texts]
+    for row in find_passages(documents(spark, [(at, " ".join(text)) for at, text in enumerate(texts)])).collect():
+        copy, source = texts[row.doc_id][row.start : row.end], texts[row.source_id][row.source_start : row.source_end]
+        assert row.source_id < row.doc_id and levenshtein(copy, source) <= row.edits <= len(copy) / 5
+        found[row.doc_id].update(range(row.start, row.end))
+    assert all(some <= every for some, every in zip(found, expected, strict=True))
+    assert sum(map(bool, found)) >= 0.97 * sum(map(bool, expected)) >= 70
+    assert sum(map(len, found)) >= 0.95 * sum(map(len, expected))
+
+
+@pytest.mark.parametrize("behind_fragments", [False, True])
+def test_nine_in_ten_passages_are_found_up_to_the_most_edits(spark, behind_fragments):
+    random, rows = Random(5), []
+    cases = [(n_words, n_words * percent // 100) for n_words in (60, 100) for percent in (2, 10, 15, 20)]
+    for at in range(100 * len(cases)):
+        n_words, n_changed = cases[at // 100]
+        passage = words(prose(f"planted {at}", n_words))
+        copy = words(edited(" ".join(passage), *random.sample(range(n_words), n_changed)))
+        rows += [(at, embedded(passage, random)), (1000 + at, embedded(copy, random))]
+        if behind_fragments:
+            rows += [(-100 * at - start - 1, passage[start : start + 40]) for start in range(0, n_words - 20, 20)]
+    found = find_passages(documents(spark, [(doc_id, " ".join(text)) for doc_id, text in rows])).collect()
+    assert all(row.doc_id == 1000 + row.source_id for row in found)
+    n_found = np.bincount([source_id // 100 for source_id in {row.source_id for row in found}])
+    assert n_found.min() >= 90 and n_found[0] == n_found[4] == 100
+
+
+@pytest.mark.parametrize(("block", "crowd"), [(8192, 8192), (40, 8192), (40, 100)])
+def test_a_source_is_found_behind_hundreds_of_holders_however_they_are_split(
+    spark, monkeypatch, operators_used, block, crowd
+):
+    monkeypatch.setattr(seed_holders, "BLOCK_HOLDERS", block)
+    monkeypatch.setattr(seed_holders, "CROWD_HOLDERS", crowd)
+    random, passage = Random(9), words(prose("footer", 60))
+    # Beyond its first 44 words, which hundreds of texts have, the copy has no seed left.
+    copy = words(edited(" ".join(passage), 44, 48, 52, 56))
+    del copy[10]
+    texts = [embedded(passage[:44], random) for _ in range(300)] + [passage[:44]] * 50
+    texts[200:200] = [passage, passage]
+    rows = [(at, " ".join(text)) for at, text in enumerate([*texts, copy])]
+    result = find_passages(documents(spark, rows))
+    assert_rows(result, [(201, 0, 60, 200, 0, 60, 0), (352, 0, 59, 200, 0, 60, 5)])
+    assert_equi_joins_only(operators_used(result))
+
+
+def test_batches_are_recut_between_groups():
+    given = [[1, 1], [], [1, 2], [2], [3], [3, 4, 5]]
+    batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in given]
+    assert [batch["key"].to_pylist() for batch in whole_groups(batches, "key")] == [[1, 1, 1], [2, 2], [3, 3, 4], [5]]
+
+
 def test_only_the_first_copy_of_a_common_passage_stays(spark):
     hot = prose("hot", 55)
     copies = [(at, f"Ünï{at}\n{hot}\n\nend{at}") for at in range(100)]
