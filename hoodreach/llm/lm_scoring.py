@@ -4,9 +4,9 @@ The model keeps every n-gram of every training document, so it grows with the co
 single machine. It is never assembled. The corpus is cut into blocks of a few megabytes, and for each
 order, from the highest down:
 
-1. Each block counts its own n-grams and sends each distinct one to the shard that its hash names.
-   However common an n-gram is, a shard hears of it once per block.
-2. Each shard adds up the counts and returns the totals, electing one block for each seen n-gram.
+1. Each block counts its own n-grams and sends each distinct one towards the shard that its hash names.
+   Counts are added up on the way (``count_exchange``), so a common n-gram makes no hot key.
+2. The totals come back, with one block elected for each seen n-gram.
 3. In the next exchange that block reports the n-gram as one more follower of its context.
 
 A block then knows all the states and arcs that its texts can reach, and traverses them on its own.
@@ -20,14 +20,14 @@ from functools import partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hoodreach.llm import varint
-from hoodreach.llm.backoff_automaton import BEGIN, END, Automaton, Ngrams, Smoothing, number_ngrams
+from hoodreach.llm.backoff_automaton import BEGIN, END, Automaton, Smoothing, number_ngrams
 from hoodreach.llm.corpus import whole_text
-from hoodreach.llm.words import Words, in_slices, list_array, mix, offsets_of
+from hoodreach.llm.count_exchange import MAX_FAN, REQUESTS, Butterfly, dealt_by, exchange, number_blocks, store_blocks
+from hoodreach.llm.words import Words, in_slices, list_array, mix
 from hoodreach.sources.scratch import release, scratch_table
 
 ORDER = 3
@@ -38,9 +38,6 @@ SHARD_NGRAMS = 600_000
 _PARTS = 2
 
 _BLOCKS = "doc_ids array<bigint>, held_out array<boolean>, n_tokens bigint, word_hashes binary, tokens binary"
-_REQUESTS = "shard bigint, block bigint, hashes binary, counts binary, followers binary"
-_STATISTICS = ("n_tokens", "n_types", "n_once", "n_twice")
-_REPLIES = "shard bigint, block bigint, counts binary, followers binary" + "".join(f", {n} bigint" for n in _STATISTICS)
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -79,63 +76,20 @@ class _Block:
         return np.bincount(self.longest[trains], minlength=len(self.levels[-1].word))
 
 
-def _by_shard(ngrams: Ngrams, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams' numbers in the order in which they are sent and answered, and their shards."""
-    shards = (ngrams.hashes % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-    sent = np.argsort(shards, kind="stable")
-    return sent, shards[sent].astype(np.int64)
-
-
-def _ask(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], order: int, butterfly: Butterfly) -> Iterator[pa.RecordBatch]:
     for row in (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows)):
         block = _Block(row, order)
-        sent, shards = _by_shard(block.levels[-1], n_shards)
-        offsets = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
-        followers = pa.nulls(len(offsets) - 1, pa.binary())
-        if "elected_followers" in row.column_names:
-            followers = varint.encode(varint.decode(row["elected_followers"])[sent], offsets)
-        yield pa.record_batch(
-            {
-                "shard": shards[offsets[:-1]],
-                "block": pa.repeat(row["block"][0], len(offsets) - 1),
-                "hashes": varint.binary_rows(block.levels[-1].hashes[sent], offsets),
-                "counts": varint.encode(block.training_counts()[sent], offsets),
-                "followers": followers,
-            }
-        )
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    """One shard's totals for each block, in the order asked. The lowest bit of a count says "elected"."""
-    # Sorted, so that a repeated task elects the same blocks.
-    requests = requests.sort_by("block")
-    offsets = offsets_of(pc.binary_length(requests["hashes"]).to_numpy() // 8)
-    ngram, _ = pd.factorize(varint.joined_bytes(requests["hashes"]).view(np.uint64))
+        hashes = block.levels[-1].hashes
+        sent = butterfly.sending_order(hashes)
+        followers = varint.decode(row["elected_followers"])[sent] if "elected_followers" in row.column_names else None
+        yield butterfly.requests(row["block"][0].as_py(), hashes[sent], block.training_counts()[sent], followers)
 
-    def totals(column: str) -> np.ndarray:
-        return np.bincount(ngram, varint.decode(requests[column])).astype(np.int64)[ngram]
 
-    counts = totals("counts")
-    is_first = np.diff(np.maximum.accumulate(ngram), prepend=-1) > 0
-    elected = counts * is_first
-    followers = requests["followers"]
-    statistics = {"n_tokens": elected, "n_types": elected > 0, "n_once": elected == 1, "n_twice": elected == 2}
-    return pa.table(
-        {
-            "shard": requests["shard"],
-            "block": requests["block"],
-            "counts": varint.encode(counts << 1 | (elected > 0), offsets),
-            "followers": followers if followers.null_count else varint.encode(totals("followers"), offsets),
-        }
-        | {name: np.add.reduceat(values, offsets[:-1], dtype=np.int64) for name, values in statistics.items()}
-    )
-
-
-def _absorb(row: pa.Table, replies: pa.Table, order: int, n_shards: int) -> pa.Table:
+def _absorb(row: pa.Table, replies: pa.Table, order: int, butterfly: Butterfly) -> pa.Table:
     """A block's row with the answers of one exchange, and what it has to report in the next."""
     levels = _Block(row, order).levels
-    sent, _ = _by_shard(levels[-1], n_shards)
-    replies = replies.sort_by("shard")
+    sent = butterfly.sending_order(levels[-1].hashes)
+    replies = replies.sort_by("node")
 
     def in_own_order(column: str) -> np.ndarray:
         values = np.empty(len(sent), np.int64)
@@ -153,10 +107,10 @@ def _absorb(row: pa.Table, replies: pa.Table, order: int, n_shards: int) -> pa.T
     return pa.table(columns | {name: varint.encode(values) for name, values in learnt.items()})
 
 
-def _score(row: pa.Table, replies: pa.Table, n_shards: int, model: Smoothing) -> pa.Table:
+def _score(row: pa.Table, replies: pa.Table, butterfly: Butterfly, model: Smoothing) -> pa.Table:
     """Take in the last answers, those on single words, and traverse the block's texts."""
     orders = range(1, len(model.discounts) + 2)
-    row = _absorb(row, replies, 1, n_shards)
+    row = _absorb(row, replies, 1, butterfly)
     block = _Block(row, orders[-1])
     counts, followers = ([varint.decode(row[f"{name}{n}"]) for n in orders] for name in ("counts", "followers"))
     scored = block.tokens != BEGIN
@@ -176,24 +130,24 @@ def _score(row: pa.Table, replies: pa.Table, n_shards: int, model: Smoothing) ->
     )
 
 
-def _exchange(parts: list[DataFrame], order: int, n_shards: int) -> tuple[DataFrame, Row]:
-    """The shards' replies on the n-grams of one order, and the ``_STATISTICS`` of those seen in training."""
+def _exchange(parts: list[DataFrame], order: int, butterfly: Butterfly) -> tuple[DataFrame, Row]:
+    """The replies on the n-grams of one order, and the statistics of those seen in training."""
     blocks = reduce(DataFrame.union, parts)
     unanswered = blocks.select(*[name for name in blocks.columns if not name.startswith(("counts", "followers"))])
-    requests = unanswered.mapInArrow(partial(_ask, order=order, n_shards=n_shards), _REQUESTS)
-    replies = scratch_table(requests.groupBy("shard").applyInArrow(_answer, _REPLIES))
-    return replies, replies.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _STATISTICS]).first()
+    return exchange(unanswered.mapInArrow(partial(_ask, order=order, butterfly=butterfly), REQUESTS), butterfly)
 
 
-def _in_parts(rows: DataFrame) -> list[DataFrame]:
-    return [rows.where(F.pmod(F.xxhash64("block"), _PARTS) == part) for part in range(_PARTS)]
+def _in_parts(rows: DataFrame, block: str, n_blocks: int) -> list[DataFrame]:
+    return [rows.where(f"{block} div {n_blocks // _PARTS + 1} = {part}") for part in range(_PARTS)]
 
 
-def _with_replies(parts: list[DataFrame], replies: DataFrame, step: Callable, schema: str) -> list[DataFrame]:
+def _with_replies(
+    parts: list[DataFrame], replies: DataFrame, n_blocks: int, step: Callable, schema: str
+) -> list[DataFrame]:
     """Replace each part of the blocks by ``step`` of its blocks and their replies."""
-    results = []
-    for blocks, answers in zip(parts, _in_parts(replies.drop(*_STATISTICS)), strict=True):
-        paired = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    results, totals = [], replies.select("node", "asker", "counts", "followers")
+    for blocks, answers in zip(parts, _in_parts(totals, "asker", n_blocks), strict=True):
+        paired = dealt_by(blocks, "block").cogroup(dealt_by(answers, "asker"))
         results.append(scratch_table(paired.applyInArrow(lambda row, own: step(row, own), schema)))
         release(blocks)
     release(replies)
@@ -206,6 +160,7 @@ def score_documents(
     order: int = ORDER,
     block_bytes: int = BLOCK_BYTES,
     shard_ngrams: int = SHARD_NGRAMS,
+    max_fan: int = MAX_FAN,
 ) -> DataFrame:
     """Score every row by a model learnt from those for which ``held_out`` is false or null.
 
@@ -214,29 +169,30 @@ def score_documents(
     probabilities of the text: ``base_score`` by single words and ``score`` by the model.
 
     A null or empty text is its end alone. Ids play no part, so repeated rows count as often as they
-    occur. With nothing to learn from, every token has probability 1. ``block_bytes`` and
-    ``shard_ngrams`` bound a task's memory and do not affect the result.
+    occur. With nothing to learn from, every token has probability 1. ``block_bytes``, ``shard_ngrams``
+    and ``max_fan`` bound what a task holds at once, and do not affect the result.
     """
     if order < 1:
         raise ValueError(f"order must be at least 1, got {order}")
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = documents.select(F.col("doc_id").cast("bigint"), is_held_out.alias("held_out"), whole_text().alias("text"))
     blocks = texts.mapInArrow(partial(_to_blocks, block_bytes=block_bytes), _BLOCKS)
-    blocks = scratch_table(blocks.withColumn("block", F.monotonically_increasing_id()))
-    n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-    n_shards = max(math.ceil(n_tokens / shard_ngrams), documents.sparkSession.sparkContext.defaultParallelism)
+    stored = store_blocks(blocks)
+    blocks, n_blocks, n_tokens = number_blocks(stored, "n_tokens")
+    n_cores = documents.sparkSession.sparkContext.defaultParallelism
+    butterfly = Butterfly.with_nodes(max(n_blocks, math.ceil(n_tokens / shard_ngrams), n_cores), max_fan)
 
-    parts, discounts = _in_parts(blocks), ()
+    parts, discounts = _in_parts(blocks, "block", n_blocks), ()
     for n in range(order, 1, -1):
-        replies, totals = _exchange(parts, n, n_shards)
+        replies, totals = _exchange(parts, n, butterfly)
         # Ney's leave-one-out estimate, kept strictly between 0 and 1 however small the corpus.
         discounts = ((totals.n_once + 1) / (totals.n_once + 2 * totals.n_twice + 2), *discounts)
         learnt = dict.fromkeys((f"counts{n}", f"followers{n}", "elected_followers"), F.col("tokens"))
-        absorb = partial(_absorb, order=n, n_shards=n_shards)
-        parts = _with_replies(parts, replies, absorb, parts[0].withColumns(learnt).schema.toDDL())
-        release(blocks)
-    replies, totals = _exchange(parts, 1, n_shards)
-    score = partial(_score, n_shards=n_shards, model=Smoothing(totals.n_tokens, totals.n_types, discounts))
-    scores = reduce(DataFrame.union, _with_replies(parts, replies, score, _SCORES))
+        absorb = partial(_absorb, order=n, butterfly=butterfly)
+        parts = _with_replies(parts, replies, n_blocks, absorb, parts[0].withColumns(learnt).schema.toDDL())
+        release(stored)
+    replies, totals = _exchange(parts, 1, butterfly)
+    score = partial(_score, butterfly=butterfly, model=Smoothing(totals.n_tokens, totals.n_types, discounts))
+    scores = reduce(DataFrame.union, _with_replies(parts, replies, n_blocks, score, _SCORES))
     train_tokens = F.lit(totals.n_tokens).cast("bigint").alias("train_tokens")
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hoodreach.llm import queries, varint
+from hoodreach.llm import count_exchange, queries, varint
 from hoodreach.llm.lm_scoring import score_documents
 from tests.llm.corpora import ODD_ROWS, assert_rows, documents, lower, words
 
@@ -59,14 +59,31 @@ def babble(random, n_texts):
     return [" ".join(random.choices(vocabulary, k=random.randrange(30))) for _ in range(n_texts)]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3, 4])
-def test_scores_equal_the_recursive_definition_however_the_work_is_cut(spark, order):
+@pytest.mark.parametrize(("order", "max_fan"), [(1, 2), (2, 3), (3, 512), (3, 8), (4, 512)])
+def test_scores_equal_the_recursive_definition_however_the_work_is_cut(spark, order, max_fan):
     rows = [*enumerate(babble(Random(order), 120)), (123, "wholly unknown words"), *ODD_ROWS]
-    held_out = F.col("doc_id") % 3 == 0
-    result = score_documents(documents(spark, rows), held_out, order, block_bytes=700, shard_ngrams=3000)
+    held_out, cuts = F.col("doc_id") % 3 == 0, {"block_bytes": 700, "shard_ngrams": 3000, "max_fan": max_fan}
+    result = score_documents(documents(spark, rows), held_out, order, **cuts)
     assert_scores(result, rows, lambda doc_id: doc_id is not None and doc_id % 3 == 0, order)
 
 
+def test_the_rows_of_an_exchange_grow_with_the_blocks_and_those_of_a_node_do_not(spark, monkeypatch):
+    store, heard = count_exchange.scratch_table, []
+
+    def watched(rows):
+        table = store(rows)
+        heard.append([row["count"] for row in table.where("counts IS NOT NULL").groupBy("node").count().collect()])
+        return table
+
+    monkeypatch.setattr(count_exchange, "scratch_table", watched)
+    for n_blocks in (8, 64, 512):
+        heard.clear()
+        rows = [(at, " ".join(f"w{word}" for word in range(at, at + 200))) for at in range(n_blocks)]
+        result = score_documents(documents(spark, rows), order=1, block_bytes=1, shard_ngrams=202, max_fan=8)
+        assert_scores(result, rows, lambda _: False, 1)
+        assert max(map(sum, heard)) <= 8 * n_blocks and max(map(max, heard)) <= 3 * 8
+
+
 def test_the_definition_gives_a_distribution_after_every_context():
     model = PlainModel(babble(Random(0), 50), 3)
     outcomes = [gram for gram in model.counts if len(gram) == 1] + [("unknown",)]
