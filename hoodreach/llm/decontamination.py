@@ -48,10 +48,9 @@ def find_contamination(index: PhraseIndex, benchmark: DataFrame, width: int = WI
     A null or empty text, in either table, has no words and matches nothing. Items that share an id
     count as one; an item with a null id hits words but is not listed.
     """
-    documents = index.documents.select(index.key).join(index.lengths(), "doc", "left")
-    return documents.join(_quotations(index, benchmark, width, slop), "doc", "left").select(
+    return index.lengths().join(_quotations(index, benchmark, width, slop), "doc", "left").select(
         "doc.doc_id",
-        F.coalesce("n_words", F.lit(0)).alias("n_words"),
+        "n_words",
         total_length(F.col("hits")).alias("n_hit"),
         F.coalesce("hits", F.array()).alias("hits"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -65,5 +64,5 @@ def drop_contaminated(
     """The rows in which no window of the benchmark occurs, with all their columns."""
     index = build_index(documents)
     contaminated = _quotations(index, benchmark, width, slop).select("doc")
-    release(index.postings)
+    release(index.entries)
     return boxed(documents, index.key).join(contaminated, "doc", "left_anti").select("row.*")

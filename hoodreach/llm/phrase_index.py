@@ -3,7 +3,10 @@
 The index is partitioned by document, as a search engine's is: each file holds the postings of some
 documents, sorted by term. Building it needs no shuffle, and the list of a very common word is spread
 over all files. A search reads only the lists of each phrase's rarest terms, shifts them by the terms'
-offsets in the phrase and intersects them; the few places that survive are confirmed word by word.
+offsets in the phrase and intersects them; the places that survive are confirmed against the text.
+
+Phrases that agree in their rarest terms share that work, and an exact phrase is confirmed by a join on
+its words. So a long text of few distinct words costs no more for there being many phrases that it could hold.
 """
 
 from dataclasses import dataclass
@@ -22,6 +25,12 @@ TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # How many lists are intersected for a phrase. More leave fewer places to confirm; the matches are the same.
 RAREST_TERMS = 2
 
+# Places to confirm are grouped by ranges of so many positions, and each range is cut from its text once.
+RANGE_TERMS = 32
+
+# Joins on plain numbers sort far faster than joins on a struct, but they would lose null ids.
+_DOCUMENT = ("doc_id", "has_id", "digest")
+
 
 def terms_of_text() -> Column:
     """The terms of the ``text`` column. Only A to Z are lower-cased, so no locale affects a match."""
@@ -30,88 +39,125 @@ def terms_of_text() -> Column:
 
 @dataclass(frozen=True)
 class PhraseIndex:
-    """``postings`` (hashed ``term``, ``doc_id``, ``digest``, ``position``) of ``documents`` under their ``key``."""
+    """The index of ``documents`` under their ``key``.
+
+    ``entries`` have a hashed ``term``, ``doc_id``, ``digest`` and ``position``; a null term marks the end of a
+    text. ``term_counts`` has rows of ``term`` and ``count`` that add up to each term's occurrences.
+    """
 
     documents: DataFrame
     key: Column
-    postings: DataFrame
+    entries: DataFrame
+    term_counts: DataFrame
+
+    @property
+    def postings(self) -> DataFrame:
+        return self.entries.where("term IS NOT NULL")
 
     def lengths(self) -> DataFrame:
-        """``doc`` and ``n_words`` of the documents that have a term."""
-        last = self.postings.groupBy("doc_id", "digest").agg(F.max("position").alias("last"))
-        return last.select(F.struct("doc_id", "digest").alias("doc"), F.expr("last + 1L").alias("n_words"))
+        """``doc`` and ``n_words`` of every indexed row. They come first in each file, so little else is read."""
+        ends = self.entries.where("term IS NULL")
+        return ends.selectExpr("struct(doc_id, digest) AS doc", "bigint(position) AS n_words")
 
 
 def build_index(documents: DataFrame, path: str | None = None) -> PhraseIndex:
-    """Store a posting for every term of every document, at a new ``path`` or else for this session."""
-    key = document_key(documents)
-    postings = (
+    """Store a posting for every term of every document, for this session or, with term counts, at a new ``path``."""
+    key, word = document_key(documents), F.col("word")
+    entries = (
         documents.select(key, "text")
-        .select("doc", F.posexplode(terms_of_text()).alias("position", "word"))
-        .select(F.xxhash64("word").alias("term"), "doc.*", "position")
+        .select("doc", F.posexplode(F.array_append(terms_of_text(), None)).alias("position", "word"))
+        .select(F.when(word.isNotNull(), F.xxhash64(word)).alias("term"), "doc.*", "position")
         .sortWithinPartitions("term")
     )
     if path is None:
-        return PhraseIndex(documents, key, scratch_table(postings))
-    postings.write.parquet(path)
-    return PhraseIndex(documents, key, documents.sparkSession.read.parquet(path))
+        entries = scratch_table(entries)
+        return PhraseIndex(documents, key, entries, entries.selectExpr("term", "1L AS count"))
+    entries.write.parquet(f"{path}/entries")
+    documents.sparkSession.read.parquet(f"{path}/entries").groupBy("term").count().write.parquet(f"{path}/term_counts")
+    return open_index(documents, path)
 
 
 def open_index(documents: DataFrame, path: str) -> PhraseIndex:
     """The index that ``build_index`` stored for the same documents, to search it for other phrases."""
-    return PhraseIndex(documents, document_key(documents), documents.sparkSession.read.parquet(path))
+    stored = (documents.sparkSession.read.parquet(f"{path}/{name}") for name in ("entries", "term_counts"))
+    return PhraseIndex(documents, document_key(documents), *stored)
 
 
-def _rarest_terms(postings: DataFrame, phrases: DataFrame, n_terms: int) -> DataFrame:
-    """``phrase_id`` with ``term<i>`` and ``offset<i>`` of its rarest terms, if the corpus has all its terms.
+def _search_plans(index: PhraseIndex, phrases: DataFrame, n_terms: int) -> DataFrame:
+    """For each phrase whose terms all occur: ``phrase_id``, ``n_words``, its rarest term's ``offset``, and the steps.
 
-    A phrase of fewer terms repeats its last one.
+    Step ``i`` looks for ``term<i>`` at ``distance<i>`` from the rarest, and ``node<i>`` names the steps so
+    far. A phrase of fewer terms repeats its last one.
     """
     spelled = phrases.select("phrase_id", F.posexplode("words").alias("offset", "word"))
     terms = spelled.select("phrase_id", "offset", F.xxhash64("word").alias("term"))
     wanted = scratch_table(terms.select("term").distinct())
-    counts = join_numbers(postings, wanted, "term", "left_semi").groupBy("term").count()
-    counted = skew_join(terms, counts, ["term"], "left").fillna({"count": 0})
-    ranked = counted.groupBy("phrase_id").agg(F.expr("sort_array(collect_list(struct(count, offset, term))) AS terms"))
-    chosen = [
-        F.expr(f"terms[least({i}, size(terms) - 1)].{field} AS {field}{i}")
-        for i in range(n_terms)
-        for field in ("term", "offset")
-    ]
-    return scratch_table(ranked.where("terms[0].count > 0").select("phrase_id", *chosen))
-
-
-def _intersect_lists(postings: DataFrame, rarest: DataFrame, n_terms: int, slop: int) -> DataFrame:
-    """The postings of each phrase's rarest term that have its next rarest terms at the right distances."""
-    anchors = postings.withColumnsRenamed({"term": "term0", "position": "anchor"})
-    places = join_numbers(anchors, rarest, "term0")
+    counts = join_numbers(index.term_counts, wanted, "term", "left_semi").groupBy("term").agg(F.sum("count").alias("n"))
+    counted = skew_join(terms, counts, ["term"], "left").fillna({"n": 0})
+    ranked = counted.groupBy("phrase_id").agg(F.expr("sort_array(collect_list(struct(n, offset, term))) AS terms"))
+    node = "terms[0].term"
+    steps = [f"{node} AS term0", f"{node} AS node0"]
+    for i in range(1, n_terms):
+        chosen = f"terms[least({i}, size(terms) - 1)]"
+        distance = f"{chosen}.offset - terms[0].offset"
+        node = f"xxhash64({node}, {distance}, {chosen}.term)"
+        steps += [f"{chosen}.term AS term{i}", f"{distance} AS distance{i}", f"{node} AS node{i}"]
+    shape = ["size(terms) AS n_words", "terms[0].offset AS offset"]
+    plans = scratch_table(ranked.where("terms[0].n > 0").selectExpr("phrase_id", *shape, *steps))
+    release(wanted)
+    return plans
+
+
+def _read_lists(index: PhraseIndex, plans: DataFrame, n_terms: int) -> DataFrame:
+    """The postings of the terms that some step looks for; those of equal rows once."""
+    wanted = plans.select(F.explode(F.array(*[f"term{i}" for i in range(n_terms)])).alias("term")).distinct()
+    postings = index.postings.withColumn("has_id", F.col("doc_id").isNotNull()).fillna({"doc_id": 0})
+    return scratch_table(join_numbers(postings, wanted, "term", "left_semi").distinct())
+
+
+def _intersect_lists(lists: DataFrame, plans: DataFrame, n_terms: int, slop: int) -> DataFrame:
+    """Each ``anchor``, a position of a rarest term, with the last ``node`` of the steps that succeed from there."""
+    places = lists.withColumnsRenamed({"term": "node", "position": "anchor"})
     for i in range(1, n_terms):
-        lists = join_numbers(postings, rarest.select(F.col(f"term{i}").alias("term")), "term", "left_semi")
-        distance = F.col(f"offset{i}") - F.col("offset0")
-        nearest = F.col("anchor") + distance
-        position = F.explode(F.sequence(nearest, nearest + slop * F.signum(distance).cast("int"))) if slop else nearest
-        expected = places.withColumn("term", F.col(f"term{i}")).withColumn("position", position)
-        places = expected.join(lists, ["doc_id", "digest", "position", "term"], "left_semi").drop("term", "position")
+        steps = plans.selectExpr(f"node{i - 1} AS node", f"distance{i} AS distance").distinct()
+        nearest = F.col("anchor") + F.col("distance")
+        position = F.explode(F.sequence(nearest, nearest + slop * F.expr("int(signum(distance))"))) if slop else nearest
+        met = join_numbers(places, steps, "node").withColumn("position", position).join(lists, [*_DOCUMENT, "position"])
+        reached = met.select(*_DOCUMENT, "anchor", F.xxhash64("node", "distance", "term").alias("node"))
+        places = join_numbers(reached, plans.selectExpr(f"node{i} AS node"), "node", "left_semi").distinct()
     return places
 
 
-def _confirm(terms: Column, place: Column, slop: int) -> Column:
-    """The shortest span around the place's anchor that has the phrase's words in order; null bounds if none."""
+def _with_words(index: PhraseIndex, spans: DataFrame) -> DataFrame:
+    """Add the terms ``found`` in ``doc`` from ``start`` up to ``end``. A text meets one short row per range of it."""
+    ranged = spans.withColumn("range", F.expr(f"start div {RANGE_TERMS}"))
+    ranges = ranged.groupBy("doc", "range").agg(F.min("start").alias("first"), F.max("end").alias("last"))
+    wanted = scratch_table(ranges.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
+
+    def excerpts(terms: Column) -> Column:
+        def cut(bounds: Column) -> Column:
+            return bounds.withField("terms", F.slice(terms, bounds["first"] + 1, bounds["last"] - bounds["first"]))
+
+        return F.transform("ranges", cut)
+
+    texts = index.documents.select(index.key, "text").join(wanted, "doc")
+    cut_out = texts.select("doc", F.inline(let(terms_of_text(), excerpts))).distinct()
+    joined = ranged.join(cut_out.withColumn("range", F.expr(f"first div {RANGE_TERMS}")), ["doc", "range"])
+    return joined.select(*spans.columns, F.expr("slice(terms, start - first + 1, end - start) AS found"))
+
+
+def _shortest_span(slop: int) -> list[Column]:
+    """Around the anchor, the bounds of the fewest terms ``found`` that have the ``words`` in order; null if none do."""
 
     def walk(words: Column, direction: int) -> Column:
         def to_next(at: Column, word: Column) -> Column:
             reachable = [at + direction * step for step in range(1, slop + 2)]
-            return F.coalesce(*[F.when(F.get(terms, position) == word, position) for position in reachable])
+            return F.coalesce(*[F.when(F.get("found", position) == word, position) for position in reachable])
 
-        return F.aggregate(words, place["anchor"], to_next)
+        return F.col("start") + F.aggregate(words, F.col("anchor") - F.col("start"), to_next)
 
-    words, offset = place["words"], place["offset0"]
-    return F.struct(
-        place["phrase_id"].alias("phrase_id"),
-        walk(F.reverse(F.slice(words, 1, offset)), -1).alias("start"),
-        (walk(F.slice(words, offset + 2, F.size(words)), 1) + 1).alias("end"),
-        F.size(words).alias("n_words"),
-    )
+    before, after = F.expr("reverse(slice(words, 1, offset))"), F.expr("slice(words, offset + 2, n_words)")
+    return [walk(before, -1).alias("start"), (walk(after, 1) + 1).alias("end")]
 
 
 def find_phrases(index: PhraseIndex, phrases: DataFrame, slop: int = 0, n_terms: int = RAREST_TERMS) -> DataFrame:
@@ -119,25 +165,32 @@ def find_phrases(index: PhraseIndex, phrases: DataFrame, slop: int = 0, n_terms:
 
     ``phrases`` has a unique numeric ``phrase_id`` and ``words``, an array of terms; one without words
     matches nothing. With ``slop``, up to that many other words in all may stand between a phrase's
-    words. Rows of the corpus that are equal in id and text each report their matches.
+    words. Rows of the corpus that are equal in id and text report their matches once.
     """
     if slop < 0 or n_terms < 1:
         raise ValueError(f"slop must be at least 0 and n_terms at least 1, got {slop} and {n_terms}")
-    # Joins on plain numbers sort far faster than joins on a struct, but they would lose null ids.
-    postings = index.postings.withColumn("has_id", F.col("doc_id").isNotNull()).fillna({"doc_id": 0})
-    rarest = _rarest_terms(postings, phrases, n_terms)
-    places = skew_join(_intersect_lists(postings, rarest, n_terms, slop), phrases, ["phrase_id"])
-    doc = F.struct(F.when(F.col("has_id"), F.col("doc_id")).alias("doc_id"), "digest").alias("doc")
-    by_document = scratch_table(
-        places.groupBy(doc).agg(F.collect_set(F.struct("phrase_id", "words", "offset0", "anchor")).alias("places"))
-    )
-    spans = let(terms_of_text(), lambda terms: F.transform("places", lambda place: _confirm(terms, place, slop)))
-    matches = scratch_table(
-        index.documents.select(index.key, "text")
-        .join(by_document, "doc")
-        .select("doc", F.inline(spans))
-        .where(F.col("end") - F.col("start") <= F.col("n_words") + slop)
-        .drop("n_words")
+    plans = _search_plans(index, phrases, n_terms)
+    lists = _read_lists(index, plans, n_terms)
+    shapes = plans.selectExpr("phrase_id", f"node{n_terms - 1} AS node", "offset", "n_words")
+    places = join_numbers(_intersect_lists(lists, plans, n_terms, slop), shapes.drop("phrase_id").distinct(), "node")
+    spans = scratch_table(
+        places.where("anchor >= offset")
+        .selectExpr(
+            "struct(if(has_id, doc_id, NULL) AS doc_id, digest) AS doc",
+            f"greatest(anchor - offset - {slop}, 0) AS start",
+            f"anchor - offset + n_words + {slop} AS end",
+            *(("anchor", "node", "offset", "n_words") if slop else ()),
+        )
+        .distinct()
     )
-    release(rarest, by_document)
+    worded = _with_words(index, spans)
+    if slop:
+        tried = skew_join(worded, shapes.join(phrases, "phrase_id"), ["node", "offset", "n_words"])
+        shortest = tried.select("doc", "phrase_id", "n_words", *_shortest_span(slop))
+        found = shortest.where(f"end - start <= n_words + {slop}")
+    else:
+        whole = worded.where("size(found) = end - start").withColumnRenamed("found", "words")
+        found = skew_join(whole, phrases, ["words"])
+    matches = scratch_table(found.select("doc", "phrase_id", "start", "end"))
+    release(plans, lists, spans)
     return matches

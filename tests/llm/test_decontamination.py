@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from hoodreach.llm import corpus, queries
+from hoodreach.llm import corpus, phrase_index, queries
 from hoodreach.llm.decontamination import drop_contaminated, find_contamination
 from hoodreach.llm.phrase_index import build_index, find_phrases, open_index
 from tests.llm.corpora import ODD_ROWS, assert_native, assert_rows, documents, lower, prose
@@ -54,6 +54,24 @@ def test_hits_equal_brute_force_broadcast_or_not(spark, configured, monkeypatch,
     assert_native(operators_used(result))
 
 
+def test_a_long_text_of_two_terms_meets_hundreds_of_windows_in_few_short_rows(spark, monkeypatch):
+    store, sizes = phrase_index.scratch_table, []
+
+    def measured(rows):
+        table = store(rows)
+        sizes.append(table.selectExpr("count(*)", "max(length(to_json(struct(*))))").first())
+        return table
+
+    monkeypatch.setattr(phrase_index, "scratch_table", measured)
+    random = Random(2)
+    rows = [(1, " ".join(random.choices("01", k=200_000))), (2, "0 1 0")]
+    items = [(at, " ".join(random.choices("01", k=12))) for at in range(120)]
+    result = find_contamination(build_index(documents(spark, rows)), benchmark(spark, items))
+    assert_rows(result.drop("hits"), contamination(rows, items, 10))
+    n_rows, n_characters = map(max, zip(*sizes, strict=True))
+    assert n_rows <= 200_005 and n_characters < len(rows[0][1]) / 2
+
+
 @pytest.mark.parametrize("n_terms", [1, 2, 5])
 def test_proximity_allows_inserted_words_in_order(spark, n_terms):
     texts = ["red fox runs", "a red old fox runs", "red x fox y runs", "red x y fox z runs", "fox red runs", "red runs"]
