@@ -1,8 +1,7 @@
 """The in-task steps of finding fuzzy passages: choosing seeds, chaining matched seeds and aligning chains."""
 
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice, pairwise, product
 from typing import NamedTuple
@@ -10,11 +9,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from hoodreach.llm.words import Words, extend_hash, gram_hashes, in_slices
+from hoodreach.llm.words import Words, extend_hash, gram_hashes, in_slices, list_array, offsets_of, split_by_size
 
 # When an alignment is extended, this many matching words must follow an edit to make it worth taking.
 _EDIT_PENALTY = 3
 
+_ANCHORS_AT_ONCE = 200_000
+
 
 @dataclass(frozen=True)
 class Search:
@@ -71,7 +72,7 @@ def _thin_out_repeats(at: np.ndarray, seeds: np.ndarray, text: np.ndarray, searc
     return at[kept][in_text_order], extend_hash(seeds[kept], window_no[kept].view(np.uint64))[in_text_order]
 
 
-def pick_seeds(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
+def pick_seeds(batches: Iterator[pa.RecordBatch], search: Search, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """From ``doc`` and ``text`` to each ``seed``, its word ``position`` and the bytes that an extension may need."""
     for batch in in_slices(batches, "text"):
         words = Words.of(batch["text"], lower=True)
@@ -89,11 +90,11 @@ def pick_seeds(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa
             {
                 "seed": seeds.view(np.int64),
                 "doc": batch["doc"].take(text),
-                "position": (at - first[text]).astype(np.int32),
-                "from_byte": (words.starts[leftmost] - words.text_starts[text]).astype(np.int32),
-                "to_byte": (words.ends[rightmost] - words.text_starts[text]).astype(np.int32),
+                "position": at - first[text],
+                "from_byte": words.starts[leftmost] - words.text_starts[text],
+                "to_byte": words.ends[rightmost] - words.text_starts[text],
             }
-        )
+        ).cast(schema)
 
 
 def chain_scores(anchors: Sequence[tuple[int, int]], reward: int) -> tuple[list[int], list[int]]:
@@ -140,52 +141,50 @@ def collinear_chains(anchors: Sequence[tuple[int, int]], max_gap: int) -> Iterat
             yield chain[::-1]
 
 
-class _Anchor(NamedTuple):
-    position: int
-    source_position: int
-    from_byte: int
-    to_byte: int
-    source_from_byte: int
-    source_to_byte: int
-    source_id: int | None
-    source_digest: int
+def _chains_of(anchors: pa.StructArray, owner: np.ndarray, max_gap: int, min_span: int) -> Iterator[list[int]]:
+    """The chains, as lists of indexes, among the anchors that each ``owner`` has with each source.
 
-
-def _chains_by_source(anchors: Iterable[_Anchor], max_gap: int) -> Iterator[list[_Anchor]]:
-    by_source = defaultdict(list)
-    for anchor in anchors:
-        by_source[anchor.source_id, anchor.source_digest].append(anchor)
-    for shared in by_source.values():
-        for indexes in collinear_chains([anchor[:2] for anchor in shared], max_gap):
-            yield [shared[i] for i in indexes]
+    Anchors that follow each other on one diagonal chain alike, so only the outer ones of each stretch take part.
+    """
+    here, there = (anchors.field(name).to_numpy() for name in ("position", "source_position"))
+    sources = (anchors.field(name).dictionary_encode("encode").indices for name in ("source_id", "source_digest"))
+    keys = np.array([*(source.to_numpy() for source in sources), owner])
+    order = np.lexsort(keys)
+    parts = np.diff(keys[:, order]).any(axis=0)
+    turns = parts | np.diff([here[order] // (max_gap // 2), (there - here)[order]]).any(axis=0)
+    is_outer = np.append(True, turns) | np.append(turns, True)
+    order, starts = order[is_outer], np.flatnonzero(np.append(True, parts)[is_outer])
+    pairs, indexes = list(zip(here[order].tolist(), there[order].tolist(), strict=True)), order.tolist()
+    for start, end in pairwise([*starts.tolist(), len(pairs)]):
+        if pairs[end - 1][0] - pairs[start][0] >= min_span:
+            for chain in collinear_chains(pairs[start:end], max_gap):
+                if pairs[start + chain[-1]][0] - pairs[start + chain[0]][0] >= min_span:
+                    yield [indexes[start + i] for i in chain]
+
+
+def _struct(**fields: pa.Array) -> pa.StructArray:
+    return pa.StructArray.from_arrays(fields.values(), fields.keys())
 
 
 def chain_anchors(
     batches: Iterator[pa.RecordBatch], search: Search, schema: pa.Schema, min_span: int
 ) -> Iterator[pa.RecordBatch]:
     """From ``doc`` and its sorted ``anchors`` to chains over ``min_span`` words, with the bytes of both texts."""
-
-    def excerpt(doc: dict, from_byte: int, to_byte: int) -> dict:
-        return {"doc": doc, "from_byte": from_byte, "to_byte": to_byte}
-
-    for part in (batch.slice(at, 256) for batch in batches for at in range(0, batch.num_rows, 256)):
-        rows = []
-        for doc, anchors in zip(part["doc"].to_pylist(), part["anchors"], strict=True):
-            fields = (field.to_pylist() for field in anchors.values.flatten())
-            for chain in _chains_by_source(map(_Anchor, *fields), search.max_gap):
-                first, last = chain[0], chain[-1]
-                if last.position + search.seed_words - first.position < min_span:
-                    continue
-                source = {"doc_id": first.source_id, "digest": first.source_digest}
-                rows.append(
-                    {
-                        "copy": excerpt(doc, first.from_byte, last.to_byte),
-                        "source": excerpt(source, first.source_from_byte, last.source_to_byte),
-                        "positions": [anchor.position for anchor in chain],
-                        "source_positions": [anchor.source_position for anchor in chain],
-                    }
-                )
-        yield pa.RecordBatch.from_pylist(rows, schema)
+    for whole in batches:
+        for batch in split_by_size(whole, whole["anchors"].value_lengths().to_numpy(), _ANCHORS_AT_ONCE):
+            anchors = batch["anchors"].flatten()
+            owner = np.repeat(np.arange(batch.num_rows), batch["anchors"].value_lengths().to_numpy())
+            chains = list(_chains_of(anchors, owner, search.max_gap, min_span))
+            offsets, links = offsets_of(list(map(len, chains))), np.array([i for chain in chains for i in chain], int)
+            first, last, every = (anchors.take(at).field for at in (links[offsets[:-1]], links[offsets[1:] - 1], links))
+            source = _struct(doc_id=first("source_id"), digest=first("source_digest"))
+            sides = {"": batch["doc"].take(owner[links[offsets[:-1]]]), "source_": source}
+            excerpts = [
+                _struct(doc=doc, from_byte=first(f"{side}from_byte"), to_byte=last(f"{side}to_byte"))
+                for side, doc in sides.items()
+            ]
+            positions = [list_array(offsets, every(f"{side}position")) for side in sides]
+            yield pa.record_batch([*excerpts, *positions], names=schema.names).cast(schema)
 
 
 def _wavefronts(one: Sequence, other: Sequence) -> Iterator[dict[int, int]]:
@@ -193,19 +192,19 @@ def _wavefronts(one: Sequence, other: Sequence) -> Iterator[dict[int, int]]:
 
     On diagonal ``d``, position ``i`` of ``one`` faces position ``i + d`` of ``other``.
     """
-    front = {0: 0}
+    front, n_one, n_other = {0: 0}, len(one), len(other)
     while front:
         for diagonal, at in front.items():
-            end = min(len(one), len(other) - diagonal)
-            while at < end and one[at] == other[at + diagonal]:
+            while at < n_one and at + diagonal < n_other and one[at] == other[at + diagonal]:
                 at += 1
             front[diagonal] = at
         yield front
-        advanced = {}
+        advanced = {diagonal: at + 1 for diagonal, at in front.items() if at < n_one and at + diagonal < n_other}
         for diagonal, at in front.items():
-            for onto, to in ((diagonal, at + 1), (diagonal - 1, at + 1), (diagonal + 1, at)):
-                if advanced.get(onto, -1) < to <= min(len(one), len(other) - onto):
-                    advanced[onto] = to
+            if advanced.get(diagonal - 1, 0) <= at < n_one:
+                advanced[diagonal - 1] = at + 1
+            if advanced.get(diagonal + 1, -1) < at < n_other - diagonal:
+                advanced[diagonal + 1] = at
         front = advanced
 
 
@@ -213,6 +212,8 @@ def edit_distance(one: Sequence, other: Sequence, most: int) -> int | None:
     """The Levenshtein distance, or None if it is over ``most``."""
     if one == other:
         return 0
+    if abs(len(one) - len(other)) > most:
+        return None
     for edits, front in enumerate(islice(_wavefronts(one, other), most + 1)):
         if front.get(len(other) - len(one)) == len(one):
             return edits
@@ -221,16 +222,18 @@ def edit_distance(one: Sequence, other: Sequence, most: int) -> int | None:
 
 def _stops(one: Sequence, other: Sequence, search: Search) -> list[tuple[int, int, int]]:
     """Where an alignment of two beginnings can end, ever further on: the words of each side, and the edits."""
-    stops, reached, n = [], 0, search.end_words
+    stops, reached, n = [], search.end_words - 1, search.end_words
     for edits, front in enumerate(_wavefronts(one, other)):
         stop = None
         for diagonal, here in front.items():
             there = here + diagonal
-            if min(here, there) > max(reached, n - 1) and one[here - n : here] == other[there - n : there]:
+            if here > reached < there and one[here - n : here] == other[there - n : there]:
                 reached, stop = min(here, there), (here, there, edits)
         if stop:
             stops.append(stop)
-        if not stops or edits - stops[-1][2] >= search.max_edit_run or reached == min(len(one), len(other)):
+            if n > 1 and set(pairwise(one[reached - 1 :])).isdisjoint(pairwise(other[reached - 1 :])):
+                break
+        elif not stops or edits - stops[-1][2] >= search.max_edit_run:
             break
     return stops
 

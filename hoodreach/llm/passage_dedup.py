@@ -28,6 +28,7 @@ from hoodreach.llm.chaining import Search, align_chains, chain_anchors, pick_see
 from hoodreach.llm.corpus import KEY_TYPE, document_key, merged_spans, total_length, whole_text
 from hoodreach.llm.exact_repeats import hash_spans, join_spans, pick_stretches
 from hoodreach.llm.seed_holders import HOLDERS, PLACE, contested, tie_to_sources
+from hoodreach.llm.shared_seeds import shared_seeds
 from hoodreach.llm.surroundings import add_surroundings
 from hoodreach.llm.words import Words, in_slices
 from hoodreach.operators.skew import skew_join, with_group_totals
@@ -41,16 +42,12 @@ _SPANS = f"span bigint, doc {KEY_TYPE}, position int, is_open boolean"
 _PASSAGES = f"doc {KEY_TYPE}, start int, end int, source_id bigint, source_start int, source_end int, edits int"
 
 
-def _in_tasks(rows: DataFrame, step: Callable, search: Search, schema: str) -> DataFrame:
-    return rows.mapInArrow(partial(step, search=search, schema=to_arrow_schema(StructType.fromDDL(schema))), schema)
+def _bound(step: Callable, search: Search, schema: str) -> Callable:
+    return partial(step, search=search, schema=to_arrow_schema(StructType.fromDDL(schema)))
 
 
-def _shared_seeds(seeds: DataFrame) -> DataFrame:
-    seeds = scratch_table(seeds)
-    repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
-    shared = scratch_table(skew_join(seeds, repeated, ["seed"], "left_semi"))
-    release(seeds)
-    return shared
+def _in_tasks(rows: DataFrame, step: Callable, search: Search, schema: str) -> DataFrame:
+    return rows.mapInArrow(_bound(step, search, schema), schema)
 
 
 def _earliest_ties(seeds: DataFrame) -> DataFrame:
@@ -58,21 +55,19 @@ def _earliest_ties(seeds: DataFrame) -> DataFrame:
     return with_group_totals(seeds, ["seed"], earliest).where("doc != source.doc")
 
 
-def _chains(ties: DataFrame, search: Search, min_span: int) -> DataFrame:
-    anchor = F.expr(
-        """struct(position, source.position AS source_position, from_byte, to_byte,
-                  source.from_byte AS source_from_byte, source.to_byte AS source_to_byte,
-                  source.doc.doc_id AS source_id, source.doc.digest AS source_digest)"""
-    )
-    # A pass ties a place to one source, so a document's anchors number no more than its words.
-    anchored = ties.groupBy("doc").agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
-    chains = _in_tasks(anchored, partial(chain_anchors, min_span=min_span), search, _CHAINS)
-    return scratch_table(chains.withColumn("chain", F.monotonically_increasing_id()))
+def _anchored(ties: DataFrame, *carried: str) -> DataFrame:
+    """Each ``doc`` with its ties as sorted ``anchors``. A place has one source, so they are fewer than its words."""
+    of_source = [F.col(f"source.{name}").alias(f"source_{name}") for name in PLACE[1:]]
+    source_doc = F.expr("source.doc.doc_id AS source_id"), F.expr("source.doc.digest AS source_digest")
+    anchor = F.struct(*PLACE[1:], *of_source, *source_doc, *carried)
+    return ties.groupBy("doc").agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
 
 
-def _aligned_passages(texts: DataFrame, ties: DataFrame, search: Search, min_span: int = 0) -> DataFrame:
-    """The passages along the chains of ``ties`` that span ``min_span`` words or more."""
-    chains = _chains(ties, search, min_span)
+def _aligned_passages(texts: DataFrame, anchored: DataFrame, search: Search, min_span: int = 0) -> DataFrame:
+    """The passages along the chains of anchors that span ``min_span`` words or more."""
+    anchored = anchored.where(f"anchors[size(anchors) - 1].position - anchors[0].position >= {min_span}")
+    chains = _in_tasks(anchored, partial(chain_anchors, min_span=min_span), search, _CHAINS)
+    chains = scratch_table(chains.withColumn("chain", F.monotonically_increasing_id()))
     sides = chains.select("chain", F.posexplode(F.array("copy", "source")).alias("side", "wanted"))
     excerpt = F.substring("bytes", F.col("from_byte") + 1, F.col("to_byte") - F.col("from_byte"))
     # Both sides are cut out in one join, so the texts are shuffled once and no further.
@@ -93,30 +88,45 @@ def _coverage(found: DataFrame) -> DataFrame:
     return scratch_table(bounds.select("doc", merged_spans(F.col("bounds")).alias("covered")))
 
 
-def _unsettled(shared: DataFrame, covered: DataFrame, start: str, end: str) -> DataFrame:
-    """The places whose words may repeat earlier ones beyond what is ``covered`` (``is_open``), and their sources."""
-    is_open = f"NOT coalesce(exists(covered, part -> part.start <= {start} AND {end} <= part.end), false) AS is_open"
-    marked = scratch_table(skew_join(shared, covered, ["doc"], "left").selectExpr(*shared.columns, is_open))
-    unsettled = scratch_table(contested(marked))
-    release(shared, marked)
+def _is_open(start: str, end: str) -> str:
+    return f"NOT coalesce(exists(covered, part -> part.start <= {start} AND {end} <= part.end), false)"
+
+
+def _unsettled_seeds(seeds: DataFrame, anchored: DataFrame, covered: DataFrame, search: Search) -> DataFrame:
+    """The seeds with an earlier holder that are not ``covered`` (``is_open``), and all their earlier holders."""
+    uncovered = f"filter(anchors, tie -> {_is_open('tie.position', f'tie.position + {search.seed_words}')})"
+    copies = anchored.join(covered, "doc", "left").selectExpr("doc", f"inline({uncovered})", "true AS is_open")
+    copies = scratch_table(copies.select(*seeds.columns, "is_open"))
+    holders = skew_join(seeds, copies.groupBy("seed").agg(F.max("doc").alias("latest")), ["seed"])
+    both = holders.where("doc < latest").selectExpr(*seeds.columns, "false AS is_open").union(copies)
+    unsettled = scratch_table(both.groupBy(*seeds.columns).agg(F.max("is_open").alias("is_open")))
+    release(seeds, anchored, covered, copies)
     return unsettled
 
 
-def _retried_passages(texts: DataFrame, seeds: DataFrame, found: DataFrame, search: Search) -> DataFrame:
-    """Passages through the seeds that the ``found`` ones leave out, from whichever earlier holder has one."""
-    covered = _coverage(found)
-    unsettled = _unsettled(seeds, covered, "position", f"position + {search.seed_words}")
+def _retried_passages(texts: DataFrame, unsettled: DataFrame, search: Search) -> DataFrame:
+    """Passages through the open seeds, from whichever earlier holder has one."""
     wanted = unsettled.groupBy("doc").agg(F.collect_list(F.struct(*unsettled.drop("doc").columns)).alias("places"))
     ties = tie_to_sources(_in_tasks(texts.join(wanted, "doc"), add_surroundings, search, HOLDERS), search)
-    passages = _aligned_passages(texts, ties, search)
-    release(covered, unsettled, ties)
+    passages = _aligned_passages(texts, _anchored(ties), search)
+    release(unsettled, ties)
     return passages
 
 
+def _unsettled_stretches(texts: DataFrame, covered: DataFrame, search: Search) -> DataFrame:
+    """The stretches that may repeat an earlier one beyond what is ``covered`` (``is_open``), and all such sources."""
+    shared = shared_seeds(texts, _bound(pick_stretches, search, _STRETCHES), _STRETCHES)
+    is_open = F.expr(_is_open("start", "end")).alias("is_open")
+    marked = scratch_table(skew_join(shared, covered, ["doc"], "left").select(*shared.columns, is_open))
+    unsettled = scratch_table(contested(marked))
+    release(shared, marked)
+    return unsettled
+
+
 def _exact_passages(texts: DataFrame, found: DataFrame, search: Search) -> DataFrame:
     """Exact passages with every word of a repeat of ``min_words`` that the ``found`` ones leave out."""
     covered = _coverage(found)
-    unsettled = _unsettled(_shared_seeds(_in_tasks(texts, pick_stretches, search, _STRETCHES)), covered, "start", "end")
+    unsettled = _unsettled_stretches(texts, covered, search)
     wanted = unsettled.groupBy("doc").agg(F.collect_list(F.struct("start", "end", "is_open")).alias("stretches"))
     spans = scratch_table(_in_tasks(texts.join(wanted, "doc"), hash_spans, search, _SPANS))
     sources = spans.groupBy("span").agg(F.min(F.struct("doc", "position")).alias("source"))
@@ -133,10 +143,12 @@ def _exact_passages(texts: DataFrame, found: DataFrame, search: Search) -> DataF
 
 
 def _passages(texts: DataFrame, search: Search) -> DataFrame:
-    seeds = _shared_seeds(texts.mapInArrow(partial(pick_seeds, search=search), _SEEDS))
+    seeds = shared_seeds(texts, _bound(pick_seeds, search, _SEEDS), _SEEDS)
+    anchored = scratch_table(_anchored(_earliest_ties(seeds), "seed"))
     # A short chain is mostly a stock phrase. The second pass tells more cheaply whether it is more.
-    found = _aligned_passages(texts, _earliest_ties(seeds), search, min_span=search.min_words // 2)
-    found = found.unionByName(_retried_passages(texts, seeds, found, search))
+    found = _aligned_passages(texts, anchored, search, min_span=search.min_words // 2 - search.seed_words)
+    unsettled = _unsettled_seeds(seeds, anchored, _coverage(found), search)
+    found = found.unionByName(_retried_passages(texts, unsettled, search))
     return found.unionByName(_exact_passages(texts, found, search))
 
 

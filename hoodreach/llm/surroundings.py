@@ -25,7 +25,8 @@ END_WORDS = 3
 # A word is told by two bytes of its hash, never both zero. The texts themselves are aligned afterwards.
 WORD_TYPE = np.dtype(np.uint16)
 
-_PAIRS_AT_ONCE = 50_000
+_PAIRS_AT_ONCE, _PAIRS_PER_STRIDE = 2**13, 2**20
+_BITMAP_BITS = 2048
 
 
 def reach(search: Search) -> int:
@@ -50,6 +51,12 @@ def add_surroundings(batches: Iterator[pa.RecordBatch], search: Search, schema:
         yield pa.record_batch(columns).select(schema.names).cast(schema)
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """Non-negative numbers, sorted and each once. ``np.unique`` takes several times as long."""
+    ordered = np.sort(numbers)
+    return ordered[np.diff(ordered, prepend=-1) > 0]
+
+
 def _lined_up(holders: pa.RecordBatch, search: Search) -> np.ndarray:
     """The surroundings as rows with their seeds in the same columns, and zeros beyond the ends of a text."""
     starts = reach(search) - holders["n_before"].to_numpy()[:, None]
@@ -77,7 +84,7 @@ def _look_up(holders: pa.RecordBatch, words: np.ndarray, search: Search) -> _Loo
     key, _ = pd.factorize(extend_hash(cells.view(np.uint64)[row], grams[row, column]))
     recurs = (np.bincount(key) > 1)[key]
     row, column, key = row[recurs], column[recurs], key[recurs] * n_rows
-    index = np.unique((key + row)[holders["is_source"].to_numpy(zero_copy_only=False)[row]])
+    index = _distinct((key + row)[holders["is_source"].to_numpy(zero_copy_only=False)[row]])
 
     opens_document = np.append(True, (cells[1:] != cells[:-1]) | (owners[1:] != owners[:-1]))
     own_first = np.maximum.accumulate(np.arange(n_rows) * opens_document)
@@ -91,6 +98,14 @@ def _look_up(holders: pa.RecordBatch, words: np.ndarray, search: Search) -> _Loo
     return _Lookups(row[asked], start[asked], end[asked], index % n_rows)
 
 
+def _pair_bitmaps(words: np.ndarray) -> np.ndarray:
+    """For each row, a bit for the hash of every two consecutive words."""
+    row, column = np.nonzero((words[:, :-1] > 0) & (words[:, 1:] > 0))
+    is_set = np.zeros((len(words), _BITMAP_BITS), bool)
+    is_set[row, (words[:, :-1] * WORD_TYPE.type(31) + words[:, 1:])[row, column] % _BITMAP_BITS] = True
+    return np.packbits(is_set, axis=1).view(np.uint64)
+
+
 def _may_align(copies: np.ndarray, sources: np.ndarray, search: Search) -> np.ndarray:
     """False where no passage is possible: a word that the source has nowhere near its place takes an edit."""
     width, most_edits = copies.shape[1], int(search.max_edit_share * copies.shape[1])
@@ -113,21 +128,28 @@ def _earliest_sources(holders: pa.RecordBatch, search: Search) -> np.ndarray:
         one, other = (words[row][words[row] > 0].tolist() for row in (copy, source))
         return any(align(one, other, [(n_before[copy], n_before[source])], strictly))
 
+    # An edit breaks at most two of a passage's pairs of consecutive words.
+    fewest_intact = int(search.min_words * (1 - 2 * search.max_edit_share)) - 1
+    bitmaps, may_lack = _pair_bitmaps(words), np.count_nonzero(words, axis=1) - 1 - fewest_intact
+
+    def likely(copies: np.ndarray, sources: np.ndarray) -> Iterator[tuple[int, int]]:
+        kept = np.flatnonzero(np.bitwise_count(bitmaps[copies] & ~bitmaps[sources]).sum(axis=1) <= may_lack[copies])
+        kept = kept[_may_align(words[copies[kept]], words[sources[kept]], search)]
+        return zip(copies[kept].tolist(), sources[kept].tolist(), strict=True)
+
     copy, start, end, listed = _look_up(holders, words, search)
     found, refuted, stride = np.full(n_rows, n_rows), np.full(n_rows, n_rows), 1
     while len(copy):
         n_next = np.minimum(end - start, stride)
-        pairs = np.unique(np.repeat(copy, n_next) * n_rows + listed[np.repeat(start, n_next) + steps_within(n_next)])
+        pairs = _distinct(np.repeat(copy, n_next) * n_rows + listed[np.repeat(start, n_next) + steps_within(n_next)])
         for at in range(0, len(pairs), _PAIRS_AT_ONCE):
-            copies, sources = np.divmod(pairs[at : at + _PAIRS_AT_ONCE], n_rows)
-            likely = _may_align(words[copies], words[sources], search)
-            for one, other in zip(copies[likely].tolist(), sources[likely].tolist(), strict=True):
+            for one, other in likely(*np.divmod(pairs[at : at + _PAIRS_AT_ONCE], n_rows)):
                 if refuted[one] != other < found[one]:
                     (found if is_source(one, other) else refuted)[one] = other
         start = start + n_next
         goes_on = (start < end) & (listed.take(start, mode="clip") < found[copy])
         copy, start, end = copy[goes_on], start[goes_on], end[goes_on]
-        stride = min(4 * stride, 1 + 20 * _PAIRS_AT_ONCE // max(len(copy), 1))
+        stride = min(4 * stride, 1 + _PAIRS_PER_STRIDE // max(len(copy), 1))
     return found
 
 
