@@ -47,8 +47,8 @@ class Network:
 
     def reversed(self) -> "Network":
         """The network with every edge turned, on which origins and destinations change places."""
-        turned = self.edges.selectExpr(*PIECE, "dst AS src", "src AS dst", "length_m", "time_s")
-        return replace(self, edges=turned, overlays={})
+        turned = self.edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
+        return replace(self, edges=turned, overlays={costs: kept.reversed() for costs, kept in self.overlays.items()})
 
     def n_tasks(self, share: float = 1.0) -> int:
         """How many tasks to give a search of that share of the pieces: a multiple of the cores."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hoodreach.operators.network import Network
 from hoodreach.operators.routing import Search, shortest_walks
+from hoodreach.plans import geometry_sql
 from hoodreach.plans.inputs import Inputs
 from hoodreach.plans.walking import ROUTING_TABLES, on_stored_network, stored_network
 from hoodreach.session import side_by_side
@@ -59,3 +60,17 @@ def barrier_detours(
         .selectExpr("dbuid", "k", "walk_m[_at] AS walk_m", "open_m[_at] AS open_m")
         .withColumn("detour_m", F.expr("walk_m - open_m"))
     )
+
+
+BARRIER_DETOURS_SQL = f"""
+WITH blocks AS MATERIALIZED ({geometry_sql.SNAPPED_BLOCKS}),
+present AS (
+    SELECT dbuid, min(distance_m, 10) AS walked
+    FROM ({geometry_sql.walks("FROM blocks", geometry_sql.SNAPPED_FACILITIES)}) GROUP BY ALL),
+opened AS (
+    SELECT dbuid, min(distance_m, 10) AS unhindered
+    FROM ({geometry_sql.walks("FROM blocks", geometry_sql.SNAPPED_FACILITIES, is_open="true")}) GROUP BY ALL)
+SELECT dbuid, k, if(len(walked) >= k, list_avg(walked[:k]), NULL) AS walk_m,
+       if(len(unhindered) >= k, list_avg(unhindered[:k]), NULL) AS open_m, walk_m - open_m AS detour_m
+FROM (SELECT *, unnest([1, 3, 5, 10]) AS k FROM blocks LEFT JOIN present USING (dbuid) LEFT JOIN opened USING (dbuid))
+"""

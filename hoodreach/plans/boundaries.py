@@ -9,6 +9,7 @@ from hoodreach.operators.containment import cover_edges, join_points
 from hoodreach.operators.edges import measure_shapes
 from hoodreach.operators.rings import as_shapes, dissolve
 from hoodreach.operators.study_area import grown_area, grown_bounds, within
+from hoodreach.plans import geometry_sql
 from hoodreach.plans.inputs import Inputs
 from hoodreach.settings import CITY_ID, DEFAULTS, Settings
 from hoodreach.sources.scratch import output_folder
@@ -104,3 +105,22 @@ def point_near_hood_join(spark: SparkSession, data_dir: str, settings: Settings
 
 
 CITY_HOOD_NAMES_SQL = f"SELECT hood_id, hood_name FROM hoods WHERE city = '{DEFAULTS.city}'"
+
+_HOOD_SEGMENTS_SQL = f"""
+SELECT hood_id, city, area, length, count(*) OVER (PARTITION BY city, ends) % 2 = 1 AND length > 0 AS is_outline
+FROM hoods LEFT JOIN ({geometry_sql.segments("hoods", "hood_id")}) USING (hood_id)
+"""
+
+PREPARE_HOODS_SQL = f"""
+WITH own AS (FROM ({_HOOD_SEGMENTS_SQL}) WHERE city = '{DEFAULTS.city}')
+SELECT hood_id, hood_name, coalesce(sum(area), 0) AS area_m2, coalesce(sum(length), 0) AS perimeter_m
+FROM own JOIN hoods USING (hood_id) GROUP BY ALL
+UNION ALL
+SELECT '{CITY_ID}', '{DEFAULTS.city}', coalesce(sum(area), 0), coalesce(sum(length) FILTER (is_outline), 0) FROM own
+"""
+
+DISSOLVE_CITIES_SQL = f"""
+SELECT city, count(DISTINCT hood_id) AS n_hoods, count(*) FILTER (is_outline) AS n_edges,
+       coalesce(sum(length) FILTER (is_outline), 0) AS perimeter_m, coalesce(sum(area), 0) AS area_m2
+FROM ({_HOOD_SEGMENTS_SQL}) WHERE city IS NOT NULL GROUP BY ALL
+"""

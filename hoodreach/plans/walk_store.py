@@ -11,7 +11,7 @@ from hoodreach.operators.network import Network
 from hoodreach.operators.ordering import number_rows
 from hoodreach.operators.routing import shortest_walks
 from hoodreach.plans.inputs import Inputs
-from hoodreach.plans.walking import on_network, routing_fingerprint
+from hoodreach.plans.walking import on_stored_network, routing_fingerprint
 from hoodreach.settings import DEFAULTS, Settings
 from hoodreach.sources.scratch import checkpoint, output_folder, release, scratch_table
 from hoodreach.sources.stores import read_stored, store_partitions
@@ -75,24 +75,25 @@ def resumable_walk_distances(
 ) -> DataFrame:
     """Store the rows of ``block_walk_distances`` by tranches of blocks, and return the tranches' ledger.
 
-    A rerun into the same ``out_dir`` routes only the tranches that are not recorded as finished.
-    Changed inputs get a folder of their own and are never mixed with old ones.
+    A rerun into the same ``out_dir`` routes only the tranches that are not recorded as finished, on the
+    network that it stored there. Changed inputs get a folder of their own and are never mixed with old ones.
 
     A stop loses at most the ``tranches_at_once`` that share a Spark job. Each job reads the whole
     network, so by default there are few jobs, each large enough to keep all cores busy.
     """
     if tranche_size < 1 or (tranches_at_once is not None and tranches_at_once < 1):
         raise ValueError("tranche_size and tranches_at_once must be at least 1")
-    inputs = Inputs(spark, data_dir, settings)
+    inputs, out_dir = Inputs(spark, data_dir, settings), output_folder(spark, out_dir)
     state = routing_fingerprint(inputs, inputs.fingerprint(["facilities"]), tranche_size)
-    tranches = TrancheStore(spark, f"{output_folder(spark, out_dir)}/tranches-{state}")
+    tranches = TrancheStore(spark, f"{out_dir}/tranches-{state}")
 
     numbered = number_rows(inputs["census_blocks"].select("dbuid"), ["dbuid"], "no")
     blocks = numbered.selectExpr("dbuid", f"int((no - 1) div {int(tranche_size)} + 1) AS tranche")
     pending = checkpoint(blocks.join(tranches.finished(), "tranche", "anti"))
     first, last = pending.selectExpr("min(tranche)", "max(tranche)").first()
     if first is not None:
-        network, origins, facilities = on_network(inputs, inputs.centroids.join(pending, "dbuid"), inputs.pins)
+        network, origins, facilities = on_stored_network(inputs, inputs.pins, out_dir)
+        origins = checkpoint(origins.join(pending, "dbuid"))
         cores = spark.sparkContext.defaultParallelism
         at_once = tranches_at_once or max(_TRANCHES_PER_CORE * cores, math.ceil(last / _MOST_JOBS))
         for start in range(first, last + 1, at_once):
@@ -142,11 +143,13 @@ def update_walk_distances(
 ) -> DataFrame:
     """Bring the stored walks from the addresses of the agencies' first lists to those of their current ones.
 
-    An empty store is first filled for the first lists; changed blocks or paths start a new one.
+    An empty store is first filled for the first lists; changed blocks or paths start a new one. Otherwise
+    the network is not cut again, and the blocks are not snapped again.
+
     Returns each address with its ``action`` (added, kept or removed) and the number and total
     length of the walks now stored for it.
     """
-    inputs = Inputs(spark, data_dir, settings)
+    inputs, out_dir = Inputs(spark, data_dir, settings), output_folder(spark, out_dir)
     listed = deliveries.first_and_latest(inputs.deliveries).selectExpr("is_first", "is_latest", "inline(listed)")
     addresses = checkpoint(
         geocode(listed, inputs.addresses)
@@ -154,11 +157,11 @@ def update_walk_distances(
         .groupBy("address_id", "lat", "lon")
         .agg(F.max("is_first").alias("is_first"), F.max("is_latest").alias("is_latest"))
     )
-    network, blocks, doors = on_network(inputs, inputs.centroids, inputs.points(addresses, "address_id"))
+    network, blocks, doors = on_stored_network(inputs, inputs.points(addresses, "address_id"), out_dir)
     snapped = addresses.join(doors, "address_id", "left")
 
     state = routing_fingerprint(inputs, ADDRESS_WALKS.schema)
-    log = AddressWalkLog(spark, f"{output_folder(spark, out_dir)}/address_walks-{state}")
+    log = AddressWalkLog(spark, f"{out_dir}/address_walks-{state}")
     if log.next_version() == 0:
         sync_destinations(log, network, blocks, snapped.where("is_first"))
     sync_destinations(log, network, blocks, snapped.where("is_latest"))

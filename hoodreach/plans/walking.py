@@ -13,6 +13,7 @@ from hoodreach.operators.overlay import overlay_of
 from hoodreach.operators.proximity import nearest
 from hoodreach.operators.routing import Search, nearest_routes, shortest_walks
 from hoodreach.operators.skew import skew_join
+from hoodreach.plans import geometry_sql
 from hoodreach.plans.inputs import Inputs
 from hoodreach.session import side_by_side
 from hoodreach.settings import DEFAULTS, Settings
@@ -264,3 +265,6 @@ def straight_line_nearest(spark: SparkSession, data_dir: str, k: int = 3, settin
     inputs = Inputs(spark, data_dir, settings)
     found = nearest(inputs.centroids, inputs.pins, ["dbuid"], "mh_id", k)
     return found.select("dbuid", "nearness", "mh_id", "distance_m")
+
+
+BLOCK_WALK_DISTANCES_SQL = geometry_sql.walks(geometry_sql.SNAPPED_BLOCKS, geometry_sql.SNAPPED_FACILITIES)

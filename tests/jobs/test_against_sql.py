@@ -2,7 +2,19 @@
 
 import pytest
 
-from hoodreach.plans import access, addresses, blocks, boundaries, catchments, population, register, router_log
+from hoodreach.plans import (
+    access,
+    addresses,
+    barriers,
+    blocks,
+    boundaries,
+    catchments,
+    matrix,
+    population,
+    register,
+    router_log,
+    walking,
+)
 from hoodreach.streaming import answers
 from tests.support.compare import assert_same_rows
 
@@ -18,12 +30,16 @@ STATEMENTS = {
     addresses.usable_addresses: addresses.USABLE_ADDRESSES_SQL,
     addresses.geocode_join: addresses.GEOCODE_JOIN_SQL,
     addresses.geocode_pin_audit: addresses.GEOCODE_PIN_AUDIT_SQL,
+    barriers.barrier_detours: barriers.BARRIER_DETOURS_SQL,
     blocks.numbered_blocks: blocks.NUMBERED_BLOCKS_SQL,
     blocks.block_range: blocks.BLOCK_RANGE_SQL,
     boundaries.city_hood_names: boundaries.CITY_HOOD_NAMES_SQL,
+    boundaries.prepare_hoods: boundaries.PREPARE_HOODS_SQL,
+    boundaries.dissolve_cities: boundaries.DISSOLVE_CITIES_SQL,
     catchments.facility_catchments: catchments.FACILITY_CATCHMENTS_SQL,
     catchments.facility_closure_impact: catchments.FACILITY_CLOSURE_IMPACT_SQL,
     catchments.shared_supply_access: catchments.SHARED_SUPPLY_ACCESS_SQL,
+    matrix.walk_matrix: matrix.WALK_MATRIX_SQL,
     population.load_inputs: population.LOAD_INPUTS_SQL,
     population.population_with_total: population.POPULATION_WITH_TOTAL_SQL,
     population.block_hood_link: population.BLOCK_HOOD_LINK_SQL,
@@ -36,6 +52,7 @@ STATEMENTS = {
     router_log.load_router_results: router_log.LOAD_ROUTER_RESULTS_SQL,
     router_log.upsert_router_results: router_log.UPSERT_ROUTER_RESULTS_SQL,
     router_log.routing_gaps: router_log.ROUTING_GAPS_SQL,
+    walking.block_walk_distances: walking.BLOCK_WALK_DISTANCES_SQL,
     answers.stream_router_dedup: answers.DISTINCT_ANSWERS_SQL,
     answers.stream_nearest_facilities: answers.NEAREST_THREE_SQL,
     answers.stream_hood_coverage: answers.HOOD_COVERAGE_SQL,

@@ -1,11 +1,12 @@
 """Routing on a stored network, and on the one with every barrier opened."""
 
+from collections import defaultdict
 from copy import copy
 from statistics import fmean
 
 import pytest
 
-from hoodreach.plans import walking
+from hoodreach.plans import matrix, walk_store, walking
 from hoodreach.plans.barriers import barrier_detours
 from hoodreach.plans.inputs import Inputs
 from tests.support import graphs, samples
@@ -37,12 +38,46 @@ def test_other_destinations_repeat_neither_the_cutting_nor_the_blocks_snapping(s
     walks = walking.block_walk_distances(spark, folder, out, places, "address_id")
     assert_same_rows(walks, rough.walks_to(rough.positions(houses)))
 
+    ledger = walk_store.resumable_walk_distances(spark, folder, out)
+    assert ledger.groupBy().sum("n_pairs").first()[0] == len(rough.walks)
+
     samples.add_file(folder, "walk_edges", [(1, 2, 3, 4, True)])
     walking.stored_origins(Inputs(spark, folder), str(out))
     with pytest.raises(AssertionError, match="computed again"):
         walking.stored_network(Inputs(spark, folder), str(out))
 
 
+def walks_between(world, origins, destinations, quickest=False):
+    order = -1 if quickest else 1
+    edges_into = graphs.arriving([(*edge[:2], *edge[2:][::order]) for edge in world.usable_edges])
+    starts, ends = (world.snapped(world.positions(places)) for places in (origins, destinations))
+    for destination, door in ends.items():
+        costs = graphs.costs_to(door, edges_into)
+        yield from ((origin, destination, *costs[node][::order]) for origin, node in starts.items() if node in costs)
+
+
+def test_a_matrix_is_searched_from_its_smaller_side_on_the_stored_overlay(spark, rough, tmp_path, monkeypatch):
+    few, many = rough.gazetteer[::90], rough.gazetteer[::7]
+    # Neither a repeated place nor one without an id adds a row.
+    tables, columns = [[*few, few[0], (None, *few[1][1:])], many], "id bigint, address string, lat double, lon double"
+    origins, destinations = (spark.createDataFrame(rows, columns) for rows in tables)
+    walking.stored_network(Inputs(spark, rough.folder), str(tmp_path))
+    search, seeded = matrix.shortest_walks, []
+    monkeypatch.setattr(matrix, "shortest_walks", lambda *given: seeded.append(given[3]) or search(*given))
+    monkeypatch.delattr("hoodreach.operators.overlay._build_overlay")
+    found = matrix.walk_matrix(spark, rough.folder, tmp_path, origins, "id", destinations, "id")
+    assert_same_rows(found, walks_between(rough, few, many))
+    assert seeded == ["origin"] and not found.isEmpty()
+
+
+def test_a_matrix_of_the_quickest_few_within_a_limit(spark, rough):
+    by_origin = defaultdict(list)
+    for walk in sorted(walks_between(rough, rough.gazetteer, rough.facilities, True), key=lambda walk: walk[::-2]):
+        by_origin[walk[0]].append(walk)
+    expected = [walk for walks in by_origin.values() for walk in walks[:2] if walk[3] <= 600]
+    assert_same_rows(matrix.walk_matrix(spark, rough.folder, quickest=True, nearest=2, limit=600), expected)
+
+
 def test_barrier_detours(spark, world):
     opened = copy(world)
     opened.usable_edges = [edge[:4] for edge in world.walk_edges if None not in edge[:4] and min(edge[2:4]) >= 0]
