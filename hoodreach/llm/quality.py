@@ -18,12 +18,6 @@ from hoodreach.llm.corpus import WORD, ids_and_texts, let, whole_text
 PHRASE_WORDS = 8
 SAMPLE_DOCUMENTS = 1000
 
-# Common English insults. Many have a harmless sense too, so they only count against a text in bulk.
-INSULTS = (
-    "asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "idiot", "imbecile",
-    "jerk", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless",
-)
-
 Measures = Mapping[str, Column]
 
 
@@ -69,7 +63,6 @@ def _measures(text: Column, words: Column) -> Measures:
         "n_capitals": matches(r"\p{Lu}"),
         "n_letterless_words": F.size(F.filter(words, lambda word: ~word.rlike(r"\p{L}"))),
         "n_repeat_words": _repeated_words(words),
-        "n_insults": matches(rf"(?i)(?<![a-z])(?:{'|'.join(INSULTS)})s?(?!\p{{L}})"),
         "n_lines": F.size(lines),
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: F.left(F.ltrim(line), F.lit(1)).isin("-", "*", "•"))),
@@ -109,9 +102,6 @@ RULES = (
     share_above("cut_off_lines", "n_ellipsis_lines", "n_lines", 30),
 )
 
-# Abuse is a matter of policy rather than of quality: add this to ``RULES`` to drop such documents too.
-ABUSIVE = share_above("abusive", "n_insults", "n_words", 0.2)
-
 
 def fails_any(rules: Sequence[Rule], measures: Measures | DataFrame) -> Column:
     return reduce(or_, (rule.rejects(measures) for rule in rules), F.lit(False))

@@ -28,11 +28,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's main measures, whether it fails a base rule, whether it is kept, and whether it is abusive."""
+    """Each document's main measures, whether it fails a base rule, and whether it is kept."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = quality.judge_documents(_documents(spark, data_dir), report=[*measures, "n_insults"])
+    judged = quality.judge_documents(_documents(spark, data_dir), report=measures)
     base_failed = quality.fails_any(quality.BASE_RULES, judged).alias("base_failed")
-    return judged.select("doc_id", *measures, base_failed, "kept", quality.ABUSIVE.rejects(judged).alias("abusive"))
+    return judged.select("doc_id", *measures, base_failed, "kept")
 
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
