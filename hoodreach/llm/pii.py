@@ -1,7 +1,8 @@
-"""Finding and redacting personal data: e-mail and IP addresses, card and phone numbers.
+"""Finding and redacting personal data: e-mail, IP and street addresses, card and phone numbers, names and secrets.
 
-Patterns find the standard spellings exactly. A small tagger reads every character as well, and adds
-what they miss, such as a phone number without its country code or an address written with "[at]".
+Patterns find the standard spellings of the first kinds exactly. A small tagger reads every character as
+well. It adds the other kinds, and what the patterns miss, such as a phone number without its country code
+or an address written with "at" and "dot". Its spans must then pass the rules of their kinds (``pii_rules``).
 Each document is handled where it lies; nothing is shuffled.
 """
 
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame
 
 from hoodreach.llm.corpus import ids_and_texts
 from hoodreach.llm.pii_examples import SAMPLE_DOCUMENTS, labelled_examples, sample_snippets
-from hoodreach.llm.pii_patterns import KINDS, Span, is_plausible, pattern_spans
+from hoodreach.llm.pii_patterns import KINDS, Span, pattern_spans
+from hoodreach.llm.pii_rules import fitted_to_words, is_plausible
 from hoodreach.llm.tagger import Example, Tagger, Training, train_tagger
 from hoodreach.llm.words import in_slices
 
@@ -37,7 +39,7 @@ def fit_tagger(
 
 def _combined(certain: list[Span], tagged: list[Span], text: str) -> list[Span]:
     """The patterns' spans, and those of the tagger that are plausible and overlap none of them."""
-    tagged = [span for span in tagged if is_plausible(span.kind, text[span.start : span.end])]
+    tagged = [span for span in fitted_to_words(tagged, text) if is_plausible(span, text)]
     if not tagged:
         return certain
     taken = np.zeros(len(text), bool)
@@ -73,9 +75,9 @@ def _scan(batches: Iterator[pa.RecordBatch], tagger: Tagger, redact: bool) -> It
 def find_personal_data(documents: DataFrame, tagger: Tagger, redact: bool = False) -> DataFrame:
     """For every row: ``doc_id``, its ``pattern_spans``, all its ``spans`` and, with ``redact``, the masked ``text``.
 
-    A span is a kind and a half-open range of code points. Spans are ordered by kind, as in ``KINDS``,
-    and then by start; those of different kinds may overlap. A null or empty text has none, and is
-    redacted to an empty one. Ids play no part.
+    A span is a kind and a half-open range of code points. Spans are ordered by kind, as in ``KINDS``
+    and then by the alphabet, and then by start; those of different kinds may overlap. A null or empty text
+    has none, and is redacted to an empty one. Ids play no part.
     """
     schema = f"doc_id bigint, pattern_spans {_SPANS_SQL}, spans {_SPANS_SQL}" + ", text string" * redact
     return ids_and_texts(documents).mapInArrow(partial(_scan, tagger=tagger, redact=redact), schema)

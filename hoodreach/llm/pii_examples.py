@@ -5,7 +5,9 @@ hold. Random values are then set into such text: personal data in spellings that
 and harmless look-alikes such as dates, prices and version numbers. All these values are made up.
 """
 
+import re
 from collections.abc import Sequence
+from itertools import product
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits, punctuation
 
@@ -14,43 +16,80 @@ from pyspark.sql import functions as F
 
 from hoodreach.llm.corpus import whole_text
 from hoodreach.llm.pii_patterns import Span, pattern_spans
+from hoodreach.llm.pii_rules import GIVEN_NAMES, NAME_LABELS, STREETS_AFTER, STREETS_BEFORE, STREETS_JOINED, TITLES
 from hoodreach.llm.tagger import Example
 
 SAMPLE_DOCUMENTS = 2000
-N_EXAMPLES = 16_000
+N_EXAMPLES = 40_000
 
 _SNIPPET_CHARS = 240
-_EXAMPLE_CHARS = 64
-_BRACKETS = ((" (", ") "), (" <", "> "), (' "', '" '))
+_EXAMPLE_CHARS = 72
+_BRACKETS = ((" (", ") "), (" <", "> "), (' "', '" '), (" '", "' "))
 
-# In a shape, 9 is a digit, O a number up to 255, X a hexadecimal digit, W a word, T a top-level domain,
-# U a capital, A a letter or digit and P a punctuation mark. Everything else stands for itself.
+# In a shape, 9 is a digit, O a number up to 255, X a hexadecimal digit, W a word, N a capitalised one,
+# T a top-level domain, U a capital, A a letter or digit and P a punctuation mark. H, K and B are long runs
+# of hexadecimal, alphanumeric and base-64 digits. <one|other> is a choice. Everything else stands for itself.
 _CHARACTERS = {"9": digits, "X": hexdigits[:16], "U": ascii_uppercase, "A": ascii_letters + digits, "P": punctuation}
-_PERSONAL_SHAPES = {
-    "email": (
-        "W@W.T", "W.W@W.T", "W.99@W9.W.T", "W_W9@W-W.T", "UW.UW@W.W.T", "W+W@W.T",
-        "W [at] W [dot] T", "W.W[at]W[dot]T", "W (at) W (dot) T", "W(at)W.T", "W99 [at] W.T",
-    ),
-    "ip": (
-        "O.O.O.O", "O.O.O.O", "O[.]O[.]O[.]O", "O.O.O[.]O",
-        "XXXX:XXXX:XXXX:XXXX:XXXX:XXXX:XXXX:XXXX", "2XXX:XXX:XXXX::XXXX:XXX:XXXX", "fe80::XXXX:XXXX:XXXX:XXXX",
-    ),
-    "card": (
-        "9999999999999999", "999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999",
-        "9999.9999.9999.9999", "9999 999999 99999", "9999 **** **** 9999",
-    ),
-    "phone": (
-        "+9 (999) 999-9999", "+99 99 9999 9999", "+99999999999", "+9-999-999-9999", "(999) 999-9999",
-        "999-999-9999", "999.999.9999", "09 99 99 99 99", "0999/9999999", "(099) 9999 9999",
-    ),
+_LONG_RUNS = {
+    "H": (hexdigits[:16], hexdigits[:16], hexdigits[:16].upper()),
+    "K": (ascii_letters + digits, ascii_letters + digits, ascii_uppercase + digits, ascii_lowercase + digits),
+    "B": (ascii_letters + digits + "+/", ascii_letters + digits + "-_"),
 }
+_DOMAINS = ("com", "com", "org", "org", "net", "edu", "gov", "de", "fr", "es", "ca", "uk", "io", "info")
+
+# Letters by their rough frequency, to make up words that can be pronounced, and some real short words.
+_CONSONANTS, _VOWELS = "bccddffgghhjkllllmmmnnnnppqrrrrssssttttvwxzß", "aaaaeeeeeiiiooouuyé"
+_SHORT_WORDS = "a an and as at at at by de der for from in is it la me of on or the to und was we with".split()
+
+
+def _any_of(words: Sequence[str]) -> str:
+    return f"<{'|'.join(words)}>"
+
+
+def _each(*parts: Sequence[str]) -> list[str]:
+    return list(map("".join, product(*parts)))
+
+
+_MAILBOXES = ("W", "W", "W.W", "W.W", "W.99", "W_W9", "N.N", "W+W", "W-W", "W9999")
+_AT, _DOT = "< [at] |[at]| (at) |(at)| {at} | at | at | AT | @ >", "< [dot] |[dot]| (dot) |(dot)| dot | dot | DOT >"
+_NUMBERS, _FLAT = ("9", "99", "999", "9999", "99U"), "<, |, | ><Apt |Apt. |Suite |Unit |Flat |#>O"
+_FULL_NAMES = ("N N", "N N", "N N", "N N N", "N U. N", "N N-N", "N-N N", "N <de|van|von|del> N", "N <O'|Mc>N")
+_KEYS = ("H", "H", "K", "B", "B<=|==>", "W<_|->K", "W<_|->W<_|->K", "XXXXXXXX-XXXX-XXXX-XXXX-XXXXXXXXXXXX")
+_IS = """< = "| = '|="|: "|": "|=|: | = |: | is >"""
+_PASSWORD = "<password|password|Password|PASSWORD|passwd|pwd|Passwort|mot de passe|contraseña|secret>"
+
+# A kind, the shapes of what introduces a value of it (none: any text), and the shapes of the value.
+_PERSONAL = (
+    ("email", (), _each(_MAILBOXES, ("@W.T", "@W9.W.T", "@W-W.T", "@W.W.T"))),
+    ("email", (), _each((*_MAILBOXES, f"W{_DOT}W"), (_AT,), (f"W{_DOT}T", f"W{_DOT}T", f"W{_DOT}W{_DOT}T", "W.T"))),
+    ("email", (), _each(_MAILBOXES, (" at W dot T", " at W dot T", " @ W.T", "< [at] |(at)>W.T"))),
+    ("ip", (), ("O.O.O.O", "O.O.O.O", "O[.]O[.]O[.]O", "O.O.O[.]O", "O(.)O(.)O(.)O")),
+    ("ip", (), _each(("2XXX:XXX", "XXXX:XXXX:X", "fe80"), ("::X", "::XXXX:XX", ":XXXX" * 6, ":0:XX" * 3))),
+    ("card", (), ("9" * 16, "9" * 15, *(gap.join(["9999"] * 4) for gap in " -."), "9999 999999 99999")),
+    ("card", (), _each(("9999", "9999", "****"), (" **** **** 9999", "-****-****-9999", " xxxx xxxx 9999"))),
+    ("phone", (), _each(("", "", "+9 ", "9-"), ("(999) 999< |->9999", "999-999-9999", "999.999.9999", "999 999 9999"))),
+    ("phone", (), _each(("0", "0", "+99 "), ("9 99 99 99 99", "99 9999 9999", "999</| |->9999999", "9.99.99.99.99"))),
+    ("phone", (), ("9" * 10, "<+|>" + "9" * 11, "999 99 99 99", "999 999 999", "(099) 9999 9999", "09999 999999")),
+    ("secret", (), _KEYS),
+    ("secret", (*_each(("<token|key|Key|secret>", "W_W", "UUUUU_UUUU", "W<Key|Token>"), (_IS,)), "<Bearer >"), _KEYS),
+    ("secret", (_PASSWORD + _IS,), ("W99", "N9999P", "W9W9", "NP9N", "AAAAAAAA9", "AAAPAAA9AP", "W-W-99", "W_N9")),
+    ("name", (), _FULL_NAMES),
+    ("name", (), (f"{_any_of(sorted(GIVEN_NAMES))} N",)),
+    ("name", (f"{_any_of(TITLES)}<. | >",), ("N",) * 6 + _FULL_NAMES),
+    ("name", (f"{_any_of(TITLES[:5])}<. | >", f"{_any_of(NAME_LABELS)}< | |\n>"), ("N",) * 3 + _FULL_NAMES),
+    ("address", (), _each(_NUMBERS, (" N ", " N ", " N N ", " 9th "), (_any_of(STREETS_AFTER),), ("", "", "", _FLAT))),
+    ("address", (), _each(("N", "N", "N-N", "Ner "), (_any_of(STREETS_JOINED),), (" 9", " 99", " O", " 99<a|b>"))),
+    ("address", (), _each(("O<, | | >",), (_any_of(STREETS_BEFORE[:6]),), (" <de la|du|des|de> N", " N", " N< |->N"))),
+    ("address", (), _each((_any_of(STREETS_BEFORE[6:]).title(),), (" N", " <de|del|de la> N", " N N"), ("<, | >O",))),
+)
 _HARMLESS_SHAPES = (
     "O", "9.", "9999", "99999", "9999999", "9.9.", "9.99", "v9.9.99", "O.O", "9.999999", "99%", "$99.99", "9,999,999",
     "9999-99-99", "99/99/9999", "99.99.9999", "99:99", "99:99:99", "9999-9999", "O-O", "(9999)", "[O]", "O, O, O",
     "O + O = O", "O O", "@W", "#W", "W.T", "www.W.T", "https://W.T/W/9999", "W.W", "W (W) W", "W [W] W", "W: W", "W_W",
-    "UU-9999", "UU UU-UU 9.9", "W9", "A" * 20, "X" * 12, "X" * 32, f'W = "{"X" * 40}"', f'"{"X" * 24}"',
-    "WPPP WPPP", "W P W P W", "WP", "UUUU!! UUUUUU!!", "W*** W### W%%%", "W$$$ W&&& W.***",
+    "UU-9999", "UU UU-UU 9.9", "W9", "WWW", "NWW", 'W = "W"', "W=O", "W at W", "W at 99:99", "N", "N, N", "N. N",
+    "N: N W", "O W", "O W W N", "N O", "WPPP WPPP", "W P W P W", "WP", "UUUU!! UUUUUU!!", "W*** W### W%%%", "W$$$ W&&&",
 )
+_HARMLESS_SHARE = 0.25
 
 
 def sample_snippets(documents: DataFrame, sample_size: int = SAMPLE_DOCUMENTS) -> list[str]:
@@ -62,36 +101,62 @@ def sample_snippets(documents: DataFrame, sample_size: int = SAMPLE_DOCUMENTS) -
     return [row.snippet for row in snippets.distinct().orderBy("luck", "snippet").limit(sample_size).collect()]
 
 
-def _filled(shape: str, random: Random) -> str:
-    def fill(symbol: str) -> str:
-        if symbol == "W":
-            return "".join(random.choices(ascii_lowercase, k=random.randint(2, 10)))
-        if symbol == "O":
-            return str(random.randint(0, random.choice((9, 99, 255, 255))))
-        if symbol == "T":
-            return random.choice(("com", "org", "net", "edu", "de", "fr", "es", "io", "info"))
-        return random.choice(_CHARACTERS[symbol]) if symbol in _CHARACTERS else symbol
+def _word(random: Random) -> str:
+    syllables = "".join(random.choices(("cv", "cv", "cvc", "cvc", "vc", "cvvc", "ccvc"), k=random.choice((1, 2, 2, 3))))
+    return "".join(random.choice(_VOWELS if sound == "v" else _CONSONANTS) for sound in syllables)
 
-    return "".join(map(fill, shape))
+
+def _filled(shape: str, random: Random) -> str:
+    def fill(found: re.Match) -> str:
+        match symbol := found[0]:
+            case "W":
+                return _word(random)
+            case "N":
+                return random.choice(ascii_uppercase) + _word(random)[1:]
+            case "O":
+                return str(random.randint(0, random.choice((9, 99, 255, 255))))
+            case "T":
+                return random.choice(_DOMAINS)
+            case "H" | "K" | "B":
+                return "".join(random.choices(random.choice(_LONG_RUNS[symbol]), k=random.randint(16, 48)))
+        return random.choice(_CHARACTERS.get(symbol) or symbol[1:-1].split("|"))
+
+    return re.sub("<[^>]*>|[9OXWNTUAPHKB]", fill, shape)
 
 
 def _planted(plain: str, random: Random) -> Example:
-    kind = random.choice([*_PERSONAL_SHAPES, None, None, None])
-    value = _filled(random.choice(_PERSONAL_SHAPES[kind] if kind else _HARMLESS_SHAPES), random)
-    unbracketed = random.choice((" ", " ", " ", "\n", ": ")), random.choice((" ", " ", " ", "\n", ", ", ". ", ".\n"))
-    opening, closing = unbracketed if random.random() < 0.7 else random.choice(_BRACKETS)
-    room = max(_EXAMPLE_CHARS - len(value), 0)
-    n_before, cut = random.randint(0, room), random.randint(0, len(plain))
-    before = (plain[:cut].rstrip() + opening)[-n_before:] if n_before and random.random() < 0.95 else ""
-    after = (closing + plain[cut:].lstrip())[: room - len(before) if random.random() < 0.9 else random.randint(0, 1)]
+    kind, cues, shapes = (None, (), _HARMLESS_SHAPES) if random.random() < _HARMLESS_SHARE else random.choice(_PERSONAL)
+    value = _filled(random.choice(shapes), random)
+    opening = random.choice((" ", " ", " ", " ", "\n", ": ", ", "))
+    closing = random.choice((" ", " ", " ", " ", "\n", ", ", ". ", ".\n", "; "))
+    if cues:
+        opening += _filled(random.choice(cues), random)
+        closing = opening[-1] + closing if opening[-1] in "'\"" else closing
+    elif random.random() < 0.2:
+        opening, closing = random.choice(_BRACKETS)
+    cut = random.choice([0, *(gap.start() for gap in re.finditer(r"(?<=[a-z]) (?=[a-z])", plain))])
+    room = max(_EXAMPLE_CHARS - len(opening + value), 0)
+    before = plain[max(cut - random.randint(0, room), 0) : cut] + opening
+    before = before if random.random() < 0.93 else opening.lstrip(":, \n")
+    n_after = max(_EXAMPLE_CHARS - len(before + value), 1) if random.random() < 0.9 else random.randint(0, 1)
+    after = (closing + plain[cut:].lstrip())[:n_after]
     return Example(before + value + after, [Span(kind, len(before), len(before) + len(value))] if kind else [])
 
 
+def _filler(random: Random) -> str:
+    def sentence() -> str:
+        weights = {"W": 20, _any_of(_SHORT_WORDS): 16, "W,": 2, "W N W": 2, "W-W": 1}
+        shapes = random.choices(list(weights), list(weights.values()), k=random.randint(3, 9))
+        return f"{random.choice(['N'] * 9 + ['N-W'])} {' '.join(shapes)} W<. |. |.\n|? >"
+
+    return _filled("".join(sentence() for _ in range(4)), random)
+
+
 def labelled_examples(snippets: Sequence[str], n_examples: int = N_EXAMPLES, seed: int = 0) -> list[Example]:
     """The snippets as the patterns label them, and ``n_examples`` short texts that each hold one made-up value."""
     random = Random(seed)
     found = [Example(snippet, pattern_spans(snippet)) for snippet in snippets]
     plain = [text for text, spans in found if text and not spans]
     # Some neutral filler too, so that the model does not lean on one corpus's language or need any corpus.
-    plain += [_filled("UW W W, Wé W W W. UW W äW W W.\nUW W W.", random) for _ in range(len(plain) // 4 + 100)]
+    plain += [_filler(random) for _ in range(len(plain) // 2 + 1000)]
     return found + [_planted(random.choice(plain), random) for _ in range(n_examples)]

@@ -14,7 +14,7 @@ class Span(NamedTuple):
     end: int
 
 
-def _digits(found: str) -> list[int]:
+def digits_of(found: str) -> list[int]:
     return [int(character) for character in found if "0" <= character <= "9"]
 
 
@@ -23,13 +23,13 @@ def luhn_remainder(digits: list[int]) -> int:
     return (sum(digits[::-2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[-2::-2])) % 10
 
 
-def _is_address(found: str) -> bool:
+def is_dotted_quad(found: str) -> bool:
     parts = re.findall("[0-9]+", found)
     return len(parts) == 4 and all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in parts)
 
 
-def _is_card(found: str) -> bool:
-    digits = _digits(found)
+def is_card(found: str) -> bool:
+    digits = digits_of(found)
     return 13 <= len(digits) <= 19 and luhn_remainder(digits) == 0
 
 
@@ -37,9 +37,9 @@ def _is_card(found: str) -> bool:
 # would fail too, and trying them all would take quadratic time.
 _PATTERNS = {
     "email": (re.compile(r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+)|[A-Za-z0-9._%+-]+"), bool),
-    "ip": (re.compile(r"([0-9]++\.[0-9]++\.[0-9]++\.[0-9]+)|[0-9]+"), _is_address),
-    "card": (re.compile(r"([0-9](?:[ -]?[0-9])+)"), _is_card),
-    "phone": (re.compile(r"(\+[0-9][ ().0-9-]+[0-9])"), lambda found: 9 <= len(_digits(found)) <= 15),
+    "ip": (re.compile(r"([0-9]++\.[0-9]++\.[0-9]++\.[0-9]+)|[0-9]+"), is_dotted_quad),
+    "card": (re.compile(r"([0-9](?:[ -]?[0-9])+)"), is_card),
+    "phone": (re.compile(r"(\+[0-9][ ().0-9-]+[0-9])"), lambda found: 9 <= len(digits_of(found)) <= 15),
 }
 
 # No pattern matches a text that lacks all of these.
@@ -59,18 +59,3 @@ def pattern_spans(text: str) -> list[Span]:
         for match in pattern.finditer(text)
         if match[1] and check(match[1])
     ]
-
-
-def is_plausible(kind: str, found: str) -> bool:
-    """Whether a value in any spelling keeps the rules of its kind, such as a checksum that no tagger could learn."""
-    n_digits = len(_digits(found))
-    match kind:
-        case "card":
-            return _is_card(found) or ("*" in found and n_digits >= 4 and 13 <= n_digits + found.count("*") <= 19)
-        case "ip":
-            return found.count(":") >= 4 or (found.count(".") == 3 and _is_address(found))
-        case "phone":
-            return 9 <= n_digits <= 15
-        case "email":
-            return re.search(r"\w ?(?:@|[(\[]at[)\]]) ?\w", found) is not None
-    return True

@@ -101,13 +101,16 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the counts and a digest of what the patterns find, and all spans as ``kind:start:end``."""
+    """For each document, the counts and a digest of what the patterns find, and all spans as ``kind:start:end``.
+
+    The numbers of all spans and of the secrets among them follow.
+    """
 
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    def count(kind: str) -> Column:
-        return F.size(F.filter("pattern_spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+    def count(kind: str, spans: str = "pattern_spans") -> Column:
+        return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
     documents = _documents(spark, data_dir)
     return find_personal_data(documents, fit_tagger(documents)).select(
@@ -115,6 +118,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(count, KINDS),
         F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        count("secret", "spans"),
     )
 
 

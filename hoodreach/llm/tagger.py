@@ -19,7 +19,7 @@ _OTHER, _PADDING = 128, 129
 
 WINDOW_CHARS = 512
 MARGIN_CHARS = 32
-_WINDOWS_AT_ONCE = 1024
+_WINDOWS_AT_ONCE = 512
 
 
 class Example(NamedTuple):
@@ -154,17 +154,22 @@ def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray)
     )
 
 
+def _may_hold_a_span(scores: np.ndarray, transition: np.ndarray) -> np.ndarray:
+    """False for the windows in which no stretch can beat "outside", even with the best kind and move at every step."""
+    moves, lead = transition - transition[0, 0], scores[:, 1:].max(axis=1, initial=-np.inf) - scores[:, 0]
+    enter, stay, leave = (some.max(initial=-np.inf) for some in (moves[0, 1:], moves[1:, 1:], moves[1:, 0]))
+    for position in range(1, len(lead)):
+        lead[position] += np.maximum(lead[position - 1] + stay, enter)
+    return (lead.max(axis=0) + leave > 0) | (lead[-1] > 0)
+
+
 def viterbi(scores: np.ndarray, transition: np.ndarray) -> np.ndarray:
     """The best (position, window) tags for (position, tag, window) scores."""
-    best = scores.copy()
-    for position in range(1, len(best)):
-        best[position] += (best[position - 1, :, None] + transition[:, :, None]).max(axis=0)
-    tags = np.zeros((len(best), best.shape[2]), np.uint8)
-    # Tracing back from "outside" never leaves it unless some tag is a better way in, or the better end.
-    strays = (best[:, 1:] + transition[1:, :1] > best[:, :1] + transition[0, 0]).any(axis=(0, 1))
-    windows = np.flatnonzero(strays | (best[-1].argmax(axis=0) > 0))
-    if windows.size:
-        best, onward = best[:, :, windows], 0
+    tags = np.zeros((len(scores), scores.shape[2]), np.uint8)
+    if (windows := np.flatnonzero(_may_hold_a_span(scores, transition))).size:
+        best, onward = scores.take(windows, axis=2), 0
+        for position in range(1, len(best)):
+            best[position] += (best[position - 1, :, None] + transition[:, :, None]).max(axis=0)
         for position in reversed(range(len(best))):
             tags[position, windows] = chosen = (best[position] + onward).argmax(axis=0)
             onward = transition[:, chosen]
@@ -240,19 +245,19 @@ class Training:
     """The network's size, and the schedule of Adam steps on windows of ``window_chars`` characters."""
 
     n_embedded: int = 8
-    n_hidden: int = 8
-    steps: int = 800
+    n_hidden: int = 16
+    steps: int = 2000
     batch_windows: int = 32
     window_chars: int = 80
-    learning_rate: float = 0.04
+    learning_rate: float = 0.03
     seed: int = 0
 
 
 def initial_weights(n_tags: int, training: Training, random: np.random.Generator) -> Weights:
     n_hidden, n_inputs = training.n_hidden, training.n_embedded + training.n_hidden + 1
     embedding = random.normal(0, 1, (training.n_embedded, _PADDING + 1))
-    # Digits start out alike, and so do letters, so that a rare one behaves like the rest of its class.
-    for alike in (str.isdigit, str.isalpha):
+    # Digits start out alike, as do small letters and capitals, so that a rare one behaves like the rest of its class.
+    for alike in (str.isdigit, str.islower, str.isupper):
         members = [symbol for symbol in range(_OTHER) if alike(chr(symbol))]
         embedding[:, members] = embedding[:, members[:1]] + 0.1 * embedding[:, members]
     gates = random.normal(0, n_inputs**-0.5, (2, 4 * n_hidden, n_inputs))

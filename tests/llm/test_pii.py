@@ -22,6 +22,7 @@ from hoodreach.llm.tagger import (
     train_tagger,
     viterbi,
 )
+from tests.llm import personal_texts
 from tests.llm.corpora import ODD_ROWS, assert_rows, documents, prose
 
 
@@ -102,6 +103,19 @@ def test_held_out_spans_are_found_exactly(tagger):
     assert n_right >= 0.93 * sum(len(example.spans) for example in held_out)
 
 
+def test_hand_written_spellings_are_found_exactly(spark, tagger):
+    examples = list(personal_texts.examples(personal_texts.PERSONAL + personal_texts.MORE_PERSONAL.lstrip()))
+    table = documents(spark, [(at, example.text) for at, example in enumerate(examples)])
+    found = find_personal_data(table, tagger).collect()
+    assert not any(row.pattern_spans for row in found)
+    assert sum(list(map(tuple, row.spans)) == examples[row.doc_id].spans for row in found) >= 0.9 * len(examples)
+
+
+def test_hand_written_look_alikes_are_left_alone(spark, tagger):
+    table = documents(spark, [(0, example.text) for example in personal_texts.examples(personal_texts.HARMLESS)])
+    assert_rows(find_personal_data(table, tagger).where("size(spans) > 0"), [])
+
+
 def test_a_span_across_the_seam_of_two_windows_comes_out_whole(tagger):
     filler, phone = prose("filler", 200), "(555) 010-4477"
     starts = range(425, 460)
@@ -145,13 +159,16 @@ def test_an_empty_table(spark):
     assert find_personal_data(table, fit_tagger(table, training=Training(steps=2))).isEmpty()
 
 
-def test_the_job_equals_the_patterns_and_adds_little_to_clean_documents(spark, small_tables, stored_rows):
-    results, n_added = {row.doc_id: row for row in queries.personal_data(spark, small_tables).collect()}, 0
+def test_the_job_equals_the_patterns_and_adds_the_secrets_and_little_else(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    stored_rows = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    results, n_added = {row.doc_id: row for row in queries.personal_data(spark, folder).collect()}, 0
     for doc_id, text in stored_rows:
         spans, row = plain_spans(text), results[doc_id]
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in KINDS)
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
+        listed += [f"secret:{found.start(1)}:{found.end(1)}" for found in re.finditer(r'(?i)token = "(\w+)"', text)]
         assert set(listed) <= set(row.spans.split(","))
         n_added += row.spans != ",".join(listed)
-    assert n_added <= 0.02 * len(stored_rows)
+    assert n_added <= 0.02 * len(stored_rows) and any(row.n_secret for row in results.values())
