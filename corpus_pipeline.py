@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of input
-tables. All but the last return documents with the columns they were given.
+tables. All but the last return documents with the columns they were given, whatever their names and
+however null. Every stage reads texts of any length whole, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,34 +11,56 @@ from hoodreach.llm.corpus import read_corpus_table
 from hoodreach.llm.decontamination import drop_contaminated
 from hoodreach.llm.line_dedup import drop_repeated_lines
 from hoodreach.llm.near_dedup import drop_near_duplicates
-from hoodreach.llm.packing import cut_pieces, pack
+from hoodreach.llm.packing import packed_sequences
 from hoodreach.llm.quality import drop_low_quality
-from hoodreach.sources.scratch import release, scratch_table
+from hoodreach.sources.scratch import dropping_shuffle_files, output_folder, release, scratch_table
+from hoodreach.sources.stores import store
+
+# The stages whose results are delivered, and the names of their tables.
+DELIVERED = {"decontamination": "training_documents", "packing": "training_sequences"}
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, which include all null and empty ones."""
+    """Drop the documents that a quality rule rejects.
+
+    Null and empty texts go. Each row is judged alone, so repeated rows all stay or all go, whatever their ids.
+    """
     return drop_low_quality(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of three or more lines that occurred before, and drop the documents that this empties."""
+    """Cut out runs of three or more lines that occurred before, and drop the documents that this empties.
+
+    The first occurrence is that of the smallest id, a null one first. Rows equal in id and text tie, and both
+    keep their lines. A null or empty text has no lines and stays as it is.
+    """
     return drop_repeated_lines(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group that is linked at 80% of its five-word shingles: that with the smallest id."""
+    """Keep one row of each group that is linked at 80% of its five-word shingles: that with the smallest id.
+
+    A null id is the smallest, and of repeated rows one stays. Null and empty texts link with nothing and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten consecutive words of a benchmark item, or a shorter item whole."""
+    """Drop the documents that quote ten consecutive words of a benchmark item, or a shorter item whole.
+
+    Null and empty texts quote nothing and stay. Repeated rows stay or go together, and different texts under
+    one id are judged apart.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of at most 4,096 tokens."""
-    return pack(cut_pieces(docs))
+    """The training sequences of at most 4,096 tokens: ``sequence_id``, ``ids``, and their ``pieces`` and ``doc_ids``.
+
+    Only a longer document is cut, into pieces of that size. A null or empty text is its end id alone, and
+    repeated rows are each packed.
+    """
+    return packed_sequences(docs).selectExpr("*", "pieces.doc_id AS doc_ids")
 
 
 STAGES = [
@@ -49,15 +72,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Put the ``documents`` table through all stages, and return where the surviving tokens are packed.
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Put the ``documents`` table through all stages, and return the training sequences.
 
-    Each stage's result is written as Parquet in the shared folder and read back, so a lost executor
-    never costs more than the stage at hand. An empty table gives an empty result.
+    They are stored as ``training_sequences``, and the cleaned texts that they encode as
+    ``training_documents``, under ``out_dir`` or else in a new folder of the shared one. The other stages'
+    results are written there too and deleted once spent, so a lost executor never costs more than one stage.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        result = scratch_table(stage(spark, docs, sf_dir))
-        release(docs)
-        docs = result
+    docs, folder = read_corpus_table(spark, sf_dir, "documents"), output_folder(spark, out_dir)
+    for name, stage in STAGES:
+        given, result = docs, stage(spark, docs, sf_dir)
+        with dropping_shuffle_files(spark):
+            docs = store(result, f"{folder}/{DELIVERED[name]}") if name in DELIVERED else scratch_table(result)
+        release(given)
     return docs
