@@ -42,6 +42,8 @@ class Search:
     def __post_init__(self) -> None:
         if not (1 <= self.end_words <= self.seed_words and 3 <= self.seed_words <= self.min_words and self.window > 0):
             raise ValueError(f"a seed needs three words, and must hold an end and fit in a passage, got {self}")
+        if not 0 <= self.max_edit_share < 0.5:
+            raise ValueError(f"most words of a passage must be unchanged, got {self}")
         if self.max_gap < self.min_words - self.seed_words or self.max_gap < self.window:
             raise ValueError(f"max_gap must reach from any seed of a shortest passage to its ends, got {self}")
 

@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hoodreach.llm.chaining import Search, align
+from hoodreach.llm.chaining import Search, align, sliding
 from hoodreach.llm.varint import binary_rows, joined_bytes
 from hoodreach.llm.words import Words, extend_hash, in_slices, offsets_of, steps_within, whole_groups
 
@@ -106,17 +106,24 @@ def _pair_bitmaps(words: np.ndarray) -> np.ndarray:
     return np.packbits(is_set, axis=1).view(np.uint64)
 
 
-def _may_align(copies: np.ndarray, sources: np.ndarray, search: Search) -> np.ndarray:
-    """False where no passage is possible: a word that the source has nowhere near its place takes an edit."""
-    width, most_edits = copies.shape[1], int(search.max_edit_share * copies.shape[1])
-    copies, sources = np.ascontiguousarray(copies.T), np.pad(sources.T.copy(), ((most_edits, most_edits), (0, 0)))
-    is_near = np.zeros(copies.shape, bool)
+def _may_align(ones: np.ndarray, others: np.ndarray, search: Search, edit_share: float) -> np.ndarray:
+    """False where a row of ``ones`` can have no passage, of up to ``edit_share`` edits per word, from the other's.
+
+    A passage needs both its ends near their places in the other text, and an edit for each word that is not.
+    """
+    width, most_edits = ones.shape[1], int(search.max_edit_share * ones.shape[1])
+    ones, others = ones.T.copy(), np.pad(others.T.copy(), ((most_edits, most_edits), (0, 0)))
+    is_word, is_near = ones > 0, np.zeros(ones.shape, bool)
+    is_end = is_near[END_WORDS - 1 :].copy()
     for shift in range(2 * most_edits + 1):
-        is_near |= copies == sources[shift : shift + width]
-    spare_edits = np.zeros((width + 1, copies.shape[1]), np.float32)
-    np.cumsum(np.float32(search.max_edit_share) - (~is_near | (copies == 0)), axis=0, out=spare_edits[1:])
-    gains = spare_edits[search.min_words :] - np.minimum.accumulate(spare_edits[: -search.min_words])
-    return gains.max(axis=0) > -0.01
+        equal = (ones == others[shift : shift + width]) & is_word
+        is_near |= equal
+        is_end |= sliding(np.logical_and, equal, END_WORDS)
+    spare = np.zeros((width + 1, ones.shape[1]), np.float32)
+    np.cumsum(np.float32(edit_share) - ~is_near, axis=0, out=spare[1:])
+    at_start = np.minimum.accumulate(np.where(is_end, spare[:-END_WORDS], np.inf))
+    at_end = np.where(is_end, spare[END_WORDS:], -np.inf)[search.min_words - END_WORDS :]
+    return (at_end + 0.01 > at_start[: len(at_end)]).any(axis=0)
 
 
 def _earliest_sources(holders: pa.RecordBatch, search: Search) -> np.ndarray:
@@ -129,12 +136,15 @@ def _earliest_sources(holders: pa.RecordBatch, search: Search) -> np.ndarray:
         return any(align(one, other, [(n_before[copy], n_before[source])], strictly))
 
     # An edit breaks at most two of a passage's pairs of consecutive words.
-    fewest_intact = int(search.min_words * (1 - 2 * search.max_edit_share)) - 1
+    share = search.max_edit_share
+    fewest_intact = int(search.min_words * (1 - 2 * share)) - 1
     bitmaps, may_lack = _pair_bitmaps(words), np.count_nonzero(words, axis=1) - 1 - fewest_intact
 
     def likely(copies: np.ndarray, sources: np.ndarray) -> Iterator[tuple[int, int]]:
         kept = np.flatnonzero(np.bitwise_count(bitmaps[copies] & ~bitmaps[sources]).sum(axis=1) <= may_lack[copies])
-        kept = kept[_may_align(words[copies[kept]], words[sources[kept]], search)]
+        # The source may be shorter than the copy by as many words as there are edits.
+        for ones, others, edit_share in ((copies, sources, share), (sources, copies, share / (1 - share))):
+            kept = kept[_may_align(words[ones[kept]], words[others[kept]], search, edit_share)] if kept.size else kept
         return zip(copies[kept].tolist(), sources[kept].tolist(), strict=True)
 
     copy, start, end, listed = _look_up(holders, words, search)
