@@ -14,6 +14,7 @@ size, and each shard is sent its language's totals; nothing is broadcast or coll
 """
 
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,13 @@ from hoodreach.sources.scratch import release, scratch_table
 MIN_DOCS, TOP_TERMS = 10, 10
 SCALE, PSEUDO_COUNT = 10**9, 2
 
-# A shard has about so many terms times sources, at eight bytes each.
+# A shard has at most about so many terms times sources, at eight bytes each.
 SHARD_CELLS = 2_000_000
 
+# Every shard reports on every pair of sources. So to occupy more tasks, it shrinks no further than
+# to this many terms for each source.
+_TERMS_PER_SOURCE = 8
+
 _FINDINGS = "lang string, source string, part string, item string, value bigint"
 
 
@@ -100,7 +105,9 @@ def _groups(documents: DataFrame, stripes: DataFrame, shard_cells: int) -> DataF
         .groupBy("lang", "source")
         .agg(F.sum("count").alias("total"), F.sum("opens").alias("opens"))
     )
-    n_shards = F.expr(f"int(sum(opens) * count(*) div {int(shard_cells)}) + 1 AS n_shards")
+    n_tasks = documents.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    worthwhile = f"least(sum(opens) div ({_TERMS_PER_SOURCE} * count(*)), {n_tasks})"
+    n_shards = F.expr(f"int(greatest(sum(opens) * count(*) div {int(shard_cells)} + 1, {worthwhile})) AS n_shards")
     return with_group_totals(totals, ["lang"], F.sum("opens").alias("n_terms"), n_shards).drop("opens")
 
 
@@ -137,3 +144,29 @@ def audit_sources(
     pairs = findings.where("part = 'pair'").groupBy(*group, "item").agg(F.sum("value").alias("value"))
     pairs = pairs.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return pairs.unionByName(top_per_group(findings.where("part = 'term'"), group, order, top_terms, place="rank"))
+
+
+# The audit of a table ``documents`` with the default parameters, in DuckDB's SQL.
+SOURCE_DIVERGENCE_SQL = rf"""
+WITH labelled AS (
+    SELECT row_number() OVER () AS no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text
+    FROM documents),
+uses AS MATERIALIZED (
+    SELECT no, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM labelled),
+kept AS (SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT no) >= {MIN_DOCS}),
+counts AS (
+    SELECT lang, source, term, count(no)::HUGEINT + {PSEUDO_COUNT} AS smoothed
+    FROM kept JOIN (SELECT DISTINCT lang, source FROM labelled) USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY lang, term, ROLLUP (source)),
+shares AS (SELECT *, 1 + {SCALE} * smoothed // sum(smoothed) OVER (PARTITION BY lang, source) AS p FROM counts),
+findings AS (
+    SELECT lang, own.source, if(other.source IS NULL, 'term', 'pair') AS part, coalesce(other.source, term) AS item,
+           sum((own.p - other.p) * (own.p - other.p) // (own.p + other.p))::BIGINT AS value
+    FROM shares AS own JOIN shares AS other USING (lang, term)
+    WHERE own.source != other.source
+       OR own.source IS NOT NULL AND other.source IS NULL AND own.smoothed > {PSEUDO_COUNT} AND own.p > other.p
+    GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM findings QUALIFY part = 'pair' OR rank <= {TOP_TERMS}
+"""

@@ -2,12 +2,13 @@ import re
 from collections import Counter
 from random import Random
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from hoodreach.llm.queries import source_divergence
-from hoodreach.llm.source_divergence import audit_sources, shares
+from hoodreach.llm.source_divergence import SOURCE_DIVERGENCE_SQL, audit_sources, shares
 from hoodreach.llm.term_stripes import term_stripes
 from tests.llm.corpora import CLASHING, ODD_ROWS, assert_equi_joins_only, assert_rows, lower
 
@@ -74,6 +75,14 @@ def test_the_stored_corpus(spark, small_tables):
     assert_rows(source_divergence(spark, small_tables), audit_by_hand([row.values() for row in table.to_pylist()]))
 
 
+def test_the_job_agrees_with_its_sql(spark, data_root):
+    database = duckdb.connect()
+    database.read_parquet(f"{data_root}/sf0.01/documents.parquet").create_view("documents")
+    result, expected = source_divergence(spark, f"{data_root}/sf0.01"), database.sql(SOURCE_DIVERGENCE_SQL)
+    assert result.columns == expected.columns
+    assert_rows(result, expected.fetchall())
+
+
 def test_a_stripe_counts_a_document_once_and_a_source_in_full(spark):
     stripes = term_stripes(labelled(spark, [("en", "a", "To be, to2be"), ("en", "b", "be"), ("de", "a", "be")]))
     assert_rows(
