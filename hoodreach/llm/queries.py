@@ -14,6 +14,7 @@ from hoodreach.llm.minhash import Likeness
 from hoodreach.llm.near_dedup import near_duplicate_groups
 from hoodreach.llm.packing import cut_pieces, pack
 from hoodreach.llm.passage_dedup import dedup_passages
+from hoodreach.llm.periodic_runs import collapse_runs
 from hoodreach.llm.phrase_index import build_index
 from hoodreach.llm.pii import find_personal_data, fit_tagger
 from hoodreach.llm.pii_patterns import KINDS
@@ -138,3 +139,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each source's vocabulary is from every other's in its language, and the terms that mark it."""
     return audit_sources(_documents(spark, data_dir))
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's runs of twelve or more words that repeat themselves, and its text with each run collapsed."""
+    return collapse_runs(_documents(spark, data_dir))

@@ -4,6 +4,7 @@ from random import Random
 import numpy as np
 from pyspark.sql import functions as F
 
+from hoodreach.llm import queries
 from hoodreach.llm.basic_factors import maximal_runs
 from hoodreach.llm.periodic_runs import collapse_runs, longest_run
 from hoodreach.llm.words import offsets_of
@@ -71,6 +72,10 @@ def test_odd_rows_and_stored_documents_equal_brute_force(spark, stored_rows):
     assert collapse_runs(documents(spark, [])).isEmpty()
 
 
+def test_the_job_equals_brute_force(spark, small_tables, stored_rows):
+    assert_rows(queries.periodic_runs(spark, small_tables), [collapsed(*row) for row in stored_rows])
+
+
 def test_a_worked_example_with_a_tie(spark):
     rows = [(1, "go go go go\nthen a b a b stop"), (2, None)]
     result = collapse_runs(documents(spark, rows), min_words=4).select("*", longest_run(F.col("runs")))
