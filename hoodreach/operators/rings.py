@@ -16,7 +16,7 @@ from hoodreach.functions.shapes import signed_area
 from hoodreach.operators.edges import boundary_edges, cancel_shared
 from hoodreach.operators.skew import skew_join
 from hoodreach.operators.tracing import RUNS_TYPE, chain_corners
-from hoodreach.sources.scratch import checkpoint, observed, release, scratch_table
+from hoodreach.sources.scratch import observed, release, scratch_table
 
 # Wide enough for a run to have hundreds of vertices, and for most islands and holes to close within a tile.
 TILE_M, TILE_DEGREES = 16_384.0, 0.125
@@ -169,7 +169,7 @@ def assemble_rings(vertices: DataFrame, key: str, east_is_inside: str, tile: flo
     pair = f"struct(_spokes[i + {turn}].edge AS a, _spokes[(i + {turn} + 1) % size(_spokes)].edge AS b)"
     pairs = f"inline(transform(sequence(0, size(_spokes) - 2, 2), i -> {pair}))"
     identity = "struct(abs(_area) AS area, xxhash64(ring) AS id)"
-    rings = checkpoint(
+    rings = scratch_table(
         _traced(vertices.selectExpr(key, "_tile", "x", "y", "size(_spokes) > 2 AS is_fork", pairs), key)
         .selectExpr("*", f"{signed_area('ring')} AS _area")
         .selectExpr(key, "IF(_area < 0, reverse(ring), ring) AS ring", f"{identity} AS _ring")
@@ -188,8 +188,8 @@ def dissolve(rows: DataFrame, key: str, tile: float = TILE_DEGREES) -> DataFrame
     return assemble_rings(junctions(outline, [key], tile), key, "_spokes[0].arrives", tile)
 
 
-def as_shapes(rings: DataFrame, key: str) -> DataFrame:
-    """Nest assembled rings into one ``shape`` per ``key``."""
+def as_shapes(rings: DataFrame, *keys: str) -> DataFrame:
+    """Nest assembled rings into one ``shape`` per value of the keys. Without keys there is always one row."""
     polygon = F.sort_array(F.collect_list(F.struct("is_hole", "ring")))["ring"]
-    polygons = rings.groupBy(key, "polygon_id").agg(polygon.alias("polygon"))
-    return polygons.groupBy(key).agg(F.sort_array(F.collect_list("polygon")).alias("shape"))
+    polygons = rings.groupBy(*keys, "polygon_id").agg(polygon.alias("polygon"))
+    return polygons.groupBy(*keys).agg(F.sort_array(F.collect_list("polygon")).alias("shape"))

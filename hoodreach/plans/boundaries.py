@@ -36,10 +36,8 @@ def prepare_hoods(
     hoods = inputs.spread("hoods", inputs.city_hoods)
     prepared = hoods.selectExpr("hood_id", "hood_name", f"{shapes.clean('shape')} AS shape")
     if with_city:
-        parts = inputs.city_hoods.selectExpr(f"'{CITY_ID}' AS hood_id", "shape")
-        merged = as_shapes(dissolve(parts, "hood_id"), "hood_id")
-        city = merged.select(F.lit(CITY_ID), F.lit(settings.city), F.expr("coalesce(first(shape), array())"))
-        prepared = prepared.union(city)
+        merged = as_shapes(dissolve(inputs.city_hoods, "city"))
+        prepared = prepared.union(merged.select(F.lit(CITY_ID), F.lit(settings.city), "shape"))
     stored = store(prepared.withMetadata("shape", {"srid": WGS84_SRID}), f"{output_folder(spark, out_dir)}/city_hoods")
     return measure_shapes(stored, settings.plane).select("hood_id", "hood_name", "area_m2", "perimeter_m")
 
