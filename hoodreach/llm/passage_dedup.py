@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hoodreach.llm.chaining import Search, align_chains, chain_anchors, pick_seeds
-from hoodreach.llm.corpus import KEY_TYPE, document_key, merged_spans, total_length, whole_text
+from hoodreach.llm.corpus import BROADCAST_ROWS, KEY_TYPE, document_key, merged_spans, total_length, whole_text
 from hoodreach.llm.exact_repeats import hash_spans, join_spans, pick_stretches
 from hoodreach.llm.seed_holders import HOLDERS, PLACE, contested, tie_to_sources
 from hoodreach.llm.shared_seeds import shared_seeds
@@ -50,6 +50,15 @@ def _in_tasks(rows: DataFrame, step: Callable, search: Search, schema: str) -> D
     return rows.mapInArrow(_bound(step, search, schema), schema)
 
 
+def _narrowed(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts to join with a stored table by ``doc``. If it names few enough to broadcast, only those."""
+    owner = F.xxhash64("doc").alias("owner")
+    owners = wanted.select(owner).distinct()
+    if owners.count() > BROADCAST_ROWS:
+        return texts
+    return texts.select("*", owner).join(F.broadcast(owners), "owner", "left_semi").drop("owner")
+
+
 def _earliest_ties(seeds: DataFrame) -> DataFrame:
     earliest = F.min(F.struct(*PLACE)).alias("source")
     return with_group_totals(seeds, ["seed"], earliest).where("doc != source.doc")
@@ -69,9 +78,10 @@ def _aligned_passages(texts: DataFrame, anchored: DataFrame, search: Search, min
     chains = _in_tasks(anchored, partial(chain_anchors, min_span=min_span), search, _CHAINS)
     chains = scratch_table(chains.withColumn("chain", F.monotonically_increasing_id()))
     sides = chains.select("chain", F.posexplode(F.array("copy", "source")).alias("side", "wanted"))
+    sides = sides.select("chain", "side", "wanted.*")
     excerpt = F.substring("bytes", F.col("from_byte") + 1, F.col("to_byte") - F.col("from_byte"))
     # Both sides are cut out in one join, so the texts are shuffled once and no further.
-    located = texts.selectExpr("doc", "binary(text) AS bytes").join(sides.select("chain", "side", "wanted.*"), "doc")
+    located = _narrowed(texts, sides).selectExpr("doc", "binary(text) AS bytes").join(sides, "doc")
     excerpts = scratch_table(located.select("chain", "side", excerpt.alias("excerpt")))
     paired = excerpts.groupBy("chain").agg(
         F.expr("any_value(excerpt) FILTER (WHERE side = 0) AS excerpt"),
@@ -128,7 +138,7 @@ def _exact_passages(texts: DataFrame, found: DataFrame, search: Search) -> DataF
     covered = _coverage(found)
     unsettled = _unsettled_stretches(texts, covered, search)
     wanted = unsettled.groupBy("doc").agg(F.collect_list(F.struct("start", "end", "is_open")).alias("stretches"))
-    spans = scratch_table(_in_tasks(texts.join(wanted, "doc"), hash_spans, search, _SPANS))
+    spans = scratch_table(_in_tasks(_narrowed(texts, unsettled).join(wanted, "doc"), hash_spans, search, _SPANS))
     sources = spans.groupBy("span").agg(F.min(F.struct("doc", "position")).alias("source"))
     match = F.expr("struct(position, source.position AS source_position, source.doc.doc_id, source.doc.digest)")
     matched = (
