@@ -64,7 +64,8 @@ def test_routing_only_the_nearest_gives_the_same_report_and_replaces_no_other_wa
     block_walk_distances(spark, rough.folder, tmp_path)
     result = refresh_access_report(spark, rough.folder, tmp_path, nearest_only=True)
     assert_same_rows(result, rough.report(refreshed_variables(rough)))
-    assert {path.name for path in tmp_path.glob("*walk*/")} == {"walk_distances", "nearest_facility_walks"}
+    stored = {path.name for path in tmp_path.glob("*walk*/")}
+    assert stored == {"walk_distances", "nearest_facility_walks", "walk_network"}
     assert_same_rows(spark.read.parquet(str(tmp_path / "walk_distances")), rough.walks)
 
 
@@ -78,7 +79,7 @@ def test_refresh_redoes_only_what_is_unfinished_or_changed(spark, rough, tmp_pat
         assert_same_rows(result, world.report(refreshed_variables(world)))
         return {path.parent.name for path in set(out.glob("*/part-*")) - before}
 
-    assert recomputed() == {"rejected_workbooks", "facilities", "facility_walks", "access_report"}
+    assert recomputed() == {"rejected_workbooks", "facilities", "block_origins", "facility_walks", "access_report"}
     assert recomputed() == set()
     assert len(list(out.glob("access_report_*.csv"))) == 1
 

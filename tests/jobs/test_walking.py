@@ -141,7 +141,8 @@ def test_a_stopped_run_goes_on_with_the_unfinished_tranches(spark, rough, tmp_pa
     assert {path.parent.name for path in before if path.exists()} == {"tranche=1", "tranche=2"}
     assert_same_rows(run(), ledger(rough, 60))
     assert len(writes) == 3
-    assert_same_rows(walk_store.TrancheStore(spark, str(next(tmp_path.iterdir()))).walks().drop("tranche"), rough.walks)
+    stored = walk_store.TrancheStore(spark, str(next(tmp_path.glob("tranches-*"))))
+    assert_same_rows(stored.walks().drop("tranche"), rough.walks)
 
 
 def test_update_walk_distances(spark, world, tmp_path):
@@ -190,7 +191,7 @@ def test_a_network_too_large_for_one_task_gives_the_same_walks(spark, rough, mon
     limit = len(rough.usable_edges) // 4
     monkeypatch.setattr(network, "connected_components", partial(components.connected_components, links_per_task=limit))
 
-    def cut_network(edges, nodes):
+    def cut_network(edges, nodes, _):
         built = network.build_network(edges, nodes, edges_per_piece=limit)
         assert built.has_gates
         return built
