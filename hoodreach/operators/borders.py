@@ -67,13 +67,16 @@ def _arcs_of_rings(rings: DataFrame) -> DataFrame:
 def _distinct_arcs(uses: DataFrame, plane: Plane) -> DataFrame:
     """``arc_id``, ``arc``, the same in ``metres``, and the ``least_inner`` vertices that leave no ring flat.
 
-    A loop needs two. Of arcs between the same ends only one may become straight, and not even that one
-    if a ring runs along it and back.
+    A loop needs two. Of arcs between the same ends only the flattest may become straight, and not even
+    that one if a ring runs along it and back.
     """
     arcs = uses.groupBy("arc_id").agg(
         F.any_value("arc").alias("arc"), F.expr("size(collect_set(ring_id)) < count(*) AS is_retraced")
     )
-    rivals = Window.partitionBy(F.expr("arc[0]"), F.element_at("arc", -1)).orderBy(F.size("arc"), "arc")
+    a, b = "arc[0]", "element_at(arc, -1)"
+    offset = f"abs((v.x - {a}.x) * ({b}.y - {a}.y) - (v.y - {a}.y) * ({b}.x - {a}.x))"
+    bulge = F.expr(f"array_max(transform(arc, v -> {offset}))")
+    rivals = Window.partitionBy(F.expr(a), F.expr(b)).orderBy(bulge, F.size("arc"), "arc")
     must_bend = F.col("is_retraced") | (F.row_number().over(rivals) > 1)
     least_inner = F.when(F.expr("arc[0] = element_at(arc, -1)"), 2).otherwise(must_bend.cast("int"))
     arcs = arcs.select("arc_id", "arc", least_inner.alias("least_inner"), F.array(F.array("arc")).alias("shape"))
