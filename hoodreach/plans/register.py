@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hoodreach.operators.coordinates import with_point
 from hoodreach.operators.duplicates import duplicate_groups
 from hoodreach.operators.models import classify_texts
-from hoodreach.operators.ordering import number_in_ranges, range_bounds
+from hoodreach.operators.ordering import number_in_ranges, number_rows, range_bounds
 from hoodreach.operators.skew import skew_join
 from hoodreach.operators.study_area import within
 from hoodreach.plans.inputs import SHARED_VIEWS_SQL, Inputs
