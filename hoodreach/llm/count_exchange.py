@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from hoodreach.llm import varint
-from hoodreach.llm.corpus import join_numbers
 from hoodreach.llm.words import offsets_of
 from hoodreach.sources.scratch import release, scratch_table
 
@@ -135,23 +134,6 @@ def _pass_back(kept: pa.Table, replies: pa.Table) -> pa.Table:
     return pa.table(_replies(kept, offsets_of(kept["n_asked"].to_numpy()), counts, followers))
 
 
-def store_blocks(blocks: DataFrame) -> DataFrame:
-    """A scratch table of the blocks, each with the ``task`` that made it and its ``serial`` number there."""
-    places = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id() % 2**33}
-    return scratch_table(blocks.withColumns(places))
-
-
-def number_blocks(stored: DataFrame, size: str) -> tuple[DataFrame, int, int]:
-    """Stored blocks with a ``block`` number from 0 in place of those two; their count; the sum of their ``size``."""
-    tasks = stored.groupBy("task").agg(F.count("*").alias("n_blocks"), F.sum(size).alias("size"))
-    # One row per task, which is why it may pass through a single window.
-    tasks = scratch_table(tasks.selectExpr("*", "sum(n_blocks) OVER (ORDER BY task) - n_blocks AS n_before"))
-    n_blocks, total = tasks.agg(F.sum("n_blocks"), F.sum("size")).first()
-    numbered = join_numbers(stored, tasks.select("task", "n_before"), "task")
-    numbered = numbered.withColumn("block", F.expr("int(n_before + serial)")).drop("task", "serial", "n_before")
-    return numbered, n_blocks or 0, total or 0
-
-
 def dealt_by(rows: DataFrame, number: str) -> GroupedData:
     """Rows grouped by a number. The groups are large, so they go to the tasks in turn: hashing would heap some up."""
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from hoodreach.llm import varint
 from hoodreach.llm.backoff_automaton import BEGIN, END, Automaton, Smoothing, number_ngrams
+from hoodreach.llm.block_store import number_blocks, store_blocks
 from hoodreach.llm.corpus import whole_text
-from hoodreach.llm.count_exchange import MAX_FAN, REQUESTS, Butterfly, dealt_by, exchange, number_blocks, store_blocks
+from hoodreach.llm.count_exchange import MAX_FAN, REQUESTS, Butterfly, dealt_by, exchange
 from hoodreach.llm.words import Words, in_slices, list_array, mix
 from hoodreach.sources.scratch import release, scratch_table
 

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hoodreach.llm import varint
-from hoodreach.llm.count_exchange import REQUESTS, Butterfly, dealt_by, exchange, number_blocks, store_blocks
+from hoodreach.llm.block_store import number_blocks, store_blocks
+from hoodreach.llm.count_exchange import REQUESTS, Butterfly, dealt_by, exchange
 from hoodreach.sources.scratch import release, scratch_table
 
 BLOCK_SEEDS = 200_000
