@@ -19,21 +19,26 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hoodreach.llm.chaining import Search, align_chains, chain_anchors, pick_seeds
-from hoodreach.llm.corpus import BROADCAST_ROWS, KEY_TYPE, document_key, merged_spans, total_length, whole_text
+from hoodreach.llm.corpus import KEY_TYPE, document_key, merged_spans, total_length, whole_text
 from hoodreach.llm.exact_repeats import hash_spans, join_spans, pick_stretches
 from hoodreach.llm.seed_holders import HOLDERS, PLACE, contested, tie_to_sources
 from hoodreach.llm.shared_seeds import shared_seeds
-from hoodreach.llm.surroundings import add_surroundings
+from hoodreach.llm.surroundings import add_surroundings, code_words
 from hoodreach.llm.words import Words, in_slices
+from hoodreach.operators.sieve import narrowed, sift
 from hoodreach.operators.skew import skew_join, with_group_totals
 from hoodreach.sources.scratch import release, scratch_table
 
+# The most places of one seed that are brought into one task to find the earliest.
+RARE_PLACES = 1024
+
+_CODES = f"doc {KEY_TYPE}, codes binary"
 _SEEDS = f"seed bigint, doc {KEY_TYPE}, position int, from_byte int, to_byte int"
 _EXCERPT = f"struct<doc:{KEY_TYPE},from_byte:int,to_byte:int>"
 _CHAINS = f"copy {_EXCERPT}, source {_EXCERPT}, positions array<int>, source_positions array<int>"
@@ -50,18 +55,12 @@ def _in_tasks(rows: DataFrame, step: Callable, search: Search, schema: str) -> D
     return rows.mapInArrow(_bound(step, search, schema), schema)
 
 
-def _narrowed(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The texts to join with a stored table by ``doc``. If it names few enough to broadcast, only those."""
-    owner = F.xxhash64("doc").alias("owner")
-    owners = wanted.select(owner).distinct()
-    if owners.count() > BROADCAST_ROWS:
-        return texts
-    return texts.select("*", owner).join(F.broadcast(owners), "owner", "left_semi").drop("owner")
-
-
 def _earliest_ties(seeds: DataFrame) -> DataFrame:
-    earliest = F.min(F.struct(*PLACE)).alias("source")
-    return with_group_totals(seeds, ["seed"], earliest).where("doc != source.doc")
+    """Each place with its seed's earliest as ``source``. Only common seeds need the three shuffles that split them."""
+    earliest, is_rare = F.min(F.struct(*PLACE)), F.col("n_places") <= RARE_PLACES
+    rare, common = (seeds.where(kind).select("seed", *PLACE) for kind in (is_rare, ~is_rare))
+    ties = rare.withColumn("source", earliest.over(Window.partitionBy("seed")))
+    return ties.unionByName(with_group_totals(common, ["seed"], earliest.alias("source"))).where("doc != source.doc")
 
 
 def _anchored(ties: DataFrame, *carried: str) -> DataFrame:
@@ -81,15 +80,15 @@ def _aligned_passages(texts: DataFrame, anchored: DataFrame, search: Search, min
     sides = sides.select("chain", "side", "wanted.*")
     excerpt = F.substring("bytes", F.col("from_byte") + 1, F.col("to_byte") - F.col("from_byte"))
     # Both sides are cut out in one join, so the texts are shuffled once and no further.
-    located = _narrowed(texts, sides).selectExpr("doc", "binary(text) AS bytes").join(sides, "doc")
-    excerpts = scratch_table(located.select("chain", "side", excerpt.alias("excerpt")))
+    located = narrowed(texts, sides, ["doc"]).selectExpr("doc", "binary(text) AS bytes").join(sides, "doc")
+    excerpts = located.select("chain", "side", excerpt.alias("excerpt"))
     paired = excerpts.groupBy("chain").agg(
         F.expr("any_value(excerpt) FILTER (WHERE side = 0) AS excerpt"),
         F.expr("any_value(excerpt) FILTER (WHERE side = 1) AS source_excerpt"),
     )
     described = chains.selectExpr("*", "copy.doc", "source.doc.doc_id AS source_id").drop("copy", "source")
     passages = scratch_table(_in_tasks(paired.join(described, "chain"), align_chains, search, _PASSAGES))
-    release(chains, excerpts)
+    release(chains)
     return passages
 
 
@@ -106,18 +105,24 @@ def _unsettled_seeds(seeds: DataFrame, anchored: DataFrame, covered: DataFrame,
     """The seeds with an earlier holder that are not ``covered`` (``is_open``), and all their earlier holders."""
     uncovered = f"filter(anchors, tie -> {_is_open('tie.position', f'tie.position + {search.seed_words}')})"
     copies = anchored.join(covered, "doc", "left").selectExpr("doc", f"inline({uncovered})", "true AS is_open")
-    copies = scratch_table(copies.select(*seeds.columns, "is_open"))
-    holders = skew_join(seeds, copies.groupBy("seed").agg(F.max("doc").alias("latest")), ["seed"])
-    both = holders.where("doc < latest").selectExpr(*seeds.columns, "false AS is_open").union(copies)
-    unsettled = scratch_table(both.groupBy(*seeds.columns).agg(F.max("is_open").alias("is_open")))
+    copies = scratch_table(copies.select("seed", *PLACE, "is_open"))
+    latest = copies.groupBy("seed").agg(F.max("doc").alias("latest"))
+    holders = skew_join(narrowed(seeds, copies, ["seed"]), latest, ["seed"])
+    both = holders.where("doc < latest").selectExpr("seed", *PLACE, "false AS is_open").union(copies)
+    unsettled = scratch_table(both.groupBy("seed", *PLACE).agg(F.max("is_open").alias("is_open")))
     release(seeds, anchored, covered, copies)
     return unsettled
 
 
 def _retried_passages(texts: DataFrame, unsettled: DataFrame, search: Search) -> DataFrame:
     """Passages through the open seeds, from whichever earlier holder has one."""
-    wanted = unsettled.groupBy("doc").agg(F.collect_list(F.struct(*unsettled.drop("doc").columns)).alias("places"))
-    ties = tie_to_sources(_in_tasks(texts.join(wanted, "doc"), add_surroundings, search, HOLDERS), search)
+
+    def surround(places: DataFrame) -> DataFrame:
+        wanted = places.groupBy("doc").agg(F.collect_list(F.struct(*places.drop("doc").columns)).alias("places"))
+        coded = _in_tasks(narrowed(texts, places, ["doc"]), code_words, search, _CODES)
+        return _in_tasks(coded.join(wanted, "doc"), add_surroundings, search, HOLDERS)
+
+    ties = tie_to_sources(unsettled, surround, search)
     passages = _aligned_passages(texts, _anchored(ties), search)
     release(unsettled, ties)
     return passages
@@ -127,7 +132,7 @@ def _unsettled_stretches(texts: DataFrame, covered: DataFrame, search: Search) -
     """The stretches that may repeat an earlier one beyond what is ``covered`` (``is_open``), and all such sources."""
     shared = shared_seeds(texts, _bound(pick_stretches, search, _STRETCHES), _STRETCHES)
     is_open = F.expr(_is_open("start", "end")).alias("is_open")
-    marked = scratch_table(skew_join(shared, covered, ["doc"], "left").select(*shared.columns, is_open))
+    marked = scratch_table(skew_join(shared, covered, ["doc"], "left").select("seed", "doc", "start", "end", is_open))
     unsettled = scratch_table(contested(marked))
     release(shared, marked)
     return unsettled
@@ -138,7 +143,8 @@ def _exact_passages(texts: DataFrame, found: DataFrame, search: Search) -> DataF
     covered = _coverage(found)
     unsettled = _unsettled_stretches(texts, covered, search)
     wanted = unsettled.groupBy("doc").agg(F.collect_list(F.struct("start", "end", "is_open")).alias("stretches"))
-    spans = scratch_table(_in_tasks(_narrowed(texts, unsettled).join(wanted, "doc"), hash_spans, search, _SPANS))
+    holders = narrowed(texts, unsettled, ["doc"]).join(wanted, "doc")
+    spans = scratch_table(_in_tasks(holders, hash_spans, search, _SPANS))
     sources = spans.groupBy("span").agg(F.min(F.struct("doc", "position")).alias("source"))
     match = F.expr("struct(position, source.position AS source_position, source.doc.doc_id, source.doc.digest)")
     matched = (
@@ -198,7 +204,9 @@ def dedup_passages(documents: DataFrame, search: Search = Search()) -> DataFrame
     texts = documents.select(document_key(documents), whole_text().alias("text"))
     passages = _passages(texts, search)
     listed = passages.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct(*passages.columns[1:]))).alias("passages"))
-    marked = texts.join(listed.withColumn("removed", merged_spans(F.col("passages"))), "doc", "left").select(
+    touched, untouched = sift(texts, passages, ["doc"])
+    touched = touched.join(listed.withColumn("removed", merged_spans(F.col("passages"))), "doc", "left")
+    marked = touched.unionByName(untouched, allowMissingColumns=True).select(
         "doc.doc_id",
         F.coalesce("passages", F.array()).alias("passages"),
         F.coalesce("removed", F.array()).alias("removed"),

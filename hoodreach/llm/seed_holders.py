@@ -7,6 +7,7 @@ on millions of pages, the seed is first replaced by its pairs with the trigrams
 changes the result.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -104,8 +105,8 @@ def _in_cells(holders: DataFrame, large: DataFrame) -> DataFrame:
     )
 
 
-def tie_to_sources(holders: DataFrame, search: Search) -> DataFrame:
-    """The ``PLACE`` of each open holder that shares a passage with an earlier one, and the first such ``source``."""
+def _thinned(holders: DataFrame, search: Search) -> tuple[DataFrame, DataFrame]:
+    """The holders of frequent seeds, folded and with crowds under finer seeds; and the seeds that are still large."""
     holders = folded = scratch_table(_folded(holders))
     large, most = _large_seeds(holders)
     if most > CROWD_HOLDERS:
@@ -114,8 +115,22 @@ def tie_to_sources(holders: DataFrame, search: Search) -> DataFrame:
         holders = scratch_table(others.unionByName(_paired_with_trigrams(crowds, search)))
         release(large, folded)
         large, _ = _large_seeds(holders)
+    return holders, large
+
+
+def tie_to_sources(places: DataFrame, surround: Callable[[DataFrame], DataFrame], search: Search) -> DataFrame:
+    """The ``PLACE`` of each open holder that shares a passage with an earlier one, and the first such ``source``.
+
+    ``surround`` turns some of the stored ``places`` into ``HOLDERS``. Those are bulky, so the ones
+    whose seed fits in one cell go straight there, in a single shuffle.
+    """
+    frequent, most = _large_seeds(places)
+    holders, large, spent = surround(join_numbers(places, frequent, "seed", "left_anti")), frequent, [frequent]
+    if most:
+        thinned, large = _thinned(surround(join_numbers(places, frequent, "seed", "left_semi")), search)
+        holders, spent = holders.unionByName(thinned), [frequent, thinned, large]
     cells = _in_cells(holders, large).repartition("cell").sortWithinPartitions("cell", "place")
     ties = cells.mapInArrow(partial(pick_sources, search=search), cells.selectExpr("place", "place AS source").schema)
     earliest = scratch_table(ties.groupBy("place").agg(F.min("source").alias("source")).select("place.*", "source"))
-    release(holders, large)
+    release(*spent)
     return earliest

@@ -20,10 +20,20 @@ from hoodreach.sources.scratch import release, scratch_table
 BLOCK_SEEDS = 200_000
 
 
+def _recoded(places: pa.Table, recode: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+    """The table with ``recode`` applied to each of its integer columns."""
+    for at, field in enumerate(places.schema):
+        if pa.types.is_integer(field.type):
+            places = places.set_column(at, field, pa.array(recode(places[at].to_numpy()), field.type))
+    return places
+
+
 def _packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     found, sink = pa.concat_batches(batches), pa.BufferOutputStream()
-    places = found.drop_columns("seed")
-    with pa.ipc.new_stream(sink, places.schema) as stream:
+    # Places rise in small steps, which compress far better than the places themselves.
+    places = _recoded(pa.table(found.drop_columns("seed")), partial(np.diff, prepend=0))
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, places.schema, options=options) as stream:
         stream.write(places)
     seeds = found["seed"].to_numpy().tobytes()
     return pa.record_batch({"n_seeds": [len(found)], "seeds": [seeds], "places": [sink.getvalue().to_pybytes()]})
@@ -51,14 +61,20 @@ def _ask(batches: Iterator[pa.RecordBatch], butterfly: Butterfly) -> Iterator[pa
 def _recurring(row: pa.Table, replies: pa.Table, butterfly: Butterfly) -> pa.Table:
     seeds = np.frombuffer(row["seeds"][0].as_py(), np.uint64)
     numbers, distinct = pd.factorize(seeds)
-    recurs = np.empty(len(distinct), bool)
-    recurs[butterfly.sending_order(distinct)] = varint.decode(replies.sort_by("node")["counts"]) >> 1 > 1
-    places = pa.ipc.open_stream(row["places"][0].as_py()).read_all()
-    return places.add_column(0, "seed", [seeds.view(np.int64)]).filter(recurs[numbers])
+    counts = np.empty(len(distinct), np.int64)
+    counts[butterfly.sending_order(distinct)] = varint.decode(replies.sort_by("node")["counts"]) >> 1
+    places = _recoded(pa.ipc.open_stream(row["places"][0].as_py()).read_all(), np.cumsum)
+    n_places = counts[numbers]
+    places = places.add_column(0, "seed", [seeds.view(np.int64)]).append_column("n_places", [n_places])
+    return places.filter(n_places > 1)
 
 
 def shared_seeds(texts: DataFrame, pick: Callable, schema: str) -> DataFrame:
-    """A scratch table of the rows that the in-task step ``pick`` gives, if another has the same leading ``seed``."""
+    """A scratch table of the rows that the in-task step ``pick`` gives, if another has the same leading ``seed``.
+
+    A further column, ``n_places``, tells how many rows have that seed.
+    """
+    schema = f"{schema}, n_places bigint"
     stored = store_blocks(texts.mapInArrow(partial(_to_blocks, pick=pick), "n_seeds long, seeds binary, places binary"))
     blocks, n_blocks, _ = number_blocks(stored, "n_seeds")
     butterfly = Butterfly.with_nodes(max(n_blocks, 1))

@@ -27,6 +27,7 @@ WORD_TYPE = np.dtype(np.uint16)
 
 _PAIRS_AT_ONCE, _PAIRS_PER_STRIDE = 2**13, 2**20
 _BITMAP_BITS = 2048
+_CODE_BYTES_AT_ONCE = 2**19
 
 
 def reach(search: Search) -> int:
@@ -34,15 +35,24 @@ def reach(search: Search) -> int:
     return search.min_words - search.seed_words
 
 
-def add_surroundings(batches: Iterator[pa.RecordBatch], search: Search, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """From ``doc``, ``text`` and the ``places`` of some of its seeds to a row for each, with its ``surroundings``."""
+def code_words(batches: Iterator[pa.RecordBatch], search: Search, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """From ``doc`` and ``text`` to the ``codes`` of its words, which take less room in a shuffle than the text."""
     for batch in in_slices(batches, "text"):
-        words, places = Words.of(batch["text"], lower=True), pa.RecordBatch.from_struct_array(batch["places"].flatten())
-        first, text = words.first, np.repeat(np.arange(batch.num_rows), batch["places"].value_lengths().to_numpy())
+        words = Words.of(batch["text"], lower=True)
+        codes = binary_rows(np.maximum(words.hashes().astype(WORD_TYPE), 1), words.first)
+        yield pa.record_batch({"doc": batch["doc"], "codes": codes}).cast(schema)
+
+
+def add_surroundings(batches: Iterator[pa.RecordBatch], search: Search, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """From ``doc``, ``codes`` and the ``places`` of some of its seeds to a row for each, with its ``surroundings``."""
+    for batch in in_slices(batches, "codes", size=_CODE_BYTES_AT_ONCE):
+        places = pa.RecordBatch.from_struct_array(batch["places"].flatten())
+        first = offsets_of(pc.binary_length(batch["codes"]).to_numpy() // WORD_TYPE.itemsize)
+        text = np.repeat(np.arange(batch.num_rows), batch["places"].value_lengths().to_numpy())
         n_before = np.minimum(places["position"].to_numpy(), reach(search))
         starts = first[text] + places["position"].to_numpy() - n_before
         lengths = np.minimum(n_before + search.seed_words + reach(search), first[text + 1] - starts)
-        codes = np.maximum(words.hashes().astype(WORD_TYPE), 1)[np.repeat(starts, lengths) + steps_within(lengths)]
+        codes = joined_bytes(batch["codes"]).view(WORD_TYPE)[np.repeat(starts, lengths) + steps_within(lengths)]
         columns = dict(zip(places.column_names, places.columns, strict=True)) | {
             "doc": batch["doc"].take(text),
             "n_before": n_before,
@@ -163,9 +173,15 @@ def _earliest_sources(holders: pa.RecordBatch, search: Search) -> np.ndarray:
     return found
 
 
+def _without_twins(holders: pa.RecordBatch) -> pa.RecordBatch:
+    """Every open holder, and of a cell's others with the same surroundings only the first."""
+    alike = holders.select(["cell", "is_open", "n_before", "surroundings"]).to_pandas(use_threads=False)
+    return holders.filter((alike["is_open"] | ~alike.duplicated()).to_numpy())
+
+
 def pick_sources(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
     """From holders sorted by ``cell`` and ``place`` to each open ``place`` and its earliest ``source`` in the cell."""
-    for holders in whole_groups(batches, "cell"):
+    for holders in map(_without_twins, whole_groups(batches, "cell")):
         sources = _earliest_sources(holders, search)
         places, copies = holders["place"], np.flatnonzero(sources < holders.num_rows)
         yield pa.record_batch({"place": places.take(copies), "source": places.take(sources[copies])})

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hoodreach.llm import queries, seed_holders
+from hoodreach.llm import passage_dedup, queries, seed_holders, shared_seeds
 from hoodreach.llm.chaining import Search, align, chain_scores, collinear_chains, edit_distance
 from hoodreach.llm.passage_dedup import dedup_passages, find_passages
 from hoodreach.llm.words import whole_groups
@@ -227,6 +227,20 @@ def test_only_the_first_copy_of_a_common_passage_stays(spark):
     assert_rows(dedup_passages(documents(spark, rows)).select("doc_id", "n_removed_words", "text"), expected)
 
 
+def test_the_places_of_a_block_take_a_few_bytes_each():
+    steps = np.random.default_rng(0).integers(1, 40, (3, 50_000))
+    places = dict(zip(seed_holders.PLACE[1:], steps.cumsum(axis=1, dtype=np.int32), strict=True))
+    block = shared_seeds._packed([pa.record_batch({"seed": np.arange(50_000), **places})])
+    assert len(block["places"][0].as_py()) < 5 * 50_000
+
+
+def test_rare_and_common_seeds_are_both_tied_to_their_earliest_holder(spark, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "RARE_PLACES", 3)
+    rows = [(at, prose("rare" if at < 3 else "common", 60)) for at in range(9)]
+    expected = [(at, 0, 60, 0 if at < 3 else 3, 0, 60, 0) for at in range(9) if at not in (0, 3)]
+    assert_rows(find_passages(documents(spark, rows)), expected)
+
+
 def test_an_empty_table(spark):
     assert dedup_passages(documents(spark, [])).isEmpty()
 
