@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hoodreach.functions.literals import double
 from hoodreach.operators.ordering import top_per_group
+from hoodreach.operators.trimming import trim_to_least
 
 
 def _per_area(rows: DataFrame) -> DataFrame:
@@ -67,8 +68,12 @@ def weighted_distances(pairs: DataFrame, residents: DataFrame, ks: Sequence[int]
     A block with fewer than k facilities averages those it has. One with none is left out, so
     ``routed_pop`` tells how many residents the figures speak for. One ranking serves every k.
     """
+    return _weighted_means(nearest_per_block(pairs, max(ks), by), residents, ks, by)
+
+
+def _weighted_means(ranked: DataFrame, residents: DataFrame, ks: Sequence[int], by: Sequence[str]) -> DataFrame:
     means = (F.expr(f"avg(IF(nearness <= {k}, distance_m, NULL)) AS _mean_{k}") for k in ks)
-    blocks = nearest_per_block(pairs, max(ks), by).groupBy("dbuid", *by).agg(*means)
+    blocks = ranked.groupBy("dbuid", *by).agg(*means)
     weighted = (F.expr(f"try_divide(sum(pop * _mean_{k}), sum(pop) * 1000D) AS {distance_name(k)}") for k in ks)
     by_area = _per_area(blocks.join(residents, "dbuid")).groupBy(*by, "area")
     return by_area.agg(F.sum("pop").alias("routed_pop"), *weighted)
@@ -99,11 +104,15 @@ def distances_and_coverage(
     """The means of ``weighted_distances`` and, given ``seconds``, the ``covered_pop``, from one pass over ``walks``.
 
     With ``pairs_are_unique`` the caller vouches for one complete row per block and facility, as this library's
-    routing gives. Each block's nearest are then picked before the shuffle, and the rest never cross it.
+    routing gives. Each block's nearest are then picked as they stream by, and the rest are never sorted.
     """
     if seconds is None:
-        pairs = walks if pairs_are_unique else least_distances(walks, by)
-        return weighted_distances(pairs, residents, ks, by).drop("routed_pop")
+        if pairs_are_unique:
+            near = trim_to_least(walks, ["dbuid", *by], "distance_m", max(ks))
+            ranked = top_per_group(near, ["dbuid", *by], ["distance_m"], max(ks), place="nearness")
+        else:
+            ranked = nearest_per_block(least_distances(walks, by), max(ks), by)
+        return _weighted_means(ranked, residents, ks, by).drop("routed_pop")
     if not ks:
         return covered_populations(walks, residents, {"covered_pop": seconds}, by)
     pairs = walks

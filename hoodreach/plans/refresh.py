@@ -12,7 +12,13 @@ from hoodreach.operators.routing import Search
 from hoodreach.plans.inputs import Inputs
 from hoodreach.plans.intake import take_in_facilities
 from hoodreach.plans.report import GEOGRAPHY_TABLES, build_report, published_variables, publishes_coverage
-from hoodreach.plans.walking import ROUTING_TABLES, nearest_of_each_category, routing_fingerprint, walks_to
+from hoodreach.plans.walking import (
+    ROUTING_TABLES,
+    nearest_of_each_category,
+    routing_fingerprint,
+    walks_to,
+    while_storing_network,
+)
 from hoodreach.settings import DEFAULTS, Settings
 from hoodreach.sources.report_csv import write_report
 from hoodreach.sources.scratch import output_folder
@@ -39,7 +45,8 @@ def _staged_report(inputs: Inputs, out_dir: str, nearest_only: bool = False) ->
 
     options = settings.tidy_addresses, settings.freeform_geocoding, settings.other_columns, settings.all_cells
     delivered = inputs.fingerprint(["workbooks", "gazetteer"], *options)
-    facilities = stage(spark, f"{out_dir}/facilities", delivered, lambda: take_in_facilities(inputs, out_dir))
+    take_in = partial(stage, spark, f"{out_dir}/facilities", delivered, lambda: take_in_facilities(inputs, out_dir))
+    facilities = while_storing_network(inputs, out_dir, take_in)
 
     name, search = ("nearest_facility_walks", walks_needed(settings)) if nearest_only else ("facility_walks", Search())
     routed = routing_fingerprint(inputs, delivered, search)

@@ -1,6 +1,7 @@
 """Walks from census blocks to facilities over the street and path network."""
 
 import warnings
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +86,12 @@ def stored_origins(inputs: Inputs, out_dir: str) -> DataFrame:
     return stage(inputs.spark, f"{out_dir}/block_origins", state, snapped)
 
 
+def while_storing_network(inputs: Inputs, out_dir: str, step: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``step``. The network and the blocks' places on it are stored meanwhile."""
+    stages = (partial(stored, inputs, out_dir) for stored in (stored_network, stored_origins))
+    return side_by_side(inputs.spark, step, *stages)[0]
+
+
 def on_stored_network(inputs: Inputs, destinations: DataFrame, out_dir: str) -> list:
     """Like ``on_network`` for all blocks, but only the destinations are placed anew in each run into ``out_dir``."""
     inputs.check(*ROUTING_TABLES)

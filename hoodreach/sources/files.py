@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 # Spark does not read files whose names start so.
 _HIDDEN = ("_", ".")
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_TASKS_PER_CORE = 2
+
+_listing_lock = threading.Lock()
+
 
 def _hadoop_class(spark: SparkSession, name: str):
     return getattr(spark.sparkContext._jvm, f"org.apache.hadoop.fs.{name}")
@@ -54,6 +60,22 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
+def binary_files(spark: SparkSession, paths: list[str], **options: str) -> DataFrame:
+    """All files at or under the paths, as Spark's ``binaryFile`` table, listed and read in a few tasks per core.
+
+    By default Spark starts a task for each folder and then one for every 32 files, however small they are.
+    """
+    n_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, **options)
+    with _listing_lock:
+        before = spark.conf.get(_LISTING_TASKS)
+        spark.conf.set(_LISTING_TASKS, min(n_tasks, int(before)))
+        try:
+            return reader.load(paths).coalesce(n_tasks)
+        finally:
+            spark.conf.set(_LISTING_TASKS, before)
+
+
 def listing_of(table: DataFrame) -> DataFrame:
     """The ``path`` of every file that Spark has listed for a table, the empty ones that it never reads included."""
     spark = table.sparkSession

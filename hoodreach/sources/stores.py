@@ -72,7 +72,7 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def fingerprint(spark: SparkSession, paths: Sequence[str], *parameters: object) -> str:
     """A token that changes when a file under ``paths`` or a parameter does. No file is opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    listing = files.binary_files(spark, list(paths))
     marks = listing.selectExpr("xxhash64(path, length, modificationTime) AS mark")
     marks = marks.union(files.listing_of(listing).selectExpr("xxhash64(path)"))
     state = marks.selectExpr("count(*)", "bit_xor(mark)").first()

@@ -46,8 +46,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Spark's reader passes over files without bytes. They come with a null ``xlsx``, so that they get reported.
     """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
-    found, path = reader.load(str(folder)), F.regexp_replace("path", _SCHEME, "/").alias("path")
+    found = files.binary_files(spark, [str(folder)], pathGlobFilter="*.[xX][lL][sS][xX]")
+    path = F.regexp_replace("path", _SCHEME, "/").alias("path")
     filled = found.select(path, "modificationTime", "content")
     empty = files.listing_of(found).select(path).join(filled, "path", "anti")
 
