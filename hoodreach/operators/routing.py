@@ -8,7 +8,8 @@ tasks finished and are not shuffled at all.
 Where a component had to be cut, its pieces are searched twice: from their own destinations out to
 their gates, and from the gates' final costs in to the origins. In between, costs travel on the
 overlay alone. Its pieces, each of which spans several of the network's, exchange the costs at their
-own gates until none improves, and an exchange reads only the zones that have news.
+own gates until none improves, and an exchange reads only the zones that have news. A search whose
+walks are short can do without the overlay, and have the network's own pieces exchange their costs.
 """
 
 import math
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from hoodreach.operators.network import EDGES_PER_PIECE, PIECE, Network
 from hoodreach.operators.ordering import top_per_group
-from hoodreach.operators.overlay import overlay_of
+from hoodreach.operators.overlay import PIECES_PER_GROUP, overlay_of
 from hoodreach.operators.relaxation import search_pieces
 from hoodreach.operators.skew import skew_join, with_group_totals
 from hoodreach.sources.scratch import ZonedTable, checkpoint, observed, release, scratch_table
@@ -51,6 +52,8 @@ class Search:
         max_exchanges: How often pieces may exchange costs before the search fails.
         destinations_per_task: The size of a batch of destinations.
         origins_per_task: The size of a batch of origins.
+        use_overlay: Whether costs cross pieces on the overlay. It saves exchanges on long walks, but building
+            it takes a search from every gate, which is far more than finding the nearest few destinations.
     """
 
     cost: str = "length_m"
@@ -61,6 +64,7 @@ class Search:
     max_exchanges: int = 10_000
     destinations_per_task: int = 256
     origins_per_task: int = 32_768
+    use_overlay: bool = True
 
     def __post_init__(self) -> None:
         if isinstance(self.k, Mapping) != bool(self.per):
@@ -153,14 +157,14 @@ def _zoned_gates(network: Network, n_zones: int) -> DataFrame:
     return gates.withColumns({name: F.pmod(F.xxhash64("_component", chunk), n_zones) for name, chunk in zones.items()})
 
 
-def _exchange_until_settled(network: Network, seeds: DataFrame, search: Search) -> DataFrame:
+def _exchange_until_settled(network: Network, seeds: DataFrame, search: Search, edges_per_zone: int) -> DataFrame:
     """The final cost from every gate to every destination that matters there.
 
     An exchange costs what it changes. It reads the edges of only the zones that have news, and the gates
     and known costs of only the zones around those. It appends only the costs that improved, and hands
     them only to the pieces other than the one that found them.
     """
-    spark, n_zones = seeds.sparkSession, min(math.ceil(network.n_edges / _EDGES_PER_ZONE), _MOST_ZONES)
+    spark, n_zones = seeds.sparkSession, min(math.ceil(network.n_edges / edges_per_zone), _MOST_ZONES)
     gates = scratch_table(_zoned_gates(network, n_zones))
     # At most _MOST_ZONES lists of as many numbers.
     zones_around = dict(gates.groupBy("_zone").agg(F.collect_set("_home_zone")).collect())
@@ -193,7 +197,9 @@ def _exchange_until_settled(network: Network, seeds: DataFrame, search: Search)
 
 
 def _settle_gates(network: Network, seeds: DataFrame, search: Search) -> DataFrame:
-    """The final cost from every gate to every destination that matters there, by way of the overlay."""
+    """The final cost from every gate to every destination that matters there, on the overlay if it is used."""
+    if not search.use_overlay:
+        return _exchange_until_settled(network, seeds, search, PIECES_PER_GROUP * _EDGES_PER_ZONE)
 
     def costs_at(level: Network, gates: DataFrame, through: DataFrame) -> DataFrame:
         found = _search_everywhere(level, gates.selectExpr(*PIECE, "node_id", "node_id AS _at"), through, search)
@@ -201,7 +207,9 @@ def _settle_gates(network: Network, seeds: DataFrame, search: Search) -> DataFra
 
     gates, overlay = network.members.where("_gate"), overlay_of(network, search.cost, search.tiebreak)
     within_pieces = costs_at(network, gates, seeds)
-    across = _exchange_until_settled(overlay, within_pieces, search) if overlay.has_gates else within_pieces.limit(0)
+    across = within_pieces.limit(0)
+    if overlay.has_gates:
+        across = _exchange_until_settled(overlay, within_pieces, search, _EDGES_PER_ZONE)
     at_home = _in_pieces(gates.where("_home").select("node_id"), overlay.members.where("_home"))
     settled = costs_at(overlay, at_home, within_pieces.unionByName(across))
     release(within_pieces, across)

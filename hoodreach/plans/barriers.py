@@ -17,7 +17,7 @@ from hoodreach.sources.scratch import output_folder
 
 def _mean_walks(network: Network, blocks: DataFrame, facilities: DataFrame, ks: Sequence[int], name: str) -> DataFrame:
     """``dbuid`` and, as the array ``name``, its mean metres to the nearest k for each k; null if fewer are in reach."""
-    walks = shortest_walks(network, blocks, facilities, "mh_id", Search(k=max(ks)))
+    walks = shortest_walks(network, blocks, facilities, "mh_id", Search(k=max(ks), use_overlay=bool(network.overlays)))
     means = (F.expr(f"IF(count(*) >= {k}, avg(length_m) FILTER (WHERE nearness <= {k}), NULL)") for k in ks)
     return walks.groupBy("dbuid").agg(F.array(*means).alias(name))
 

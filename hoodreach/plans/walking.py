@@ -61,13 +61,14 @@ def stored_network(inputs: Inputs, out_dir: str, all_open: bool = False) -> Netw
     """The network in its pieces, with its overlay, built only if ``out_dir`` lacks it for these nodes and edges.
 
     It is kept as ``walk_network``. With ``all_open`` every segment counts as walkable, and it is ``open_network``.
+    That one is searched for the nearest few destinations only, so it is stored without an overlay.
     """
     path = f"{out_dir}/{'open_network' if all_open else 'walk_network'}"
 
     def write(unfinished: str) -> None:
         edges = inputs["walk_edges"].withColumn("walkable", F.lit(True) if all_open else F.col("walkable"))
         network = build_network(edges, inputs["walk_nodes"], EDGES_PER_PIECE)
-        if network.has_gates:
+        if network.has_gates and not all_open:
             overlay_of(network)
         network.write(unfinished)
 

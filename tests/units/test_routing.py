@@ -150,6 +150,19 @@ def test_nearest_few_per_kind(network, ends):
     assert_same_rows(result.select("kind", "dbuid", "length_m", "mh_id", "time_s", "nearness"), expected)
 
 
+def nearest_walks(k):
+    found = defaultdict(list)
+    for dbuid, mh_id, metres, seconds in sorted(all_walks(), key=lambda walk: (walk[2], walk[1])):
+        found[dbuid].append((dbuid, mh_id, metres, seconds, len(found[dbuid]) + 1))
+    return [walk for walks in found.values() for walk in walks[:k]]
+
+
+def test_the_nearest_few_are_found_across_pieces_without_an_overlay(spark, ends):
+    network = build_network(*frames(spark), edges_per_piece=70)
+    assert_same_rows(shortest_walks(network, *ends, "mh_id", Search(k=4, use_overlay=False)), nearest_walks(4))
+    assert network.has_gates and not network.overlays
+
+
 def test_routes_never_circle(network, ends):
     routes = rows_of(nearest_routes(network, *ends, "mh_id").select("dbuid", "length_m", "mh_id", "route"))
     nearest = {w[0]: (w[2], w[1]) for w in sorted(all_walks(), key=lambda w: (w[2], w[1]), reverse=True)}
