@@ -100,14 +100,18 @@ def distances_and_coverage(
     seconds: int | None,
     by: Sequence[str] = (),
     pairs_are_unique: bool = False,
+    pairs_are_ranked: bool = False,
 ) -> DataFrame:
     """The means of ``weighted_distances`` and, given ``seconds``, the ``covered_pop``, from one pass over ``walks``.
 
     With ``pairs_are_unique`` the caller vouches for one complete row per block and facility, as this library's
     routing gives. Each block's nearest are then picked as they stream by, and the rest are never sorted.
+    With ``pairs_are_ranked`` they also bring their ``nearness`` within block and ``by``, so the means need no sort.
     """
     if seconds is None:
-        if pairs_are_unique:
+        if pairs_are_ranked:
+            ranked = walks
+        elif pairs_are_unique:
             near = trim_to_least(walks, ["dbuid", *by], "distance_m", max(ks))
             ranked = top_per_group(near, ["dbuid", *by], ["distance_m"], max(ks), place="nearness")
         else:

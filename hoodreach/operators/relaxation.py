@@ -1,6 +1,6 @@
 """The in-task step of routing: least costs over one bounded piece of the network.
 
-``routing`` decides what each task gets. Here the edges of the piece are relaxed (Bellman, 1958) for
+``routing`` decides what each task gets. Here the edges of the piece are relaxed for
 many destinations at once, as array operations on a matrix of nodes by destinations.
 """
 
@@ -8,16 +8,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # These bound a task's memory: the width of its matrix, the rows of it output at once, and the edges relaxed at once.
 _COLUMNS = 512
 _ORIGINS = 2048
 _OFFERS = 2**19
 
+# How far costs spread in one step, in edges of middling cost.
+_EDGES_PER_STRIDE = 2
+
 
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
-    return values[np.diff(values, prepend=-1) != 0]
+    is_new = np.ones(len(values), bool)
+    is_new[1:] = values[1:] != values[:-1]
+    return values[is_new]
 
 
 def _longest_walk(dst: np.ndarray, cost: np.ndarray) -> int:
@@ -29,8 +35,9 @@ class _Sweep:
     """Spreads costs backwards over edges between nodes numbered from 0.
 
     Cost and tie-break are packed as ``cost * unit + tiebreak``, so that one comparison orders by
-    both. A cost above its node's ``ceiling`` goes no further. With ``k``, the ceiling sinks to the
-    node's k-th least cost: a destination outranked there is outranked on every walk through it.
+    both. The cheapest costs spread first, a ``stride`` at a time (Meyer and Sanders, "Delta-stepping", 2003),
+    so few have to be corrected. A cost above its node's ``ceiling`` goes no further. With ``k``, the ceiling
+    sinks once k destinations have passed the node: one outranked there is outranked on every walk through it.
     """
 
     def __init__(self, n_nodes: int, edges: list, seed_costs: list, k: int | None, limit: int | None) -> None:
@@ -41,18 +48,13 @@ class _Sweep:
         self.integer = np.int64 if self.unreached < 2**62 else object
         too_dear = self.unreached if limit is None else min(self.unreached, (limit + 1) * self.unit)
         self.ceiling = np.full(n_nodes, too_dear - 1, self.integer)
-        self.least_so_far = np.full((n_nodes, self.k), self.unreached, self.integer)
+        self.stride = int(_EDGES_PER_STRIDE * np.median(cost)) + 1 if cost.size else 1
         self.first_edge = np.searchsorted(dst, np.arange(n_nodes + 1))
         self.step, self.weight = src - dst, self.packed(cost, tiebreak)
 
     def packed(self, cost: np.ndarray, tiebreak: np.ndarray) -> np.ndarray:
         return cost.astype(self.integer) * self.unit + tiebreak
 
-    def _lower_ceilings(self, best: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        least = np.partition(np.hstack([self.least_so_far[nodes], best[nodes]]), self.k - 1)[:, : self.k]
-        self.ceiling[nodes] = np.minimum(self.ceiling[nodes], (least[:, -1] // self.unit + 1) * self.unit - 1)
-        return least
-
     def _relax(self, best: np.ndarray, slots: np.ndarray, fan: np.ndarray) -> np.ndarray:
         """Offer the costs in these slots over ``fan`` edges each, and give the slots that improve."""
         costs, width = best.reshape(-1), best.shape[1]
@@ -60,30 +62,47 @@ class _Sweep:
         slot, offer = np.repeat(slots, fan) + self.step[edge] * width, np.repeat(costs[slots], fan) + self.weight[edge]
         better = np.flatnonzero(offer < costs[slot])
         np.minimum.at(costs, slot[better], offer[better])
-        return _distinct(slot[better])
+        return slot[better]
+
+    def settle(self, node: np.ndarray, column: np.ndarray, cost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The matrix of costs through the given seeds, and that of the ones that passed their node.
 
-    def settle(self, node: np.ndarray, column: np.ndarray, cost: np.ndarray) -> np.ndarray:
-        """The matrix of least costs through the given seeds; exact wherever it is within the ceiling."""
+        All that are within the limit and among their node's k least have passed, and are exact.
+        """
         n_nodes, width = len(self.ceiling), int(column.max()) + 1
         best = np.full((n_nodes, width), self.unreached, self.integer)
         costs, degree = best.reshape(-1), np.diff(self.first_edge)
         np.minimum.at(costs, node * width + column, cost)
-        frontier, news = _distinct(node * width + column), np.zeros(n_nodes, int)
-        while frontier.size:
-            node = frontier // width
+        waiting, n_passed = _distinct(node * width + column), np.zeros(n_nodes, int)
+        has_passed = np.zeros(costs.size, bool)
+        while waiting.size:
+            cost = costs[waiting]
+            reach = min((int(cost.min()) // self.unit + self.stride) * self.unit, self.unreached) - 1
+            is_due, goes_on = cost <= reach, cost <= self.ceiling[waiting // width]
+            due, waiting = waiting[is_due & goes_on], waiting[goes_on & ~is_due]
+            node = due // width
             if self.k:
-                # Ranking a node's row is dear, so it waits until k costs there have changed.
-                news += np.bincount(node, minlength=n_nodes)
-                due = np.flatnonzero(news >= self.k)
-                self._lower_ceilings(best, due)
-                news[due] = 0
-            fan = np.where(costs[frontier] <= self.ceiling[node], degree[node], 0)
-            cuts = np.searchsorted(np.cumsum(fan), np.arange(_OFFERS, fan.sum(), _OFFERS))
-            improved = [self._relax(best, *part) for part in zip(np.split(frontier, cuts), np.split(fan, cuts))]
-            frontier = _distinct(np.concatenate(improved)) if cuts.size else improved[0]
-        if self.k:
-            self.least_so_far = self._lower_ceilings(best, np.arange(n_nodes))
-        return best
+                np.add.at(n_passed, node[~has_passed[due]], 1)
+                full = node[n_passed[node] >= self.k]
+                self.ceiling[full] = np.minimum(self.ceiling[full], reach)
+            has_passed[due], fan = True, degree[node]
+            parts = [(due, fan)]
+            if fan.sum() > _OFFERS:
+                cuts = np.searchsorted(np.cumsum(fan), np.arange(_OFFERS, fan.sum(), _OFFERS))
+                parts = zip(np.split(due, cuts), np.split(fan, cuts))
+            waiting = _distinct(np.concatenate([waiting, *(self._relax(best, *part) for part in parts)]))
+        return best, has_passed.reshape(best.shape)
+
+
+def _nearest(walks: np.ndarray, id_order: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of columns of origin, destination, cost and tie-break: each origin's k cheapest, and their places from 1."""
+    # NumPy sorts the narrowest integers in linear time.
+    keys = id_order[walks[1]], walks[2], walks[0]
+    order = np.lexsort([key.astype(np.min_scalar_type(key.max(initial=0))) for key in keys])
+    origin = walks[0, order]
+    n_walks = np.bincount(origin)
+    place = np.arange(1, len(origin) + 1) - (np.cumsum(n_walks) - n_walks)[origin]
+    return walks.take(order[place <= k], axis=1), place[place <= k].astype(np.int32)
 
 
 def _search_piece(
@@ -106,27 +125,38 @@ def _search_piece(
     else:
         seed_column, destination_column = destinations.indices.to_numpy(), np.arange(len(destinations.dictionary))
 
-    for turn in range(seed_column.max() // _COLUMNS + 1):
+    last_turn, nearest_so_far = seed_column.max() // _COLUMNS, {}
+    id_order = pc.rank(destinations.dictionary).to_numpy() if k else None
+    for turn in range(last_turn + 1):
         sown = seed_column // _COLUMNS == turn
-        best = sweep.settle(seed_node[sown], seed_column[sown] % _COLUMNS, seed_cost[sown])
+        best, has_passed = sweep.settle(seed_node[sown], seed_column[sown] % _COLUMNS, seed_cost[sown])
         served = np.flatnonzero(destination_column // _COLUMNS == turn)
         for start in range(0, len(origin_node), _ORIGINS):
-            at = origin_node[start : start + _ORIGINS]
-            costs = best[at][:, destination_column[served] % _COLUMNS]
-            origin, destination = np.nonzero(costs <= sweep.ceiling[at, None])
-            packed = costs[origin, destination]
+            at, columns = origin_node[start : start + _ORIGINS], destination_column[served] % _COLUMNS
+            origin, destination = np.divmod(np.flatnonzero(has_passed[at].take(columns, axis=1)), len(columns))
+            packed = best.take(at[origin] * best.shape[1] + columns[destination])
+            totals = (part.astype(np.int64, copy=False) for part in (packed // sweep.unit, packed % sweep.unit))
+            walks = [origin + start, served[destination], *totals]
+            if k:
+                walks = np.hstack([nearest_so_far.pop(start), walks]) if turn else np.array(walks)
+                nearest_so_far[start], nearness = _nearest(walks, id_order, k)
+                if turn < last_turn:
+                    continue
+                walks = [*nearest_so_far[start], nearness]
             yield [
-                *(column.take(origin + start) for column in origin_columns),
-                destinations.dictionary.take(served[destination]),
-                pa.array(packed // sweep.unit, pa.int64()),
-                pa.array(packed % sweep.unit, pa.int64()),
+                *(column.take(walks[0]) for column in origin_columns),
+                destinations.dictionary.take(walks[1]),
+                *map(pa.array, walks[2:]),
             ]
 
 
 def search_pieces(
     batches: Iterator[pa.RecordBatch], names: list[str], k_of: dict[str, int], limit: int | None
 ) -> Iterator[pa.RecordBatch]:
-    """Turn rows of ``layer``, ``edges``, ``seeds`` and ``origins`` into a row per origin and destination reached."""
+    """Turn rows of ``layer``, ``edges``, ``seeds`` and ``origins`` into a row per origin and destination reached.
+
+    A layer with a ``k`` gives only each origin's k cheapest, ties going to the lowest id, and adds their places.
+    """
     for batch in batches:
         for layer, *lists in zip(*batch.columns):
             for columns in _search_piece(*(items.values for items in lists), k_of.get(layer.as_py()), limit):
@@ -143,7 +173,8 @@ def _shortcuts(edges: list[np.ndarray], gates: np.ndarray) -> list[np.ndarray]:
     least = np.empty((len(entries), len(gates)), sweep.integer)
     for start in range(0, len(entries), _COLUMNS):
         some = gates[entries[start : start + _COLUMNS]]
-        least[start : start + _COLUMNS] = sweep.settle(some, np.arange(len(some)), np.zeros_like(some))[gates].T
+        best, _ = sweep.settle(some, np.arange(len(some)), np.zeros_like(some))
+        least[start : start + _COLUMNS] = best[gates].T
 
     is_needed = (least < sweep.unreached) & (gates[entries, None] != gates)
     # Walks that cost nothing all stay: they could otherwise each make way for another, in a circle.

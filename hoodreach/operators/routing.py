@@ -130,6 +130,9 @@ def _search_locally(workplaces: DataFrame, seeds: DataFrame, search: Search, n_t
     carried = workplaces.schema["origins"].dataType.elementType.fields[1:]
     schema = StructType([seeds.schema["_layer"], *carried, seeds.schema["_destination"]])
     schema.add("_cost", "long").add("_tiebreak", "long")
+    if search.most:
+        # One task has all the seeds of an origin's piece and layer, so its ranking is final.
+        schema.add("nearness", "integer")
     search_each = partial(search_pieces, names=schema.names, k_of=search.k_of, limit=search.limit)
     return (
         tasks.repartition(n_tasks, *PIECE, "_layer", "seeds_batch", "origins_batch")
@@ -223,9 +226,8 @@ def shortest_walks(
 
     Both sides are placed by ``node_id`` and are read more than once, so they should be cheap or
     checkpointed. The origins' other columns identify them and are carried along. The totals come
-    back under the names of the edge columns that were summed.
+    back under the names of the edge columns that were summed. With ``k``, ``nearness`` counts from 1.
     """
-    carried = [column for column in origins.columns if column != "node_id"]
     seeds = destinations.selectExpr(
         f"{search.per or repr('')} AS _layer",
         f"`{destination_key}` AS _destination",
@@ -239,10 +241,6 @@ def shortest_walks(
     if network.has_gates:
         seeds = seeds.unionByName(_settle_gates(network, seeds, search))
     walks = _search_everywhere(network, _in_pieces(origins, network.members.where("_home")), seeds, search)
-    if search.most:
-        walks = top_per_group(walks, [*carried, "_layer"], ["_cost", "_destination"], search.most, place="nearness")
-        k_of = F.create_map(*(F.lit(value) for item in search.k_of.items() for value in item)).cast("map<string,int>")
-        walks = walks.where(F.col("nearness") <= k_of[F.col("_layer")])
     walks = walks.withColumnRenamed("_layer", search.per) if search.per else walks.drop("_layer")
     names = {"_destination": destination_key, "_cost": search.cost, "_tiebreak": search.tiebreak}
     return walks.withColumnsRenamed(names)

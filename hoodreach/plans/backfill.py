@@ -16,7 +16,7 @@ from hoodreach.operators.skew import skew_join
 from hoodreach.plans.inputs import Inputs
 from hoodreach.plans.refresh import walks_needed
 from hoodreach.plans.report import GEOGRAPHY_TABLES, build_report, published_variables
-from hoodreach.plans.walking import ROUTING_TABLES, on_stored_network
+from hoodreach.plans.walking import ROUTING_TABLES, on_stored_network, while_storing_network
 from hoodreach.session import side_by_side
 from hoodreach.settings import DEFAULTS, Settings
 from hoodreach.sources.report_csv import write_report
@@ -76,9 +76,10 @@ def backfill_access_reports(
     if not dates:
         return store(no_rows(spark, _SERIES), path)
 
-    listings = _listings(inputs, dates)
+    listings = while_storing_network(inputs, out_dir, partial(_listings, inputs, dates))
     walks = _walks_by_date(inputs, listings, dates, out_dir).withColumnRenamed("length_m", "distance_m")
-    reports = build_report(inputs, _by_date(listings), walks, pairs_are_unique=True, dates=dates)
+    listed, ranked = _by_date(listings), "nearness" in walks.columns
+    reports = build_report(inputs, listed, walks, pairs_are_unique=True, dates=dates, pairs_are_ranked=ranked)
     before = F.lag("value").over(Window.partitionBy("variable", "hood_id").orderBy("report_date"))
     series = store(reports.withColumn("difference", round_half_even(F.col("value") - before)), path, ["report_date"])
     release(listings)

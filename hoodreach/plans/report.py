@@ -57,6 +57,7 @@ def _measure(
     settings: Settings,
     with_coverage: bool = True,
     pairs_are_unique: bool = False,
+    pairs_are_ranked: bool = False,
 ) -> DataFrame:
     """A column per indicator for the rows of ``frame``. Each input is split by the ``_by`` columns that it has."""
     counts = indicators.facility_counts(nearby, {COUNT: 0, "n_nearby": settings.buffer_m}, _by(nearby))
@@ -64,7 +65,9 @@ def _measure(
     columns = [F.zeroifnull(COUNT).alias(COUNT), indicators.per_residents("n_nearby", "total_pop").alias(RATE)]
     if ks or with_coverage:
         seconds = settings.walk_seconds if with_coverage else None
-        reach = indicators.distances_and_coverage(walks, residents, ks, seconds, _by(walks), pairs_are_unique)
+        reach = indicators.distances_and_coverage(
+            walks, residents, ks, seconds, _by(walks), pairs_are_unique, pairs_are_ranked
+        )
         table = table.join(reach, [*_by(walks), "area"], "left")
         columns += map(indicators.distance_name, ks)
     if with_coverage:
@@ -80,20 +83,21 @@ def _hood_indicators(
     with_coverage: bool = True,
     pairs_are_unique: bool = False,
     dates: Sequence[date] = (),
+    pairs_are_ranked: bool = False,
 ) -> DataFrame:
     """The rounded indicators by ``category`` and ``hood_id``, all categories and dates in one pass over the inputs."""
     settings, dated = inputs.settings, ["report_date"] if dates else []
     facilities = facilities.where(F.col("category").isin(settings.category_names))
     hoods = inputs.cover(inputs.city_hoods, "areas", settings.buffer_m)
     nearby = join_points(inputs.points(facilities, *dated, "mh_id", "category"), hoods)
-    walks = walks.select(*dated, "dbuid", "mh_id", "distance_m", "time_s")
+    walks = walks.select(*dated, "dbuid", "mh_id", "distance_m", "time_s", *(["nearness"] if pairs_are_ranked else []))
     if settings.own_category_walks:
         walks = walks.join(facilities.select(*dated, "mh_id", "category"), [*dated, "mh_id"])
     frame = inputs.per_category(inputs.report_populations)
     if dates:
         frame = reshape.for_each(frame, "report_date", dates)
     residents, ks = inputs.residents, settings.nearest
-    table = _measure(frame, nearby, walks, residents, ks, settings, with_coverage, pairs_are_unique)
+    table = _measure(frame, nearby, walks, residents, ks, settings, with_coverage, pairs_are_unique, pairs_are_ranked)
     return reshape.round_fractions(table).withColumnRenamed("area", "hood_id")
 
 
@@ -112,16 +116,23 @@ def _published(table: DataFrame, settings: Settings) -> DataFrame:
 
 
 def build_report(
-    inputs: Inputs, facilities: DataFrame, walks: DataFrame, pairs_are_unique: bool = False, dates: Sequence[date] = ()
+    inputs: Inputs,
+    facilities: DataFrame,
+    walks: DataFrame,
+    pairs_are_unique: bool = False,
+    dates: Sequence[date] = (),
+    pairs_are_ranked: bool = False,
 ) -> DataFrame:
     """``variable``, ``hood_id`` and ``value`` of the report.
 
     ``facilities`` has ``mh_id``, ``category``, ``lat`` and ``lon``; ``walks`` has ``dbuid``,
     ``mh_id``, ``distance_m`` and ``time_s``, from this library's routing, whose ``pairs_are_unique``,
     or from any other. Given ``dates``, both also have a ``report_date``, and each date gets its own report.
+    Walks from a search for the nearest few, whose ``pairs_are_ranked`` by ``nearness``, are not ranked again.
     """
     settings = inputs.settings
-    table = _hood_indicators(inputs, facilities, walks, publishes_coverage(settings), pairs_are_unique, dates)
+    with_coverage = publishes_coverage(settings)
+    table = _hood_indicators(inputs, facilities, walks, with_coverage, pairs_are_unique, dates, pairs_are_ranked)
     report = _published(table, settings)
     return reshape.mask_values(report, settings.masked_pattern, settings.masked_hoods).select(*report.columns)
 

@@ -4,6 +4,7 @@ from collections import defaultdict
 from dataclasses import replace
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
 from hoodreach.operators import overlay, relaxation, routing
@@ -14,7 +15,7 @@ from hoodreach.sources import files
 from hoodreach.sources.scratch import ZonedTable
 from hoodreach.sources.tables import declared_schema
 from tests.support import graphs
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, final_plan, rows_of
 
 SIDE = 8
 ISOLATED, UNLISTED = 900, 901
@@ -163,6 +164,21 @@ def test_the_nearest_few_are_found_across_pieces_without_an_overlay(spark, ends)
     assert network.has_gates and not network.overlays
 
 
+def test_the_nearest_few_leave_their_tasks_ranked(network, ends):
+    walks = shortest_walks(network, *ends, "mh_id", replace(SMALL_BATCHES, k=4))
+    assert not re.search("Exchange|Sort|Window", final_plan(walks).split("MapInArrow")[0])
+    assert_same_rows(walks, nearest_walks(4))
+
+
+@pytest.mark.parametrize("k", [1, 4, 20])
+def test_a_task_ranks_more_destinations_than_its_matrix_has_columns(k):
+    seeds = [(mh_id, node, 0, 0) for mh_id, node, _ in reversed(DESTINATIONS)]
+    tables = (EDGES, seeds, [origin[::-1] for origin in ORIGINS])
+    piece = (pa.array([dict(zip("abcd", row)) for row in rows]) for rows in tables)
+    found = ([column.to_pylist() for column in columns] for columns in relaxation._search_piece(*piece, k, None))
+    assert_same_rows([row for columns in found for row in zip(*columns)], nearest_walks(k))
+
+
 def test_routes_never_circle(network, ends):
     routes = rows_of(nearest_routes(network, *ends, "mh_id").select("dbuid", "length_m", "mh_id", "route"))
     nearest = {w[0]: (w[2], w[1]) for w in sorted(all_walks(), key=lambda w: (w[2], w[1]), reverse=True)}
