@@ -1,5 +1,6 @@
 """The input tables of one folder, and the views of them that many jobs share."""
 
+import threading
 from collections.abc import Sequence
 from functools import cached_property, partial
 
@@ -31,6 +32,8 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
         self.spark, self.data_dir, self.settings = spark, str(data_dir).rstrip("/"), settings
         self._tables: dict[str, DataFrame] = {}
+        self._city_cover: Cover | None = None
+        self._cover_lock = threading.Lock()
 
     def __getitem__(self, name: str) -> DataFrame:
         self.check(name)
@@ -92,6 +95,14 @@ class Inputs:
         """Neighbourhoods made ready for ``join_points``."""
         return cover_edges(boundary_edges(self.spread("hoods", hoods), [key], self.settings.plane), [key], radius_m)
 
+    @property
+    def city_cover(self) -> Cover:
+        """The city's neighbourhoods with their buffer, by ``areas``. First use runs that work, once for all threads."""
+        with self._cover_lock:
+            if self._city_cover is None:
+                self._city_cover = self.cover(self.city_hoods, "areas", self.settings.buffer_m)
+            return self._city_cover
+
     @cached_property
     def city_outline(self) -> DataFrame:
         """The edges that bound the city. First use runs that work."""

@@ -19,9 +19,10 @@ from hoodreach.plans.walking import (
     walks_to,
     while_storing_network,
 )
+from hoodreach.session import side_by_side
 from hoodreach.settings import DEFAULTS, Settings
 from hoodreach.sources.report_csv import write_report
-from hoodreach.sources.scratch import output_folder
+from hoodreach.sources.scratch import output_folder, scratch_table
 from hoodreach.sources.stores import stage
 
 
@@ -112,8 +113,12 @@ def report_changes(
 
     Nothing is published, but the stages are stored, so a refresh into the same ``out_dir`` reuses them.
     """
-    inputs = Inputs(spark, data_dir, settings)
-    after = _staged_report(inputs, output_folder(spark, out_dir)).withColumnRenamed("value", "after")
-    before = build_report(inputs, inputs.reported, inputs["router_results"]).withColumnRenamed("value", "before")
+    inputs, out_dir = Inputs(spark, data_dir, settings), output_folder(spark, out_dir)
+    after, before = side_by_side(
+        spark,
+        lambda: _staged_report(inputs, out_dir),
+        lambda: scratch_table(build_report(inputs, inputs.reported, inputs["router_results"])),
+    )
+    before, after = before.withColumnRenamed("value", "before"), after.withColumnRenamed("value", "after")
     changed = before.join(after, ["variable", "hood_id"]).where("NOT before <=> after")
     return changed.withColumn("difference", round_half_even(F.expr("after - before")))

@@ -88,8 +88,7 @@ def _hood_indicators(
     """The rounded indicators by ``category`` and ``hood_id``, all categories and dates in one pass over the inputs."""
     settings, dated = inputs.settings, ["report_date"] if dates else []
     facilities = facilities.where(F.col("category").isin(settings.category_names))
-    hoods = inputs.cover(inputs.city_hoods, "areas", settings.buffer_m)
-    nearby = join_points(inputs.points(facilities, *dated, "mh_id", "category"), hoods)
+    nearby = join_points(inputs.points(facilities, *dated, "mh_id", "category"), inputs.city_cover)
     walks = walks.select(*dated, "dbuid", "mh_id", "distance_m", "time_s", *(["nearness"] if pairs_are_ranked else []))
     if settings.own_category_walks:
         walks = walks.join(facilities.select(*dated, "mh_id", "category"), [*dated, "mh_id"])
