@@ -13,7 +13,7 @@ walks are short can do without the overlay, and have the network's own pieces ex
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -25,6 +25,7 @@ from hoodreach.operators.network import EDGES_PER_PIECE, PIECE, Network
 from hoodreach.operators.ordering import top_per_group
 from hoodreach.operators.overlay import PIECES_PER_GROUP, overlay_of
 from hoodreach.operators.relaxation import search_pieces
+from hoodreach.operators.sieve import narrowed
 from hoodreach.operators.skew import skew_join, with_group_totals
 from hoodreach.sources.scratch import ZonedTable, checkpoint, observed, release, scratch_table
 
@@ -219,15 +220,8 @@ def _settle_gates(network: Network, seeds: DataFrame, search: Search) -> DataFra
     return settled
 
 
-def shortest_walks(
-    network: Network, origins: DataFrame, destinations: DataFrame, destination_key: str, search: Search = Search()
-) -> DataFrame:
-    """One row per origin and destination that it can reach, subject to ``search``.
-
-    Both sides are placed by ``node_id`` and are read more than once, so they should be cheap or
-    checkpointed. The origins' other columns identify them and are carried along. The totals come
-    back under the names of the edge columns that were summed. With ``k``, ``nearness`` counts from 1.
-    """
+def _seeds(network: Network, destinations: DataFrame, destination_key: str, search: Search) -> DataFrame:
+    """The destinations at their own nodes, and their final costs at the gates."""
     seeds = destinations.selectExpr(
         f"{search.per or repr('')} AS _layer",
         f"`{destination_key}` AS _destination",
@@ -240,12 +234,52 @@ def shortest_walks(
         seeds = top_per_group(wanted, ["_layer", "node_id"], ["_destination"], search.most)
     if network.has_gates:
         seeds = seeds.unionByName(_settle_gates(network, seeds, search))
-    walks = _search_everywhere(network, _in_pieces(origins, network.members.where("_home")), seeds, search)
+    return seeds
+
+
+def _named(walks: DataFrame, destination_key: str, search: Search) -> DataFrame:
     walks = walks.withColumnRenamed("_layer", search.per) if search.per else walks.drop("_layer")
     names = {"_destination": destination_key, "_cost": search.cost, "_tiebreak": search.tiebreak}
     return walks.withColumnsRenamed(names)
 
 
+def shortest_walks(
+    network: Network, origins: DataFrame, destinations: DataFrame, destination_key: str, search: Search = Search()
+) -> DataFrame:
+    """One row per origin and destination that it can reach, subject to ``search``.
+
+    Both sides are placed by ``node_id`` and are read more than once, so they should be cheap or
+    checkpointed. The origins' other columns identify them and are carried along. The totals come
+    back under the names of the edge columns that were summed. With ``k``, ``nearness`` counts from 1.
+    """
+    seeds = _seeds(network, destinations, destination_key, search)
+    walks = _search_everywhere(network, _in_pieces(origins, network.members.where("_home")), seeds, search)
+    return _named(walks, destination_key, search)
+
+
+def shortest_walks_in_parts(
+    network: Network,
+    origins: DataFrame,
+    destinations: DataFrame,
+    destination_key: str,
+    parts: Iterable[str],
+    search: Search = Search(),
+) -> Iterator[DataFrame]:
+    """``shortest_walks`` for the origins that meet each condition of ``parts``. Use each before taking the next.
+
+    Both sides are placed in their pieces once, and the gates are settled once. A part then shuffles the edges
+    and seeds of only the pieces that its origins lie in.
+    """
+    seeds = scratch_table(_in_pieces(_seeds(network, destinations, destination_key, search), network.members))
+    placed = scratch_table(_in_pieces(origins, network.members.where("_home")))
+    for part in parts:
+        some = placed.where(part)
+        workplaces = _workplaces(replace(network, edges=narrowed(network.edges, some, PIECE)), some, search)
+        walks = _search_locally(workplaces, narrowed(seeds, some, PIECE), search, network.n_tasks())
+        yield _named(walks, destination_key, search)
+    release(seeds, placed)
+
+
 def _follow(steps: DataFrame, most_steps: int) -> DataFrame:
     """Turn each node's ``_next`` node into its whole ``route``, tripling the known stretch each pass."""
     routes, stretch = scratch_table(steps.selectExpr("node_id", "array(node_id) AS route", "_next")), 1

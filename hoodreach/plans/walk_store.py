@@ -9,7 +9,7 @@ from hoodreach.operators import deliveries
 from hoodreach.operators.geocoding import geocode
 from hoodreach.operators.network import Network
 from hoodreach.operators.ordering import number_rows
-from hoodreach.operators.routing import shortest_walks
+from hoodreach.operators.routing import shortest_walks, shortest_walks_in_parts
 from hoodreach.plans.inputs import Inputs
 from hoodreach.plans.walking import on_stored_network, routing_fingerprint
 from hoodreach.settings import DEFAULTS, Settings
@@ -78,8 +78,8 @@ def resumable_walk_distances(
     A rerun into the same ``out_dir`` routes only the tranches that are not recorded as finished, on the
     network that it stored there. Changed inputs get a folder of their own and are never mixed with old ones.
 
-    A stop loses at most the ``tranches_at_once`` that share a Spark job. Each job reads the whole
-    network, so by default there are few jobs, each large enough to keep all cores busy.
+    A stop loses at most the ``tranches_at_once`` that share a Spark job. Each job scans the whole network
+    for the pieces that its blocks lie in, so by default there are few jobs, each large enough to keep all cores busy.
     """
     if tranche_size < 1 or (tranches_at_once is not None and tranches_at_once < 1):
         raise ValueError("tranche_size and tranches_at_once must be at least 1")
@@ -93,12 +93,11 @@ def resumable_walk_distances(
     first, last = pending.selectExpr("min(tranche)", "max(tranche)").first()
     if first is not None:
         network, origins, facilities = on_stored_network(inputs, inputs.pins, out_dir)
-        origins = checkpoint(origins.join(pending, "dbuid"))
         cores = spark.sparkContext.defaultParallelism
         at_once = tranches_at_once or max(_TRANCHES_PER_CORE * cores, math.ceil(last / _MOST_JOBS))
-        for start in range(first, last + 1, at_once):
-            span = f"tranche >= {start} AND tranche < {start + at_once}"
-            walks = shortest_walks(network, origins.where(span), facilities, "mh_id")
+        spans = [f"tranche >= {start} AND tranche < {start + at_once}" for start in range(first, last + 1, at_once)]
+        routed = shortest_walks_in_parts(network, origins.join(pending, "dbuid"), facilities, "mh_id", spans)
+        for span, walks in zip(spans, routed, strict=True):
             tranches.add(pending.where(span), walks.withColumnRenamed("length_m", "distance_m"), span)
     return tranches.finished()
 

@@ -179,6 +179,21 @@ def test_a_task_ranks_more_destinations_than_its_matrix_has_columns(k):
     assert_same_rows([row for columns in found for row in zip(*columns)], nearest_walks(k))
 
 
+def test_parts_settle_the_gates_once_and_take_only_their_own_pieces(network, ends, monkeypatch):
+    settle, gather, settled, n_edges = routing._settle_gates, routing._workplaces, [], []
+
+    def counted(part, origins, search):
+        if "dbuid" in origins.columns:
+            n_edges.append(part.edges.count())
+        return gather(part, origins, search)
+
+    monkeypatch.setattr(routing, "_workplaces", counted)
+    monkeypatch.setattr(routing, "_settle_gates", lambda *given: settled.append(1) or settle(*given))
+    parts = routing.shortest_walks_in_parts(network, *ends, "mh_id", ["node_id >= 800", "node_id < 800"])
+    assert_same_rows([walk for walks in parts for walk in rows_of(walks)], all_walks())
+    assert n_edges == [1, network.n_edges - 1] and len(settled) == network.has_gates
+
+
 def test_routes_never_circle(network, ends):
     routes = rows_of(nearest_routes(network, *ends, "mh_id").select("dbuid", "length_m", "mh_id", "route"))
     nearest = {w[0]: (w[2], w[1]) for w in sorted(all_walks(), key=lambda w: (w[2], w[1]), reverse=True)}
