@@ -1,10 +1,14 @@
 """Keeping work evenly spread over tasks, even when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# About how many narrow rows a task is given to sort: some tens of megabytes.
+SORTED_ROWS_PER_TASK = 500_000
+
 
 def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can always split over many tasks.
@@ -28,6 +32,18 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return skew_join(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
+def before_sort(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows out for a window over the keys, in as many tasks as keeps each one's sort small. This counts them.
+
+    Otherwise Spark sorts each whole input split to trim its groups, which gains nothing where a key has
+    few rows, and then sorts again in a number of tasks that does not grow with the rows.
+    """
+    n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    if n_rows <= SORTED_ROWS_PER_TASK:
+        return rows
+    return rows.repartition(cores * math.ceil(n_rows / (cores * SORTED_ROWS_PER_TASK)), *keys)
+
+
 def before_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores before a step that turns each into hundreds.
 

@@ -10,6 +10,7 @@ from hoodreach.functions.segments import length
 from hoodreach.functions.times import utc_day, utc_midnight
 from hoodreach.operators.indicators import least_distances
 from hoodreach.operators.models import fit_circuity, predict_distance
+from hoodreach.operators.skew import before_sort
 from hoodreach.plans.inputs import AREA_OF_BLOCK, SHARED_VIEWS_SQL, Inputs
 from hoodreach.session import side_by_side
 from hoodreach.settings import CITY_ID, DEFAULTS, Settings
@@ -96,7 +97,8 @@ def merge_answers(log: TableLog, answers: DataFrame) -> None:
     """Insert new pairs and update rerouted ones in one commit. Merges may repeat and come in any order."""
     answers = answers.dropna(subset=CURRENT_ANSWERS.key)
     order = f"PARTITION BY dbuid, mh_id ORDER BY {', '.join(CURRENT_ANSWERS.prefer)}"
-    latest = answers.withColumn("place", F.expr(f"row_number() OVER ({order})")).where("place = 1")
+    dealt = before_sort(answers, CURRENT_ANSWERS.key)
+    latest = dealt.withColumn("place", F.expr(f"row_number() OVER ({order})")).where("place = 1")
     version = log.next_version()
     side_by_side(
         answers.sparkSession,

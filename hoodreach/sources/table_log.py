@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hoodreach.operators.skew import before_sort
 from hoodreach.sources import files
 from hoodreach.sources.stores import no_rows, store
 
@@ -74,6 +75,8 @@ class TableLog:
         if matching is not None:
             rows = rows.join(matching.select(*table.key).distinct(), list(table.key), "semi")
         if table.key and len(paths) > 1:
+            if matching is None:
+                rows = before_sort(rows, table.key)
             order = f"PARTITION BY {', '.join(table.key)} ORDER BY {', '.join([*table.prefer, '_version DESC'])}"
             rows = rows.withColumn("_rank", F.expr(f"rank() OVER ({order})")).where("_rank = 1")
         return rows.where(table.keep).select(*columns)

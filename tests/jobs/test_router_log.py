@@ -4,10 +4,13 @@ from datetime import date, datetime
 from math import dist
 from statistics import median
 
+import pyarrow.parquet as pq
+
+from hoodreach.operators import skew
 from hoodreach.plans import router_log
 from hoodreach.sources.tables import declared_schema
 from tests.support import samples
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, final_plan
 
 
 def trips(world):
@@ -107,3 +110,15 @@ def test_a_rerun_merges_late_answers_of_any_day_and_nothing_else(spark, tmp_path
     for out_dir in (out, tmp_path / "fresh", out):
         assert_same_rows(router_log.upsert_router_results(spark, folder, out_dir), [*late, first[2]])
         assert commits() == 5
+
+
+def test_more_answers_take_more_tasks_and_not_larger_sorts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "SORTED_ROWS_PER_TASK", 100)
+    first = [(str(no), no % 7, no, no, datetime(2024, 3, 1)) for no in range(1200)]
+    again = [(dbuid, mh_id, 1, None, datetime(2024, 3, 15)) for dbuid, mh_id, *_ in first[:300]]
+    folder = samples.write_tables(tmp_path / "in", {"router_results": first + again})
+    current = router_log.upsert_router_results(spark, folder, tmp_path / "out")
+    assert_same_rows(current, again + first[300:])
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.glob("out/*/current/*/part-*")) <= 150
+    assert "Sort" not in final_plan(current).split("Exchange")[-1]
+    assert current.rdd.getNumPartitions() >= 15
