@@ -14,30 +14,31 @@ changed they do in 99% of the passages of 60 words, and in nearly all of 100.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hoodreach.llm.chaining import Search, align_chains, chain_anchors, pick_seeds
-from hoodreach.llm.corpus import KEY_TYPE, document_key, merged_spans, total_length, whole_text
+from hoodreach.llm.corpus import KEY_TYPE, WORD, document_key, join_numbers, let, merged_spans, total_length, whole_text
 from hoodreach.llm.exact_repeats import hash_spans, join_spans, pick_stretches
 from hoodreach.llm.seed_holders import HOLDERS, PLACE, contested, tie_to_sources
 from hoodreach.llm.shared_seeds import shared_seeds
 from hoodreach.llm.surroundings import add_surroundings, code_words
-from hoodreach.llm.words import Words, in_slices
+from hoodreach.llm.words import SLICE_BYTES
 from hoodreach.operators.sieve import narrowed, sift
-from hoodreach.operators.skew import skew_join, with_group_totals
+from hoodreach.operators.skew import skew_join
 from hoodreach.sources.scratch import release, scratch_table
 
 # The most places of one seed that are brought into one task to find the earliest.
 RARE_PLACES = 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SPACES = r"[\x20\x09-\x0D]*"
+
 _CODES = f"doc {KEY_TYPE}, codes binary"
 _SEEDS = f"seed bigint, doc {KEY_TYPE}, position int, from_byte int, to_byte int"
 _EXCERPT = f"struct<doc:{KEY_TYPE},from_byte:int,to_byte:int>"
@@ -47,6 +48,21 @@ _SPANS = f"span bigint, doc {KEY_TYPE}, position int, is_open boolean"
 _PASSAGES = f"doc {KEY_TYPE}, start int, end int, source_id bigint, source_start int, source_end int, edits int"
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have Spark send Python a slice at a time in the block, unless the session has a limit of its own.
+
+    Otherwise a batch has thousands of texts. Executor and worker each hold it outside the heap, and keep that memory.
+    """
+    if is_unset := spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_BATCH_BYTES)
+
+
 def _bound(step: Callable, search: Search, schema: str) -> Callable:
     return partial(step, search=search, schema=to_arrow_schema(StructType.fromDDL(schema)))
 
@@ -55,14 +71,6 @@ def _in_tasks(rows: DataFrame, step: Callable, search: Search, schema: str) -> D
     return rows.mapInArrow(_bound(step, search, schema), schema)
 
 
-def _earliest_ties(seeds: DataFrame) -> DataFrame:
-    """Each place with its seed's earliest as ``source``. Only common seeds need the three shuffles that split them."""
-    earliest, is_rare = F.min(F.struct(*PLACE)), F.col("n_places") <= RARE_PLACES
-    rare, common = (seeds.where(kind).select("seed", *PLACE) for kind in (is_rare, ~is_rare))
-    ties = rare.withColumn("source", earliest.over(Window.partitionBy("seed")))
-    return ties.unionByName(with_group_totals(common, ["seed"], earliest.alias("source"))).where("doc != source.doc")
-
-
 def _anchored(ties: DataFrame, *carried: str) -> DataFrame:
     """Each ``doc`` with its ties as sorted ``anchors``. A place has one source, so they are fewer than its words."""
     of_source = [F.col(f"source.{name}").alias(f"source_{name}") for name in PLACE[1:]]
@@ -71,6 +79,21 @@ def _anchored(ties: DataFrame, *carried: str) -> DataFrame:
     return ties.groupBy("doc").agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
 
 
+def _anchored_to_earliest(seeds: DataFrame) -> DataFrame:
+    """A scratch table of each ``doc`` with the ``anchors`` that tie its places to their seeds' earliest.
+
+    That of a common seed is found beforehand, so that its places need not meet and can be dealt out by document.
+    """
+    places, earliest = seeds.select("seed", "n_places", F.struct(*PLACE).alias("place")), F.min("place")
+    common = scratch_table(places.where(F.col("n_places") > RARE_PLACES).groupBy("seed").agg(earliest.alias("known")))
+    together = Window.partitionBy("seed", F.when(F.col("known").isNotNull(), F.hash("place.doc")))
+    source = F.coalesce("known", earliest.over(together)).alias("source")
+    ties = join_numbers(places, common, "seed", "left").select("seed", "place", source)
+    anchored = scratch_table(_anchored(ties.select("seed", "place.*", "source").where("doc != source.doc"), "seed"))
+    release(common)
+    return anchored
+
+
 def _aligned_passages(texts: DataFrame, anchored: DataFrame, search: Search, min_span: int = 0) -> DataFrame:
     """The passages along the chains of anchors that span ``min_span`` words or more."""
     anchored = anchored.where(f"anchors[size(anchors) - 1].position - anchors[0].position >= {min_span}")
@@ -120,7 +143,8 @@ def _retried_passages(texts: DataFrame, unsettled: DataFrame, search: Search) ->
     def surround(places: DataFrame) -> DataFrame:
         wanted = places.groupBy("doc").agg(F.collect_list(F.struct(*places.drop("doc").columns)).alias("places"))
         coded = _in_tasks(narrowed(texts, places, ["doc"]), code_words, search, _CODES)
-        return _in_tasks(coded.join(wanted, "doc"), add_surroundings, search, HOLDERS)
+        # A broadcast would put both steps in one task, and so double the Python workers that an executor keeps.
+        return _in_tasks(coded.join(wanted.hint("merge"), "doc"), add_surroundings, search, HOLDERS)
 
     ties = tie_to_sources(unsettled, surround, search)
     passages = _aligned_passages(texts, _anchored(ties), search)
@@ -159,28 +183,26 @@ def _exact_passages(texts: DataFrame, found: DataFrame, search: Search) -> DataF
 
 
 def _passages(texts: DataFrame, search: Search) -> DataFrame:
-    seeds = shared_seeds(texts, _bound(pick_seeds, search, _SEEDS), _SEEDS)
-    anchored = scratch_table(_anchored(_earliest_ties(seeds), "seed"))
-    # A short chain is mostly a stock phrase. The second pass tells more cheaply whether it is more.
-    found = _aligned_passages(texts, anchored, search, min_span=search.min_words // 2 - search.seed_words)
-    unsettled = _unsettled_seeds(seeds, anchored, _coverage(found), search)
-    found = found.unionByName(_retried_passages(texts, unsettled, search))
-    return found.unionByName(_exact_passages(texts, found, search))
+    with _small_batches(texts.sparkSession):
+        seeds = shared_seeds(texts, _bound(pick_seeds, search, _SEEDS), _SEEDS)
+        anchored = _anchored_to_earliest(seeds)
+        # A short chain is mostly a stock phrase. The second pass tells more cheaply whether it is more.
+        found = _aligned_passages(texts, anchored, search, min_span=search.min_words // 2 - search.seed_words)
+        unsettled = _unsettled_seeds(seeds, anchored, _coverage(found), search)
+        found = found.unionByName(_retried_passages(texts, unsettled, search))
+        return found.unionByName(_exact_passages(texts, found, search))
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(text: Column, removed: Column) -> Column:
     """Take each ``removed`` span of words out of ``text``, along with the white space that follows it."""
-    for batch in in_slices(batches, "text"):
-        touched = pc.greater(batch["removed"].value_lengths(), 0)
-        words = Words.of(batch["text"].filter(touched))
-        first, remainders = words.first, []
-        for t, spans in enumerate(batch["removed"].filter(touched).to_pylist()):
-            starts = np.append(words.starts[first[t] : first[t + 1]], words.text_starts[t + 1] - 1)
-            bounds = [words.text_starts[t], *(starts[at] for span in spans for at in span.values()), starts[-1]]
-            kept = (words.data[start:end].tobytes() for start, end in zip(bounds[::2], bounds[1::2], strict=True))
-            remainders.append(b"".join(kept))
-        texts = pc.replace_with_mask(batch["text"], touched, pa.array(remainders, batch["text"].type))
-        yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+
+    def remainder(words: Column) -> Column:
+        starts, ends = F.array_prepend(removed["end"], 0), F.array_append(removed["start"], F.size(words))
+        kept = F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start))
+        return F.concat_ws("", F.regexp_extract(text, f"^{_SPACES}", 0), F.flatten(kept))
+
+    spaced_words = F.regexp_extract_all(text, F.lit(WORD + _SPACES), 0)
+    return F.when(removed.isNull(), text).otherwise(let(spaced_words, remainder))
 
 
 def find_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
@@ -206,11 +228,10 @@ def dedup_passages(documents: DataFrame, search: Search = Search()) -> DataFrame
     listed = passages.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct(*passages.columns[1:]))).alias("passages"))
     touched, untouched = sift(texts, passages, ["doc"])
     touched = touched.join(listed.withColumn("removed", merged_spans(F.col("passages"))), "doc", "left")
-    marked = touched.unionByName(untouched, allowMissingColumns=True).select(
+    return touched.unionByName(untouched, allowMissingColumns=True).select(
         "doc.doc_id",
         F.coalesce("passages", F.array()).alias("passages"),
         F.coalesce("removed", F.array()).alias("removed"),
         total_length(F.col("removed")).alias("n_removed_words"),
-        "text",
+        _cut_out(F.col("text"), F.col("removed")).alias("text"),
     )
-    return marked.mapInArrow(_cut_out, marked.schema)

@@ -1,14 +1,16 @@
+import re
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from hoodreach.llm import passage_dedup, queries, seed_holders, shared_seeds
-from hoodreach.llm.chaining import Search, align, chain_scores, collinear_chains, edit_distance
+from hoodreach.llm import corpus, passage_dedup, queries, seed_holders, shared_seeds
+from hoodreach.llm.chaining import Search, align, chain_scores, collinear_chains, edit_distance, pick_seeds
 from hoodreach.llm.passage_dedup import dedup_passages, find_passages
-from hoodreach.llm.words import whole_groups
+from hoodreach.llm.words import SLICE_BYTES, whole_groups
 from tests.llm.corpora import ODD_ROWS, assert_equi_joins_only, assert_rows, documents, edited, lower, prose, words
 
 
@@ -61,6 +63,18 @@ def embedded(passage, random):
     return before + passage + after
 
 
+def python_steps_in_a_task(rows):
+    """The most Python steps of the plan that feed each other with no exchange between them."""
+    above, most = [(-1, 0)], 0
+    for indent, name in re.findall(r"^(\W*)(\w+)", rows._jdf.queryExecution().executedPlan().toString(), re.MULTILINE):
+        while above[-1][0] >= len(indent):
+            above.pop()
+        n_steps = 0 if "Exchange" in name else above[-1][1] + ("Arrow" in name)
+        above.append((len(indent), n_steps))
+        most = max(most, n_steps)
+    return most
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_fenwick_tree_gives_the_scores_of_the_quadratic_recurrence(seed):
     random, scores = Random(seed), []
@@ -241,6 +255,72 @@ def test_rare_and_common_seeds_are_both_tied_to_their_earliest_holder(spark, mon
     assert_rows(find_passages(documents(spark, rows)), expected)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_places_are_anchored_alike_whether_or_not_the_common_seeds_are_broadcast(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(passage_dedup, "RARE_PLACES", 3)
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
+    holders = {10: [1, 1, 2], 20: [None, 1, 2, 2, 3], 30: [2, 2, 3, 4]}
+    rows = [(seed, (doc, 0), at, 0, 9, len(docs)) for seed, docs in holders.items() for at, doc in enumerate(docs)]
+    anchored = passage_dedup._anchored_to_earliest(spark.createDataFrame(rows, f"{passage_dedup._SEEDS}, n_places int"))
+    ties = anchored.selectExpr("doc.doc_id", "inline(anchors)")
+    expected = [(seed, doc, at, holders[seed][0], 0) for seed, (doc, _), at, *_ in rows if doc != holders[seed][0]]
+    assert_rows(ties.select("seed", "doc_id", "position", "source_id", "source_position"), expected)
+
+
+def test_a_task_needs_one_python_worker_at_most(spark, monkeypatch):
+    n_steps, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        n_steps.append(python_steps_in_a_task(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    # Texts of unknown size count as large, so a join would broadcast its other side.
+    rows = spark.sparkContext.parallelize([(at, prose("copied", 60)) for at in range(2)], 2)
+    result = find_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert_rows(result, [(1, 0, 60, 0, 0, 60, 0)])
+    assert max(n_steps) == 1
+
+
+def test_texts_reach_python_a_slice_at_a_time(spark, monkeypatch):
+    def watched(batches, search, schema):
+        for batch in batches:
+            if batch.nbytes > 1.1 * SLICE_BYTES:
+                raise ValueError(f"a batch of {batch.nbytes} bytes")
+            yield from pick_seeds([batch], search, schema)
+
+    monkeypatch.setattr(passage_dedup, "pick_seeds", watched)
+    rows = [(at, prose("padded", 60) + " " * (SLICE_BYTES // 20)) for at in range(60)]
+    result = find_passages(documents(spark, rows).coalesce(1))
+    assert_rows(result, [(at, 0, 60, 0, 0, 60, 0) for at in range(1, 60)])
+
+
+@pytest.mark.parametrize("own_limit", [None, "64k"])
+def test_the_session_keeps_its_batch_limit_even_after_a_failure(spark, configured, own_limit):
+    option = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configured({option: own_limit} if own_limit else {})
+    with pytest.raises(InterruptedError), passage_dedup._small_batches(spark):
+        assert spark.conf.get(option) == (own_limit or str(SLICE_BYTES))
+        raise InterruptedError
+    assert spark.conf.get(option, None) == own_limit
+
+
+def test_passages_are_cut_out_without_python_and_other_white_space_stays(spark):
+    one, other = prose("one", 60), prose("other", 60)
+    # The odd characters are made up for the test.
+    cases = [
+        (one, one),
+        (f" {other}\n", f" {other}\n"),
+        (f"\t\n {one} \r\n", "\t\n "),
+        (f"{one}\x0b\x0cend\n", "end\n"),
+        (f"a\xa0b\u2028c  {one}\n\n\U0001f600\x00\x1c\x85\t{other}", "a\xa0b\u2028c  \U0001f600\x00\x1c\x85\t"),
+        (f"\nfirst {other} {one}  last ", "\nfirst last "),
+    ]
+    result = dedup_passages(documents(spark, [(at, text) for at, (text, _) in enumerate(cases)]))
+    assert_rows(result.select("doc_id", "text"), [(at, left) for at, (_, left) in enumerate(cases)])
+    assert python_steps_in_a_task(result) == 0
+
+
 def test_an_empty_table(spark):
     assert dedup_passages(documents(spark, [])).isEmpty()
 
